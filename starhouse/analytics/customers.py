@@ -7,6 +7,7 @@ customer therefore holds a row per month or year, however many lines that custom
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starhouse.functions import present
 from starhouse.functions.arithmetic import sum_or_zero
 from starhouse.functions.dates import months_crossed
 from starhouse.functions.kpis import LOYALTY_SEGMENTS, loyalty_segment
@@ -40,7 +41,7 @@ def customer_segment_counts(spark: SparkSession, location: str) -> DataFrame:
 def customer_rfm_tiers(spark: SparkSession, location: str, tiers: int = 3) -> DataFrame:
     """Each buying customer's tier, 1 being best, by recency, by number of orders and by spend."""
     warehouse = Warehouse.open(spark, location)
-    activity = customer_activity(warehouse.fact().dropna(subset="customer_key"), warehouse.as_of)
+    activity = customer_activity(warehouse.fact().where(present("customer_key")), warehouse.as_of)
     customers = activity.selectExpr("customer_key", "last_day AS last_order", "total_orders", "total_sales")
     measures = {"recency_tier": "last_order", "frequency_tier": "total_orders", "spend_tier": "total_sales"}
     for tier, measure in measures.items():
@@ -53,7 +54,7 @@ def cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     return (
         Warehouse.open(spark, location)
         .silver(SALES)
-        .dropna(subset=["sls_cust_id", "sls_order_dt"])
+        .where(present("sls_cust_id", "sls_order_dt"))
         .groupBy("sls_cust_id", F.trunc("sls_order_dt", "month").alias("month"))
         .agg(F.sum("sls_sales").alias("sales"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("sls_cust_id")))
@@ -74,7 +75,7 @@ def segment_migration(spark: SparkSession, location: str) -> DataFrame:
     yearly = (
         Warehouse.open(spark, location)
         .fact()
-        .dropna(subset=["customer_key", "order_date"])
+        .where(present("customer_key", "order_date"))
         .groupBy("customer_key", F.year("order_date").alias("segment_year"))
         .agg(F.sum("sales_amount").alias("spend"), F.min("order_date").alias("first"), F.max("order_date").alias("last"))
     )

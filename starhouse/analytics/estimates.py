@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.functions import present
 from starhouse.functions.kpis import value_bands
 from starhouse.functions.text import fold
 from starhouse.operators.sketches import distinct_estimate, distinct_sketch, heavy_hitters
@@ -25,7 +26,7 @@ def approx_customer_reach(spark: SparkSession, location: str) -> DataFrame:
     warehouse = Warehouse.open(spark, location)
     daily = (
         warehouse.silver(SALES)
-        .dropna(subset=["sls_order_dt", "sls_cust_id"])
+        .where(present("sls_order_dt", "sls_cust_id"))
         .groupBy(F.col("sls_order_dt").alias("day"))
         .agg(F.count("*").alias("line_count"), distinct_sketch("sls_cust_id").alias("buyers"))
     )
@@ -51,7 +52,7 @@ def approx_order_value_quantiles(spark: SparkSession, location: str) -> DataFram
     return (
         Warehouse.open(spark, location)
         .silver(SALES)
-        .dropna(subset=["sls_ord_num", "sls_order_dt", "sls_sales"])
+        .where(present("sls_ord_num", "sls_order_dt", "sls_sales"))
         .groupBy(fold("sls_ord_num"))
         .agg(F.year(F.min("sls_order_dt")).alias("order_year"), F.sum("sls_sales").alias("value"))
         .groupBy("order_year")
@@ -76,7 +77,7 @@ def approx_product_tiers(spark: SparkSession, location: str) -> DataFrame:
     totals = materialize(
         Warehouse.open(spark, location)
         .fact()
-        .dropna(subset="order_date")
+        .where(present("order_date"))
         .groupBy("product_key", "price")
         .agg(F.sum("sales_amount").alias("total_sales"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.functions import present
 from starhouse.functions.arithmetic import sum_or_zero
 from starhouse.functions.text import fold
 from starhouse.operators.distributions import cumulative_histogram, discrete_percentile
@@ -49,7 +50,7 @@ def order_backlog(spark: SparkSession, location: str) -> DataFrame:
     )
     days = (
         spans.selectExpr("stack(2, ordered, lines, sales, shipped, -lines, -sales) AS (backlog_date, lines, sales)")
-        .dropna(subset="backlog_date")
+        .where(present("backlog_date"))
         .groupBy("backlog_date")
         .agg(
             F.sum(F.greatest("lines", F.lit(0))).alias("lines_ordered"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starhouse.functions import present
 from starhouse.functions.arithmetic import percentage_text
 from starhouse.functions.kpis import direction, value_bands
 from starhouse.functions.text import UNKNOWN, fold
@@ -21,7 +22,7 @@ def product_yearly_performance(spark: SparkSession, location: str) -> DataFrame:
     warehouse = Warehouse.open(spark, location)
     yearly = (
         warehouse.fact()
-        .dropna(subset="order_date")
+        .where(present("order_date"))
         .groupBy("product_key", F.year("order_date").alias("order_year"))
         .agg(F.sum("sales_amount").alias("sales"))
         .join(warehouse.dimension(DIM_PRODUCTS), "product_key", "left")
@@ -87,7 +88,7 @@ def top_products_by_country(spark: SparkSession, location: str, top: int = 10) -
     best_first = Window.partitionBy("order_year", "country").orderBy(F.desc("total_sales"), "product_key")
     return (
         warehouse.fact(customer_columns=["country"])
-        .dropna(subset=["order_date", "product_key", "sales_amount"])
+        .where(present("order_date", "product_key", "sales_amount"))
         .groupBy(F.year("order_date").alias("order_year"), fold("country").alias("country"), "product_key")
         .agg(F.sum("sales_amount").alias("total_sales"))
         .withColumn("sales_rank", F.row_number().over(best_first))
@@ -124,7 +125,7 @@ def margin_at_order_date(spark: SparkSession, location: str) -> DataFrame:
     warehouse = Warehouse.open(spark, location)
     daily = (
         warehouse.silver(SALES)
-        .dropna(subset=["sls_order_dt", "sls_sales", "sls_quantity"])
+        .where(present("sls_order_dt", "sls_sales", "sls_quantity"))
         .groupBy(fold("sls_prd_key").alias("product"), F.col("sls_order_dt").alias("day"))
         .agg(F.count("*").alias("lines"), F.sum("sls_sales").alias("sales"), F.sum("sls_quantity").alias("units"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starhouse.functions import present
 from starhouse.functions.arithmetic import sum_or_zero
 from starhouse.operators.periods import period_totals, running_total
 from starhouse.plans.warehouse import Warehouse
@@ -54,7 +55,7 @@ def rolling_sales(spark: SparkSession, location: str, days: int = 30) -> DataFra
     A purchase keeps its buyer active until it ages out or the buyer's next purchase takes over.
     Summing those entries and exits counts buyers exactly without copying a line to every day.
     """
-    lines = Warehouse.open(spark, location).silver(SALES).dropna(subset="sls_order_dt")
+    lines = Warehouse.open(spark, location).silver(SALES).where(present("sls_order_dt"))
     purchases = lines.groupBy("sls_cust_id", F.unix_date("sls_order_dt").alias("day")).agg(
         F.sum("sls_sales").alias("sales")
     )

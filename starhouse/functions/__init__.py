@@ -9,3 +9,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Read a string as a column name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def present(*columns: str) -> Column:
+    """None of the columns is null. Unlike ``dropna``, this filter reaches the Parquet scan."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.functions import present
 from starhouse.functions.arithmetic import sum_or_zero
 from starhouse.jobs.loading import loading
 from starhouse.operators.frames import labelled, null_cells, union_all
@@ -56,7 +57,7 @@ def feed_rejects(spark: SparkSession, location: str, max_bad_lines: int = MAX_BA
         union_all(
             judge_lines(lines.where(F.col("feed") == feed), schema).select(*lines.columns, "reason")
             for feed, schema in FEEDS.items()
-        ).dropna(subset="reason")
+        ).where(present("reason"))
     )
     file = ["feed", "file_name"]
     verdicts = bad.groupBy(file).agg((F.count("*") > max_bad_lines).alias("file_refused"))

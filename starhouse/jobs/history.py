@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.functions import present
 from starhouse.operators.ranking import surrogate_keys
 from starhouse.operators.versions import change_history, latest_per_key
 from starhouse.plans.silver import customer_rules
@@ -27,7 +28,7 @@ def assign_customer_keys(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """
     store = warehouse.stores[MARTS]
     load_no = store.notes.get("customer_key_loads", 0) + 1
-    ids, last_key = records.select(F.col("cst_id").alias("customer_id")).dropna().distinct(), 0
+    ids, last_key = records.where(present("cst_id")).selectExpr("cst_id AS customer_id").distinct(), 0
     if CUSTOMER_KEYS in store:
         known = store.read(CUSTOMER_KEYS)
         # An anti join would be pushed below the distinct, where a repeated id is still a hot key.

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.functions import present
 from starhouse.plans.reports import customer_activity
 from starhouse.plans.warehouse import Warehouse
 from starhouse.session import concurrently
@@ -25,7 +26,7 @@ def cluster_customers(spark: SparkSession, location: str, clusters: int = 5) ->
     number of customers. Every customer then goes to the nearest centre of the best run.
     """
     warehouse = Warehouse.open(spark, location)
-    activity = customer_activity(warehouse.fact().dropna(subset="customer_key"), warehouse.as_of)
+    activity = customer_activity(warehouse.fact().where(present("customer_key")), warehouse.as_of)
     customers = materialize(activity.select("customer_key", *MEASURES))
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
     count, *moments = customers.agg(F.count("*"), *(F.struct(F.avg(x), F.stddev_pop(x)) for x in logs)).first()

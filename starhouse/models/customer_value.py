@@ -12,6 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.functions import present
 from starhouse.functions.arithmetic import sum_or_zero
 from starhouse.functions.dates import day_of
 from starhouse.plans.warehouse import Warehouse
@@ -55,7 +56,7 @@ def _snapshots(warehouse: Warehouse) -> list[DataFrame]:
     """The customers as of two years and as of one year before ``as_of``."""
     visits = materialize(
         warehouse.silver(SALES)
-        .dropna(subset=["sls_cust_id", "sls_order_dt"])
+        .where(present("sls_cust_id", "sls_order_dt"))
         .groupBy(F.col("sls_cust_id").alias("customer_id"), F.col("sls_order_dt").alias("day"))
         .agg(sum_or_zero("sls_sales").alias("sales"))
     )

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starhouse.functions import present
 from starhouse.functions.arithmetic import quotient, sum_or_zero
 from starhouse.functions.dates import day_of, months_crossed
 from starhouse.functions.text import fold
@@ -29,7 +30,7 @@ def forecast_category_demand(spark: SparkSession, location: str, as_of: datetime
     known, year = ahead <= 0, Window.partitionBy("category", "years_back")
     monthly = (
         warehouse.fact(product_columns=["category"])
-        .dropna(subset=["order_date", "category"])
+        .where(present("order_date", "category"))
         .groupBy(fold("category").alias("category"), months_crossed(last_known_month, "order_date").alias("ahead"))
         .agg(sum_or_zero("quantity").alias("units"))
         .withColumn("years_back", F.when(known, quotient(-ahead, 12)))

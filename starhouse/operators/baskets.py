@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.functions import present
 from starhouse.operators.joins import lookup, spread
 from starhouse.sources.scratch import materialize
 
@@ -31,7 +32,7 @@ class Baskets:
 
     def __init__(self, rows: DataFrame, block_size: int = BLOCK_SIZE):
         self.block_size = block_size
-        members = materialize(rows.select("basket", "item").dropna().distinct())
+        members = materialize(rows.select("basket", "item").where(present("basket", "item")).distinct())
         sizes = materialize(members.groupBy("basket").count())
         self.count = sizes.count()
         bulk = sizes.where(F.col("count") > block_size).orderBy(F.desc("count"), "basket").take(_MASK_BITS)

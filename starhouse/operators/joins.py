@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.functions import ColumnOrName, as_column
+from starhouse.functions import ColumnOrName, as_column, present
 from starhouse.sources.scratch import materialize
 
 JoinKeys = str | Sequence[str] | Mapping[str, ColumnOrName]
@@ -42,7 +42,7 @@ def lookup(rows: DataFrame, other: DataFrame, on: JoinKeys, keys_like: DataFrame
     left, right = rows.withColumns(row_keys), other.withColumnsRenamed(renamed)
 
     if not _spark_broadcasts(right):
-        right = materialize(right.dropna(subset=keys))
+        right = materialize(right.where(present(*keys)))
         if not _measures_small(right):
             probe = left if keys_like is None else keys_like.withColumns(row_keys)
             return _salted_left_join(left, right, keys, _hot_keys(probe, right, keys)).select(columns)
@@ -93,7 +93,7 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
 
     def sample(side: DataFrame, is_left: bool) -> DataFrame:
-        return side.select(*keys, F.lit(is_left).alias("is_left")).sample(fraction, seed=0).dropna()
+        return side.select(*keys, F.lit(is_left).alias("is_left")).sample(fraction, seed=0).where(present(*keys))
 
     def salts(on_side: Column) -> Column:
         needed = F.ceil(F.count_if(on_side) / (fraction * rows_per_salt))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.functions import present
 from starhouse.operators.joins import flag_matches, lookup, spread
 from starhouse.sources.scratch import materialize
 
@@ -20,7 +21,8 @@ def similar_pairs(
     equal. Every close pair passes that test, and the work follows the number of near matches
     rather than the square of the block.
     """
-    rows = materialize(rows.select(key, block, text).toDF("key", "block", "text").dropna().distinct())
+    rows = materialize(rows.where(present(key, block, text)).select(key, block, text).distinct())
+    rows = rows.toDF("key", "block", "text")
     texts = materialize(rows.groupBy("block", "text").count())
     crowded = texts.groupBy("block").count().where(F.col("count") > small_block).select("block")
     variants = F.when(F.col("crowded"), _deletions(F.col("text"), max_edits)).otherwise(F.array(F.lit("")))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.functions import ColumnOrName
+from starhouse.functions import ColumnOrName, present
 
 # The versions that one key starts on one day are spread over up to this many tasks.
 _SALTS = 256
@@ -18,7 +18,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     Being an aggregate, it shrinks a hot key before the shuffle and also works on a stream.
     """
     others = [name for name in rows.columns if name not in (*keys, *order_by)]
-    winners = rows.dropna(subset=keys).groupBy(*keys).agg(F.max(F.struct(*order_by, *others)).alias("_row"))
+    winners = rows.where(present(*keys)).groupBy(*keys).agg(F.max(F.struct(*order_by, *others)).alias("_row"))
     return winners.select(*keys, "_row.*").select(rows.columns)
 
 

@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.functions import defects
+from starhouse.functions import defects, present
 from starhouse.operators.checks import (
     distinct_spellings,
     is_listed,
@@ -80,7 +80,7 @@ def check_date_order(spark: SparkSession, location: str) -> DataFrame:
     def offences(table: str) -> DataFrame:
         broken = (F.when(defects.is_out_of_order(pairs), name) for name, pairs in expected.DATE_ORDERS[table].items())
         rows = warehouse.silver(table).select(F.explode(F.array(*broken)).alias("column_name"), *shown[table])
-        return rows.dropna(subset="column_name")
+        return rows.where(present("column_name"))
 
     return union_all(map(offences, expected.DATE_ORDERS))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.functions import present
 from starhouse.functions.text import UNKNOWN, fold, full_name
 from starhouse.operators.frames import labelled, union_all
 from starhouse.operators.graphs import connected_components
@@ -31,7 +32,7 @@ def source_agreement(spark: SparkSession, location: str) -> DataFrame:
     }
     return (
         union_all(labelled(rows, source=name) for name, rows in sources.items())
-        .dropna(subset="cid")
+        .where(present("cid"))
         .groupBy(fold("cid").alias("customer_number"))
         .agg(
             *(F.count_if(F.col("source") == name).alias(name) for name in sources),
@@ -49,7 +50,7 @@ def duplicate_customer_candidates(spark: SparkSession, location: str, max_edits:
         .where("cst_firstname != '' AND cst_lastname != ''")
         .select("cst_id", fold("cst_key").alias("cid"), F.upper(full_name("cst_firstname", "cst_lastname")).alias("name"))
     )
-    birthdates = warehouse.silver(DEMOGRAPHICS).select(fold("cid").alias("cid"), "bdate").dropna().distinct()
+    birthdates = warehouse.silver(DEMOGRAPHICS).where(present("bdate")).select(fold("cid").alias("cid"), "bdate").distinct()
     return (
         similar_pairs(lookup(named, birthdates, "cid"), "cst_id", "bdate", "name", max_edits)
         .groupBy(F.col("first").alias("customer_id_a"), F.col("second").alias("customer_id_b"))
@@ -63,7 +64,7 @@ def customer_identity_groups(spark: SparkSession, location: str) -> DataFrame:
     Each id is linked to the smallest id of each of its keys, which connects the same ids as linking
     them all with each other would.
     """
-    records = Warehouse.open(spark, location).bronze(CUSTOMERS).dropna(subset="cst_id")
+    records = Warehouse.open(spark, location).bronze(CUSTOMERS).where(present("cst_id"))
     uses = records.select("cst_id", fold("cst_key").alias("key")).where("key != ''")
     shared = (
         uses.groupBy("key")

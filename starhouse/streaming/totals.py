@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starhouse.functions import present
 from starhouse.functions.dates import months_crossed
 from starhouse.functions.defects import is_out_of_order, measures_disagree
 from starhouse.functions.kpis import loyalty_segment
@@ -36,7 +37,7 @@ def track_monthly_sales(raw_lines: DataFrame, store: Store, interval: str | None
     changes = (
         cleanse_sales(raw_lines)
         .withColumns({month: F.trunc("sls_order_dt", "month"), "batch": F.current_timestamp()})
-        .dropna(subset=month)
+        .where(present(month))
         .groupingSets([[month], [month, buyer]], month, buyer)
         .agg(
             (F.grouping(buyer) == 1).alias("is_total"),
@@ -68,7 +69,7 @@ def track_customer_segments(raw_lines: DataFrame, store: Store, interval: str |
     """Keep each customer's lines, spend, lifespan and loyalty segment. A batch upserts those who bought."""
     changes = (
         cleanse_sales(raw_lines)
-        .dropna(subset="sls_cust_id")
+        .where(present("sls_cust_id"))
         .groupBy(F.col("sls_cust_id").alias("customer_id"))
         .agg(
             F.count("*").alias("line_count"),
