@@ -3,16 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.functions.arithmetic import sum_or_zero
 from starhouse.functions.text import fold
+from starhouse.operators.cubes import exact_cube
 from starhouse.plans.warehouse import Warehouse
 
 
 def sales_cube(spark: SparkSession, location: str) -> DataFrame:
-    lines = Warehouse.open(spark, location).fact(["country"], ["category"]).select(
-        F.year("order_date").alias("order_year"), fold("country").alias("country"), fold("category").alias("category"),
-        "sales_amount", fold("order_number").alias("order_number"), "customer_key")
-    return lines.cube("order_year", "country", "category").agg(
-        F.grouping_id().cast("int").alias("rolled_up"), sum_or_zero("sales_amount").alias("total_sales"),
-        F.count_distinct("order_number").alias("total_orders"), F.count_distinct("customer_key").alias("total_customers")
-    ).select("rolled_up", "order_year", "country", "category", "total_sales", "total_orders", "total_customers")
+    """Sales, orders and customers by year, country and category, with every subtotal.
+
+    ``rolled_up`` tells a subtotal's nulls from real ones: 4 for year, 2 for country, 1 for category.
+    """
+    lines = (
+        Warehouse.open(spark, location)
+        .fact(["country"], ["category"])
+        .withColumn("order_year", F.year("order_date"))
+        .withColumns({name: fold(name) for name in ("country", "category", "order_number")})
+    )
+    return exact_cube(
+        lines,
+        ["order_year", "country", "category"],
+        sums={"total_sales": "sales_amount"},
+        distinct_counts={"total_orders": "order_number", "total_customers": "customer_key"},
+    )

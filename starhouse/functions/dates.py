@@ -13,13 +13,13 @@ def parse_int_date(number: ColumnOrName) -> Column:
     """Turn an eight-digit ``yyyymmdd`` integer into a date; anything that is no real day gives null.
 
     Calendar arithmetic is several times faster than formatting and parsing text, and cannot raise.
-    A day that the month lacks spills into another month, which the last condition notices.
+    A month or day that does not exist spills over into another, so it does not read back the same.
     """
     number = as_column(number)
     year, month, day = quotient(number, 10000), quotient(number, 100) % 100, number % 100
     months_since_epoch = (year * 12 + month - (1970 * 12 + 1)).cast("int")
     parsed = F.date_add(F.add_months(F.lit("1970-01-01"), months_since_epoch), (day - 1).cast("int"))
-    return F.when(number.between(10000101, 99991231) & month.between(1, 12) & (F.day(parsed) == day), parsed)
+    return F.when(number.between(10000101, 99991231) & (F.month(parsed) == month) & (F.day(parsed) == day), parsed)
 
 
 def null_future_dates(day: ColumnOrName, as_of: datetime) -> Column:

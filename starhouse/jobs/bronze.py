@@ -53,12 +53,10 @@ def feed_rejects(spark: SparkSession, location: str, max_bad_lines: int = MAX_BA
     """Judge an archive of numbered CSV lines as a load would, and keep the bad ones as ``audit.feed_rejects``."""
     warehouse = Warehouse.open(spark, location)
     lines = warehouse.bronze(FEED_LINES).where(F.col("line_no") >= FIRST_DATA_LINE)
-    bad = materialize(
-        union_all(
-            judge_lines(lines.where(F.col("feed") == feed), schema).select(*lines.columns, "reason")
-            for feed, schema in FEEDS.items()
-        ).where(present("reason"))
-    )
+    # A filter on the reason would be pushed below the split, which would then run once per field.
+    if_bad = F.explode(F.when(present("reason"), F.array("reason"))).alias("reason")
+    judged = (judge_lines(lines.where(F.col("feed") == feed), schema) for feed, schema in FEEDS.items())
+    bad = materialize(union_all(rows.select(*lines.columns, if_bad) for rows in judged))
     file = ["feed", "file_name"]
     verdicts = bad.groupBy(file).agg((F.count("*") > max_bad_lines).alias("file_refused"))
     return warehouse.save(AUDIT, ARCHIVE_REJECTS, lookup(bad, verdicts, file))

@@ -4,8 +4,8 @@ Two things keep a huge basket from becoming a huge number of pairs in one task:
 
 * The largest baskets, called bulk here, are not paired up. Each gets one bit, each item carries
   the mask of its bulk baskets, and the bulk baskets that hold a set are the AND of its masks.
-* Any other basket over ``block_size`` items is cut into blocks, and each pair of blocks is a task's
-  unit of work.
+* Any other basket over ``block_size`` items is cut into blocks, and each pair of blocks is a join
+  key of its own.
 """
 
 from collections.abc import Sequence
@@ -31,11 +31,11 @@ class Baskets:
     """
 
     def __init__(self, rows: DataFrame, block_size: int = BLOCK_SIZE):
-        self.block_size = block_size
+        self._block_size = block_size
         members = materialize(rows.select("basket", "item").where(present("basket", "item")).distinct())
-        sizes = materialize(members.groupBy("basket").count())
-        self.count = sizes.count()
-        bulk = sizes.where(F.col("count") > block_size).orderBy(F.desc("count"), "basket").take(_MASK_BITS)
+        self._sizes = materialize(members.groupBy("basket").count())
+        self.count = self._sizes.count()
+        bulk = self._sizes.where(F.col("count") > block_size).orderBy(F.desc("count"), "basket").take(_MASK_BITS)
         self.has_bulk = bool(bulk)
         bits = (F.when(F.col("basket") == row.basket, 1 << index) for index, row in enumerate(bulk))
         members = members.withColumn("bit", F.coalesce(*bits, F.lit(0).cast("bigint")))
@@ -57,22 +57,20 @@ class Baskets:
         larger_bulk = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
         held = self.members.where((F.col("baskets") >= min_baskets) & (~is_bulk | (larger_bulk >= min_baskets - 1)))
         held = held.select("basket", is_bulk.alias("is_bulk"), F.col("item").alias("item_1"), "mask")
-        levels = []
+        sizes, levels = self._sizes, []
         for size in range(2, max_size + 1):
             *prefix, last, added = names = [f"item_{place}" for place in range(1, size + 1)]
-            group = ["basket", "is_bulk", *prefix]
-            members = materialize(held.select(*group, F.struct(last, "mask").alias("member")))
-            candidates = self._pairs(members, group).select(
-                *group,
-                f"first.{last}",
-                F.col(f"second.{last}").alias(added),
-                F.col("first.mask").bitwiseAND(F.col("second.mask")).alias("mask"),
+            candidates = self._pairs(held, ["basket", *prefix], last, sizes).selectExpr(
+                *(f"first.{name}" for name in ("basket", "is_bulk", *prefix, last)),
+                f"second.{last} AS {added}",
+                "first.mask & second.mask AS mask",
             )
             support = (F.count_if(~F.col("is_bulk")) + F.bit_count(F.max("mask"))).alias("baskets")
             frequent = materialize(candidates.groupBy(names).agg(support).where(F.col("baskets") >= min_baskets))
             levels.append(frequent.select(F.array(*names).alias("items"), "baskets"))
             if size < max_size:
-                held = lookup(candidates, frequent, names).where(F.col("baskets").isNotNull())
+                held = materialize(lookup(candidates, frequent, names).where(present("baskets")).drop("baskets"))
+                sizes = held.groupBy("basket", *prefix, last).count()
         return reduce(DataFrame.union, levels)
 
     def links(self) -> DataFrame:
@@ -80,8 +78,8 @@ class Baskets:
 
         ``in_bulk`` says whether a bulk basket holds both as well.
         """
-        ordinary = self.members.where("bit = 0").select("basket", F.struct("item_id", "mask").alias("member"))
-        pairs = self._pairs(materialize(ordinary), ["basket"]).selectExpr(
+        ordinary = self.members.where("bit = 0").select("basket", "item_id", "mask")
+        pairs = self._pairs(ordinary, ["basket"], "item_id", self._sizes).selectExpr(
             "first.item_id AS first", "second.item_id AS second", "(first.mask & second.mask) != 0 AS in_bulk"
         )
         return pairs.groupBy(pairs.columns).agg(F.count("*").alias("weight"))
@@ -92,35 +90,32 @@ class Baskets:
         Items with equal masks are interchangeable, so the masks are paired and not the items.
         """
         classes = materialize(self.items.where("mask != 0").groupBy("mask").agg(F.count("*").alias("items")))
-        bits = F.explode(F.expr(f"filter(sequence(0, {_MASK_BITS - 1}), place -> bit_get(mask, place) = 1)"))
-        members = classes.select(bits.alias("bit"), F.struct("mask", "items").alias("member"))
-        overlapping = self._pairs(members, ["bit"]).select("first", "second").distinct()
-        others = overlapping.selectExpr("stack(2, first.mask, second.items, second.mask, first.items)")
-        reach = classes.selectExpr("mask", "items - 1 AS items").union(others)
+        bits = F.expr(f"explode(filter(sequence(0, {_MASK_BITS - 1}), place -> bit_get(mask, place) = 1))")
+        members = classes.withColumn("bit", bits)
+        overlapping = self._pairs(members, ["bit"], "mask", members.groupBy("bit").count()).selectExpr(
+            "stack(2, first.mask, second.mask, second.items, second.mask, first.mask, first.items) AS (mask, other, items)"
+        )
+        reach = classes.selectExpr("mask", "items - 1 AS items").union(overlapping.distinct().drop("other"))
         return reach.groupBy("mask").agg(F.sum("items").alias("bulk_reach"))
 
-    def _pairs(self, members: DataFrame, group: Sequence[str]) -> DataFrame:
-        """Each group's ``member`` values as ``first`` < ``second``, worked out one pair of blocks at a time."""
-        cut = members.groupBy(*group).agg(F.ceil(F.count("*") / self.block_size).alias("blocks")).where("blocks > 1")
-        blocks, own, other = F.coalesce("blocks", F.lit(1)), F.col("own"), F.col("other")
+    def _pairs(self, members: DataFrame, group: Sequence[str], key: str, sizes: DataFrame) -> DataFrame:
+        """Two members of a group as ``first`` and ``second``, by ascending ``key``.
+
+        ``sizes`` has a ``count`` that no group's members exceed.
+        """
+        # Without bulk baskets no basket is over the block size, and then no group within one is.
+        if self.has_bulk:
+            members = lookup(members, sizes.where(F.col("count") > self._block_size), group)
+            blocks = F.ceil(F.coalesce("count", F.lit(1)) / self._block_size)
+        else:
+            blocks = F.lit(1)
         placed = (
-            lookup(members, cut, group)
-            .withColumn("own", F.pmod(F.xxhash64("member"), blocks))
+            members.withColumn("own", F.pmod(F.xxhash64(key), blocks))
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
-        )
-        cell = [*group, "low", "high"]
-        cells = (
-            spread(placed, *cell)
-            .groupBy(cell)
-            .agg(
-                F.collect_list(F.when(own <= other, F.col("member"))).alias("lows"),
-                F.collect_list(F.when(own >= other, F.col("member"))).alias("highs"),
-            )
-        )
-        return (
-            cells.withColumn("a", F.explode("lows"))
-            .withColumn("b", F.explode("highs"))
-            .where("low < high OR a < b")
-            .select(*group, F.least("a", "b").alias("first"), F.greatest("a", "b").alias("second"))
+            .withColumn("cell", F.least("own", "other") * blocks + F.greatest("own", "other"))
+            .withColumn("home", F.col("own") == F.col("other"))
         )
+        cells = spread(placed.drop("count", "other"), *group, "cell")
+        met = cells.alias("first").join(cells.alias("second").hint("merge"), [*group, "cell"])
+        # Two members of one block meet in each of its cells, and count in the block's own.
+        return met.where(f"first.{key} < second.{key} AND (first.own != second.own OR first.home AND second.home)")

@@ -1,6 +1,6 @@
 """An exact self-join on edit distance."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions import present
@@ -25,12 +25,12 @@ def similar_pairs(
     rows = rows.toDF("key", "block", "text")
     texts = materialize(rows.groupBy("block", "text").count())
     crowded = texts.groupBy("block").count().where(F.col("count") > small_block).select("block")
-    variants = F.when(F.col("crowded"), _deletions(F.col("text"), max_edits)).otherwise(F.array(F.lit("")))
-    indexed = (
-        spread(flag_matches(texts, "block", crowded, "crowded"), "block", "text")
-        .withColumn("variant", F.explode(variants))
-        .select("block", F.xxhash64("variant").alias("variant"), "text")
+    variants = spread(flag_matches(texts, "block", crowded, "crowded"), "block", "text").selectExpr(
+        "block", "text", "if(crowded, text, '') AS variant", "1 AS start"
     )
+    for _ in range(max_edits):
+        variants = _delete_one(variants)
+    indexed = variants.select("block", F.xxhash64("variant").alias("variant"), "text")
     # The index is far larger than the planner's estimate of it, so it must not be broadcast.
     close = (
         indexed.join(indexed.withColumnRenamed("text", "other_text").hint("merge"), ["block", "variant"])
@@ -50,14 +50,13 @@ def similar_pairs(
     )
 
 
-def _deletions(text: Column, max_edits: int) -> Column:
-    """The distinct texts left by deleting up to ``max_edits`` characters."""
-
-    def delete_one(variant: Column) -> Column:
-        places = F.sequence(F.lit(0), F.length(variant))
-        return F.transform(places, lambda place: F.concat(F.left(variant, place), F.substr(variant, place + 2)))
+def _delete_one(variants: DataFrame) -> DataFrame:
+    """Each ``variant`` as it is, and without one of its characters from ``start`` on.
 
-    variants = F.array(text)
-    for _ in range(max_edits):
-        variants = F.array_distinct(F.flatten(F.transform(variants, delete_one)))
-    return variants
+    Deleting any one of a run of equal characters gives the same text, so only the first is tried.
+    """
+    return (
+        variants.selectExpr("*", "explode(sequence(start, length(variant) + 1)) AS place")
+        .where("place = start OR substr(variant, place, 1) != substr(variant, place - 1, 1)")
+        .selectExpr("block", "text", "overlay(variant, '', place, 1) AS variant", "place AS start")
+    )
