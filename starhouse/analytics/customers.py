@@ -20,18 +20,25 @@ from starhouse.sources.schemas import SALES
 NOT_YET_A_CUSTOMER = "None"
 
 
-def customer_segment_counts(spark: SparkSession, location: str) -> DataFrame:
-    """How many customers are VIP, Regular and New.
-
-    Undated sales count towards spend. Sales without a customer get a segment but are not counted.
-    """
-    lifespan = months_crossed(F.min("order_date"), F.max("order_date"))
+def customer_loyalty(spark: SparkSession, location: str) -> DataFrame:
+    """Each buying customer's loyalty segment. Unlike in the report, undated sales count towards spend."""
     return (
         Warehouse.open(spark, location)
         .fact()
         .groupBy("customer_key")
-        .agg(loyalty_segment(lifespan, F.sum("sales_amount")).alias("client_segments"))
-        .groupBy("client_segments")
+        .agg(
+            F.sum("sales_amount").alias("total_sales"),
+            months_crossed(F.min("order_date"), F.max("order_date")).alias("lifespan_months"),
+        )
+        .withColumn("customer_segment", loyalty_segment("lifespan_months", "total_sales"))
+    )
+
+
+def customer_segment_counts(spark: SparkSession, location: str) -> DataFrame:
+    """How many customers are VIP, Regular and New. Sales without a customer get a segment but no count."""
+    return (
+        customer_loyalty(spark, location)
+        .groupBy(F.col("customer_segment").alias("client_segments"))
         .agg(F.count("customer_key").alias("total_customers"))
         .select("total_customers", "client_segments")
         .orderBy("client_segments")

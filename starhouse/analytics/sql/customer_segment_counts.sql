@@ -1,8 +1,4 @@
-SELECT count(customer_key) AS total_customers,
-    if(months >= 12 AND spend IS NOT NULL, if(spend > 5000, 'VIP', 'Regular'), 'New') AS client_segments
-FROM (
-    SELECT customer_key, sum(sales_amount) AS spend, date_diff('month', min(order_date), max(order_date)) AS months
-    FROM fact_sales
-    GROUP BY ALL)
+SELECT count(customer_key) AS total_customers, customer_segment AS client_segments
+FROM customer_loyalty
 GROUP BY ALL
 ORDER BY 2

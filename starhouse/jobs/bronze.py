@@ -1,6 +1,7 @@
 """Loading the raw tables from CSV files, and the quarantine for the lines that do not fit."""
 
 from collections.abc import Mapping
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,8 @@ from starhouse.operators.frames import labelled, null_cells, union_all
 from starhouse.operators.joins import lookup
 from starhouse.plans.warehouse import AUDIT, BRONZE, Warehouse
 from starhouse.sources.feeds import FIRST_DATA_LINE, MAX_BAD_LINES, judge_lines, read_feed
-from starhouse.sources.schemas import FEED_LINES, FEEDS
-from starhouse.sources.scratch import materialize
+from starhouse.sources.schemas import FEED_LINES, FEEDS, read_extract
+from starhouse.sources.scratch import materialize, scratch_path
 from starhouse.sources.store import TableVersion
 
 ARCHIVE_REJECTS = "feed_rejects"
@@ -49,6 +50,24 @@ def load_bronze(
     return _describe(warehouse, list(feeds))
 
 
+def import_extract(
+    spark: SparkSession, extract: str, root: str | None = None, run_time: datetime | None = None
+) -> DataFrame:
+    """Replace the raw tables under ``root`` with those of a Parquet extract, and count their rows.
+
+    Without a root this is a trial run in scratch space.
+    """
+    warehouse = Warehouse(spark, root or scratch_path(spark, "warehouse"), as_of=run_time)
+    store = warehouse.stores[BRONZE]
+
+    def write(table: str) -> dict[str, TableVersion]:
+        return {table: store.stage(table, read_extract(spark, extract, table))}
+
+    with loading(warehouse, BRONZE, FEEDS) as load:
+        load.load_in_order({table: partial(write, table) for table in FEEDS})
+    return union_all(labelled(store.read(t).agg(F.count("*").alias("row_count")), table_name=t) for t in FEEDS)
+
+
 def feed_rejects(spark: SparkSession, location: str, max_bad_lines: int = MAX_BAD_LINES) -> DataFrame:
     """Judge an archive of numbered CSV lines as a load would, and keep the bad ones as ``audit.feed_rejects``."""
     warehouse = Warehouse.open(spark, location)

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.functions import present
@@ -17,6 +17,8 @@ MEASURES = ("total_orders", "total_sales", "recency_months")
 _RESTARTS = 4
 # The side of a grid cell, in standard deviations.
 _CELL = 0.05
+# A grid with fewer occupied cells is too coarse, and the distinct points are used instead.
+_MIN_CELLS = 100
 
 
 def cluster_customers(spark: SparkSession, location: str, clusters: int = 5) -> DataFrame:
@@ -29,17 +31,22 @@ def cluster_customers(spark: SparkSession, location: str, clusters: int = 5) ->
     activity = customer_activity(warehouse.fact().where(present("customer_key")), warehouse.as_of)
     customers = materialize(activity.select("customer_key", *MEASURES))
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
-    count, *moments = customers.agg(F.count("*"), *(F.struct(F.avg(x), F.stddev_pop(x)) for x in logs)).first()
-    if not count:
+    moments = customers.agg(*(F.struct(F.avg(x), F.round(F.stddev_pop(x), 12)) for x in logs)).first()
+    if not any(deviation for _, deviation in moments):
         return customers.withColumn("cluster_id", F.lit(0))
-    point = [(x - mean) / sd if sd > 1e-12 else F.lit(0.0) for x, (mean, sd) in zip(logs, moments, strict=True)]
+    point = [(x - mean) / deviation for x, (mean, deviation) in zip(logs, moments, strict=True) if deviation]
 
-    cells = materialize(
-        customers.groupBy(F.array(*(F.floor(x / _CELL) for x in point)).alias("cell"))
-        .agg(F.array(*map(F.avg, point)).alias("centre"), F.count("*").alias("customers"))
-        .orderBy("cell")
-    ).withColumn("features", array_to_vector("centre"))
+    cells = _weighted_centres(customers, point, [F.floor(x / _CELL) for x in point])
+    if cells.count() < _MIN_CELLS:
+        cells = _weighted_centres(customers, point, point)
     kmeans = partial(KMeans, k=clusters, weightCol="customers", predictionCol="cluster_id", maxIter=100, tol=5e-3)
     runs = concurrently(spark, *(partial(kmeans(seed=seed).fit, cells) for seed in range(_RESTARTS)))
     best = min(runs, key=lambda run: run.summary.trainingCost)
     return best.transform(customers.withColumn("features", array_to_vector(F.array(*point)))).drop("features")
+
+
+def _weighted_centres(customers: DataFrame, point: list[Column], cell: list[Column]) -> DataFrame:
+    centres = customers.groupBy(F.array(*cell).alias("cell")).agg(
+        F.array(*map(F.avg, point)).alias("centre"), F.count("*").alias("customers")
+    )
+    return materialize(centres.orderBy("cell")).withColumn("features", array_to_vector("centre"))

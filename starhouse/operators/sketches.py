@@ -61,7 +61,8 @@ def heavy_hitters(rows: DataFrame, keys: Mapping[str, Column], share: float) ->
     )
     top = "CAST(approx_top_k_estimate(approx_top_k_combine({0}, {1}), {2}) AS {3}) AS {0}"
     counts = "array<struct<key_value: string, approx_rows: bigint>>"
-    summary = merged.agg(
+    # Grouping by a constant gives no row for no input, where combining no sketches at all would raise.
+    summary = merged.groupBy(F.lit(True)).agg(
         F.sum("total_rows").alias("total_rows"),
         *(F.expr(top.format(name, tracked, reported, counts)) for name in keys),
     )

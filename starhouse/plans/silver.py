@@ -63,7 +63,12 @@ def stamp_load_time(rows: DataFrame, run_time: datetime) -> DataFrame:
 
 def cleanse_customers(raw: DataFrame) -> DataFrame:
     """The newest record of each customer id. Raw values settle ties, so they are cleansed afterwards."""
-    return latest_per_key(raw, ["cst_id"], ["cst_create_date"]).withColumns(customer_rules())
+    return newest_records(raw).withColumns(customer_rules())
+
+
+def newest_records(raw: DataFrame) -> DataFrame:
+    """The raw customer record with the latest date for each id that is not null."""
+    return latest_per_key(raw, ["cst_id"], ["cst_create_date"])
 
 
 def cleanse_products(raw: DataFrame) -> DataFrame:
@@ -76,6 +81,19 @@ def cleanse_sales(raw: DataFrame) -> DataFrame:
     return raw.withColumns(sales_rules())
 
 
+def with_cleansed(table: str, raw: DataFrame, as_of: datetime) -> DataFrame:
+    """Every raw row, with what the table's rules make of it in the struct ``cleansed``."""
+    rules = {
+        CUSTOMERS: customer_rules,
+        PRODUCTS: product_rules,
+        SALES: sales_rules,
+        DEMOGRAPHICS: lambda: demographic_rules(as_of),
+        LOCATIONS: location_rules,
+    }[table]()
+    rows = with_version_ends(raw) if table == PRODUCTS else raw
+    return rows.select(*raw.columns, F.struct(*(rule.alias(name) for name, rule in rules.items())).alias("cleansed"))
+
+
 def with_version_ends(raw: DataFrame) -> DataFrame:
     """Add ``version_end`` to raw products. The CRM's own end dates mostly precede their start."""
     tiebreak = ["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"]

@@ -4,8 +4,7 @@ SELECT row_number() OVER (
         subcategory NULLS FIRST, maintenance NULLS FIRST, cost, product_line) AS product_key, *
 FROM (
     SELECT prd_id, prd_sls_key, prd_nm, prd_cat_id, cat, subcat, maintenance, prd_cost, prd_line, prd_start_dt
-    FROM silver_products
-    LEFT JOIN silver_categories ON upper(rtrim(id, ' ')) = upper(rtrim(prd_cat_id, ' '))
+    FROM categorized_products
     WHERE prd_end_dt IS NULL
 ) products(product_id, product_number, product_name, category_id, category, subcategory, maintenance, cost,
     product_line, start_date)

@@ -1,9 +1,6 @@
-SELECT DISTINCT ON (r.cst_id) r.* REPLACE (
-    trim(r.cst_firstname, ' ') AS cst_firstname,
-    trim(r.cst_lastname, ' ') AS cst_lastname,
-    coalesce(MAP {'M': 'Married', 'S': 'Single'}[upper(trim(r.cst_marital_status, ' '))], 'n/a') AS cst_marital_status,
-    coalesce(MAP {'F': 'Female', 'M': 'Male'}[upper(trim(r.cst_gndr, ' '))], 'n/a') AS cst_gndr)
-FROM crm_cust_info r
-WHERE r.cst_id IS NOT NULL
-ORDER BY r.cst_create_date DESC NULLS LAST, r.cst_key DESC NULLS LAST, r.cst_firstname DESC NULLS LAST,
-    r.cst_lastname DESC NULLS LAST, r.cst_marital_status DESC NULLS LAST, r.cst_gndr DESC NULLS LAST
+SELECT * REPLACE (
+    trim(cst_firstname, ' ') AS cst_firstname,
+    trim(cst_lastname, ' ') AS cst_lastname,
+    ifnull(MAP {'M': 'Married', 'S': 'Single'}[upper(trim(cst_marital_status, ' '))], 'n/a') AS cst_marital_status,
+    ifnull(MAP {'F': 'Female', 'M': 'Male'}[upper(trim(cst_gndr, ' '))], 'n/a') AS cst_gndr)
+FROM newest_customer_records

@@ -57,17 +57,14 @@ def customer_dimension(customers: DataFrame, demographics: DataFrame, locations:
 
     The CRM's gender wins; the ERP's fills in where the CRM has none.
     """
-    enriched = customers
-    for erp in (demographics, locations):
-        enriched = lookup(enriched, erp.withColumn("cid", fold("cid")), {"cid": fold("cst_key")}, customers)
+    enriched = with_erp_columns(customers, demographics, locations)
     named = _rename(enriched.withColumn("gender", prefer_source("cst_gndr", "gen")), _CUSTOMER_COLUMNS)
     return surrogate_keys(named, ["customer_id", "country", "gender", "birthdate"], "customer_key")
 
 
 def product_dimension(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current silver product versions with their ERP category, keyed by start date and number."""
-    current = current_versions(products, "prd_end_dt")
-    enriched = lookup(current, categories.withColumn("id", fold("id")), {"id": fold("prd_cat_id")})
+    enriched = with_categories(current_versions(products, "prd_end_dt"), categories)
     order = ["start_date", fold("product_number"), *_PRODUCT_COLUMNS]
     return surrogate_keys(_rename(enriched, _PRODUCT_COLUMNS), order, "product_key")
 
@@ -91,5 +88,18 @@ def sales_fact(
     return _rename(lines, _FACT_COLUMNS | {name: name for name in (*customer_columns, *product_columns)})
 
 
+def with_erp_columns(customers: DataFrame, *erp_tables: DataFrame) -> DataFrame:
+    """Silver CRM customers with the columns of the ERP rows that carry their key."""
+    enriched = customers
+    for erp in erp_tables:
+        enriched = lookup(enriched, erp.withColumn("cid", fold("cid")), {"cid": fold("cst_key")}, keys_like=customers)
+    return enriched
+
+
+def with_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Silver product versions with the columns of their ERP category."""
+    return lookup(products, categories.withColumn("id", fold("id")), {"id": fold("prd_cat_id")})
+
+
 def _rename(rows: DataFrame, sources: dict[str, str]) -> DataFrame:
     return rows.selectExpr(*(f"{source} AS {name}" for name, source in sources.items()))

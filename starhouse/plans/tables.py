@@ -1,11 +1,18 @@
-"""Each silver and gold table as a query on a location: a loaded warehouse or an extract."""
+"""The silver and gold tables, and the steps between them, as queries on a warehouse or an extract."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starhouse.functions import present
+from starhouse.functions.text import fold
+from starhouse.operators.ranking import surrogate_keys
+from starhouse.operators.versions import current_versions
 from starhouse.plans.reports import customer_report, product_report
-from starhouse.plans.warehouse import DIM_CUSTOMERS, DIM_PRODUCTS, Warehouse
+from starhouse.plans.silver import newest_records, stamp_load_time
+from starhouse.plans.star import with_categories
+from starhouse.plans.warehouse import DIM_CUSTOMERS, DIM_PRODUCTS, SILVER, Warehouse
 from starhouse.sources.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 
 
@@ -39,6 +46,41 @@ def silver_categories(spark: SparkSession, location: str) -> DataFrame:
     return Warehouse.open(spark, location).silver(CATEGORIES)
 
 
+def newest_customer_records(spark: SparkSession, location: str) -> DataFrame:
+    """The raw record that each cleansed customer is made from, exactly as the CRM sent it."""
+    return newest_records(Warehouse.open(spark, location).bronze(CUSTOMERS))
+
+
+def stamped_sales(spark: SparkSession, location: str) -> DataFrame:
+    """The cleansed order lines as they are stored: with the time of the load or merge that wrote each."""
+    warehouse = Warehouse.open(spark, location)
+    store = warehouse.stores[SILVER]
+    return store.read(SALES) if SALES in store else stamp_load_time(warehouse.silver(SALES), warehouse.as_of)
+
+
+def current_products(spark: SparkSession, location: str) -> DataFrame:
+    """The cleansed product versions that no later one has replaced."""
+    return current_versions(Warehouse.open(spark, location).silver(PRODUCTS), "prd_end_dt")
+
+
+def categorized_products(spark: SparkSession, location: str) -> DataFrame:
+    """All product versions with their ERP category, including the old ones that the dimension leaves out."""
+    warehouse = Warehouse.open(spark, location)
+    return with_categories(warehouse.silver(PRODUCTS), warehouse.silver(CATEGORIES))
+
+
+def numbered_orders(spark: SparkSession, location: str) -> DataFrame:
+    """Each order with its date and size, under keys 1..n in the order in which they were placed."""
+    orders = (
+        Warehouse.open(spark, location)
+        .silver(SALES)
+        .where(present("sls_ord_num"))
+        .groupBy(fold("sls_ord_num").alias("order_number"))
+        .agg(F.min("sls_order_dt").alias("order_date"), F.count("*").alias("line_count"))
+    )
+    return surrogate_keys(orders, ["order_date", "order_number"], "order_key")
+
+
 def dim_customers(spark: SparkSession, location: str, as_of: datetime | None = None) -> DataFrame:
     """The customer dimension: what CRM and ERP know of each customer, under keys 1..n."""
     return Warehouse.open(spark, location, as_of).dimension(DIM_CUSTOMERS)

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.functions import present
-from starhouse.functions.text import UNKNOWN, fold, full_name
+from starhouse.functions.text import UNKNOWN, fold, full_name, prefer_source
 from starhouse.operators.frames import labelled, union_all
 from starhouse.operators.graphs import connected_components
 from starhouse.operators.joins import lookup
 from starhouse.operators.similarity import similar_pairs
+from starhouse.plans.star import with_erp_columns
 from starhouse.plans.warehouse import Warehouse
 from starhouse.sources.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS
-from starhouse.sources.scratch import materialize
 
 
 def source_agreement(spark: SparkSession, location: str) -> DataFrame:
@@ -42,6 +42,17 @@ def source_agreement(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def gender_sources(spark: SparkSession, location: str) -> DataFrame:
+    """How often each pair of CRM and ERP genders occurs, and the gender that the dimension takes for it."""
+    warehouse = Warehouse.open(spark, location)
+    return (
+        with_erp_columns(warehouse.silver(CUSTOMERS), warehouse.silver(DEMOGRAPHICS))
+        .groupBy(F.col("cst_gndr").alias("crm_gender"), F.col("gen").alias("erp_gender"))
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("gender", prefer_source("crm_gender", "erp_gender"))
+    )
+
+
 def duplicate_customer_candidates(spark: SparkSession, location: str, max_edits: int = 2) -> DataFrame:
     """Pairs of ids that are probably one person: a shared birthdate, and names ``max_edits`` apart at most."""
     warehouse = Warehouse.open(spark, location)

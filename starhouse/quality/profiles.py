@@ -10,10 +10,17 @@ from starhouse.operators.distributions import cumulative_histogram, median_over
 from starhouse.operators.frames import labelled, union_all
 from starhouse.operators.joins import flag_matches, lookup
 from starhouse.operators.sketches import profile_columns
-from starhouse.plans import silver
+from starhouse.plans.silver import SALES_DATES, SALES_MEASURES, cleanse_sales, with_cleansed
 from starhouse.plans.warehouse import Warehouse
 from starhouse.sources.schemas import CATEGORIES, DEMOGRAPHICS, FEEDS, LOCATIONS, PRODUCTS, SALES
 
+REPAIRED_COLUMNS = {
+    SALES: [*SALES_DATES, *SALES_MEASURES],
+    PRODUCTS: ["prd_cost", "prd_line", "prd_end_dt"],
+    DEMOGRAPHICS: ["bdate", "gen"],
+    LOCATIONS: ["cntry"],
+}
+
 
 def approx_feed_profile(spark: SparkSession, location: str) -> DataFrame:
     """Rows, nulls, longest text and estimated distinct values of every raw column, in one scan per table."""
@@ -36,16 +43,9 @@ def profile_composite_key(spark: SparkSession, location: str) -> DataFrame:
 def cleansing_impact(spark: SparkSession, location: str) -> DataFrame:
     """How many values of each repaired column the cleansing fills, clears, changes or keeps."""
     warehouse = Warehouse.open(spark, location)
-    raw = warehouse.bronze
     return union_all(
-        [
-            _impact(raw(SALES), silver.sales_rules(), [*silver.SALES_DATES, *silver.SALES_MEASURES]),
-            _impact(
-                silver.with_version_ends(raw(PRODUCTS)), silver.product_rules(), ["prd_cost", "prd_line", "prd_end_dt"]
-            ),
-            _impact(raw(DEMOGRAPHICS), silver.demographic_rules(warehouse.as_of), ["bdate", "gen"]),
-            _impact(raw(LOCATIONS), silver.location_rules(), ["cntry"]),
-        ]
+        _impact(with_cleansed(table, warehouse.bronze(table), warehouse.as_of), columns)
+        for table, columns in REPAIRED_COLUMNS.items()
     )
 
 
@@ -57,7 +57,7 @@ def reconcile_layers(spark: SparkSession, location: str) -> DataFrame:
     """
     warehouse = Warehouse.open(spark, location)
     customers, products = warehouse.dimensions()
-    lines = silver.cleanse_sales(warehouse.bronze(SALES).withColumn("raw_sales", F.col("sls_sales")))
+    lines = cleanse_sales(warehouse.bronze(SALES).withColumn("raw_sales", F.col("sls_sales")))
     per_number = products.groupBy(fold("product_number")).count().toDF("number", "products")
     per_id = customers.groupBy("customer_id").count().toDF("sls_cust_id", "customers")
     matched = lookup(lookup(lines, per_number, {"number": fold("sls_prd_key")}), per_id, "sls_cust_id", lines)
@@ -99,12 +99,12 @@ def price_outliers(spark: SparkSession, location: str, factor: int = 3) -> DataF
     )
 
 
-def _impact(raw: DataFrame, rules: dict[str, Column], columns: list[str]) -> DataFrame:
-    kinds = dict(raw.dtypes)
+def _impact(rows: DataFrame, columns: list[str]) -> DataFrame:
+    kinds = dict(rows.dtypes)
 
     def counts(name: str) -> Column:
-        before, after = F.col(name), F.col(f"{name}_cleansed")
-        if name in silver.SALES_DATES:
+        before, after = F.col(name), F.col(f"cleansed.{name}")
+        if name in SALES_DATES:
             # An integer date becomes either the day it spells or null.
             differs = F.lit(False)
         else:
@@ -120,5 +120,4 @@ def _impact(raw: DataFrame, rules: dict[str, Column], columns: list[str]) -> Dat
             (F.count("*") - filled - cleared - changed).alias("kept"),
         )
 
-    both = raw.withColumns({f"{name}_cleansed": rules[name] for name in columns})
-    return both.agg(F.array(*map(counts, columns)).alias("counts")).select(F.inline("counts"))
+    return rows.agg(F.array(*map(counts, columns)).alias("counts")).select(F.inline("counts"))

@@ -10,16 +10,18 @@ from starhouse.sources.store import Store
 def register_tables(store: Store, namespace: str, tables: Iterable[str] | None = None) -> None:
     """Create ``namespace`` if missing and point ``namespace.table`` at each table's committed rows.
 
-    A name is a view onto the table's folders, because replacing a view is one atomic step in every
-    catalog and never touches data. By default all tables of the store are registered.
+    A name is a view onto the table's folders, because altering a view is one step in the catalog
+    and never touches data. By default all tables of the store are registered.
     """
     spark = store.spark
-    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
-    statements = [
-        f"CREATE OR REPLACE VIEW {_quoted(namespace)}.{_quoted(table)} AS {_select(store, table)}"
-        for table in (store.tables if tables is None else tables)
-    ]
-    concurrently(spark, *(partial(spark.sql, statement) for statement in statements))
+
+    def register(table: str) -> None:
+        name = f"{_quoted(namespace)}.{_quoted(table)}"
+        verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+        spark.sql(f"{verb} VIEW {name} AS {_select(store, table)}")
+
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(namespace)}")
+    concurrently(spark, *(partial(register, table) for table in (store.tables if tables is None else tables)))
 
 
 def _select(store: Store, table: str) -> str:

@@ -31,11 +31,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def shared_folder(context: SparkContext) -> str:
+    """The session's checkpoint folder. Only local mode can do without one."""
+    configured = context.getConf().get("spark.checkpoint.dir") or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return f"file:{tempfile.gettempdir()}"
+
+
 @cache
 def _application_folder(context: SparkContext) -> str:
-    shared = context.getConf().get("spark.checkpoint.dir") or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        shared = f"file:{tempfile.gettempdir()}"
-    return Folder(context, shared).temporary_subfolder("starhouse")
+    return Folder(context, shared_folder(context)).temporary_subfolder("starhouse")

@@ -10,6 +10,10 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def statement_names() -> list[str]:
+    return sorted(_FILES)
+
+
 def statement(name: str) -> str:
     """The named statement, complete with all it builds on, over the raw tables."""
     return standalone(_FILES[name].read_text())

@@ -2,7 +2,9 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -24,6 +26,13 @@ _ARROW_TYPES = {
 
 Record = Sequence | Mapping
 
+# Makes small data take the paths that large data takes: no broadcasts, salted keys, many partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.starhouse.rowsPerSalt": "20",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def data_folder(scale: str) -> str:
     """One of the shared extracts: ``sf0.001``, ``sf0.01`` or ``sf0.1``."""
@@ -61,6 +70,40 @@ def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def order_line(order="SO1", product="P1", customer=1, day=20010101, quantity=1, price=10, **others) -> dict:
+    """A consistent raw order line, with any raw column overridden by name."""
+    return {
+        "sls_ord_num": order,
+        "sls_prd_key": product,
+        "sls_cust_id": customer,
+        "sls_order_dt": day,
+        "sls_sales": None if quantity is None or price is None else quantity * price,
+        "sls_quantity": quantity,
+        "sls_price": price,
+        **others,
+    }
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def duckdb_on(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of an extract."""
     connection = duckdb.connect()
