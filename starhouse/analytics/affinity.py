@@ -44,8 +44,9 @@ def product_copurchase_rank(spark: SparkSession, location: str, block_size: int
     """Each product's PageRank and number of neighbours in the network of products ordered together."""
     orders = _orders(spark, location, block_size)
     links = materialize(orders.links())
-    neighbours = links.where("NOT in_bulk").select(F.explode(F.array("first", "second")).alias("node"))
-    products = orders.items.withColumnRenamed("item_id", "node").join(neighbours.groupBy("node").count(), "node", "left")
+    # Neighbours met in a bulk order are counted from the masks, and the others from the links.
+    ends = links.where("NOT in_bulk").select(F.explode(F.array("first", "second")).alias("node"))
+    products = orders.items.withColumnRenamed("item_id", "node").join(ends.groupBy("node").count(), "node", "left")
     if orders.has_bulk:
         cliques = materialize(orders.members.where("bit != 0").selectExpr("bit AS clique", "item_id AS node"))
         products = lookup(products, orders.bulk_reach(), "mask", keys_like=orders.items)

@@ -84,7 +84,11 @@ def segment_migration(spark: SparkSession, location: str) -> DataFrame:
         .fact()
         .where(present("customer_key", "order_date"))
         .groupBy("customer_key", F.year("order_date").alias("segment_year"))
-        .agg(F.sum("sales_amount").alias("spend"), F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+        .agg(
+            F.sum("sales_amount").alias("spend"),
+            F.min("order_date").alias("first"),
+            F.max("order_date").alias("last"),
+        )
     )
     so_far = Window.partitionBy("customer_key").orderBy("segment_year")
     segment = loyalty_segment(months_crossed(F.min("first").over(so_far), "last"), F.sum("spend").over(so_far))

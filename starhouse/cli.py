@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.analytics import affinity, cube, customers, estimates, figures, fulfilment, products, trends
 from starhouse.jobs import bronze, gold, history, merges, refresh, silver
-from starhouse.jobs.audit import read_load_log
+from starhouse.jobs.audit import read_load_log, register_load_log
 from starhouse.jobs.loading import LoadError
 from starhouse.models import categories, clusters, customer_value, demand, offers
 from starhouse.operators.frames import union_all
@@ -117,6 +117,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     for layer in LAYERS:
         warehouse.register(layer)
+    register_load_log(warehouse)
     _deliver(spark.sql(options.statement), options)
 
 

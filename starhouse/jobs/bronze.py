@@ -15,7 +15,7 @@ from starhouse.operators.joins import lookup
 from starhouse.plans.warehouse import AUDIT, BRONZE, Warehouse
 from starhouse.sources.feeds import FIRST_DATA_LINE, MAX_BAD_LINES, judge_lines, read_feed
 from starhouse.sources.schemas import FEED_LINES, FEEDS, read_extract
-from starhouse.sources.scratch import materialize, scratch_path
+from starhouse.sources.scratch import materialize, scratch_path, scratch_scope
 from starhouse.sources.store import TableVersion
 
 ARCHIVE_REJECTS = "feed_rejects"
@@ -42,8 +42,9 @@ def load_bronze(
 
     def write(table: str) -> dict[str, TableVersion]:
         last_line = (last_lines or {}).get(table)
-        feed = read_feed(warehouse.spark, feeds[table], FEEDS[table], last_line=last_line, max_bad_lines=max_bad_lines)
-        return store.stage_all({table: feed.rows, f"{table}_rejects": feed.rejects, f"{table}_files": feed.files})
+        with scratch_scope(warehouse.spark):
+            feed = read_feed(warehouse.spark, feeds[table], FEEDS[table], FIRST_DATA_LINE, last_line, max_bad_lines)
+            return store.stage_all({table: feed.rows, f"{table}_rejects": feed.rejects, f"{table}_files": feed.files})
 
     with loading(warehouse, BRONZE, feeds) as load:
         load.load_in_order({table: partial(write, table) for table in feeds})

@@ -5,5 +5,6 @@ WITH daily AS (
     WHERE cst_create_date IS NOT NULL
     ORDER BY place),
 changes AS (FROM daily QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY cst_id ORDER BY valid_from))
-SELECT cst_id, valid_from, lead(valid_from - 1) OVER (PARTITION BY cst_id ORDER BY valid_from) AS valid_to, unnest(state)
+SELECT cst_id, valid_from, lead(valid_from - 1) OVER (PARTITION BY cst_id ORDER BY valid_from) AS valid_to,
+    unnest(state)
 FROM changes

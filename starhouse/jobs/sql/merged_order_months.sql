@@ -7,7 +7,8 @@ WITH incoming AS (
 lines AS (
     SELECT day, sales, 'added' AS fate FROM incoming
     UNION ALL
-    SELECT sls_order_dt, sls_sales, if(upper(rtrim(sls_ord_num, ' ')) IN (SELECT number FROM incoming), 'removed', 'kept')
+    SELECT sls_order_dt, sls_sales,
+        if(upper(rtrim(sls_ord_num, ' ')) IN (SELECT number FROM incoming), 'removed', 'kept')
     FROM silver_sales)
 SELECT date_trunc('month', day)::DATE AS order_month, count(*) FILTER (fate != 'added') AS lines_before,
     count(*) FILTER (fate = 'removed') AS lines_removed, count(*) FILTER (fate = 'added') AS lines_added,

@@ -104,5 +104,6 @@ def _with_churn_probability(past: DataFrame, present: DataFrame) -> DataFrame:
     if churned in (0, customers):
         # With one outcome only there is nothing to tell apart, just a rate to smooth.
         return present.withColumn("churn_probability", F.lit((churned + 1) / (customers + 2)))
-    model = LogisticRegression(regParam=_REGULARIZATION, tol=1e-5).fit(past.selectExpr("features", "double(churned) label"))
-    return model.transform(present).select(*present.columns, vector_to_array("probability")[1].alias("churn_probability"))
+    examples = past.selectExpr("features", "double(churned) AS label")
+    scored = LogisticRegression(regParam=_REGULARIZATION, tol=1e-5).fit(examples).transform(present)
+    return scored.select(*present.columns, vector_to_array("probability")[1].alias("churn_probability"))

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions import present
@@ -26,28 +26,56 @@ def forecast_category_demand(spark: SparkSession, location: str, as_of: datetime
     """
     warehouse = Warehouse.open(spark, location, as_of)
     last_known_month = F.add_months(F.trunc(day_of(warehouse.as_of), "month"), -HORIZON_MONTHS)
-    ahead, units, age = F.col("ahead"), F.col("units"), F.col("years_back")
-    known, year = ahead <= 0, Window.partitionBy("category", "years_back")
     monthly = (
         warehouse.fact(product_columns=["category"])
         .where(present("order_date", "category"))
         .groupBy(fold("category").alias("category"), months_crossed(last_known_month, "order_date").alias("ahead"))
         .agg(sum_or_zero("quantity").alias("units"))
-        .withColumn("years_back", F.when(known, quotient(-ahead, 12)))
-        .withColumn("year_units", F.when(ahead == F.max(ahead).over(year), F.sum(units).over(year)))
     )
-    last_year = sum_or_zero(F.when(age == 0, units))
-    trend = F.coalesce(F.regr_slope("year_units", F.when(age < _TREND_YEARS, -age)), F.lit(0.0))
-    next_year = F.greatest(last_year + _DAMPING * trend, F.lit(0.0))
+    # One unit is added to every month, so that a thin history tends towards an even spread.
+    season = (F.col("same_month_units") + 1) / (F.col("known_units") + 12)
+    next_year = F.greatest(F.col("last_year_units") + _DAMPING * F.col("trend"), F.lit(0.0))
+    return _fit(monthly).select(
+        "category",
+        F.add_months(last_known_month, "ahead").alias("forecast_month"),
+        "actual_quantity",
+        (F.col("last_year_units") / 12).alias("baseline_quantity"),
+        (next_year * season).alias("forecast_quantity"),
+    )
+
+
+def _fit(monthly: DataFrame) -> DataFrame:
+    """One row per category with history and month to forecast, with the sums and the slope it takes.
+
+    ``ahead`` counts months from the end of the history, so the history is where it is 0 or less.
+    """
+    ahead, years_back = F.col("ahead"), F.col("years_back")
+    known, year = ahead <= 0, Window.partitionBy("category", "years_back")
+
+    def units_where(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, F.col("units")))
 
-    def forecast(step: int):
-        season = (sum_or_zero(F.when(known & (F.pmod(ahead, 12) == step), units)) + 1) / (F.sum(F.when(known, units)) + 12)
+    def month(step: int) -> Column:
         return F.struct(
-            F.add_months(last_known_month, step).alias("forecast_month"),
-            sum_or_zero(F.when(ahead == step, units)).alias("actual_quantity"),
-            (last_year / 12).alias("baseline_quantity"),
-            (next_year * season).alias("forecast_quantity"),
+            F.lit(step).alias("ahead"),
+            units_where(ahead == step).alias("actual_quantity"),
+            units_where(known & (F.pmod(ahead, 12) == step)).alias("same_month_units"),
         )
 
-    months = F.when(F.bool_or(known), F.array(*map(forecast, range(1, HORIZON_MONTHS + 1))))
-    return monthly.groupBy("category").agg(months.alias("months")).select("category", F.inline("months"))
+    # Only a year's last row carries its total, so that each year is one point of the regression.
+    year_units = F.when(ahead == F.max(ahead).over(year), F.sum("units").over(year))
+    slope = F.regr_slope("year_units", F.when(years_back < _TREND_YEARS, -years_back))
+    return (
+        monthly.withColumn("years_back", F.when(known, quotient(-ahead, 12)))
+        .withColumn("year_units", year_units)
+        .groupBy("category")
+        .agg(
+            F.bool_or(known).alias("has_history"),
+            units_where(known).alias("known_units"),
+            units_where(years_back == 0).alias("last_year_units"),
+            F.coalesce(slope, F.lit(0.0)).alias("trend"),
+            F.array(*map(month, range(1, HORIZON_MONTHS + 1))).alias("months"),
+        )
+        .where("has_history")
+        .select("*", F.inline("months"))
+    )

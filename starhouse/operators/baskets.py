@@ -92,10 +92,10 @@ class Baskets:
         classes = materialize(self.items.where("mask != 0").groupBy("mask").agg(F.count("*").alias("items")))
         bits = F.expr(f"explode(filter(sequence(0, {_MASK_BITS - 1}), place -> bit_get(mask, place) = 1))")
         members = classes.withColumn("bit", bits)
-        overlapping = self._pairs(members, ["bit"], "mask", members.groupBy("bit").count()).selectExpr(
-            "stack(2, first.mask, second.mask, second.items, second.mask, first.mask, first.items) AS (mask, other, items)"
-        )
-        reach = classes.selectExpr("mask", "items - 1 AS items").union(overlapping.distinct().drop("other"))
+        pairs = self._pairs(members, ["bit"], "mask", members.groupBy("bit").count())
+        both_ways = "stack(2, first.mask, second.mask, second.items, second.mask, first.mask, first.items)"
+        overlapping = pairs.selectExpr(f"{both_ways} AS (mask, other, items)").distinct()
+        reach = classes.selectExpr("mask", "items - 1 AS items").union(overlapping.drop("other"))
         return reach.groupBy("mask").agg(F.sum("items").alias("bulk_reach"))
 
     def _pairs(self, members: DataFrame, group: Sequence[str], key: str, sizes: DataFrame) -> DataFrame:

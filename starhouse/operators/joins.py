@@ -37,17 +37,16 @@ def lookup(rows: DataFrame, other: DataFrame, on: JoinKeys, keys_like: DataFrame
         on = {name: name for name in ([on] if isinstance(on, str) else on)}
     renamed = {name: f"_key_{index}" for index, name in enumerate(on)}
     row_keys = {renamed[name]: as_column(key) for name, key in on.items()}
-    keys = list(row_keys)
-    columns = rows.columns + [name for name in other.columns if name not in on]
-    left, right = rows.withColumns(row_keys), other.withColumnsRenamed(renamed)
+    keys, right = list(row_keys), other.withColumnsRenamed(renamed)
 
     if not _spark_broadcasts(right):
         right = materialize(right.where(present(*keys)))
         if not _measures_small(right):
-            probe = left if keys_like is None else keys_like.withColumns(row_keys)
-            return _salted_left_join(left, right, keys, _hot_keys(probe, right, keys)).select(columns)
+            hot = _hot_keys((rows if keys_like is None else keys_like).withColumns(row_keys), right, keys)
+            joined = _salted_left_join(rows.withColumns(row_keys), right, keys, hot)
+            return joined.select(*rows.columns, *right.drop(*keys).columns)
         right = F.broadcast(right)
-    return left.join(right, keys, "left").select(columns)
+    return rows.join(right, [key == F.col(name) for name, key in row_keys.items()], "left").drop(*keys)
 
 
 def flag_matches(

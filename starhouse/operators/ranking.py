@@ -22,8 +22,8 @@ _PLACE_BITS = 33
 def surrogate_keys(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:
     """Put a first column ``name`` that numbers the rows from ``start`` without gaps."""
     ranges = _sort_into_ranges(rows, order_by)
-    (sizes,) = _range_totals(ranges, F.count("*"))
-    return ranges.select((_earlier_ranges(sizes) + F.col("_place") + start).alias(name), *rows.columns)
+    earlier = _earlier_ranges(*_range_totals(ranges, F.count("*"))) if len(ranges.inputFiles()) > 1 else 0
+    return ranges.select((F.col("_place") + earlier + start).alias(name), *rows.columns)
 
 
 def equal_tiers(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, labels: Sequence) -> DataFrame:

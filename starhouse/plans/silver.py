@@ -44,16 +44,15 @@ SALES_MEASURES = ("sls_sales", "sls_quantity", "sls_price")
 
 
 def cleanse(table: str, raw: DataFrame, as_of: datetime) -> DataFrame:
-    """The silver rows of any of the six tables, in their declared schema."""
-    cleanser = {
+    """The silver rows of any of the six tables."""
+    return {
         CUSTOMERS: cleanse_customers,
         PRODUCTS: cleanse_products,
         SALES: cleanse_sales,
         DEMOGRAPHICS: lambda rows: rows.withColumns(demographic_rules(as_of)),
         LOCATIONS: lambda rows: rows.withColumns(location_rules()),
         CATEGORIES: lambda rows: rows,
-    }[table]
-    return cleanser(raw).selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in SILVER_TABLES[table].items()))
+    }[table](raw)
 
 
 def stamp_load_time(rows: DataFrame, run_time: datetime) -> DataFrame:

@@ -5,4 +5,5 @@ FROM (
     FROM silver_customers
     LEFT JOIN silver_demographics d ON upper(rtrim(d.cid, ' ')) = upper(rtrim(cst_key, ' '))
     LEFT JOIN silver_locations l ON upper(rtrim(l.cid, ' ')) = upper(rtrim(cst_key, ' '))
-) customers(customer_id, customer_number, first_name, last_name, country, marital_status, gender, birthdate, create_date)
+) customers(customer_id, customer_number, first_name, last_name, country, marital_status, gender, birthdate,
+    create_date)

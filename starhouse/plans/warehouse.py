@@ -113,9 +113,10 @@ class Warehouse:
 
     def fact(self, customer_columns: Sequence[str] = (), product_columns: Sequence[str] = ()) -> DataFrame:
         """The sales fact, followed by the given attributes of each line's customer and product."""
-        customers, products = self.dimensions()
         if FACT_SALES not in self.stores[GOLD]:
-            return sales_fact(self.silver(SALES), customers, products, customer_columns, product_columns)
+            dimensions, sales = concurrently(self.spark, self.dimensions, partial(self.silver, SALES))
+            return sales_fact(sales, *dimensions, customer_columns, product_columns)
+        customers, products = self.dimensions()
         stored = lines = self.stores[GOLD].read(FACT_SALES)
         if customer_columns:
             lines = lookup(lines, customers.select("customer_key", *customer_columns), "customer_key")

@@ -56,12 +56,11 @@ def gender_sources(spark: SparkSession, location: str) -> DataFrame:
 def duplicate_customer_candidates(spark: SparkSession, location: str, max_edits: int = 2) -> DataFrame:
     """Pairs of ids that are probably one person: a shared birthdate, and names ``max_edits`` apart at most."""
     warehouse = Warehouse.open(spark, location)
-    named = (
-        warehouse.silver(CUSTOMERS)
-        .where("cst_firstname != '' AND cst_lastname != ''")
-        .select("cst_id", fold("cst_key").alias("cid"), F.upper(full_name("cst_firstname", "cst_lastname")).alias("name"))
-    )
-    birthdates = warehouse.silver(DEMOGRAPHICS).where(present("bdate")).select(fold("cid").alias("cid"), "bdate").distinct()
+    name = F.upper(full_name("cst_firstname", "cst_lastname")).alias("name")
+    customers = warehouse.silver(CUSTOMERS).where("cst_firstname != '' AND cst_lastname != ''")
+    named = customers.select("cst_id", fold("cst_key").alias("cid"), name)
+    dated = warehouse.silver(DEMOGRAPHICS).where(present("bdate"))
+    birthdates = dated.select(fold("cid").alias("cid"), "bdate").distinct()
     return (
         similar_pairs(lookup(named, birthdates, "cid"), "cst_id", "bdate", "name", max_edits)
         .groupBy(F.col("first").alias("customer_id_a"), F.col("second").alias("customer_id_b"))

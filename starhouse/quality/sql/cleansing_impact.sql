@@ -16,7 +16,8 @@ SELECT name AS column_name,
     count(*) FILTER (was IS NOT NULL AND became IS NULL) AS cleared,
     count(*) FILTER (was != became) AS changed,
     count(cells.column_name) FILTER (was IS NOT DISTINCT FROM became) AS kept
-FROM unnest(['sls_order_dt', 'sls_ship_dt', 'sls_due_dt', 'sls_sales', 'sls_quantity', 'sls_price', 'prd_cost', 'prd_line',
+FROM unnest(['sls_order_dt', 'sls_ship_dt', 'sls_due_dt', 'sls_sales', 'sls_quantity', 'sls_price', 'prd_cost',
+    'prd_line',
     'prd_end_dt', 'bdate', 'gen', 'cntry']) repaired(name)
 LEFT JOIN cells ON cells.column_name = name
 GROUP BY name

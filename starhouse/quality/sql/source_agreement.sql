@@ -9,4 +9,5 @@ FROM (
     UNION ALL BY NAME SELECT * FROM silver_locations)
 WHERE cid IS NOT NULL
 GROUP BY customer_number
-HAVING [crm_rows, demographic_rows, location_rows] != [1, 1, 1] OR gender_conflict OR birthdate_conflict OR country_conflict
+HAVING [crm_rows, demographic_rows, location_rows] != [1, 1, 1]
+    OR gender_conflict OR birthdate_conflict OR country_conflict

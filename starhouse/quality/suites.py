@@ -67,13 +67,16 @@ def check_silver(warehouse: Warehouse) -> DataFrame:
         return repeated_keys(warehouse.silver(table), key, nulls_offend=True)
 
     scans: list[Scan] = [
-        *((partial(_with_orphan_flags, warehouse, table), _row_checks(table, warehouse.as_of)) for table in FEEDS),
-        *((partial(bad_ids, t, key), [Check("check_primary_key", key)]) for t, key in expected.PRIMARY_KEYS.items()),
-        *((partial(warehouse.bronze, t), [Check("key_listing", c, fails=None)]) for t, c in expected.LINKED_KEYS.items()),
         (partial(domain_values, warehouse), domains),
         (partial(malformed_keys, warehouse), [Check("check_key_format", "cid")]),
         (partial(unused_categories, warehouse), [Check("check_unused_categories", "id", fails=unexpected)]),
     ]
+    for table in FEEDS:
+        scans.append((partial(_with_orphan_flags, warehouse, table), _row_checks(table, warehouse.as_of)))
+    for table, key in expected.PRIMARY_KEYS.items():
+        scans.append((partial(bad_ids, table, key), [Check("check_primary_key", key)]))
+    for table, key in expected.LINKED_KEYS.items():
+        scans.append((partial(warehouse.bronze, table), [Check("key_listing", key, fails=None)]))
     return run_checks(warehouse.spark, scans)
 
 

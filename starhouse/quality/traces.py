@@ -1,4 +1,4 @@
-"""What a single cleansing rule does to the data, for reviewing a rule or explaining a value.
+"""What a single cleansing rule does to the data, for checking a rule or explaining a value.
 
 Every trace has the same columns: the silver ``column_name``, a ``raw_value``, the ``cleansed_value``
 it becomes, both as text, and the ``row_count`` of that pair.

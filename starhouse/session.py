@@ -1,7 +1,8 @@
 """Spark session defaults, and running independent Spark jobs side by side."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every Column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load runs more than the default hundred generated classes, and an evicted one is compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The streams keep state per customer, which outgrows an executor's heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,5 +35,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def concurrently(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
     """Run tasks that each start Spark jobs at the same time, and return their results in order."""
     with ThreadPoolExecutor(len(tasks) or 1) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [submit(spark, pool, task) for task in tasks]
         return [future.result() for future in futures]
+
+
+def submit(spark: SparkSession, pool: ThreadPoolExecutor, task: Callable[[], T]) -> Future[T]:
+    """Start a task with its own copy of the caller's job group, tags and context variables."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(task))

@@ -3,6 +3,8 @@
 from collections.abc import Iterable
 from functools import partial
 
+from pyspark.sql import SparkSession
+
 from starhouse.session import concurrently
 from starhouse.sources.store import Store
 
@@ -24,6 +26,15 @@ def register_tables(store: Store, namespace: str, tables: Iterable[str] | None =
     concurrently(spark, *(partial(register, table) for table in (store.tables if tables is None else tables)))
 
 
+def register_json_folder(spark: SparkSession, namespace: str, table: str, schema: str, path: str) -> None:
+    """Point the external table ``namespace.table`` at the JSON files that a folder holds now."""
+    name = f"{_quoted(namespace)}.{_quoted(table)}"
+    location = "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(namespace)}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING json LOCATION {location}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+
+
 def _select(store: Store, table: str) -> str:
     folders = store.tables[table].folders
     if not folders:

@@ -59,12 +59,18 @@ class Folder:
         if not self._fs.rename(self._at(name), self._at(new_name)):
             raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
 
-    def temporary_subfolder(self, prefix: str) -> str:
-        """Make a subfolder under a new random name, which goes away when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        self.create(name)
-        self._fs.deleteOnExit(self._at(name))
-        return f"{self.path}/{name}"
-
     def _at(self, name: str):
         return self._new_path(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A new folder under a random name. It goes away when the application ends, or on ``remove``."""
+
+    def __init__(self, spark: SparkSession | SparkContext, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._at(""))
+
+    def remove(self) -> None:
+        self._fs.delete(self._at(""), True)
+        self._fs.cancelDeleteOnExit(self._at(""))

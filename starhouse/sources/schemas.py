@@ -87,6 +87,11 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in schema.items())
 
 
+def conform(rows: DataFrame, schema: Schema) -> DataFrame:
+    """Exactly the declared columns, in their order and types."""
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()))
+
+
 def read_extract(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read a raw table from an extract: a folder that holds each table as ``<table>.parquet``."""
     return spark.read.schema(ddl(EXTRACT_TABLES[table])).parquet(f"{folder}/{table}.parquet")

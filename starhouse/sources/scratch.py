@@ -5,18 +5,35 @@ which is removed when it ends.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.sources.files import Folder
+from starhouse.sources.files import TemporaryFolder
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in shared storage that nothing has used yet."""
-    return f"{_application_folder(spark.sparkContext)}/{purpose}-{uuid4().hex}"
+    return f"{_scope.get() or _application_folder(spark.sparkContext)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what the block materializes as soon as it ends, for blocks that store their result elsewhere."""
+    folder = TemporaryFolder(spark, _application_folder(spark.sparkContext), "scope")
+    outer = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,4 +60,4 @@ def shared_folder(context: SparkContext) -> str:
 
 @cache
 def _application_folder(context: SparkContext) -> str:
-    return Folder(context, shared_folder(context)).temporary_subfolder("starhouse")
+    return TemporaryFolder(context, shared_folder(context), "starhouse").path

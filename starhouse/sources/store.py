@@ -42,12 +42,12 @@ class TableVersion:
     def __add__(self, later: "TableVersion") -> "TableVersion":
         return TableVersion(later.schema, self.folders + later.folders)
 
-    def split(self, parts: Collection[str]) -> tuple["TableVersion", "TableVersion"]:
-        """The folders that can hold rows of the given parts, and the folders that cannot."""
+    def split(self, layout: Layout, labels: Collection[str]) -> tuple["TableVersion", "TableVersion"]:
+        """The folders that can hold rows with the given labels, as any of another layout can, and the rest."""
         wanted, others = [], []
         for folder in self.folders:
-            _, labelled, part = folder.partition("=")
-            (others if labelled and part not in parts else wanted).append(folder)
+            _, labelled, label = folder.partition(f"/{layout.name}=")
+            (others if labelled and label not in labels else wanted).append(folder)
         return TableVersion(self.schema, wanted), TableVersion(self.schema, others)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starhouse.operators.versions import latest_per_key
+from starhouse.sources.scratch import scratch_scope
 from starhouse.sources.store import Store, TableVersion
 
 # An upserted table is folded back into one folder once it has this many.
@@ -26,7 +27,8 @@ def write_batches(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.notes.get("batch_id", -1):
-            store.commit(stage(batch), batch_id=batch_id)
+            with scratch_scope(store.spark):
+                store.commit(stage(batch), batch_id=batch_id)
         else:
             # Stateful operators save their state only when a batch is read to its end.
             batch.write.format("noop").mode("append").save()

@@ -48,7 +48,8 @@ def track_latest_customers(raw_records: DataFrame, store: Store, interval: str |
 
     The state holds the winning raw record per id, so a tie with a later arrival is settled by value.
     """
-    return write_batches(cleanse_customers(raw_records), store, partial(stage_upsert, store, CUSTOMERS, "cst_id"), interval)
+    upsert = partial(stage_upsert, store, CUSTOMERS, "cst_id")
+    return write_batches(cleanse_customers(raw_records), store, upsert, interval)
 
 
 def latest_customers(store: Store) -> DataFrame:

@@ -101,8 +101,9 @@ def monitor_quality(
     }
 
     def stage(batch: DataFrame) -> dict[str, TableVersion]:
-        lines = flag_orphans(batch, "sls_cust_id", ids, "cst_id", "no_customer", null_aware=False)
-        lines = flag_orphans(lines, "sls_prd_key", numbers, "prd_sls_key", "no_product", null_aware=False, keys_like=batch)
+        flag_unknown = partial(flag_orphans, null_aware=False, keys_like=batch)
+        lines = flag_unknown(batch, "sls_cust_id", ids, "cst_id", "no_customer")
+        lines = flag_unknown(lines, "sls_prd_key", numbers, "prd_sls_key", "no_product")
         counts = (
             cleanse_sales(lines)
             .groupBy(F.col("sls_order_dt").alias("order_date"))

@@ -10,7 +10,11 @@ from tests.support import AS_IF_LARGE, settings, write_extract
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
     return session

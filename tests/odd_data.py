@@ -25,10 +25,12 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
     keys = [f"AW{number:03}" for number in range(45)]
     names = ["Ann", " ann ", "Anne", "Añna", "Évi", "évi", "\tBo", "Bo ", "ルモ", "𠮷", "", "  "]
     saved = [date(2001, 1, 31), date(2001, 2, 1), date(2002, 6, 30), date(1000, 1, 1)]
-    customer = [spellings(keys) + ["", " ", "XX1"], names, names[:5], ["M", " s", "x", "Married"], ["F", "m ", "Male", ""]]
+    codes = [["M", " s", "x", "Married"], ["F", "m ", "Male", ""]]
+    customer = [spellings(keys) + ["", " ", "XX1"], names, names[:5], *codes]
 
     numbers = [f"P-{number}" for number in range(14)]
-    product_keys = spellings([f"{random.choice(['AB-CD', 'EF-GH', 'ÉÉ-ØØ', 'NO-NE'])}-{n}" for n in numbers + numbers[:3]])
+    categories = ["AB-CD", "EF-GH", "ÉÉ-ØØ", "NO-NE"]
+    product_keys = spellings([f"{random.choice(categories)}-{n}" for n in numbers + numbers[:3]])
     starts = [datetime(year, 3, 1, hour) for year in (1998, 1999, 2000, 2001) for hour in (0, 0, 13)]
     product = [
         product_keys + ["AB-CD", "AB", ""],
@@ -40,7 +42,8 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
     ]
 
     days = [year * 10000 + day for year in (1998, 1999, 2001, 2002) for day in (131, 201, 228, 301, 630, 1231)]
-    days = 2 * days + [20000229, 20010229, 20011301, 20010100, 0, -20010131, 32154, 200101310, 19000101, 99991231, INT_MIN]
+    days = 2 * days + [20000229, 20010229, 20011301, 20010100, 0, -20010131, 32154, 200101310]
+    days += [19000101, 99991231, INT_MIN]
     line = [
         spellings([f"SO{number}" for number in range(60)] + ["SO0"] * 25) + [""],
         spellings(numbers + numbers[:1] * 6) + ["", "P-UNKNOWN"],
@@ -53,7 +56,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         [10, 10, 10, 12, 30, 31, 3, 900, 0, -10, None, INT_MIN],
     ]
 
-    born = [date(1982, 12, 31), date(1970, 1, 1), date(2002, 6, 30), date(2002, 7, 1), date(1892, 6, 30), date(1892, 6, 29)]
+    born = [date(1982, 12, 31), date(1970, 1, 1), date(2002, 6, 30), date(2002, 7, 1)]
+    born += [date(1892, 6, 30), date(1892, 6, 29)]
+    erp_keys = spellings(keys + [f"NAS{key}" for key in keys]) + ["NASNAS1", "NAS"]
     countries = ["DE", " de ", "US", "usa", "Perú", "PERÚ ", "Peru", " Peru", "", "  ", "N/A", "\tUS"]
     tables = {
         "crm_cust_info": table(90, ids, *customer, saved),
@@ -62,9 +67,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "crm_prd_delta": table(16, list(range(50, 90)), *product),
         "crm_sales_details": table(1200, *line),
         "crm_sales_delta": table(24, *line),
-        "erp_cust_az12": table(
-            70, spellings(keys + [f"NAS{key}" for key in keys]) + ["NASNAS1", "NAS"], born, ["Male", " f", "FEMALE ", "", "\tM"]
-        ),
+        "erp_cust_az12": table(70, erp_keys, born, ["Male", " f", "FEMALE ", "", "\tM"]),
         "erp_loc_a101": table(50, spellings([f"{key[:2]}-{key[2:]}" for key in keys]) + ["--", "AW_001"], countries),
         "erp_px_cat_g1v2": table(
             9,
@@ -90,6 +93,6 @@ def _exported(feed: str, rows: list[tuple], random: Random) -> list[tuple]:
         random.shuffle(texts)
         numbers = sorted(random.sample(range(2, len(texts) + 6), len(texts)))
         if part != 1:
-            lines.append((feed, name, 1, "﻿" + ",".join(FEEDS[feed])))
+            lines.append((feed, name, 1, "\ufeff" + ",".join(FEEDS[feed])))
         lines += [(feed, name, n, text + random.choice(["", "\r"])) for n, text in zip(numbers, texts, strict=True)]
     return lines

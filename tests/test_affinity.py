@@ -50,7 +50,8 @@ def test_copurchase_rank_solves_the_pagerank_equations(spark, tmp_path, count, b
     items = sorted({item for basket in baskets if len(basket) > 1 for item in basket})
     held = np.array([[item in basket for item in items] for basket in baskets], dtype=float)
     weights = held.T @ held * (1 - np.eye(len(items)))
-    scores = np.linalg.solve(np.eye(len(items)) - 0.85 * weights / weights.sum(0), np.full(len(items), 0.15 / len(items)))
+    teleport = np.full(len(items), 0.15 / len(items))
+    scores = np.linalg.solve(np.eye(len(items)) - 0.85 * weights / weights.sum(0), teleport)
 
     names, neighbours, found = zip(*bag(product_copurchase_rank(spark, location, block_size)), strict=True)
     assert list(names) == items
@@ -75,7 +76,8 @@ def test_an_order_of_the_whole_catalogue_is_never_paired_up(spark, tmp_path):
 def test_components_of_long_chains_stars_and_cycles(spark):
     nodes = Random(3).sample(range(-500, 500), 460)
     chain, star, cycle = nodes[:300], nodes[300:400], nodes[400:]
-    edges = [*pairwise(chain), *((max(star), leaf) for leaf in star), *pairwise(cycle + cycle[:2]), (999, 999), (998, None)]
+    edges = [*pairwise(chain), *((max(star), leaf) for leaf in star), *pairwise(cycle + cycle[:2])]
+    edges += [(999, 999), (998, None)]
     wanted = [(node, min(group)) for group in (chain, star, cycle) for node in group if node != min(group)]
     assert bag(connected_components(frame(spark, "a bigint, b bigint", edges))) == bag(wanted)
 
@@ -92,7 +94,8 @@ def edit_distance(a: str, b: str) -> int:
 @pytest.mark.parametrize("small_block", [0, 40, 1000])
 def test_similar_pairs_are_complete_in_crowded_blocks_too(spark, small_block):
     random = Random(4)
-    rows = [(key, random.choice([1, 1, 1, 2]), "".join(random.choices("aab é𠮷", k=random.randint(0, 7)))) for key in range(150)]
+    names = ["".join(random.choices("aab é𠮷", k=random.randint(0, 7))) for _ in range(150)]
+    rows = [(key, random.choice([1, 1, 1, 2]), name) for key, name in enumerate(names)]
     rows += [(150, *rows[0][1:]), rows[1]]
     wanted = {
         (block, min(a, b), max(a, b), distance)

@@ -2,13 +2,14 @@
 
 from bisect import bisect_left, bisect_right
 
+import pyarrow.parquet as pq
 import pytest
 
 from starhouse.analytics import estimates
 from starhouse.operators.sketches import heavy_hitters, profile_columns
 from starhouse.quality.profiles import approx_feed_profile
 from starhouse.sources.schemas import FEEDS
-from starhouse.statements import standalone
+from starhouse.statements import statement
 from tests.support import bag, data_folder, duckdb_on
 
 
@@ -17,8 +18,8 @@ def extract(request) -> str:
     return data_folder("sf0.01") if request.param == "usual" else request.getfixturevalue(f"{request.param}_extract")
 
 
-def exact(extract: str, sql: str) -> list[tuple]:
-    return bag(duckdb_on(extract).sql(standalone(sql)).fetchall())
+def exact(extract: str, name: str) -> list[tuple]:
+    return bag(duckdb_on(extract).sql(statement(name)).fetchall())
 
 
 def assert_last_column_is_close(found: list[tuple], wanted: list[tuple]) -> None:
@@ -27,30 +28,22 @@ def assert_last_column_is_close(found: list[tuple], wanted: list[tuple]) -> None
 
 
 def test_customer_reach(spark, extract):
-    sql = """
-        SELECT grain, date_trunc(nullif(grain, 'all'), sls_order_dt)::DATE, count(*), count(DISTINCT sls_cust_id)
-        FROM (SELECT *, unnest(['day', 'month', 'year', 'all']) AS grain FROM silver_sales)
-        WHERE sls_order_dt IS NOT NULL AND sls_cust_id IS NOT NULL GROUP BY ALL"""
-    assert_last_column_is_close(bag(estimates.approx_customer_reach(spark, extract)), exact(extract, sql))
+    found = bag(estimates.approx_customer_reach(spark, extract))
+    assert_last_column_is_close(found, exact(extract, "exact_customer_reach"))
 
 
 def test_feed_profile(spark, extract):
-    sql = " UNION ALL ".join(
-        f"SELECT '{table}', '{name}', count(*), count(*) - count({name}), "
-        f"{f'max(length({name}))' if kind == 'string' else 'NULL'}, count(DISTINCT {name}) FROM {table}"
-        for table, schema in FEEDS.items()
-        for name, kind in schema.items()
-    )
-    assert_last_column_is_close(bag(approx_feed_profile(spark, extract)), exact(extract, sql))
+    wanted = []
+    for table in FEEDS:
+        for name, values in pq.read_table(f"{extract}/{table}.parquet").to_pydict().items():
+            longest = max((len(value) for value in values if isinstance(value, str)), default=None)
+            wanted.append((table, name, len(values), values.count(None), longest, len(set(values) - {None})))
+    assert_last_column_is_close(bag(approx_feed_profile(spark, extract)), bag(wanted))
 
 
 def test_order_value_quantiles(spark, extract):
-    sql = """
-        SELECT year, list_sort(list(value)) FROM (
-            SELECT year(min(sls_order_dt)) AS year, sum(sls_sales) AS value FROM silver_sales
-            WHERE sls_ord_num IS NOT NULL AND sls_order_dt IS NOT NULL AND sls_sales IS NOT NULL
-            GROUP BY upper(rtrim(sls_ord_num, ' '))) GROUP BY year"""
-    orders, found = dict(exact(extract, sql)), bag(estimates.approx_order_value_quantiles(spark, extract))
+    orders = dict(exact(extract, "sorted_order_values"))
+    found = bag(estimates.approx_order_value_quantiles(spark, extract))
     assert [row[:3] for row in found] == [(y, p, len(orders[y])) for y in orders for p in (25, 50, 75, 90, 99)]
     for year, percent, count, value in found:
         assert value in orders[year]
@@ -59,10 +52,7 @@ def test_order_value_quantiles(spark, extract):
 
 
 def test_heavy_keys(spark, extract):
-    sql = """
-        SELECT 'sls_cust_id', sls_cust_id::VARCHAR, count(*) FROM crm_sales_details GROUP BY ALL UNION ALL
-        SELECT 'sls_prd_key', upper(rtrim(sls_prd_key, ' ')), count(*) FROM crm_sales_details GROUP BY ALL"""
-    counts = {(column, value): count for column, value, count in exact(extract, sql)}
+    counts = {(column, value): count for column, value, count in exact(extract, "exact_key_counts")}
     total, found = sum(counts.values()) // 2, bag(estimates.approx_heavy_keys(spark, extract))
     assert {key for key, n in counts.items() if n >= total / 100 and key[1] is not None} <= {row[:2] for row in found}
     for column, value, estimate, lines in found:
@@ -78,7 +68,8 @@ def test_sketches_with_far_more_values_than_they_hold(spark):
 
 def test_product_tiers(spark, extract):
     found = bag(estimates.approx_product_tiers(spark, extract))
-    assert [row[:3] for row in found] == exact(extract, "SELECT product_key, price, total_sales FROM report_products")
+    report = duckdb_on(extract).sql(statement("report_products"))
+    assert [row[:3] for row in found] == bag(report.select("product_key", "price", "total_sales").fetchall())
     level = {"Low-Performer": 0, "Mid-Performer": 1, "High-Performer": 2}
     rows = sorted((-1 if sales is None else sales, level[tier]) for _, _, sales, tier in found)
     sales, size = [row[0] for row in rows], len(rows)

@@ -14,7 +14,7 @@ def test_each_reason_and_the_first_that_applies(spark):
     miscounted = [",,,", ',,"a,b",,', "stray message", " ", "\r\r", f"x,,{'x' * 51},,,"]
     bad_numbers = [" 1", "1 ", "1.0", "1e3", "-", "١", "2147483648", "1L"]
     bad_days = ["2001-02-29", "2001-1-01", "2001-01", "0000-01-01", "2001-01-01 00:00:00", " 2001-01-01"]
-    bad_moments = ["2001-01-01 24:00:00", "2001-01-01T10:00:00", "2001-01-01 10:00", "2001-01-01 23:59:60", "2001-01-01\r\r"]
+    bad_moments = [f"2001-01-01{time}" for time in (" 24:00:00", "T10:00:00", " 10:00", " 23:59:60", "\r\r")]
     unreadable = [f"{n},,,," for n in bad_numbers] + [f",,,{d}," for d in bad_days] + [f",,,,{m}" for m in bad_moments]
     cases = {
         **dict.fromkeys(good),
@@ -28,7 +28,8 @@ def test_each_reason_and_the_first_that_applies(spark):
 
 
 def test_values_are_typed_but_otherwise_untouched(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes('﻿X,Y,Z\r\n "Ré" ,2001-02-03,2001-02-03 04:05:06\r\n,,\na\rb,,2001-02-03'.encode())
+    content = '\ufeffX,Y,Z\r\n "Ré" ,2001-02-03,2001-02-03 04:05:06\r\n,,\na\rb,,2001-02-03'
+    (tmp_path / "a.csv").write_bytes(content.encode())
     feed = read_feed(spark, str(tmp_path / "a.csv"), {"text": "string", "day": "date", "moment": "timestamp_ntz"})
     assert bag(feed.rows) == [
         (None, None, None),

@@ -1,7 +1,9 @@
 """Loading the layers from CSV files, failing, resuming and running again. The feeds are made up."""
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
@@ -9,11 +11,12 @@ from starhouse.cli import main
 from starhouse.jobs import gold
 from starhouse.jobs.audit import read_load_log
 from starhouse.jobs.bronze import feed_folders, load_bronze
-from starhouse.jobs.loading import LoadError
+from starhouse.jobs.loading import LoadError, loading
 from starhouse.jobs.refresh import refresh_warehouse
 from starhouse.jobs.silver import rebuild_silver, resume_silver, silver_status
 from starhouse.plans.warehouse import Warehouse
 from starhouse.sources.schemas import FEEDS
+from starhouse.sources.scratch import scratch_path, scratch_scope
 from starhouse.statements import statement
 from tests.odd_data import odd_tables
 from tests.support import assert_matches_sql, bag, order_line, settings, write_extract
@@ -82,10 +85,12 @@ def test_a_failed_silver_load_is_logged_keeps_old_rows_and_resumes(spark, tmp_pa
     sales.write_bytes(b"deliberately not Parquet")
     with pytest.raises(LoadError, match="silver.crm_sales_details"):
         rebuild_silver(Warehouse(spark, root, extract, TODAY))
-    assert status() == [("loaded", False, TODAY)] * 2 + [("failed", True, YESTERDAY)] + [("skipped", False, YESTERDAY)] * 3
+    as_before = [("failed", True, YESTERDAY)] + [("skipped", False, YESTERDAY)] * 3
+    assert status() == [("loaded", False, TODAY)] * 2 + as_before
     stopped = Warehouse(spark, root, extract)
     failures = read_load_log(stopped).where("error_code IS NOT NULL AND error_message IS NOT NULL AND seconds > 0")
     assert bag(failures, "table_name") == [(None,), ("crm_sales_details",)]
+    assert spark.table("audit.load_log").count() == 2 * 7
     with pytest.raises(ValueError, match="unfinished"):
         gold.rebuild_gold(stopped)
 
@@ -94,6 +99,21 @@ def test_a_failed_silver_load_is_logged_keeps_old_rows_and_resumes(spark, tmp_pa
     resume_silver(stopped)
     assert status() == [("kept", False, TODAY)] * 2 + [("loaded", False, TODAY)] * 4
     assert stopped.stores["silver"].tables["crm_cust_info"] == finished
+    assert spark.table("audit.load_log").count() == 3 * 7
+
+
+def test_tables_written_side_by_side_keep_their_scratch_space_apart(spark, tmp_path):
+    warehouse, both_inside, scopes = Warehouse(spark, str(tmp_path)), Barrier(2, timeout=60), set()
+
+    def write(table: str) -> dict:
+        with scratch_scope(spark):
+            both_inside.wait()
+            scopes.add(scratch_path(spark, "step").rpartition("/")[0])
+            return warehouse.stores["marts"].stage_all({table: spark.range(1)})
+
+    with loading(warehouse, "marts", ["a", "b"]) as load:
+        load.load_in_order({table: partial(write, table) for table in ("a", "b")})
+    assert len(scopes) == 2
 
 
 def test_there_is_nothing_to_resume_in_a_new_warehouse(spark, tmp_path):

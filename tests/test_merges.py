@@ -71,9 +71,11 @@ def test_a_delivery_reaches_gold_from_the_command_line(spark, tmp_path):
         crm_prd_delta=[{"prd_id": 1, "prd_key": "AB-CD-P1"}, {"prd_key": "AB-CD-P2"}],
         crm_sales_delta=[order_line("SO2", customer=1)],
     )
-    for command in (["import-extract", "--extract", extract], ["load-silver"], ["merge", "--delivery", extract], ["publish-gold"]):
+    load = [["import-extract", "--extract", extract], ["load-silver"]]
+    for command in [*load, ["merge", "--delivery", extract], ["publish-gold"]]:
         assert main([*command, "--warehouse", str(tmp_path / "warehouse")]) == 0
-    assert bag(spark.table("gold.fact_sales"), "order_number", "customer_key", "product_key") == [("SO1", 2, 1), ("SO2", 1, 1)]
+    fact = bag(spark.table("gold.fact_sales"), "order_number", "customer_key", "product_key")
+    assert fact == [("SO1", 2, 1), ("SO2", 1, 1)]
     assert spark.table("silver.crm_cust_info").count() == 39
     assert bag(spark.table("silver.crm_prd_info_quarantine"), "prd_key") == [("AB-CD-P2",)]
 

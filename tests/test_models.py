@@ -1,6 +1,7 @@
 """The models beat their plain baselines on held-out data, never see it, and cope with odd input."""
 
-from datetime import date, datetime
+from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -13,37 +14,17 @@ from starhouse.models.customer_value import predict_customer_churn, predict_cust
 from starhouse.models.demand import forecast_category_demand
 from starhouse.models.offers import recommend_products
 from starhouse.session import concurrently
-from starhouse.sources.schemas import FEEDS
-from starhouse.statements import standalone
+from starhouse.sources.schemas import FEEDS, SALES
+from starhouse.statements import standalone, statement
 from tests.support import assert_matches_sql, bag, data_folder, duckdb_on, order_line, write_extract
 
-HISTORY = "FROM silver_sales WHERE sls_cust_id IS NOT NULL GROUP BY sls_cust_id HAVING min(sls_order_dt) <= '2001-06-30'"
-NEXT_YEAR = "sls_order_dt BETWEEN '2001-07-01' AND '2002-06-30'"
-
-# Each model with a statement of all its columns but the last, which is the learned one.
+# Each model with the statement that has all its columns but the last, which is the learned one.
 FACTS = {
-    cluster_customers: """
-        SELECT customer_key, total_orders, total_sales, recency_months FROM report_customers
-        WHERE customer_key IS NOT NULL""",
-    predict_customer_churn: f"""
-        SELECT sls_cust_id AS customer_id,
-            (DATE '2001-06-30' - max(sls_order_dt) FILTER (sls_order_dt <= '2001-06-30'))::INT AS days_since_order,
-            count(*) FILTER ({NEXT_YEAR}) = 0 AS churned {HISTORY}""",
-    predict_customer_spend: f"""
-        SELECT sls_cust_id AS customer_id,
-            ifnull(sum(sls_sales) FILTER (sls_order_dt BETWEEN '2000-07-01' AND '2001-06-30'), 0)::BIGINT
-                AS previous_sales,
-            ifnull(sum(sls_sales) FILTER ({NEXT_YEAR}), 0)::BIGINT AS actual_sales {HISTORY}""",
-    forecast_category_demand: """
-        SELECT upper(rtrim(category, ' ')) AS category, make_date(2002, step, 1) AS forecast_month,
-            ifnull(sum(quantity) FILTER (year(order_date) = 2002 AND month(order_date) = step), 0)::BIGINT
-                AS actual_quantity,
-            ifnull(sum(quantity) FILTER (year(order_date) = 2001), 0) / 12 AS baseline_quantity
-        FROM (SELECT *, unnest(range(1, 7)) AS step FROM dated_sales) JOIN dim_products USING (product_key)
-        WHERE category IS NOT NULL GROUP BY 1, step HAVING min(year(order_date)) <= 2001""",
-    predict_product_category: """
-        SELECT product_key, upper(rtrim(category, ' ')) AS known_category FROM dim_products
-        WHERE category IS NULL OR product_key % 5 = 0""",
+    cluster_customers: "clustered_measures",
+    predict_customer_churn: "customer_outcomes",
+    predict_customer_spend: "customer_outcomes",
+    forecast_category_demand: "category_demand",
+    predict_product_category: "products_to_categorize",
 }
 
 
@@ -54,7 +35,8 @@ def usual() -> str:
 
 def checked(spark, model, extract: str) -> pd.DataFrame:
     result = model(spark, extract)
-    assert_matches_sql(result.drop(result.columns[-1]), standalone(FACTS[model]), extract)
+    known = result.columns[:-1]
+    assert_matches_sql(result.select(known), standalone(f"SELECT {', '.join(known)} FROM {FACTS[model]}"), extract)
     return result.toArrow().to_pandas()
 
 
@@ -67,7 +49,7 @@ def test_odd_tiny_and_empty_input(spark, odd_extract, empty_extract, tmp_path, m
         erp_px_cat_g1v2=[{"id": "AB_CD", "cat": "Gear"}],
         crm_sales_details=[order_line(customer=c, day=day) for c in (1, 2) for day in (20000101, 20010101)],
     )
-    runs = (lambda extract=extract: checked(spark, model, extract) for extract in (odd_extract, tiny, empty_extract))
+    runs = (partial(checked, spark, model, extract) for extract in (odd_extract, tiny, empty_extract))
     for result in concurrently(spark, *runs):
         learned = result.iloc[:, -1]
         assert learned.notna().all()
@@ -134,10 +116,8 @@ def test_no_category_is_proposed_without_examples(spark, tmp_path):
 def purchases(extract: str) -> tuple[dict[int, set], dict[int, set]]:
     """Each customer's products up to the cutoff, and after it."""
     before, after = {}, {}
-    sql = standalone("SELECT sls_cust_id, upper(rtrim(sls_prd_key, ' ')), sls_order_dt FROM silver_sales")
-    for customer, product, day in duckdb_on(extract).sql(sql).fetchall():
-        if None not in (customer, product, day):
-            (before if day <= date(2001, 6, 30) else after).setdefault(customer, set()).add(product)
+    for customer, product, held_out in duckdb_on(extract).sql(statement("customer_purchases")).fetchall():
+        (after if held_out else before).setdefault(customer, set()).add(product)
     return before, after
 
 
@@ -164,7 +144,7 @@ def test_offers_beat_the_best_sellers(spark, usual):
     owned, later = purchases(usual)
     buyers = pd.Series([product for products in owned.values() for product in products]).value_counts()
     popular = sorted(buyers.index, key=lambda product: (-buyers[product], product))
-    best_sellers = {customer: set([p for p in popular if p not in products][:10]) for customer, products in owned.items()}
+    best_sellers = {customer: set([p for p in popular if p not in owned[customer]][:10]) for customer in owned}
 
     def hits(offers: dict[int, set]) -> int:
         return sum(bool(products & later.get(customer, set())) for customer, products in offers.items())
@@ -184,8 +164,9 @@ def test_offers_beat_the_best_sellers(spark, usual):
 def test_later_sales_do_not_influence_a_prediction(spark, tmp_path, model, last_day, columns):
     whole = data_folder("sf0.001")
     tables = {table: pq.read_table(f"{whole}/{table}.parquet").to_pylist() for table in FEEDS}
-    tables["crm_sales_details"] = [line for line in tables["crm_sales_details"] if (line["sls_order_dt"] or 0) <= last_day]
+    tables[SALES] = [line for line in tables[SALES] if (line["sls_order_dt"] or 0) <= last_day]
     cut = write_extract(tmp_path, **tables)
-    seen, unseen = concurrently(spark, lambda: bag(model(spark, whole), *columns), lambda: bag(model(spark, cut), *columns))
+    results = concurrently(spark, partial(model, spark, whole), partial(model, spark, cut))
+    seen, unseen = (bag(result, *columns) for result in results)
     assert [row[:-1] for row in seen] == [row[:-1] for row in unseen]
     assert [row[-1] for row in seen] == pytest.approx([row[-1] for row in unseen], rel=1e-6)

@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starhouse.session import concurrently
 from starhouse.sources.catalog import register_tables
-from starhouse.sources.scratch import materialize, shared_folder
+from starhouse.sources.scratch import materialize, scratch_scope, shared_folder
 from starhouse.sources.store import Layout, Store
 from tests.support import bag
 
@@ -66,6 +67,17 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(str(shared) in name for name in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_frees_its_own_results_and_no_others(spark):
+    def exists(rows) -> bool:
+        return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+
+    before = materialize(spark.range(1))
+    with scratch_scope(spark):
+        (inside,) = concurrently(spark, lambda: materialize(spark.range(1)))
+        assert exists(inside)
+    assert exists(before) and exists(materialize(spark.range(1))) and not exists(inside)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     def cluster(conf: dict) -> SimpleNamespace:
         return SimpleNamespace(master="yarn", getConf=lambda: conf, getCheckpointDir=lambda: None)

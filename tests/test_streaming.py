@@ -94,7 +94,8 @@ def test_feed_ingest_goes_on_after_a_refused_file(spark, run_with_stops):
 
     store = run_with_stops(land, lambda landing, store: tables.ingest_sales_feed(watch_feed(spark, landing), store))
     assert bag(store.read(SALES), "sls_ord_num", "sls_sales") == [("SO0", 20)] * 2 + [("SO2", 20)] * 2
-    assert bag(store.read(f"{SALES}_files")) == [("wave0", 2, 1, False), ("wave1", 2, 11, True), ("wave2", 2, 10, False)]
+    files = bag(store.read(f"{SALES}_files"))
+    assert files == [("wave0", 2, 1, False), ("wave1", 2, 11, True), ("wave2", 2, 10, False)]
     assert store.read(f"{SALES}_rejects").count() == 22
 
 
