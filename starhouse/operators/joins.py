@@ -40,9 +40,13 @@ def lookup(rows: DataFrame, other: DataFrame, on: JoinKeys, keys_like: DataFrame
     keys, right = list(row_keys), other.withColumnsRenamed(renamed)
 
     if not _spark_broadcasts(right):
+        # Estimates of joined or aggregated rows are far too high; stored rows have a real size.
         right = materialize(right.where(present(*keys)))
-        if not _measures_small(right):
-            hot = _hot_keys((rows if keys_like is None else keys_like).withColumns(row_keys), right, keys)
+    if not _spark_broadcasts(right):
+        probe = rows if keys_like is None else keys_like
+        # One machine builds a broadcast, which pays only if it saves shuffling a larger side.
+        if _estimated_bytes(probe) < _estimated_bytes(right) or not _measures_small(right):
+            hot = _hot_keys(probe.withColumns(row_keys), right, keys)
             joined = _salted_left_join(rows.withColumns(row_keys), right, keys, hot)
             return joined.select(*rows.columns, *right.drop(*keys).columns)
         right = F.broadcast(right)
@@ -66,8 +70,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _spark_broadcasts(side: DataFrame) -> bool:
-    """Whether the side's files put it under the session's own threshold, which takes no job to tell."""
-    return side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _session_threshold(side)
+    """Whether the side is under the session's own threshold, so that a plain join needs no help."""
+    return _estimated_bytes(side) <= _session_threshold(side)
+
+
+def _estimated_bytes(side: DataFrame) -> int:
+    """Spark's own estimate, from file sizes, which takes no job."""
+    return side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def _session_threshold(side: DataFrame) -> int:

@@ -1,47 +1,43 @@
-"""An exact self-join on edit distance."""
+"""An exact self-join on edit distance that never compares all texts of a large group.
+
+Two filters, neither of which loses a pair:
+
+* Cut a text into one segment more than the edits allowed, and some segment must reappear unchanged
+  in any close text (Li, Deng, Wang and Feng, "Pass-Join"). This takes a few rows per text.
+* Where too many texts share a segment, they meet only if deleting a few characters from each makes
+  them equal. This takes many rows per text, but finds little else than true matches.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions import present
+from starhouse.functions.arithmetic import quotient
 from starhouse.operators.joins import flag_matches, lookup, spread
 from starhouse.sources.scratch import materialize
 
-# Up to this many texts in a block, comparing them directly is cheaper than indexing them.
-SMALL_BLOCK = 128
+# A segment that more texts share than this is crowded.
+CROWD = 256
 
 
-def similar_pairs(
-    rows: DataFrame, key: str, block: str, text: str, max_edits: int, small_block: int = SMALL_BLOCK
-) -> DataFrame:
+def similar_pairs(rows: DataFrame, key: str, block: str, text: str, max_edits: int, crowd: int = CROWD) -> DataFrame:
     """Every two keys that share a ``block`` value and whose texts are at most ``max_edits`` apart.
 
-    Gives ``block``, ``first`` < ``second`` and ``distance``. Equal texts are compared once. In a
-    crowded block, texts meet only if deleting up to ``max_edits`` characters from each can make them
-    equal. Every close pair passes that test, and the work follows the number of near matches
-    rather than the square of the block.
+    Gives ``block``, ``first`` < ``second`` and ``distance``. Equal texts are compared only once.
     """
     rows = materialize(rows.where(present(key, block, text)).select(key, block, text).distinct())
     rows = rows.toDF("key", "block", "text")
     texts = materialize(rows.groupBy("block", "text").count())
-    crowded = texts.groupBy("block").count().where(F.col("count") > small_block).select("block")
-    variants = spread(flag_matches(texts, "block", crowded, "crowded"), "block", "text").selectExpr(
-        "block", "text", "if(crowded, text, '') AS variant", "1 AS start"
-    )
-    for _ in range(max_edits):
-        variants = _delete_one(variants)
-    indexed = variants.select("block", F.xxhash64("variant").alias("variant"), "text")
-    # The index is far larger than the planner's estimate of it, so it must not be broadcast.
     close = (
-        indexed.join(indexed.withColumnRenamed("text", "other_text").hint("merge"), ["block", "variant"])
-        .where("text < other_text")
-        .select("block", "text", "other_text", F.levenshtein("text", "other_text", max_edits).alias("distance"))
+        _candidates(texts, max_edits, crowd)
+        .selectExpr("block", "least(text, other) AS text", "greatest(text, other) AS other")
+        .withColumn("distance", F.levenshtein("text", "other", max_edits))
         .where("distance >= 0")
         .distinct()
     )
     matches = materialize(close.union(texts.where("count > 1").select("block", "text", "text", F.lit(0))))
     keyed = spread(lookup(matches, rows, ["block", "text"]), "key")
-    pairs = lookup(keyed, rows.toDF("other_key", "block", "other_text"), ["block", "other_text"])
+    pairs = lookup(keyed, rows.toDF("other_key", "block", "other"), ["block", "other"])
     return pairs.where("key < other_key OR (distance > 0 AND key > other_key)").select(
         F.col("block").alias(block),
         F.least("key", "other_key").alias("first"),
@@ -50,13 +46,54 @@ def similar_pairs(
     )
 
 
-def _delete_one(variants: DataFrame) -> DataFrame:
-    """Each ``variant`` as it is, and without one of its characters from ``start`` on.
+def _candidates(texts: DataFrame, max_edits: int, crowd: int) -> DataFrame:
+    """``block``, ``text`` and ``other`` of every close pair and some others, each at least once."""
+    parts = range(max_edits + 1)
+    segments = _substrings(texts, max_edits, [(0, part, 0) for part in parts])
+    # Where each segment of a text that is shorter by some characters can have moved to in this one.
+    moves = [
+        (shorter, part, shift)
+        for shorter in parts
+        for part in parts
+        for shift in range(-part, part + 1)
+        if abs(shorter - shift) <= max_edits - part
+    ]
+    probes = _substrings(texts, max_edits, moves)
 
-    Deleting any one of a run of equal characters gives the same text, so only the first is tried.
-    """
-    return (
-        variants.selectExpr("*", "explode(sequence(start, length(variant) + 1)) AS place")
-        .where("place = start OR substr(variant, place, 1) != substr(variant, place - 1, 1)")
-        .selectExpr("block", "text", "overlay(variant, '', place, 1) AS variant", "place AS start")
-    )
+    def sharing_a_segment(probing: DataFrame, probed: DataFrame) -> DataFrame:
+        # Both sides are several times larger than Spark estimates, so neither may be broadcast.
+        others = probed.selectExpr("segment", "block", "text AS other").hint("merge")
+        met = probing.join(others, ["segment", "block"])
+        return met.where("text < other OR length(text) > length(other)").select("block", "text", "other")
+
+    crowded = materialize(segments.groupBy("segment").count().where(F.col("count") > crowd).select("segment"))
+    if crowded.isEmpty():
+        return sharing_a_segment(probes, segments)
+    probes, segments = (flag_matches(side, "segment", crowded, "crowded") for side in (probes, segments))
+    in_crowds = spread(probes.where("crowded").select("block", "text"), "block", "text").distinct()
+    others = sharing_a_segment(probes.where("NOT crowded"), segments.where("NOT crowded"))
+    return others.union(_sharing_a_deletion(in_crowds, max_edits))
+
+
+def _substrings(texts: DataFrame, max_edits: int, moves: list[tuple[int, int, int]]) -> DataFrame:
+    """For each move, the substring it points to, hashed with its block, part and length as ``segment``."""
+    length = F.length("text") - F.col("shorter")
+    start, end = (quotient(length * (F.col("part") + step), max_edits + 1) for step in (0, 1))
+    substring = F.substr("text", start + F.col("shift") + 1, end - start)
+    moved = texts.selectExpr("block", "text", f"inline(array({', '.join(map(str, moves))})) AS (shorter, part, shift)")
+    return moved.select("block", "text", F.xxhash64("block", length, "part", substring).alias("segment"))
+
+
+def _sharing_a_deletion(texts: DataFrame, max_edits: int) -> DataFrame:
+    """The pairs of texts that deleting up to ``max_edits`` characters from each can make equal."""
+    variants = texts.selectExpr("block", "text", "text AS variant", "1 AS start")
+    for _ in range(max_edits):
+        # The place past the end deletes nothing. Of a run of equal characters only the first is tried.
+        variants = (
+            variants.selectExpr("*", "explode(sequence(start, length(variant) + 1)) AS place")
+            .where("place = start OR substr(variant, place, 1) != substr(variant, place - 1, 1)")
+            .selectExpr("block", "text", "overlay(variant, '', place, 1) AS variant", "place AS start")
+        )
+    hashed = spread(variants.selectExpr("block", "text", "xxhash64(variant, block) AS variant"), "variant", "block")
+    met = hashed.alias("a").join(hashed.alias("b").hint("merge"), ["variant", "block"])
+    return met.where("a.text < b.text").selectExpr("a.block", "a.text", "b.text AS other")

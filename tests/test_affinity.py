@@ -91,16 +91,16 @@ def edit_distance(a: str, b: str) -> int:
     return row[-1]
 
 
-@pytest.mark.parametrize("small_block", [0, 40, 1000])
-def test_similar_pairs_are_complete_in_crowded_blocks_too(spark, small_block):
+@pytest.mark.parametrize("max_edits, crowd", [(2, 0), (2, 4), (2, 1000), (1, 4), (3, 1000)])
+def test_similar_pairs_are_complete_in_crowded_blocks_too(spark, max_edits, crowd):
     random = Random(4)
-    names = ["".join(random.choices("aab é𠮷", k=random.randint(0, 7))) for _ in range(150)]
+    names = ["".join(random.choices("aab é𠮷", k=random.randint(0, 9))) for _ in range(150)]
     rows = [(key, random.choice([1, 1, 1, 2]), name) for key, name in enumerate(names)]
     rows += [(150, *rows[0][1:]), rows[1]]
     wanted = {
         (block, min(a, b), max(a, b), distance)
         for (a, block, text), (b, other_block, other) in combinations(rows, 2)
-        if a != b and block == other_block and (distance := edit_distance(text, other)) <= 2
+        if a != b and block == other_block and (distance := edit_distance(text, other)) <= max_edits
     }
     texts = frame(spark, "id int, day int, name string", rows + [(200, None, "a"), (201, 1, None)])
-    assert bag(similar_pairs(texts, "id", "day", "name", 2, small_block)) == bag(wanted)
+    assert bag(similar_pairs(texts, "id", "day", "name", max_edits, crowd)) == bag(wanted)

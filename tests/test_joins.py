@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhouse.operators.checks import orphans
+from starhouse.operators.frames import union_all
 from starhouse.operators.joins import flag_matches, lookup
 from tests.support import AS_IF_LARGE, bag, frame, plan_of, settings
 
@@ -26,7 +27,8 @@ def test_lookup_equals_a_nested_loop(spark, strategy):
     wanted = [(i, k, v) for i, k in left for v in [v for key, v in right if key == k and k is not None] or [None]]
     options, join = STRATEGIES[strategy]
     with settings(spark, options):
-        joined = lookup(frame(spark, "id int, key int", left), frame(spark, "key bigint, value int", right), "key")
+        sides = frame(spark, "id int, key int", left), frame(spark, "key bigint, value int", right)
+        joined = lookup(*sides, "key", keys_like=union_all([sides[0]] * 4))
         assert join in plan_of(joined)
         assert bag(joined) == bag(wanted)
 
