@@ -15,7 +15,7 @@ def sales_cube(spark: SparkSession, location: str) -> DataFrame:
     """
     lines = (
         Warehouse.open(spark, location)
-        .fact(["country"], ["category"])
+        .fact(["country"], ["category"], true_keys=[])
         .withColumn("order_year", F.year("order_date"))
         .withColumns({name: fold(name) for name in ("country", "category", "order_number")})
     )

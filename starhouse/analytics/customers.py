@@ -14,7 +14,7 @@ from starhouse.functions.kpis import LOYALTY_SEGMENTS, loyalty_segment
 from starhouse.operators.periods import running_total
 from starhouse.operators.ranking import equal_tiers
 from starhouse.plans.reports import customer_activity
-from starhouse.plans.warehouse import Warehouse
+from starhouse.plans.warehouse import DIM_CUSTOMERS, Warehouse
 from starhouse.sources.schemas import SALES
 
 NOT_YET_A_CUSTOMER = "None"
@@ -22,22 +22,13 @@ NOT_YET_A_CUSTOMER = "None"
 
 def customer_loyalty(spark: SparkSession, location: str) -> DataFrame:
     """Each buying customer's loyalty segment. Unlike in the report, undated sales count towards spend."""
-    return (
-        Warehouse.open(spark, location)
-        .fact()
-        .groupBy("customer_key")
-        .agg(
-            F.sum("sales_amount").alias("total_sales"),
-            months_crossed(F.min("order_date"), F.max("order_date")).alias("lifespan_months"),
-        )
-        .withColumn("customer_segment", loyalty_segment("lifespan_months", "total_sales"))
-    )
+    return _loyalty(Warehouse.open(spark, location).fact(true_keys=[DIM_CUSTOMERS]))
 
 
 def customer_segment_counts(spark: SparkSession, location: str) -> DataFrame:
     """How many customers are VIP, Regular and New. Sales without a customer get a segment but no count."""
     return (
-        customer_loyalty(spark, location)
+        _loyalty(Warehouse.open(spark, location).fact(true_keys=[]))
         .groupBy(F.col("customer_segment").alias("client_segments"))
         .agg(F.count("customer_key").alias("total_customers"))
         .select("total_customers", "client_segments")
@@ -48,7 +39,8 @@ def customer_segment_counts(spark: SparkSession, location: str) -> DataFrame:
 def customer_rfm_tiers(spark: SparkSession, location: str, tiers: int = 3) -> DataFrame:
     """Each buying customer's tier, 1 being best, by recency, by number of orders and by spend."""
     warehouse = Warehouse.open(spark, location)
-    activity = customer_activity(warehouse.fact().where(present("customer_key")), warehouse.as_of)
+    fact = warehouse.fact(true_keys=[DIM_CUSTOMERS]).where(present("customer_key"))
+    activity = customer_activity(fact, warehouse.as_of)
     customers = activity.selectExpr("customer_key", "last_day AS last_order", "total_orders", "total_sales")
     measures = {"recency_tier": "last_order", "frequency_tier": "total_orders", "spend_tier": "total_sales"}
     for tier, measure in measures.items():
@@ -81,7 +73,7 @@ def segment_migration(spark: SparkSession, location: str) -> DataFrame:
     """
     yearly = (
         Warehouse.open(spark, location)
-        .fact()
+        .fact(true_keys=[])
         .where(present("customer_key", "order_date"))
         .groupBy("customer_key", F.year("order_date").alias("segment_year"))
         .agg(
@@ -120,3 +112,11 @@ def segment_migration(spark: SparkSession, location: str) -> DataFrame:
         .select("segment_year", "from_segment", seen.alias("to_segment"), customers.alias("customers"))
         .where("customers > 0")
     )
+
+
+def _loyalty(fact: DataFrame) -> DataFrame:
+    totals = fact.groupBy("customer_key").agg(
+        F.sum("sales_amount").alias("total_sales"),
+        months_crossed(F.min("order_date"), F.max("order_date")).alias("lifespan_months"),
+    )
+    return totals.withColumn("customer_segment", loyalty_segment("lifespan_months", "total_sales"))

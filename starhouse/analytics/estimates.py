@@ -8,7 +8,7 @@ from starhouse.functions.kpis import value_bands
 from starhouse.functions.text import fold
 from starhouse.operators.sketches import distinct_estimate, distinct_sketch, heavy_hitters
 from starhouse.plans.reports import PERFORMANCE_TIERS
-from starhouse.plans.warehouse import MARTS, Warehouse
+from starhouse.plans.warehouse import DIM_PRODUCTS, MARTS, Warehouse
 from starhouse.sources.schemas import SALES
 from starhouse.sources.scratch import materialize
 
@@ -76,7 +76,7 @@ def approx_product_tiers(spark: SparkSession, location: str) -> DataFrame:
     """The product report's tiers from two estimated thresholds: no global sort, and equal sales tie."""
     totals = materialize(
         Warehouse.open(spark, location)
-        .fact()
+        .fact(true_keys=[DIM_PRODUCTS])
         .where(present("order_date"))
         .groupBy("product_key", "price")
         .agg(F.sum("sales_amount").alias("total_sales"))

@@ -11,13 +11,13 @@ from starhouse.functions.kpis import average_per_month, average_per_order, avera
 from starhouse.functions.text import UNKNOWN, fold
 from starhouse.operators.periods import activity_span, period_totals
 from starhouse.plans.reports import AGE_GROUPS, OLDEST_AGE_GROUP, performance_tiers
-from starhouse.plans.warehouse import DIM_CUSTOMERS, Warehouse
+from starhouse.plans.warehouse import DIM_CUSTOMERS, DIM_PRODUCTS, Warehouse
 
 
 def product_activity(spark: SparkSession, location: str, as_of: datetime | None = None) -> DataFrame:
     """When each product first and last sold at any price, to spot those that have stopped selling."""
     warehouse = Warehouse.open(spark, location, as_of)
-    return activity_span(warehouse.fact(), ["product_key"], "order_date", warehouse.as_of)
+    return activity_span(warehouse.fact(true_keys=[DIM_PRODUCTS]), ["product_key"], "order_date", warehouse.as_of)
 
 
 def customers_by_age_group(spark: SparkSession, location: str, as_of: datetime | None = None) -> DataFrame:
@@ -31,7 +31,7 @@ def order_value_by_month(spark: SparkSession, location: str) -> DataFrame:
     """The number of orders and their average value in each month."""
     orders = F.count_distinct(fold("order_number"))
     return period_totals(
-        Warehouse.open(spark, location).fact(),
+        Warehouse.open(spark, location).fact(true_keys=[]),
         "order_date",
         {"order_month": F.trunc("order_date", "month")},
         total_orders=orders,
@@ -42,7 +42,7 @@ def order_value_by_month(spark: SparkSession, location: str) -> DataFrame:
 def monthly_revenue_by_product_line(spark: SparkSession, location: str) -> DataFrame:
     """What each product line earns in an average month of its selling life."""
     warehouse = Warehouse.open(spark, location)
-    fact = warehouse.fact(product_columns=["product_line"])
+    fact = warehouse.fact(product_columns=["product_line"], true_keys=[])
     lines = activity_span(fact, ["product_line"], "order_date", warehouse.as_of, total_sales=F.sum("sales_amount"))
     per_month = average_per_month("total_sales", "lifespan_months").alias("avg_monthly_revenue")
     return lines.select("product_line", "total_sales", "lifespan_months", per_month)
@@ -50,12 +50,12 @@ def monthly_revenue_by_product_line(spark: SparkSession, location: str) -> DataF
 
 def unit_price_by_product(spark: SparkSession, location: str) -> DataFrame:
     """The mean price per unit that each product's dated lines fetched, over all its prices."""
-    dated = Warehouse.open(spark, location).fact().where(present("order_date"))
+    dated = Warehouse.open(spark, location).fact(true_keys=[DIM_PRODUCTS]).where(present("order_date"))
     return dated.groupBy("product_key").agg(average_unit_price("sales_amount", "quantity").alias("avg_selling_price"))
 
 
 def product_tiers(spark: SparkSession, location: str) -> DataFrame:
     """Each sold product's performance tier by its dated sales at all prices together."""
-    dated = Warehouse.open(spark, location).fact().where(present("order_date", "product_key"))
+    dated = Warehouse.open(spark, location).fact(true_keys=[DIM_PRODUCTS]).where(present("order_date", "product_key"))
     totals = dated.groupBy("product_key").agg(F.sum("sales_amount").alias("total_sales"))
     return performance_tiers(totals, "total_sales", ["product_key"])

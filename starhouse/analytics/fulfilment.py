@@ -16,7 +16,7 @@ def shipping_performance(spark: SparkSession, location: str) -> DataFrame:
     """Late lines and the mean, median and 95th percentile of days to ship, per order month and country."""
     shipped = (
         Warehouse.open(spark, location)
-        .fact(customer_columns=["country"])
+        .fact(customer_columns=["country"], true_keys=[])
         .where("shipping_date >= order_date")
         .select(
             F.trunc("order_date", "month").alias("order_month"),

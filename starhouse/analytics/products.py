@@ -21,7 +21,7 @@ def product_yearly_performance(spark: SparkSession, location: str) -> DataFrame:
     """Each product name's yearly sales against its own average and its previous year with sales."""
     warehouse = Warehouse.open(spark, location)
     yearly = (
-        warehouse.fact()
+        warehouse.fact(true_keys=[DIM_PRODUCTS])
         .where(present("order_date"))
         .groupBy("product_key", F.year("order_date").alias("order_year"))
         .agg(F.sum("sales_amount").alias("sales"))
@@ -54,7 +54,7 @@ def category_share(spark: SparkSession, location: str, numeric_order: bool = Fal
     """
     spellings = (
         Warehouse.open(spark, location)
-        .fact(product_columns=["category"])
+        .fact(product_columns=["category"], true_keys=[])
         .groupBy("category")
         .agg(F.sum("sales_amount").alias("sales"))
     )
@@ -87,7 +87,7 @@ def top_products_by_country(spark: SparkSession, location: str, top: int = 10) -
     warehouse = Warehouse.open(spark, location)
     best_first = Window.partitionBy("order_year", "country").orderBy(F.desc("total_sales"), "product_key")
     return (
-        warehouse.fact(customer_columns=["country"])
+        warehouse.fact(customer_columns=["country"], true_keys=[DIM_PRODUCTS])
         .where(present("order_date", "product_key", "sales_amount"))
         .groupBy(F.year("order_date").alias("order_year"), fold("country").alias("country"), "product_key")
         .agg(F.sum("sales_amount").alias("total_sales"))
@@ -101,7 +101,8 @@ def top_products_by_country(spark: SparkSession, location: str, top: int = 10) -
 def product_pareto(spark: SparkSession, location: str) -> DataFrame:
     """All products from best to worst seller, with the share of sales made up to each."""
     warehouse = Warehouse.open(spark, location)
-    sold = warehouse.fact().groupBy("product_key").agg(F.sum("sales_amount").alias("total_sales"))
+    fact = warehouse.fact(true_keys=[DIM_PRODUCTS])
+    sold = fact.groupBy("product_key").agg(F.sum("sales_amount").alias("total_sales"))
     products = (
         warehouse.dimension(DIM_PRODUCTS)
         .select("product_key", "product_name")

@@ -77,13 +77,13 @@ def rolling_sales(spark: SparkSession, location: str, days: int = 30) -> DataFra
 
 
 def _sales(spark: SparkSession, location: str, **periods: Column) -> DataFrame:
-    fact = Warehouse.open(spark, location).fact()
+    fact = Warehouse.open(spark, location).fact(true_keys=[])
     return period_totals(fact, "order_date", periods, total_sales_amount=F.sum("sales_amount"))
 
 
 def _trend(spark: SparkSession, location: str, **periods: Column) -> DataFrame:
     return period_totals(
-        Warehouse.open(spark, location).fact(),
+        Warehouse.open(spark, location).fact(true_keys=[]),
         "order_date",
         periods,
         total_sales_amount=F.sum("sales_amount"),

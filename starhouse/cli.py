@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.analytics import affinity, cube, customers, estimates, figures, fulfilment, products, trends
@@ -20,6 +21,7 @@ from starhouse.quality import checks, identity, profiles, suites, traces
 from starhouse.session import build_session
 from starhouse.sources.files import Folder
 from starhouse.sources.schemas import CUSTOMER_DELIVERY, FEEDS, PRODUCT_DELIVERY, SALES_DELIVERY, read_extract
+from starhouse.streaming.live import LIVE_TABLES, live_tables, start_live_table
 
 _QUERY_MODULES = (
     *(tables, gold, history),
@@ -35,14 +37,16 @@ _MERGES = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if a load fails, or a check under ``check --strict``."""
+    """Run one command. The exit code is 1 if it fails, or if a check does under ``check --strict``."""
     options = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session(options.master)
     try:
         return options.run(spark, options) or 0
     except LoadError as error:
         print(f"{error}: {error.__cause__}", file=sys.stderr)
-        return 1
+    except (AnalysisException, ValueError) as error:
+        print(error, file=sys.stderr)
+    return 1
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -98,6 +102,12 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"merged {table}")
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """keep a table under WAREHOUSE/live current from the files that land in a folder"""
+    warehouse = Warehouse(spark, options.warehouse)
+    start_live_table(warehouse, options.table, options.landing, options.interval).awaitTermination()
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     """run and record both quality suites"""
     warehouse = Warehouse(spark, options.warehouse)
@@ -113,11 +123,13 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """run Spark SQL on the stored tables, named like gold.fact_sales"""
+    """run Spark SQL on the stored tables, named like gold.fact_sales or live_monthly_sales"""
     warehouse = Warehouse(spark, options.warehouse)
     for layer in LAYERS:
         warehouse.register(layer)
     register_load_log(warehouse)
+    for name, rows in live_tables(warehouse).items():
+        rows.createOrReplaceTempView(f"live_{name}")
     _deliver(spark.sql(options.statement), options)
 
 
@@ -164,6 +176,10 @@ def _parser() -> argparse.ArgumentParser:
     load_silver.add_argument("--resume", action="store_true", help="finish the last run, under its own run time")
     command("publish-gold", _publish_gold, timed)
     command("merge", _merge, timed).add_argument("--delivery", required=True, metavar="FOLDER")
+    stream = command("stream", _stream)
+    stream.add_argument("table", choices=LIVE_TABLES)
+    stream.add_argument("--landing", required=True, metavar="FOLDER")
+    stream.add_argument("--interval", help='keep running and look for files this often, such as "1 minute"')
     command("check", _check).add_argument("--strict", action="store_true", help="exit with 1 if a check fails")
     queries = named_queries()
     query = command("query", _query, shown)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions import present
 from starhouse.plans.reports import customer_activity
-from starhouse.plans.warehouse import Warehouse
+from starhouse.plans.warehouse import DIM_CUSTOMERS, Warehouse
 from starhouse.session import concurrently
 from starhouse.sources.scratch import materialize
 
@@ -28,8 +28,8 @@ def cluster_customers(spark: SparkSession, location: str, clusters: int = 5) ->
     number of customers. Every customer then goes to the nearest centre of the best run.
     """
     warehouse = Warehouse.open(spark, location)
-    activity = customer_activity(warehouse.fact().where(present("customer_key")), warehouse.as_of)
-    customers = materialize(activity.select("customer_key", *MEASURES))
+    fact = warehouse.fact(true_keys=[DIM_CUSTOMERS]).where(present("customer_key"))
+    customers = materialize(customer_activity(fact, warehouse.as_of).select("customer_key", *MEASURES))
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
     moments = customers.agg(*(F.struct(F.avg(x), F.round(F.stddev_pop(x), 12)) for x in logs)).first()
     if not any(deviation for _, deviation in moments):

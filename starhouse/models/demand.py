@@ -27,7 +27,7 @@ def forecast_category_demand(spark: SparkSession, location: str, as_of: datetime
     warehouse = Warehouse.open(spark, location, as_of)
     last_known_month = F.add_months(F.trunc(day_of(warehouse.as_of), "month"), -HORIZON_MONTHS)
     monthly = (
-        warehouse.fact(product_columns=["category"])
+        warehouse.fact(product_columns=["category"], true_keys=[])
         .where(present("order_date", "category"))
         .groupBy(fold("category").alias("category"), months_crossed(last_known_month, "order_date").alias("ahead"))
         .agg(sum_or_zero("quantity").alias("units"))

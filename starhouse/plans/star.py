@@ -52,21 +52,28 @@ _FACT_COLUMNS = {
 }
 
 
-def customer_dimension(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """Silver CRM customers with their ERP birthdate and country, keyed in id order.
+def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Silver CRM customers with their ERP birthdate and country, not yet keyed.
 
     The CRM's gender wins; the ERP's fills in where the CRM has none.
     """
     enriched = with_erp_columns(customers, demographics, locations)
-    named = _rename(enriched.withColumn("gender", prefer_source("cst_gndr", "gen")), _CUSTOMER_COLUMNS)
-    return surrogate_keys(named, ["customer_id", "country", "gender", "birthdate"], "customer_key")
+    return _rename(enriched.withColumn("gender", prefer_source("cst_gndr", "gen")), _CUSTOMER_COLUMNS)
 
 
-def product_dimension(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Current silver product versions with their ERP category, keyed by start date and number."""
-    enriched = with_categories(current_versions(products, "prd_end_dt"), categories)
-    order = ["start_date", fold("product_number"), *_PRODUCT_COLUMNS]
-    return surrogate_keys(_rename(enriched, _PRODUCT_COLUMNS), order, "product_key")
+def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Current silver product versions with their ERP category, not yet keyed."""
+    return _rename(with_categories(current_versions(products, "prd_end_dt"), categories), _PRODUCT_COLUMNS)
+
+
+def customer_dimension(rows: DataFrame) -> DataFrame:
+    """Key ``customer_rows`` in id order."""
+    return surrogate_keys(rows, ["customer_id", "country", "gender", "birthdate"], "customer_key")
+
+
+def product_dimension(rows: DataFrame) -> DataFrame:
+    """Key ``product_rows`` by start date and number."""
+    return surrogate_keys(rows, ["start_date", fold("product_number"), *_PRODUCT_COLUMNS], "product_key")
 
 
 def sales_fact(

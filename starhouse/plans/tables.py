@@ -99,10 +99,12 @@ def fact_sales(spark: SparkSession, location: str, as_of: datetime | None = None
 def report_customers(spark: SparkSession, location: str, as_of: datetime | None = None) -> DataFrame:
     """What each customer bought, for how much and how lately, with age group and loyalty segment."""
     warehouse = Warehouse.open(spark, location, as_of)
-    return customer_report(warehouse.fact(), warehouse.dimension(DIM_CUSTOMERS), warehouse.as_of)
+    fact = warehouse.fact(true_keys=[DIM_CUSTOMERS])
+    return customer_report(fact, warehouse.dimension(DIM_CUSTOMERS), warehouse.as_of)
 
 
 def report_products(spark: SparkSession, location: str, as_of: datetime | None = None) -> DataFrame:
     """How each product sold at each of its prices, with a performance tier."""
     warehouse = Warehouse.open(spark, location, as_of)
-    return product_report(warehouse.fact(), warehouse.dimension(DIM_PRODUCTS), warehouse.as_of)
+    fact = warehouse.fact(true_keys=[DIM_PRODUCTS])
+    return product_report(fact, warehouse.dimension(DIM_PRODUCTS), warehouse.as_of)

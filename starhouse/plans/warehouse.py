@@ -1,15 +1,16 @@
 """One handle on the three layers, whether they are stored or have to be derived."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import datetime
 from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starhouse.operators.joins import lookup
 from starhouse.plans.silver import cleanse
-from starhouse.plans.star import customer_dimension, product_dimension, sales_fact
+from starhouse.plans.star import customer_dimension, customer_rows, product_dimension, product_rows, sales_fact
 from starhouse.session import concurrently
 from starhouse.sources.catalog import register_tables
 from starhouse.sources.files import Folder
@@ -28,8 +29,9 @@ from starhouse.sources.store import Layout, Store
 
 # Beside the three layers, ``marts`` holds exports and summaries, and ``audit`` the check results.
 LAYERS = BRONZE, SILVER, GOLD, MARTS, AUDIT = "bronze", "silver", "gold", "marts", "audit"
-DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES = "dim_customers", "dim_products", "fact_sales"
-REPORT_CUSTOMERS, REPORT_PRODUCTS = "report_customers", "report_products"
+DIMENSIONS = DIM_CUSTOMERS, DIM_PRODUCTS = "dim_customers", "dim_products"
+FACT_SALES, REPORT_CUSTOMERS, REPORT_PRODUCTS = "fact_sales", "report_customers", "report_products"
+SURROGATE_KEYS = {DIM_CUSTOMERS: "customer_key", DIM_PRODUCTS: "product_key"}
 
 # "Now" for data that no load has stamped, unless the caller names another time.
 DEFAULT_AS_OF = datetime(2002, 6, 30)
@@ -101,28 +103,40 @@ class Warehouse:
 
     def dimensions(self) -> list[DataFrame]:
         """The customer and the product dimension, built side by side if need be."""
-        return concurrently(self.spark, lambda: self.dimension(DIM_CUSTOMERS), lambda: self.dimension(DIM_PRODUCTS))
+        return concurrently(self.spark, *(partial(self.dimension, name) for name in DIMENSIONS))
 
     def build_dimension(self, name: str) -> DataFrame:
         """A dimension made anew from the silver layer."""
-        build, tables = {
-            DIM_CUSTOMERS: (customer_dimension, (CUSTOMERS, DEMOGRAPHICS, LOCATIONS)),
-            DIM_PRODUCTS: (product_dimension, (PRODUCTS, CATEGORIES)),
-        }[name]
-        return build(*map(self.silver, tables))
-
-    def fact(self, customer_columns: Sequence[str] = (), product_columns: Sequence[str] = ()) -> DataFrame:
-        """The sales fact, followed by the given attributes of each line's customer and product."""
-        if FACT_SALES not in self.stores[GOLD]:
-            dimensions, sales = concurrently(self.spark, self.dimensions, partial(self.silver, SALES))
-            return sales_fact(sales, *dimensions, customer_columns, product_columns)
-        customers, products = self.dimensions()
-        stored = lines = self.stores[GOLD].read(FACT_SALES)
-        if customer_columns:
-            lines = lookup(lines, customers.select("customer_key", *customer_columns), "customer_key")
-        if product_columns:
-            lines = lookup(lines, products.select("product_key", *product_columns), "product_key", stored)
-        return lines
+        number = customer_dimension if name == DIM_CUSTOMERS else product_dimension
+        return number(self._unkeyed(name))
+
+    def fact(
+        self,
+        customer_columns: Sequence[str] = (),
+        product_columns: Sequence[str] = (),
+        true_keys: Collection[str] = DIMENSIONS,
+    ) -> DataFrame:
+        """The sales fact, followed by the given attributes of each line's customer and product.
+
+        Leave a dimension out of ``true_keys`` if its keys are only counted or grouped by. A derived
+        fact then gets distinct but arbitrary ones, which saves sorting and storing all of that dimension.
+        """
+        if FACT_SALES in self.stores[GOLD]:
+            return self._stored_fact(customer_columns, product_columns)
+
+        def keyed(name: str, *columns: str) -> DataFrame:
+            if name in true_keys:
+                return self.dimension(name)
+            any_key = F.monotonically_increasing_id().alias(SURROGATE_KEYS[name])
+            return materialize(self._unkeyed(name).select(*columns, any_key))
+
+        inputs = concurrently(
+            self.spark,
+            partial(self.silver, SALES),
+            partial(keyed, DIM_CUSTOMERS, "customer_id", *set(customer_columns) - {"customer_id"}),
+            partial(keyed, DIM_PRODUCTS, "product_number", *set(product_columns) - {"product_number"}),
+        )
+        return sales_fact(*inputs, customer_columns, product_columns)
 
     def save(self, layer: str, table: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Create a table or replace it in full, register its name, and read it back."""
@@ -136,3 +150,15 @@ class Warehouse:
     def register(self, layer: str, tables: Iterable[str] | None = None) -> None:
         """Make a layer's committed tables queryable by name, as in ``gold.fact_sales``."""
         register_tables(self.stores[layer], self.namespace(layer), tables)
+
+    def _unkeyed(self, dimension: str) -> DataFrame:
+        if dimension == DIM_CUSTOMERS:
+            return customer_rows(self.silver(CUSTOMERS), self.silver(DEMOGRAPHICS), self.silver(LOCATIONS))
+        return product_rows(self.silver(PRODUCTS), self.silver(CATEGORIES))
+
+    def _stored_fact(self, *attributes: Sequence[str]) -> DataFrame:
+        stored = lines = self.stores[GOLD].read(FACT_SALES)
+        for (name, key), columns in zip(SURROGATE_KEYS.items(), attributes, strict=True):
+            if columns:
+                lines = lookup(lines, self.dimension(name).select(key, *columns), key, keys_like=stored)
+        return lines

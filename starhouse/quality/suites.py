@@ -17,7 +17,7 @@ from starhouse.functions import defects
 from starhouse.operators.checks import flag_orphans, repeated_keys
 from starhouse.operators.frames import small_frame
 from starhouse.plans.silver import SALES_MEASURES
-from starhouse.plans.warehouse import DIM_CUSTOMERS, DIM_PRODUCTS, Warehouse
+from starhouse.plans.warehouse import SURROGATE_KEYS, Warehouse
 from starhouse.quality import expectations as expected
 from starhouse.quality.checks import domain_values, malformed_keys, unlinked_facts, unused_categories
 from starhouse.session import concurrently
@@ -86,11 +86,9 @@ def check_gold(warehouse: Warehouse) -> DataFrame:
     def repeats(dimension: str, key: str) -> DataFrame:
         return repeated_keys(warehouse.dimension(dimension), key)
 
-    scans: list[Scan] = [
-        (partial(repeats, DIM_CUSTOMERS, "customer_key"), [Check("customer_key_unique", "customer_key")]),
-        (partial(repeats, DIM_PRODUCTS, "product_key"), [Check("product_key_unique", "product_key")]),
-        (partial(unlinked_facts, warehouse), [Check("star_integrity")]),
-    ]
+    scans: list[Scan] = [(partial(unlinked_facts, warehouse), [Check("star_integrity")])]
+    for dimension, key in SURROGATE_KEYS.items():
+        scans.append((partial(repeats, dimension, key), [Check(f"{key}_unique", key)]))
     return run_checks(warehouse.spark, scans)
 
 

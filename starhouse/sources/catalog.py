@@ -19,8 +19,8 @@ def register_tables(store: Store, namespace: str, tables: Iterable[str] | None =
 
     def register(table: str) -> None:
         name = f"{_quoted(namespace)}.{_quoted(table)}"
-        verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
-        spark.sql(f"{verb} VIEW {name} AS {_select(store, table)}")
+        verb = "ALTER VIEW" if spark.catalog.tableExists(name) else "CREATE VIEW IF NOT EXISTS"
+        spark.sql(f"{verb} {name} AS {_select(store, table)}")
 
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(namespace)}")
     concurrently(spark, *(partial(register, table) for table in (store.tables if tables is None else tables)))

@@ -121,6 +121,11 @@ def test_there_is_nothing_to_resume_in_a_new_warehouse(spark, tmp_path):
         resume_silver(Warehouse(spark, str(tmp_path)))
 
 
+def test_a_wrong_location_ends_in_a_message(spark, tmp_path, capsys):
+    assert main(["query", "sales_by_year", "--warehouse", str(tmp_path / "mistyped")]) == 1
+    assert "mistyped" in capsys.readouterr().err
+
+
 def test_gold_changes_as_a_whole_and_publishing_again_replaces_it(spark, tmp_path, monkeypatch):
     def load_customers(*ids: int) -> Warehouse:
         extract = write_extract(

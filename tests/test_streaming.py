@@ -1,5 +1,6 @@
 """Each stream ends with the batch result, although it is stopped at the worst moments."""
 
+import shutil
 from collections.abc import Callable
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starhouse.cli import main
 from starhouse.plans.warehouse import Warehouse
 from starhouse.sources.store import Store
 from starhouse.statements import statement
@@ -99,6 +101,16 @@ def test_feed_ingest_goes_on_after_a_refused_file(spark, run_with_stops):
     assert store.read(f"{SALES}_rejects").count() == 22
 
 
+def test_a_live_table_from_the_command_line(spark, odd_extract, tmp_path):
+    (tmp_path / "landing").mkdir()
+    shutil.copyfile(f"{odd_extract}/{SALES}.parquet", tmp_path / "landing" / "lines.parquet")
+    warehouse = ["--warehouse", str(tmp_path / "warehouse")]
+    for _ in range(2):
+        assert main(["stream", "customer_segments", "--landing", str(tmp_path / "landing"), *warehouse]) == 0
+    assert main(["sql", "FROM live_customer_segments", "--output", str(tmp_path / "result"), *warehouse]) == 0
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), statement("customer_segments"), odd_extract)
+
+
 def test_upserts_are_folded_in_without_changing_the_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "MAX_CHANGE_SETS", 2)
     store, wanted = Store(spark, str(tmp_path)), {}
