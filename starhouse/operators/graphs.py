@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from starhouse.operators.joins import lookup
 from starhouse.sources.scratch import materialize
 
+# Far more than PageRank needs, which is one or two dozen.
+_MAX_PASSES = 200
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of a two-column edge table to the smallest node of its ``component``.
@@ -68,7 +71,7 @@ def pagerank(
         "node", "inflow AS strength", "0D AS share", "1D AS residual", "1 / inflow AS heading"
     )
     strength, share, residual, heading, image = map(F.col, ("strength", "share", "residual", "heading", "image"))
-    while True:
+    for _ in range(_MAX_PASSES):
         flowing = state.join(inflow(state.select("node", heading.alias("value"))), "node")
         state = materialize(flowing.withColumn("image", strength * heading - damping * F.col("inflow")).drop("inflow"))
         sums = state.selectExpr(
@@ -88,3 +91,4 @@ def pagerank(
             .withColumn("heading", residual / strength + carry * heading)
             .drop("image")
         )
+    raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance} in {_MAX_PASSES} passes")

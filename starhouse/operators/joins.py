@@ -5,7 +5,7 @@ salted. Adaptive execution alone is not enough: it cannot split the right side o
 it leaves a skewed join alone when the next step reuses its partitioning.
 
 Two session settings tune this: ``spark.starhouse.maxBroadcastBytes`` and
-``spark.starhouse.rowsPerSalt``. Turning off ``spark.sql.autoBroadcastJoinThreshold`` is honoured.
+``spark.starhouse.minRowsPerSalt``. Turning off ``spark.sql.autoBroadcastJoinThreshold`` is honoured.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,10 +19,13 @@ from starhouse.sources.scratch import materialize
 JoinKeys = str | Sequence[str] | Mapping[str, ColumnOrName]
 
 _MAX_BROADCAST_BYTES = 128 * 2**20
-_ROWS_PER_SALT = 100_000
-_SAMPLED_ROWS_PER_SALT = 50
-# Only the heaviest keys are salted. Any other key holds under 1/10,000 of the rows and joins as usual.
-_MAX_HOT_KEYS = 10_000
+# A hot key is cut into pieces of this part of an average task's rows, but no smaller than the minimum.
+_PIECES_PER_TASK = 8
+_MIN_ROWS_PER_SALT = 2000
+# The sample is just large enough to hold this many rows of the smallest piece.
+_MIN_SAMPLED_ROWS = 20
+# A key must hold more than one in this many rows to be salted, which bounds the broadcast list of hot keys.
+_MAX_HOT_KEYS = 100_000
 
 
 def lookup(rows: DataFrame, other: DataFrame, on: JoinKeys, keys_like: DataFrame | None = None) -> DataFrame:
@@ -96,25 +99,29 @@ def _measures_small(side: DataFrame) -> bool:
 def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """The keys too heavy for one task, with the number of pieces to cut each side's rows into."""
     conf = left.sparkSession.conf
-    rows_per_salt = int(conf.get("spark.starhouse.rowsPerSalt", str(_ROWS_PER_SALT)))
-    max_salts = 4 * int(conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
+    min_piece = int(conf.get("spark.starhouse.minRowsPerSalt", str(_MIN_ROWS_PER_SALT)))
+    fraction = min(1.0, _MIN_SAMPLED_ROWS / min_piece)
 
     def sample(side: DataFrame, is_left: bool) -> DataFrame:
         return side.select(*keys, F.lit(is_left).alias("is_left")).sample(fraction, seed=0).where(present(*keys))
 
-    def salts(on_side: Column) -> Column:
-        needed = F.ceil(F.count_if(on_side) / (fraction * rows_per_salt))
-        return F.greatest(F.lit(1), F.least(needed, F.lit(max_salts))).cast("int")
-
-    return materialize(
+    counts = materialize(
         sample(left, True)
         .union(sample(right, False))
-        .groupBy(keys)
-        .agg(salts(F.col("is_left")).alias("_left_salts"), salts(~F.col("is_left")).alias("_right_salts"))
-        .where("_left_salts > 1 OR _right_salts > 1")
-        .orderBy((F.col("_left_salts") + F.col("_right_salts")).desc())
-        .limit(_MAX_HOT_KEYS)
+        .groupingSets([keys, []], *keys)
+        .agg(F.count("*").alias("rows"), F.count_if("is_left").alias("left_rows"))
+        .where(F.col("rows") > min_piece * fraction)
+    )
+    total = counts.agg(F.max("rows")).first()[0] or 0
+    piece = max(min_piece * fraction, total / (_PIECES_PER_TASK * int(conf.get("spark.sql.shuffle.partitions"))))
+
+    def salts(rows: Column) -> Column:
+        return F.greatest(F.lit(1), F.ceil(rows / piece)).cast("int")
+
+    return counts.where(present(*keys) & (F.col("rows") > max(piece, total / _MAX_HOT_KEYS))).select(
+        *keys,
+        salts(F.col("left_rows")).alias("_left_salts"),
+        salts(F.col("rows") - F.col("left_rows")).alias("_right_salts"),
     )
 
 

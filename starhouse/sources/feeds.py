@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -22,6 +22,9 @@ MAX_TEXT_LENGTH = 50
 MAX_BAD_LINES = 10
 FIRST_DATA_LINE = 2
 
+# Tells files apart in fewer bytes than their paths, so that a million splits can still be broadcast.
+_FILE = ["path_hash", "uri_name"]
+
 _INTEGER = "[+-]?[0-9]+"
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # How a value of each type must be written. Whether it is in range or a real day is left to the cast.
@@ -66,7 +69,10 @@ def read_feed(
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of the files at ``path`` in file order, each with the file split it came from."""
     return reader.text(path, lineSep="\n").select(
-        "_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line_text")
+        F.xxhash64("_metadata.file_path").alias("path_hash"),
+        F.col("_metadata.file_name").alias("uri_name"),
+        "_metadata.file_block_start",
+        F.col("value").alias("line_text"),
     )
 
 
@@ -83,23 +89,24 @@ def split_rejects(
     more than ``max_bad_lines`` bad ones is refused and gives no rows; ``None`` refuses no file.
     """
     lines = _number_lines(judge_lines(scanned.withColumn("_position", F.monotonically_increasing_id()), schema))
-    wanted = F.col("line_no").between(first_line, last_line) if last_line else F.col("line_no") >= first_line
+    wanted = F.col("line_no") >= first_line
+    if last_line is not None:
+        wanted &= F.col("line_no") <= last_line
     good = wanted & ~F.col("is_empty") & F.col("reason").isNull()
     bad = wanted & F.col("reason").isNotNull()
     refused = F.lit(False) if max_bad_lines is None else F.count_if(bad) > max_bad_lines
     files = materialize(
-        lines.groupBy("file_path").agg(
-            _file_name("file_path").alias("file_name"),
-            F.count_if(good).alias("good_lines"),
-            F.count_if(bad).alias("bad_lines"),
-            refused.alias("file_refused"),
+        lines.groupBy(_FILE).agg(
+            F.count_if(good).alias("good_lines"), F.count_if(bad).alias("bad_lines"), refused.alias("file_refused")
         )
     )
-    lines = lookup(lines, files.select("file_path", "file_name", "file_refused"), "file_path")
+    refusals = files.where("file_refused").select(*_FILE, "file_refused")
+    lines = lookup(lines, refusals, _FILE).fillna({"file_refused": False})
+    name = F.url_decode(F.replace("uri_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
     return Feed(
-        lines=lines.where(good & ~F.col("file_refused")).select("file_name", "line_no", *schema),
-        rejects=lines.where(bad).select("file_name", "line_no", "line_text", "reason", "file_refused"),
-        files=files.drop("file_path"),
+        lines=lines.where(good & ~F.col("file_refused")).select(name, "line_no", *schema),
+        rejects=lines.where(bad).select(name, "line_no", "line_text", "reason", "file_refused"),
+        files=files.select(name, "good_lines", "bad_lines", "file_refused"),
     )
 
 
@@ -136,15 +143,11 @@ def _number_lines(lines: DataFrame) -> DataFrame:
     The lines are stored first, so the text is parsed once and positions cannot shift between reads.
     """
     lines = materialize(lines)
-    split = ["file_path", "file_block_start"]
-    so_far = Window.partitionBy("file_path").orderBy("file_block_start")
+    split = [*_FILE, "file_block_start"]
+    so_far = Window.partitionBy(_FILE).orderBy("file_block_start")
     shifts = (
         lines.groupBy(split)
         .agg(F.count("*").alias("lines"), F.max("_position").alias("last_position"))
         .select(*split, (F.sum("lines").over(so_far) - F.col("last_position")).alias("_shift"))
     )
     return lookup(lines, materialize(shifts), split).withColumn("line_no", F.col("_position") + F.col("_shift"))
-
-
-def _file_name(uri: str) -> Column:
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))

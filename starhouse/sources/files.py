@@ -12,7 +12,7 @@ class Folder:
     def __init__(self, spark: SparkSession | SparkContext, path: str):
         self._jvm = spark._jvm
         self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        given = self._new_path(path)
+        given = self._new_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(given).toString()
 

@@ -29,7 +29,7 @@ Record = Sequence | Mapping
 # Makes small data take the paths that large data takes: no broadcasts, salted keys, many partitions.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.starhouse.rowsPerSalt": "20",
+    "spark.starhouse.minRowsPerSalt": "20",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 

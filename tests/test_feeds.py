@@ -62,6 +62,13 @@ def test_a_line_range_counts_every_line_of_files_read_in_many_splits(spark, tmp_
     assert bag(feed.lines) == wanted
 
 
+def test_files_of_one_name_in_different_folders_are_judged_apart(spark, tmp_path):
+    for day, bad_lines in enumerate([0, 11]):
+        (tmp_path / f"day{day}").mkdir()
+        (tmp_path / f"day{day}" / "export.csv").write_text(f"9,header\n{day},a\n" + "bad\n" * bad_lines)
+    assert bag(read_feed(spark, f"{tmp_path}/day*", SCHEMA).lines) == [("export.csv", 2, 0, "a")]
+
+
 def test_a_folder_without_files_is_an_empty_feed(spark, tmp_path):
     feed = read_feed(spark, str(tmp_path), SCHEMA)
     assert (feed.rows.dtypes, feed.rows.count(), feed.files.count()) == (list(SCHEMA.items()), 0, 0)
