@@ -40,19 +40,17 @@ DEFAULT_AS_OF = datetime(2002, 6, 30)
 class Warehouse:
     """The tables under ``root``. One that has not been stored is derived from the layer below.
 
-    Raw tables that the bronze layer lacks are read from the ``extract`` folder, by default the root
-    itself. ``as_of`` is "now" for ages, recency and future dates; by default it is the time of the
-    last silver load. The SQL namespaces are the layer names, after the session's
+    Raw tables that the bronze layer lacks are read from the ``extract`` folder, or else from the root
+    itself. ``as_of`` is "now" for ages, recency and future dates. Both default to those of the last
+    silver load. The SQL namespaces are the layer names, after the session's
     ``spark.starhouse.namespacePrefix`` if several warehouses share a catalog.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, extract: str | None = None, as_of: datetime | None = None
-    ):
+    def __init__(self, spark: SparkSession, root: str, extract: str | None = None, as_of: datetime | None = None):
         self.spark = spark
         self.root = root
-        self.extract = extract or root
         self.stores = {layer: Store(spark, f"{root}/{layer}") for layer in LAYERS}
+        self.extract = Folder(spark, extract).path if extract else self.stores[SILVER].notes.get("extract")
         self._as_of = as_of
         self._derived: dict[str, DataFrame] = {}
         self._building = {DIM_CUSTOMERS: Lock(), DIM_PRODUCTS: Lock()}
@@ -74,8 +72,9 @@ class Warehouse:
         return self._as_of or (datetime.fromisoformat(loaded) if loaded else DEFAULT_AS_OF)
 
     def bronze(self, table: str) -> DataFrame:
+        """A raw table."""
         store = self.stores[BRONZE]
-        return store.read(table) if table in store else read_extract(self.spark, self.extract, table)
+        return store.read(table) if table in store else read_extract(self.spark, self.extract or self.root, table)
 
     def silver(self, table: str) -> DataFrame:
         """A cleansed table, without its load stamp."""

@@ -132,20 +132,24 @@ def check_star_integrity(spark: SparkSession, location: str) -> DataFrame:
 
 
 def domain_values(warehouse: Warehouse) -> DataFrame:
+    """``profile_domain`` on an open warehouse, unsorted."""
     return union_all(value_domains(warehouse.silver(table), allowed) for table, allowed in expected.DOMAINS.items())
 
 
 def unused_categories(warehouse: Warehouse) -> DataFrame:
+    """``check_unused_categories`` on an open warehouse."""
     unused = orphans(warehouse.silver(CATEGORIES), "id", warehouse.silver(PRODUCTS), "prd_cat_id")
     return unused.select("id", is_listed("id", expected.KNOWN_UNUSED_CATEGORIES).alias("expected"))
 
 
 def malformed_keys(warehouse: Warehouse) -> DataFrame:
+    """``check_key_format`` on an open warehouse."""
     keys = warehouse.silver(DEMOGRAPHICS).select("cid").union(warehouse.silver(CUSTOMERS).select("cst_key"))
     return distinct_spellings(keys.where(defects.lacks_prefix("cid", expected.CUSTOMER_KEY_PREFIX)), "cid")
 
 
 def unlinked_facts(warehouse: Warehouse) -> DataFrame:
+    """``check_star_integrity`` on an open warehouse."""
     fact = warehouse.fact()
     customers, products = warehouse.dimensions()
     customers = customers.selectExpr("customer_key", "customer_id", "false AS customer_missing")

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.operators.frames import union_all
+from starhouse.operators.frames import labelled, union_all
 from starhouse.plans.silver import SALES_DATES, with_cleansed
 from starhouse.plans.warehouse import Warehouse
 from starhouse.sources.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
@@ -87,17 +87,11 @@ def trace_key_separators(spark: SparkSession, location: str) -> DataFrame:
 def _trace(spark: SparkSession, location: str, columns: Mapping[str, Sequence[str]]) -> DataFrame:
     warehouse = Warehouse.open(spark, location)
 
-    def cells(table: str) -> DataFrame:
-        pairs = (
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.col(_RAW_COLUMNS.get(name, name)).cast("string").alias("raw_value"),
-                F.col(f"cleansed.{name}").cast("string").alias("cleansed_value"),
-            )
-            for name in columns[table]
-        )
+    def pairs(table: str, name: str) -> DataFrame:
         rows = with_cleansed(table, warehouse.bronze(table), warehouse.as_of)
-        return rows.select(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+        values = rows.select(_RAW_COLUMNS.get(name, name), f"cleansed.{name}").toDF("raw_value", "cleansed_value")
+        counted = values.groupBy(values.columns).agg(F.count("*").alias("row_count"))
+        as_text = counted.withColumns({value: F.col(value).cast("string") for value in values.columns})
+        return labelled(as_text, column_name=name)
 
-    values = union_all(map(cells, columns))
-    return values.groupBy(values.columns).agg(F.count("*").alias("row_count"))
+    return union_all(pairs(table, name) for table, names in columns.items() for name in names)

@@ -87,7 +87,7 @@ def test_a_failed_silver_load_is_logged_keeps_old_rows_and_resumes(spark, tmp_pa
         rebuild_silver(Warehouse(spark, root, extract, TODAY))
     as_before = [("failed", True, YESTERDAY)] + [("skipped", False, YESTERDAY)] * 3
     assert status() == [("loaded", False, TODAY)] * 2 + as_before
-    stopped = Warehouse(spark, root, extract)
+    stopped = Warehouse(spark, root)
     failures = read_load_log(stopped).where("error_code IS NOT NULL AND error_message IS NOT NULL AND seconds > 0")
     assert bag(failures, "table_name") == [(None,), ("crm_sales_details",)]
     assert spark.table("audit.load_log").count() == 2 * 7
