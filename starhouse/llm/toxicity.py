@@ -11,8 +11,10 @@ dictionaries are trained against each other: both hold the words that are freque
 each adds a greedy cover of its own examples by the words that set them apart.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from itertools import pairwise
+from math import fsum
 from string import punctuation
 
 import numpy as np
@@ -22,13 +24,24 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starhouse.llm.arrays import bounds_of, byte_strings, expand, flat_bytes, lists_of, slices, small_batches, split_words
+from starhouse.llm.arrays import (
+    bounds_of,
+    byte_strings,
+    expand,
+    flat_bytes,
+    lists_of,
+    slices,
+    small_batches,
+    split_words,
+)
 from starhouse.llm.hashing import HashedText, mix
 from starhouse.llm.tasks import Batches, id_and_text, let_workers_import, map_batches, store
 
 _BATCH_BYTES = 2**21
 _WINDOW_CODES = 512
 _STEM_BYTES = (5, 7)
+# zstandard looks for no match in the last bytes of its input, and drops all matches if they save too little.
+_PADDING = bytes(128)
 _PUNCTUATION_TO_SPACE = np.frombuffer(bytes.maketrans(punctuation.encode(), b" " * len(punctuation)), np.uint8)
 
 _SHARED_WORDS = 2048
@@ -36,6 +49,7 @@ _MAX_MARKERS = 8192
 # A marker is a word that is this many times as frequent in one class as in the other, in this many examples.
 _MIN_CONTRAST = 16
 _MIN_EXAMPLES = 2
+_COVER_DECAY = 0.75
 _CALIBRATION_FOLDS = 4
 _RIDGE = 0.05
 _NEWTON_STEPS = 50
@@ -48,37 +62,44 @@ class Dictionaries:
     toxic: bytes
     ordinary: bytes
 
-    def gain(self, text: Column | str) -> Column:
-        """The most bytes that the toxic dictionary saves on any window of a text; 0 if none, or for null."""
+    def evidence(self, text: Column | str) -> Column:
+        """An array of the logarithms of a text's largest gain and, negated, of its length. Without a gain, zeros.
 
-        @F.arrow_udf("long")
-        def largest_gain(texts: pa.Array) -> pa.Array:
+        Length counts against a gain, because a longer text has more chances of one by accident.
+        """
+
+        @F.arrow_udf("array<double>")
+        def compression_evidence(texts: pa.Array) -> pa.Array:
             toxic, ordinary = _compressor(self.toxic), _compressor(self.ordinary)
-            gains = np.zeros(len(texts), np.int64)
+            gains, lengths = np.zeros(len(texts)), np.zeros(len(texts))
             for rows in slices(texts, _BATCH_BYTES):
                 codes, bounds = _spell(texts[rows])
                 text, window = expand(-(-np.diff(bounds) // _WINDOW_CODES))
                 cuts = np.append(bounds[text] + window * _WINDOW_CODES, len(codes))
-                windows = (codes[start:stop] for start, stop in pairwise(cuts))
+                windows = (codes[start:stop].tobytes() + _PADDING for start, stop in pairwise(cuts))
                 saved = [len(ordinary.compress(window)) - len(toxic.compress(window)) for window in windows]
-                np.maximum.at(gains[rows], text, np.array(saved, np.int64))
-            return pa.array(gains)
+                np.maximum.at(gains[rows], text, saved)
+                lengths[rows] = np.diff(bounds)
+            pairs = np.column_stack([np.log1p(gains), -np.log1p(lengths) * (gains > 0)])
+            return lists_of(pairs.ravel(), 2 * np.arange(len(texts) + 1))
 
         let_workers_import(SparkSession.active())
-        return largest_gain(F.coalesce(text, F.lit("")))
+        return compression_evidence(F.coalesce(text, F.lit("")))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, and a logistic curve over the logarithm of their gain."""
+    """Two dictionaries, and a logistic curve over their evidence."""
 
     dictionaries: Dictionaries
     intercept: float
-    slope: float
+    gain_weight: float
+    length_weight: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a text is toxic, from its words alone. Null and empty texts get the lowest score."""
-        return 1 / (1 + F.exp(-self.intercept - self.slope * F.log1p(self.dictionaries.gain(text))))
+        """The probability that a text is toxic, from its words alone. Null and empty texts have no gain."""
+        evidence = self.dictionaries.evidence(text)
+        return 1 / (1 + F.exp(-self.intercept - self.gain_weight * evidence[0] - self.length_weight * evidence[1]))
 
 
 def train_toxicity(
@@ -95,7 +116,7 @@ def train_toxicity(
     Copies and near copies count once. Without examples of both kinds nothing can be learned, and all
     texts get one score: about the share of toxic examples, and 0.5 if there are no examples at all.
     """
-    named = labels.select(F.col(id_column).cast("long").alias("id"), (F.col(label_column).cast("int") > 0).alias("toxic"))
+    named = labels.select(F.col(id_column).cast("long"), F.col(label_column).cast("int") > 0).toDF("id", "toxic")
     verdicts = named.dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
     texts = id_and_text(docs, id_column, text_column)
     verdicts = store(verdicts.join(texts, "id", "left_semi"))
@@ -106,10 +127,10 @@ def train_toxicity(
 
     is_held_out = F.pmod(F.xxhash64("family"), F.lit(_CALIBRATION_FOLDS)) == 0
     trial = _train_dictionaries(examples.where(~is_held_out))
-    outcomes = examples.where(is_held_out).groupBy(trial.gain("text").alias("gain"), "toxic").count().collect()
-    # Undo the effect of sampling on the balance of the classes.
+    outcomes = examples.where(is_held_out).select(trial.evidence("text"), "toxic").collect()
+    # The weights undo the effect of sampling on the balance of the classes.
     weights = {kind: max(count / max_examples, 1) for kind, count in verdicts.groupBy("toxic").count().collect()}
-    curve = _calibrate([(gain, kind, count * weights[kind]) for gain, kind, count in outcomes])
+    curve = _calibrate([(1, *evidence, kind, weights[kind]) for evidence, kind in outcomes])
     return ToxicityModel(_train_dictionaries(examples), *curve)
 
 
@@ -192,27 +213,30 @@ def _train_dictionaries(examples: DataFrame) -> Dictionaries:
 
 
 def _cover(markers: dict[int, tuple[set[int], int]]) -> list[int]:
-    """Take markers, best first, while they explain more new examples than they wrongly mark.
+    """Take markers, best first, while the examples they explain outweigh those they wrongly mark.
 
-    This leaves out words that merely come along with true markers, such as those of a quoted passage.
+    An example counts for less with each marker that it already has. This leaves out words that merely
+    come along with true markers, such as those of a quoted passage.
     """
-    chosen, once, twice = [], set(), set()
+    chosen, explained = [], Counter()
     for word, (examples, misses) in sorted(markers.items(), key=lambda m: (-len(m[1][0]) / (m[1][1] + 1), m[0])):
-        if len(examples - twice) > misses:
+        if fsum(_COVER_DECAY ** explained[example] for example in examples) > misses + 1:
             chosen.append(word)
-            twice |= once & examples
-            once |= examples
+            explained.update(examples)
     return chosen
 
 
-def _calibrate(outcomes: list[tuple[int, bool, float]]) -> tuple[float, float]:
-    """Intercept and slope of a ridge logistic regression on weighted (gain, label) pairs. The slope is never negative."""
-    gain, label, weight = np.array(sorted(outcomes), float).reshape(-1, 3).T
-    features = np.column_stack([np.ones(len(gain)), np.log1p(gain)])
-    curve = np.zeros(2)
-    for _ in range(_NEWTON_STEPS):
-        predicted = 1 / (1 + np.exp(-features @ curve))
-        curvature = (features.T * weight * predicted * (1 - predicted)) @ features + _RIDGE * np.eye(2)
-        step = np.linalg.solve(curvature, features.T @ (weight * (label - predicted)) - _RIDGE * curve)
-        curve += step / max(np.abs(step).max(), 1)
-    return float(curve[0]), max(float(curve[1]), 0.0)
+def _calibrate(outcomes: list[tuple]) -> list[float]:
+    """Ridge logistic regression on (1, two pieces of evidence, label, weight). No evidence gets a negative weight."""
+    table = np.array(sorted(outcomes), float).reshape(-1, 5)
+    features, label, weight = table[:, :3], table[:, 3], table[:, 4]
+    while True:
+        curve = np.zeros(3)
+        for _ in range(_NEWTON_STEPS):
+            predicted = 1 / (1 + np.exp(-features @ curve))
+            curvature = (features.T * weight * predicted * (1 - predicted)) @ features + _RIDGE * np.eye(3)
+            step = np.linalg.solve(curvature, features.T @ (weight * (label - predicted)) - _RIDGE * curve)
+            curve += step / max(np.abs(step).max(), 1)
+        if min(curve[1:]) >= 0:
+            return curve.tolist()
+        features[:, np.flatnonzero(curve < 0)[-1]] = 0
