@@ -13,6 +13,7 @@ whose anchor is very common are dealt out by their own hash.
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +27,14 @@ from starhouse.llm.hashing import HashedText, mix
 from starhouse.llm.suffix_sort import MAX_DEPTH, smallest_owners
 from starhouse.llm.tasks import Batches, id_and_text, map_batches, shards_for, store
 
-_CHUNK_BYTES = 2**22
+_CHUNK_BYTES = 2**21
 # Anchors are found in stretches small enough to stay in the processor's cache.
 _STRETCH_BYTES = 2**16
 # The sample and its limit only steer where windows are sorted; they cannot change the result.
 _SAMPLED_SHARE = 0.005
 _MAX_COMMON_ANCHORS = 100_000
 _HEADER = np.dtype([("owner", "<i8"), ("offset", "<u4"), ("anchor", "<u4"), ("length", "<u2")])
+_PARCEL = pa.schema({"bucket": pa.int64(), "headers": pa.binary(), "text": pa.binary()})
 
 
 def remove_repeats(
@@ -59,7 +61,7 @@ def remove_repeats(
     common = _common_anchors(named, min_length, bucket_bytes)
     deal = partial(_deal_fragments, window=min_length, buckets=shards_for(named, bucket_bytes), common=common)
     spans = store(
-        map_batches(named, deal, "bucket long, parcel binary, id long, start int, stop int")
+        map_batches(named, deal, "bucket long, headers binary, text binary, id long, start int, stop int")
         .groupBy("bucket")
         .applyInArrow(lambda rows: _repeats_in_bucket(rows, min_length), "id long, start int, stop int")
     )
@@ -159,48 +161,39 @@ def _deal_fragments(batches: Batches, window: int, buckets: int, common: np.ndar
 
 
 def _pack(fragments: _Fragments, buckets: int) -> pa.Table:
-    """One compressed parcel per bucket: a count, the fragments' headers byte plane by byte plane, their text."""
+    """One parcel per bucket: its fragments' headers, byte plane by byte plane, and their text, each compressed."""
     bucket = (fragments.anchor % buckets).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     fragments, bucket = fragments[order], bucket[order]
-    columns = [fragments.owner, fragments.offset, fragments.anchor >> 32, fragments.length]
+    # Within a bucket, 24 bits of an anchor tell nearly all others apart, and the sort does the rest.
+    columns = [fragments.owner, fragments.offset, fragments.anchor >> 40, fragments.length]
     headers = np.rec.fromarrays(columns, _HEADER).view(np.uint8, np.ndarray).reshape(-1, _HEADER.itemsize)
     width = int(fragments.length.max(initial=1))
     suffixes = sliding_window_view(np.pad(fragments.text.data, (0, width)), width)
     data = suffixes[fragments.start][np.tri(width + 1, width, -1, bool)[fragments.length]]
 
-    firsts, bounds = run_starts(bucket), bounds_of(fragments.length)
-    compress = zstandard.ZstdCompressor(level=1).compress
-    parcels = [
-        compress(np.int64(stop - start).tobytes() + headers[start:stop].T.tobytes() + data[low:high].tobytes())
-        for start, stop, low, high in _ranges(firsts, bounds)
-    ]
-    return pa.table({"bucket": bucket[firsts], "parcel": pa.array(parcels, pa.binary())})
+    cuts, compress = np.append(run_starts(bucket), len(bucket)), zstandard.ZstdCompressor(level=1).compress
+    packed_headers = [compress(headers[start:stop].T.tobytes()) for start, stop in pairwise(cuts)]
+    packed_text = [compress(data[start:stop]) for start, stop in pairwise(bounds_of(fragments.length)[cuts])]
+    return pa.table([bucket[cuts[:-1]], packed_headers, packed_text], schema=_PARCEL)
 
 
-def _ranges(firsts: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-    """For runs of fragments: where each starts and stops, in fragments and in bytes."""
-    stops = np.append(firsts, len(bounds) - 1)[1:]
-    return zip(firsts, stops, bounds[firsts], bounds[stops], strict=True)
+def _unpack(parcels: pa.Table) -> _Fragments:
+    decompress = zstandard.ZstdDecompressor().decompress
 
+    def joined(column: str, planes: int) -> np.ndarray:
+        parts = [b"", *map(decompress, parcels[column].drop_null().to_pylist())]
+        return np.hstack([np.frombuffer(part, np.uint8).reshape(planes, -1) for part in parts]).T.ravel()
 
-def _unpack(parcels: pa.ChunkedArray) -> _Fragments:
-    decompress = zstandard.ZstdDecompressor().decompress
-    planes, texts = [np.empty((_HEADER.itemsize, 0), np.uint8)], [np.empty(0, np.uint8)]
-    for parcel in parcels.to_pylist():
-        raw = np.frombuffer(decompress(parcel), np.uint8)
-        text_start = 8 + raw[:8].view(np.int64)[0] * _HEADER.itemsize
-        planes.append(raw[8:text_start].reshape(_HEADER.itemsize, -1))
-        texts.append(raw[text_start:])
-    headers = np.frombuffer(np.hstack(planes).T.tobytes(), _HEADER)
+    headers = joined("headers", _HEADER.itemsize).view(_HEADER)
     owner, offset, length = (headers[name].astype(np.int64) for name in ("owner", "offset", "length"))
-    text = HashedText(np.concatenate(texts))
+    text = HashedText(joined("text", 1))
     return _Fragments(text, bounds_of(length)[:-1], length, headers["anchor"].astype(np.uint64), owner, offset)
 
 
 def _repeats_in_bucket(rows: pa.Table, window: int) -> pa.Table:
     """Sort whole fragments, then the single windows of those whose anchor still occurs in several."""
-    fragments, whole = _unpack(rows["parcel"].drop_null()).settled()
+    fragments, whole = _unpack(rows).settled()
     _, anchor, uses = np.unique(fragments.anchor, return_inverse=True, return_counts=True)
     _, partial_matches = fragments[uses[anchor] > 1].divided(window, 1).settled()
     return pa.concat_tables([rows.select(["id", "start", "stop"]).drop_null(), whole, partial_matches])

@@ -74,7 +74,7 @@ def test_windows_of_a_common_anchor_are_spread_over_the_buckets(spark, monkeypat
     common = suffix_dedup._common_anchors(id_and_text(docs, "doc_id", "text"), 50, bucket_bytes)
     batch = pa.record_batch(list(zip(*rows, strict=True)), ["id", "text"])
     (dealt,) = suffix_dedup._deal_fragments([batch], 50, 32, common)
-    sizes = [len(parcel) for parcel in dealt["parcel"].drop_null().to_pylist()]
+    sizes = [len(parcel) for parcel in dealt["text"].drop_null().to_pylist()]
     assert max(sizes) < 2 * np.mean(sizes)
 
 
@@ -93,5 +93,8 @@ def test_nothing_long_enough_to_match(spark, rows):
 def test_query_matches_brute_force(spark):
     folder = data_folder("sf0.01")
     rows = [(row["doc_id"], row["text"]) for row in records(folder, "documents")]
-    wanted = [(n, size, size - len(kept), len(cut), sha256(kept).hexdigest()) for n, size, cut, kept in brute_force(rows, 50)]
+    wanted = [
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in brute_force(rows, 50)
+    ]
     assert bag(repeated_passages(spark, folder)) == wanted
