@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starhouse.llm.arrays import expand, lists_of, small_batches
 from starhouse.llm.partenum import PartEnum, shingle_sets
-from starhouse.llm.tasks import Batches, id_and_text, map_batches, store
+from starhouse.llm.tasks import Batches, id_and_text, map_batches, split_by_ids, store
 from starhouse.operators.graphs import connected_components
 from starhouse.operators.joins import lookup
 
@@ -65,7 +65,8 @@ def similarity_groups(
     copies = _copies(linkable.select("id", "digest"))
     members = _cohorts(lookup(linkable.select("id", "signatures"), copies, "id").where("original IS NULL"))
     load = F.size("shingles") + _BLOCK_SHINGLES // block_size
-    shingles = store(_shingles(texts.join(members.select("id").distinct(), "id"), width).withColumn("load", load))
+    in_cohorts, _ = split_by_ids(texts, "id", members.select("id"))
+    shingles = store(_shingles(in_cohorts, width).withColumn("load", load))
     components = _components(members, shingles, scheme.threshold)
 
     rows = lookup(sets.select("id", "n_shingles"), copies, "id").withColumn("node", F.coalesce("original", "id"))
@@ -82,8 +83,8 @@ def drop_near_copies(
     Rows without words or without an id all stay, and so do repeats of a row that stays.
     """
     groups = similarity_groups(docs, width, threshold, id_column=id_column, text_column=text_column)
-    dropped = store(groups.where(F.col(id_column) != F.col("component_id")).select(id_column))
-    return docs.join(dropped, docs[id_column] == dropped[id_column], "left_anti")
+    _, kept = split_by_ids(docs, id_column, groups.where(F.col(id_column) != F.col("component_id")).select(id_column))
+    return kept
 
 
 def _shingles(texts: DataFrame, width: int) -> DataFrame:
@@ -135,7 +136,8 @@ def _components(members: DataFrame, shingles: DataFrame, threshold: Fraction) ->
     """Each linked ``node`` with its ``component``."""
 
     def links(placed: DataFrame) -> DataFrame:
-        tiles = placed.select("leader", "tile", "id", "node").join(shingles.drop("load"), "id").groupBy("leader", "tile")
+        filled = placed.select("leader", "tile", "id", "node").join(shingles.drop("load"), "id")
+        tiles = filled.groupBy("leader", "tile")
         return store(tiles.applyInArrow(lambda tile: _spanning_links(tile, threshold), "first long, second long"))
 
     members = members.join(shingles.select("id", "load"), "id").withColumn("node", F.col("id"))

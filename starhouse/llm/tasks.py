@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.operators.joins import flag_matches
 from starhouse.sources.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
@@ -28,6 +29,15 @@ def shards_for(texts: DataFrame, shard_bytes: float) -> int:
     return int(total // shard_bytes) + 1
 
 
+def split_by_ids(rows: DataFrame, id_column: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id is in the single column of ``ids``, and the others.
+
+    As long as the ids measure small enough to be broadcast, no text is shuffled for this.
+    """
+    flagged = flag_matches(rows.select(F.struct("*").alias("row")), F.col("row")[id_column], ids, "is_listed")
+    return flagged.where("is_listed").select("row.*"), flagged.where("NOT is_listed").select("row.*")
+
+
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     let_workers_import(rows.sparkSession)
     return rows.mapInArrow(task, schema)
