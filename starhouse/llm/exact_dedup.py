@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.llm.expressions import let
-from starhouse.llm.tasks import id_and_text, store
+from starhouse.llm.tasks import id_and_text, split_by_ids, store
 
 Normalizer = Callable[[Column], Column]
 Keep = Literal["smallest", "largest"]
@@ -77,15 +77,17 @@ def drop_exact_copies(
 ) -> DataFrame:
     """The rows that ``exact_copies`` keeps, with all their columns."""
     verdicts = exact_copies(docs, normalize, keep, id_column, text_column)
-    # The digest tells apart rows that share an id or lack one.
+    doubtful, others = split_by_ids(docs, id_column, verdicts.where("NOT kept").select(id_column))
+    # Rows may share an id or lack one. Their digest tells which of them, if any, is the kept one.
+    doubtful, others = doubtful.union(docs.where(F.isnull(id_column))), others.where(F.isnotnull(id_column))
     kept = verdicts.where("kept").select(F.col(id_column).alias("kept_id"), "text_sha256")
-    rows = docs.select(
+    rows = doubtful.select(
         F.col(id_column).alias("id"),
         F.sha2(_content(text_column, normalize), 256).alias("digest"),
         F.struct("*").alias("row"),
     )
     is_kept = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("text_sha256"))
-    return rows.join(kept, is_kept, "left_semi").dropDuplicates(["digest"]).select("row.*")
+    return others.union(rows.join(kept, is_kept, "left_semi").dropDuplicates(["digest"]).select("row.*"))
 
 
 def _content(text_column: str, normalize: Normalizer) -> Column:
@@ -125,9 +127,8 @@ def _sample_splitters(keys: DataFrame) -> list[str]:
 def _runs_of_equals(ranged: DataFrame, preference: Column) -> DataFrame:
     """Sort each range and number its runs of equal content. The first row of a cut run keeps its content."""
     in_order = Window.partitionBy("range").orderBy("content", preference)
-    compared = ranged.withColumns(
-        {"place": F.row_number().over(in_order), "is_first": ~F.lag("content").over(in_order).eqNullSafe(ranged.content)}
-    ).select(
+    is_first = ~F.lag("content").over(in_order).eqNullSafe(F.col("content"))
+    compared = ranged.withColumns({"place": F.row_number().over(in_order), "is_first": is_first}).select(
         "id",
         "range",
         "place",
