@@ -22,6 +22,7 @@ from starhouse.llm.word_cache import WordCache
 _BATCH_BYTES = 2**22
 _WORDS_PER_CALL = 1024
 _PIECE_SCHEMA = "id long, start long, length long, doc_tokens long, tokens binary"
+_PLACED_SCHEMA = f"{_PIECE_SCHEMA}, sequence_id long, offset long"
 
 
 def pack_documents(
@@ -57,7 +58,7 @@ def pack_documents(
         map_batches(texts, cut, _PIECE_SCHEMA)
         .withColumn("shard", F.pmod(F.xxhash64("id", "start", "tokens"), F.lit(shards)))
         .groupBy("shard")
-        .applyInArrow(lambda rows: _pack_shard(rows, capacity, shards), f"{_PIECE_SCHEMA}, sequence_id long, offset long")
+        .applyInArrow(lambda rows: _pack_shard(rows, capacity, shards), _PLACED_SCHEMA)
         .withColumnRenamed("id", id_column)
     )
 

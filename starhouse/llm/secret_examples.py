@@ -27,7 +27,7 @@ _ISSUED_FORMATS = [
     ("sk-", _ALPHANUMERIC, 48),
     ("eyJ", _ALPHANUMERIC + "_-", 120),
 ]
-_SECRET_NAMES = ["password", "passwd", "DB_PASSWORD", "secret", "client_secret", "token", "api_key", "accessKey", "auth"]
+_SECRET_NAMES = "password passwd DB_PASSWORD secret client_secret token api_key accessKey auth".split()
 _DIGEST_NAMES = ["commit", "sha256", "md5", "checksum", "integrity", "etag", "request_id", "uuid", "revision", "digest"]
 _PLAIN_NAMES = ["name", "title", "host", "module", "date", "note", "class", "path"]
 _ASSIGNMENTS = ["{}={}", "{} = {}", '{} = "{}"', "{}='{}'", "{}: {}", '"{}": "{}"']
@@ -75,11 +75,14 @@ class _Maker(Random):
 
     def _look_alike(self) -> str:
         words = self.choices(DICTIONARY, k=self.randint(3, 6))
-        identifier = self.choice([self.choice("_-/.").join(words), "".join(map(str.title, words)), "_".join(words).upper()])
+        spellings = [self.choice("_-/.").join(words), "".join(map(str.title, words)), "_".join(words).upper()]
+        identifier = self.choice(spellings)
         long_word = self.choice([str.lower, str.title, str.upper])(self._word(self.randint(8, 16)))
         uuid = "-".join(self._string(_HEX, length) for length in (8, 4, 4, 4, 12))
-        placeholder = self.choice([identifier, self.choice("xX0") * self.randint(8, 32), "your_api_key_here", "changeme"])
+        filler = self.choice("xX0") * self.randint(8, 32)
+        placeholder = self.choice([identifier, filler, "your_api_key_here", "changeme"])
         number = self._string(digits, self.randint(10, 24))
+        version = f"v{number[:2]}.1.0-rc2"
         return self.choice(
             [
                 identifier,
@@ -89,7 +92,7 @@ class _Maker(Random):
                 f"{self.choice(_DIGEST_NAMES)} {self._token()}",
                 self._assigned(_DIGEST_NAMES, self.choice([self._token(), uuid])),
                 self._assigned(_SECRET_NAMES, placeholder),
-                self._assigned(_PLAIN_NAMES, self.choice([identifier, number, self._word(5), f"v{number[:2]}.1.0-rc2"])),
+                self._assigned(_PLAIN_NAMES, self.choice([identifier, number, self._word(5), version])),
             ]
         )
 
@@ -104,11 +107,13 @@ class _Maker(Random):
         return self.choice(_ASSIGNMENTS).format(self.choice(names), value)
 
     def _prose(self) -> list[str]:
-        return [self.choice([self._word(self.randint(1, 4)), self.choice(DICTIONARY)]) for _ in range(self.randint(0, 5))]
+        length = self.randint(0, 5)
+        return [self.choice([self._word(self.randint(1, 4)), self.choice(DICTIONARY)]) for _ in range(length)]
 
     def _word(self, syllables: int) -> str:
         """A pronounceable word of no language."""
-        return "".join(self._string(ascii_lowercase, self.randint(1, 2)) + self.choice("aeiou") for _ in range(syllables))
+        onsets = (self._string(ascii_lowercase, self.randint(1, 2)) for _ in range(syllables))
+        return "".join(onset + self.choice("aeiou") for onset in onsets)
 
     def _string(self, alphabet: str, length: int) -> str:
         return "".join(self.choices(alphabet, k=length))

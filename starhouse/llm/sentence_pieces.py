@@ -101,7 +101,7 @@ class _Codec:
 
     def _words(self, texts: pa.Array) -> Words:
         """Normalise the texts, and cut them before each run of spaces."""
-        data, bounds = flat_bytes(pa.array([self._processor.normalize(text) for text in texts.to_pylist()], pa.string()))
+        data, bounds = flat_bytes(pa.array(map(self._processor.normalize, texts.to_pylist()), pa.string()))
         first, second, third = _SPACE.encode()
         spaces = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
         is_cut = np.zeros(len(data) + 1, bool)

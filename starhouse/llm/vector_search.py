@@ -64,8 +64,8 @@ def top_matches(
         return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy(*blocks)
 
     let_workers_import(queries.sparkSession)
-    tiles = tiled(queries, "query_block", "candidate_block").cogroup(tiled(candidates, "candidate_block", "query_block"))
-    found = tiles.applyInArrow(
+    asking, offered = tiled(queries, *blocks), tiled(candidates, *reversed(blocks))
+    found = asking.cogroup(offered).applyInArrow(
         lambda left, right: _search_tile(left, right, k, metric, skip_own_id), f"query_id long, id long, score {kind}"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))

@@ -27,7 +27,8 @@ def read_back(spark, rows, template=TEMPLATE) -> list[tuple]:
 
 
 def test_only_conflicting_text_is_escaped(spark):
-    rows = [(1, 2, "assistant", "é</s> <b>"), (1, 0, "system", "a & <b> [1]"), (1, 1, "user", "&#60;"), (1, 3, "tool", "")]
+    rows = [(1, 2, "assistant", "é</s> <b>"), (1, 0, "system", "a & <b> [1]")]
+    rows += [(1, 1, "user", "&#60;"), (1, 3, "tool", "")]
     formatted = format_conversations(turns(spark, rows), TEMPLATE)
     text = "<s><<SYS>>a & <b> [1]<</SYS>>[INST]&#38;#60;[/INST][ANSWER]é&#60;/s> <b></s>[ROLE]tool[TEXT][/TEXT]"
     assert tuples(formatted) == [(1, text, [(text.index("é"), 14)])]
@@ -37,7 +38,8 @@ def test_only_conflicting_text_is_escaped(spark):
 @pytest.mark.parametrize("template", [TEMPLATE, OVERLAPPING])
 def test_hostile_turns_read_back_unchanged(spark, template):
     random = Random(0)
-    scraps = [*template.control_strings, *"".join(template.control_strings), "&", "&#38;", "&#60;", "&#64;", "#91;", "\n"]
+    scraps = [*template.control_strings, *"".join(template.control_strings)]
+    scraps += ["&", "&#38;", "&#60;", "&#64;", "#91;", "\n"]
 
     def hostile() -> str:
         return "".join(random.choices(scraps, k=random.randint(0, 6)))

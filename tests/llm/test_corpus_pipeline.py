@@ -28,7 +28,8 @@ def test_each_stage_takes_effect(spark):
         [None, 2, 5, 6],
         [None, 2, 5, 6],
     ]
-    assert bag(kept[-1].where("doc_id > 2"), "text", "n_chars") == [(None, None), ("log in with password=[SECRET] today", 35)]
+    redacted = bag(kept[-1].where("doc_id > 2"), "text", "n_chars")
+    assert redacted == [(None, None), ("log in with password=[SECRET] today", 35)]
     assert bag(pieces.where("start = 0"), "doc_id") == [(None,), (2,), (5,), (6,)]
 
 

@@ -51,7 +51,8 @@ def test_no_markup_breaks_the_reader(parts):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_subtrees_that_recur_on_a_host_are_deleted_there_only(spark):
-    rows = [(n, f"https://{'Shop' if n % 2 else 'shop'}.example:80/{n}", unmarked_page(prose(n, 9))) for n in range(300)]
+    hosts = ["https://shop.example", "http://SHOP.example:80"]
+    rows = [(n, f"{hosts[n % 2]}/{n}", unmarked_page(prose(n, 9))) for n in range(300)]
     rows += [(300, "http://other.example/", unmarked_page("own")), (301, None, unmarked_page("own"))]
     whole = "Gear weekly\n\nAll welcome\n\nown\n\nPrinted with care"
     assert extract(spark, rows) == [*((n, prose(n, 9)) for n in range(300)), (300, whole), (301, whole)]

@@ -23,7 +23,8 @@ def brute_force(rows: list[tuple[int, str | None]], width: int, percent: int) ->
         sets[doc_id] = {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, 1))} - {()}
     component = {doc_id: doc_id for doc_id in sets}
     for a, b in combinations(sets, 2):
-        if sets[a] and component[a] != component[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+        shared = len(sets[a] & sets[b])
+        if shared and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
             low, high = sorted((component[a], component[b]))
             component = {doc_id: low if label == high else label for doc_id, label in component.items()}
     return sorted((doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in sets)

@@ -43,7 +43,7 @@ def test_each_length_goes_to_the_tightest_open_sequence(case):
 
 
 def test_a_full_word_cache_stays_right():
-    cache = WordCache(lambda words: pa.array([[*word.encode()] for word in words.to_pylist()], pa.list_(pa.int32())), 20)
+    cache = WordCache(lambda words: pa.array([[*w.encode()] for w in words.to_pylist()], pa.list_(pa.int32())), 20)
     for seed in (0, 1, 0, 2, 1):
         texts = [prose(seed, 15), "", prose(9, 5)]
         wanted = [[*text.replace(" ", "").encode()] for text in texts]

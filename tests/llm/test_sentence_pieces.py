@@ -62,7 +62,8 @@ def test_relaxing_by_score_finds_the_best_path(scores, words):
 
 def test_odd_texts_encode_as_sentencepiece_does_and_decode_back(spark, processor):
     vocabulary = "".join(map(processor.id_to_piece, range(259, processor.get_piece_size()))).replace("▁", " ")
-    texts = [*ODD_TEXTS, "<s></s><unk><0x41>", " " * 70 + "x  y ", "=" * 99, "𠜎\U0010ffff", vocabulary, prose(0, 50_000)]
+    texts = [*ODD_TEXTS, "<s></s><unk><0x41>", " " * 70 + "x  y ", "=" * 99, "𠜎\U0010ffff"]
+    texts += [vocabulary, prose(0, 50_000)]
     docs = documents(spark, [*enumerate(texts), (None, "twice"), (None, "twice")])
     tokenizer = PieceTokenizer(tokenizer_file(PIECE_MODEL))
     found = docs.withColumn("ids", tokenizer.encode("text")).select("text", "ids", tokenizer.decode("ids")).collect()
