@@ -1,10 +1,11 @@
 """Customer segments found by k-means, beside the rule-based ones."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.functions import present
@@ -15,19 +16,17 @@ from starhouse.sources.scratch import materialize
 
 MEASURES = ("total_orders", "total_sales", "recency_months")
 _RESTARTS = 4
-# The side of a grid cell, in standard deviations.
-_CELL = 0.05
-# A grid with fewer occupied cells is too coarse, and the distinct points are used instead.
-_MIN_CELLS = 100
 
 
-def cluster_customers(spark: SparkSession, location: str, clusters: int = 5) -> DataFrame:
+def cluster_customers(
+    spark: SparkSession, location: str, clusters: int = 5, as_of: datetime | None = None
+) -> DataFrame:
     """Each buying customer's cluster by the standardised logarithms of orders, spend and recency.
 
-    K-means runs on the weighted centres of a fine grid, so its many passes cost the same for any
-    number of customers. Every customer then goes to the nearest centre of the best run.
+    K-means runs on the distinct points, each weighted by its customers. Every customer then goes to
+    the nearest centre of the best run.
     """
-    warehouse = Warehouse.open(spark, location)
+    warehouse = Warehouse.open(spark, location, as_of)
     fact = warehouse.fact(true_keys=[DIM_CUSTOMERS]).where(present("customer_key"))
     customers = materialize(customer_activity(fact, warehouse.as_of).select("customer_key", *MEASURES))
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
@@ -36,17 +35,9 @@ def cluster_customers(spark: SparkSession, location: str, clusters: int = 5) ->
         return customers.withColumn("cluster_id", F.lit(0))
     point = [(x - mean) / deviation for x, (mean, deviation) in zip(logs, moments, strict=True) if deviation]
 
-    cells = _weighted_centres(customers, point, [F.floor(x / _CELL) for x in point])
-    if cells.count() < _MIN_CELLS:
-        cells = _weighted_centres(customers, point, point)
+    counted = customers.groupBy(F.array(*point).alias("point")).agg(F.count("*").alias("customers"))
+    points = materialize(counted.orderBy("point")).withColumn("features", array_to_vector("point"))
     kmeans = partial(KMeans, k=clusters, weightCol="customers", predictionCol="cluster_id", maxIter=100, tol=5e-3)
-    runs = concurrently(spark, *(partial(kmeans(seed=seed).fit, cells) for seed in range(_RESTARTS)))
+    runs = concurrently(spark, *(partial(kmeans(seed=seed).fit, points) for seed in range(_RESTARTS)))
     best = min(runs, key=lambda run: run.summary.trainingCost)
     return best.transform(customers.withColumn("features", array_to_vector(F.array(*point)))).drop("features")
-
-
-def _weighted_centres(customers: DataFrame, point: list[Column], cell: list[Column]) -> DataFrame:
-    centres = customers.groupBy(F.array(*cell).alias("cell")).agg(
-        F.array(*map(F.avg, point)).alias("centre"), F.count("*").alias("customers")
-    )
-    return materialize(centres.orderBy("cell")).withColumn("features", array_to_vector("centre"))

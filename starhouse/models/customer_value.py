@@ -1,10 +1,13 @@
 """Will a customer buy again in the next twelve months, and for how much?
 
-The cutoff is a year before ``as_of``. The models learn how customers' histories as of two years
-back led to the year up to the cutoff, and then judge the histories as of the cutoff.
+The cutoff is a year before ``as_of``. The models learn how customers' histories as of an earlier day
+led to the time up to the cutoff, and then judge the histories as of the cutoff. That day is a year
+before the cutoff, or the middle of the history if that is later. Outcomes are learned for two
+lengths of time, so that a history too short to show a whole year can still be carried on to one.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -15,11 +18,13 @@ from pyspark.sql import functions as F
 from starhouse.functions import present
 from starhouse.functions.arithmetic import sum_or_zero
 from starhouse.functions.dates import day_of
+from starhouse.operators.frames import union_all
 from starhouse.plans.warehouse import Warehouse
 from starhouse.session import concurrently
 from starhouse.sources.schemas import SALES
 from starhouse.sources.scratch import materialize
 
+_YEAR_DAYS = 365
 _REGULARIZATION = 1e-3
 # The logarithm of the largest amount that a 64-bit total can hold.
 _MAX_LOG_SALES = 43.0
@@ -53,26 +58,31 @@ def predict_customer_spend(spark: SparkSession, location: str, as_of: datetime |
 
 
 def _snapshots(warehouse: Warehouse) -> list[DataFrame]:
-    """The customers as of two years and as of one year before ``as_of``."""
+    """The examples to learn from, and the customers as of the cutoff."""
     visits = materialize(
         warehouse.silver(SALES)
         .where(present("sls_cust_id", "sls_order_dt"))
         .groupBy(F.col("sls_cust_id").alias("customer_id"), F.col("sls_order_dt").alias("day"))
         .agg(sum_or_zero("sls_sales").alias("sales"))
     )
+    cutoff = F.add_months(day_of(warehouse.as_of), -12)
+    median_age = visits.where(F.col("day") <= cutoff).agg(F.median(F.datediff(cutoff, "day"))).first()[0]
+    days = min(int(median_age or 0) or 1, _YEAR_DAYS)
+    earlier = F.date_sub(cutoff, days)
 
-    def snapshot(years_back: int) -> DataFrame:
-        year_ends = (F.add_months(day_of(warehouse.as_of), 12 * (step - years_back)) for step in (-1, 0, 1))
-        return materialize(_histories(visits, *year_ends)).withColumn("features", _features())
+    def snapshot(day: Column, *ends: Column) -> DataFrame:
+        histories = union_all(_histories(visits, day, end) for end in ends)
+        return materialize(histories).withColumn("features", _features())
 
-    return concurrently(warehouse.spark, lambda: snapshot(2), lambda: snapshot(1))
+    past = partial(snapshot, earlier, F.date_sub(cutoff, days // 3), cutoff)
+    return concurrently(warehouse.spark, past, partial(snapshot, cutoff, day_of(warehouse.as_of)))
 
 
-def _histories(visits: DataFrame, year_before: Column, cutoff: Column, year_after: Column) -> DataFrame:
-    """What was known of each customer at the cutoff, then ``churned`` and ``actual_sales`` of the next year."""
+def _histories(visits: DataFrame, cutoff: Column, end: Column) -> DataFrame:
+    """What was known of each customer at the cutoff, then ``churned`` and ``actual_sales`` up to ``end``."""
     day, sales = F.col("day"), F.col("sales")
     known = day <= cutoff
-    last_year, next_year = known & (day > year_before), ~known & (day <= year_after)
+    last_year, afterwards = known & (day > F.add_months(cutoff, -12)), ~known & (day <= end)
     age = F.when(known, F.datediff(cutoff, day))
     return (
         visits.groupBy("customer_id")
@@ -84,10 +94,11 @@ def _histories(visits: DataFrame, year_before: Column, cutoff: Column, year_afte
             F.count_if(age < 91).alias("visits_last_quarter"),
             F.avg(F.when(known, F.log1p(sales))).alias("typical_log_sales"),
             sum_or_zero(F.when(last_year, sales)).alias("previous_sales"),
-            (F.count_if(next_year) == 0).alias("churned"),
-            sum_or_zero(F.when(next_year, sales)).alias("actual_sales"),
+            (F.count_if(afterwards) == 0).alias("churned"),
+            sum_or_zero(F.when(afterwards, sales)).alias("actual_sales"),
         )
         .where("visits > 0")
+        .withColumn("horizon_days", F.datediff(end, cutoff))
     )
 
 
@@ -96,7 +107,8 @@ def _features() -> Column:
     # The visits that the customer would have made in the silence at their earlier pace.
     missed = silence * F.col("visits") / (F.col("days_known") - silence + 180)
     counts = ["days_known", "visits", "visits_last_year", "visits_last_quarter", "previous_sales", missed]
-    return array_to_vector(F.array(F.sqrt(silence), F.col("typical_log_sales"), *map(F.log1p, counts)))
+    logs = [F.col("typical_log_sales"), F.log("horizon_days"), *map(F.log1p, counts)]
+    return array_to_vector(F.array(F.sqrt(silence), *logs))
 
 
 def _with_churn_probability(past: DataFrame, present: DataFrame) -> DataFrame:

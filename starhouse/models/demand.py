@@ -6,74 +6,93 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions import present
-from starhouse.functions.arithmetic import quotient, sum_or_zero
+from starhouse.functions.arithmetic import sum_or_zero
 from starhouse.functions.dates import day_of, months_crossed
 from starhouse.functions.text import fold
-from starhouse.plans.warehouse import Warehouse
+from starhouse.plans.warehouse import DIM_PRODUCTS, Warehouse
 
 HORIZON_MONTHS = 6
-_TREND_YEARS = 3
+# A month weighs this much of the same month a year later.
+_YEARLY_DECAY = 0.5
 # Growth tends to level off, so only this part of the fitted trend is carried forward.
 _DAMPING = 0.5
+# Pulls the trend towards none, about as strongly as one month seen in two years pulls it away.
+_TREND_RIDGE = 0.3
 
 
 def forecast_category_demand(spark: SparkSession, location: str, as_of: datetime | None = None) -> DataFrame:
     """Each category's units in the last six months, as forecast from the history before them.
 
-    The coming twelve months' total is the last twelve months' plus a damped least-squares trend of
-    recent yearly totals. A month gets the share of it that the same month has had over all history.
-    ``baseline_quantity``, the last year's monthly mean, is what the forecast should beat.
+    The logarithm of a month's units is fitted as a yearly trend plus an effect of its calendar month,
+    over every month with sales and weighted by recency. The trend thus only compares like months, and
+    a category launched in mid-year gets none from that. ``baseline_quantity``, the last year's
+    monthly mean, is what the forecast should beat.
     """
     warehouse = Warehouse.open(spark, location, as_of)
     last_known_month = F.add_months(F.trunc(day_of(warehouse.as_of), "month"), -HORIZON_MONTHS)
     monthly = (
-        warehouse.fact(product_columns=["category"], true_keys=[])
-        .where(present("order_date", "category"))
-        .groupBy(fold("category").alias("category"), months_crossed(last_known_month, "order_date").alias("ahead"))
-        .agg(sum_or_zero("quantity").alias("units"))
+        warehouse.fact_totals_by(DIM_PRODUCTS, {"ahead": months_crossed(last_known_month, "order_date")}, ["category"])
+        .where(present("category"))
+        .groupBy(fold("category").alias("category"), "ahead")
+        .agg(sum_or_zero("quantity").alias("units"), F.min("first_day").alias("first_day"))
     )
-    # One unit is added to every month, so that a thin history tends towards an even spread.
-    season = (F.col("same_month_units") + 1) / (F.col("known_units") + 12)
-    next_year = F.greatest(F.col("last_year_units") + _DAMPING * F.col("trend"), F.lit(0.0))
-    return _fit(monthly).select(
+    years_on = (F.col("ahead") - 12) / 12 + _DAMPING - F.col("mean_year")
+    log_units = F.coalesce(F.col("mean_log") + F.col("trend") * years_on, "overall_mean_log")
+    return _fit(_observations(monthly)).select(
         "category",
         F.add_months(last_known_month, "ahead").alias("forecast_month"),
         "actual_quantity",
         (F.col("last_year_units") / 12).alias("baseline_quantity"),
-        (next_year * season).alias("forecast_quantity"),
+        F.coalesce(F.exp(log_units) * F.col("active_share"), F.lit(0.0)).alias("forecast_quantity"),
     )
 
 
-def _fit(monthly: DataFrame) -> DataFrame:
-    """One row per category with history and month to forecast, with the sums and the slope it takes.
+def _observations(monthly: DataFrame) -> DataFrame:
+    """Add each month's ``year``, ``log`` of units and ``weight``, and their means for its calendar month.
 
-    ``ahead`` counts months from the end of the history, so the history is where it is 0 or less.
+    ``ahead`` counts months from the end of the history. Later months and those without units get no weight.
     """
-    ahead, years_back = F.col("ahead"), F.col("years_back")
-    known, year = ahead <= 0, Window.partitionBy("category", "years_back")
+    category, calendar_month = Window.partitionBy("category"), Window.partitionBy("category", F.pmod("ahead", 12))
+    units, first_day = F.when((F.col("ahead") <= 0) & (F.col("units") > 0), F.col("units")), F.col("first_day")
+    days_missed = F.when(first_day == F.min(first_day).over(category), F.day(first_day) - 1).otherwise(0)
+    part_on_sale = 1 - days_missed / F.day(F.last_day(first_day))
+    # A few stray lines in an otherwise empty month, such as from mistyped dates, count for little.
+    fullness = F.when(units.isNotNull(), F.least(units / F.avg(units).over(category), F.lit(1.0)))
+    year = F.col("ahead") / 12
+    weighted = monthly.withColumns(
+        {"year": year, "log": F.log(units / part_on_sale), "weight": fullness * F.pow(F.lit(_YEARLY_DECAY), -year)}
+    )
+    return weighted.withColumns(
+        {
+            f"mean_{name}": F.try_divide(
+                F.sum(F.col("weight") * F.col(name)).over(calendar_month), F.sum("weight").over(calendar_month)
+            )
+            for name in ("year", "log")
+        }
+    )
 
-    def units_where(condition: Column) -> Column:
-        return sum_or_zero(F.when(condition, F.col("units")))
+
+def _fit(months: DataFrame) -> DataFrame:
+    """One row per category with history and month to forecast, with the trend and the means that it takes."""
+    ahead, weight, units = F.col("ahead"), F.col("weight"), F.col("units")
+    year, log = (F.col(name) - F.col(f"mean_{name}") for name in ("year", "log"))
+    in_last_year = ahead.between(-11, 0)
+    months_on_sale = F.least(1 - F.min(ahead), F.lit(12))
 
     def month(step: int) -> Column:
-        return F.struct(
-            F.lit(step).alias("ahead"),
-            units_where(ahead == step).alias("actual_quantity"),
-            units_where(known & (F.pmod(ahead, 12) == step)).alias("same_month_units"),
-        )
+        is_same_month = F.pmod(ahead, 12) == step
+        means = (F.max(F.when(is_same_month, F.col(name))).alias(name) for name in ("mean_year", "mean_log"))
+        actual = sum_or_zero(F.when(ahead == step, units))
+        return F.struct(F.lit(step).alias("ahead"), actual.alias("actual_quantity"), *means)
 
-    # Only a year's last row carries its total, so that each year is one point of the regression.
-    year_units = F.when(ahead == F.max(ahead).over(year), F.sum("units").over(year))
-    slope = F.regr_slope("year_units", F.when(years_back < _TREND_YEARS, -years_back))
     return (
-        monthly.withColumn("years_back", F.when(known, quotient(-ahead, 12)))
-        .withColumn("year_units", year_units)
-        .groupBy("category")
+        months.groupBy("category")
         .agg(
-            F.bool_or(known).alias("has_history"),
-            units_where(known).alias("known_units"),
-            units_where(years_back == 0).alias("last_year_units"),
-            F.coalesce(slope, F.lit(0.0)).alias("trend"),
+            F.bool_or(ahead <= 0).alias("has_history"),
+            sum_or_zero(F.when(in_last_year, units)).alias("last_year_units"),
+            F.try_divide(F.count_if(in_last_year & (units > 0)), months_on_sale).alias("active_share"),
+            F.try_divide(F.sum(weight * F.col("log")), F.sum(weight)).alias("overall_mean_log"),
+            (F.sum(weight * year * log) / (F.sum(weight * year * year) + _TREND_RIDGE)).alias("trend"),
             F.array(*map(month, range(1, HORIZON_MONTHS + 1))).alias("months"),
         )
         .where("has_history")

@@ -5,9 +5,12 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from starhouse.cli import dated
 from starhouse.models.categories import predict_product_category
 from starhouse.models.clusters import cluster_customers
 from starhouse.models.customer_value import predict_customer_churn, predict_customer_spend
@@ -16,7 +19,7 @@ from starhouse.models.offers import recommend_products
 from starhouse.session import concurrently
 from starhouse.sources.schemas import FEEDS, SALES
 from starhouse.statements import standalone, statement
-from tests.support import assert_matches_sql, bag, data_folder, duckdb_on, order_line, write_extract
+from tests.support import TODAY, assert_matches_sql, bag, data_folder, duckdb_on, order_line, write_extract
 
 # Each model with the statement that has all its columns but the last, which is the learned one.
 FACTS = {
@@ -33,8 +36,17 @@ def usual() -> str:
     return data_folder("sf0.01")
 
 
+@pytest.fixture(scope="module")
+def one_year_of_history(tmp_path_factory) -> str:
+    """Orders from a year before the cutoff on, and those with a placeholder date."""
+    folder, day = write_extract(tmp_path_factory.mktemp("recent")), pc.field("sls_order_dt")
+    lines = pq.read_table(f"{data_folder('sf0.1')}/{SALES}.parquet", filters=(day >= 20000701) | (day == 19000101))
+    pq.write_table(lines, f"{folder}/{SALES}.parquet")
+    return folder
+
+
 def checked(spark, model, extract: str) -> pd.DataFrame:
-    result = model(spark, extract)
+    result = dated(model, TODAY)(spark, extract)
     known = result.columns[:-1]
     assert_matches_sql(result.select(known), standalone(f"SELECT {', '.join(known)} FROM {FACTS[model]}"), extract)
     return result.toArrow().to_pandas()
@@ -79,8 +91,9 @@ def test_clusters_are_as_tight_as_those_of_plain_k_means(spark, usual):
     assert to_means(labels)[np.arange(len(labels)), labels].sum() <= 1.1 * min(map(plain_cost, range(10)))
 
 
-def test_churn_ranks_as_well_as_recency_and_is_calibrated(spark, usual):
-    result = checked(spark, predict_customer_churn, usual)
+@pytest.mark.parametrize("history, error_share", [("usual", 0.8), ("one_year_of_history", 0.95)])
+def test_churn_ranks_as_well_as_recency_and_is_calibrated(spark, request, history, error_share):
+    result = checked(spark, predict_customer_churn, request.getfixturevalue(history))
     churned = result.churned
 
     def area_under_curve(score: pd.Series) -> float:
@@ -88,11 +101,12 @@ def test_churn_ranks_as_well_as_recency_and_is_calibrated(spark, usual):
 
     assert result.churn_probability.between(0, 1).all()
     assert area_under_curve(result.churn_probability) >= area_under_curve(result.days_since_order) - 0.01
-    assert ((result.churn_probability - churned) ** 2).mean() < 0.8 * churned.var(ddof=0)
+    assert ((result.churn_probability - churned) ** 2).mean() < error_share * churned.var(ddof=0)
 
 
-def test_spend_beats_repeating_the_last_year(spark, usual):
-    logs = np.log1p(checked(spark, predict_customer_spend, usual))
+@pytest.mark.parametrize("history", ["usual", "one_year_of_history"])
+def test_spend_beats_repeating_the_last_year(spark, request, history):
+    logs = np.log1p(checked(spark, predict_customer_spend, request.getfixturevalue(history)))
     errors = logs.sub(logs.actual_sales, axis=0).pow(2).mean() ** 0.5
     assert errors.predicted_sales <= 0.9 * errors.previous_sales
 
@@ -103,6 +117,22 @@ def test_demand_forecast_beats_the_monthly_mean(spark, usual):
     assert errors.forecast_quantity < 0.6 * errors.baseline_quantity
 
 
+@pytest.mark.parametrize("months, yearly_growth", [(13, 1), (18, 1), (24, 1), (60, 1.1)])
+def test_demand_forecast_takes_no_partial_year_for_a_trend(spark, tmp_path, months, yearly_growth):
+    def line(ahead: int) -> dict:
+        units = (2200 if ahead % 2 else 1800) * yearly_growth ** (ahead / 12)
+        return order_line(day=(2002 + ahead // 12) * 10_000 + (ahead % 12 + 1) * 100 + 1, quantity=round(units))
+
+    extract = write_extract(
+        tmp_path,
+        crm_prd_info=[{"prd_key": "AB-CD-P1"}],
+        erp_px_cat_g1v2=[{"id": "AB_CD", "cat": "Gear"}],
+        crm_sales_details=[order_line(day=19000101), *map(line, range(-months, 6))],
+    )
+    result = checked(spark, forecast_category_demand, extract)
+    assert list(result.forecast_quantity * yearly_growth**0.5) == pytest.approx(list(result.actual_quantity), rel=0.01)
+
+
 def test_held_out_categories_are_mostly_right(spark, usual):
     held_out = checked(spark, predict_product_category, usual).dropna(subset="known_category")
     assert len(held_out) >= 100
@@ -124,7 +154,7 @@ def purchases(extract: str) -> tuple[dict[int, set], dict[int, set]]:
 def valid_offers(spark, extract: str) -> dict[int, set]:
     owned, _ = purchases(extract)
     catalogue, offers = set().union(*owned.values()), {customer: [] for customer in owned}
-    for customer, *offer in bag(recommend_products(spark, extract)):
+    for customer, *offer in bag(recommend_products(spark, extract, TODAY)):
         offers[customer].append(offer)
     for customer, rows in offers.items():
         ranks, products, scores = ([row[column] for row in rows] for column in range(3))
@@ -152,6 +182,18 @@ def test_offers_beat_the_best_sellers(spark, usual):
     assert hits(valid_offers(spark, usual)) > 1.1 * hits(best_sellers)
 
 
+def test_offers_follow_all_purchases_and_not_just_the_most_repeated(spark, tmp_path):
+    def basket(customer: int) -> list[str]:
+        own = [f"{'AB'[customer % 2]}{(customer // 2 + step) % 20}" for step in range(10)]
+        return own + [f"STAPLE{(customer // 2 + step) % 7}" for step in range(2)] * 3
+
+    lines = [order_line(customer=customer, product=product) for customer in range(280) for product in basket(customer)]
+    offers = recommend_products(spark, write_extract(tmp_path, crm_sales_details=lines), TODAY)
+    # The end of a list is filled up with best sellers, so taste shows in the first offer that is no staple.
+    best = offers.where("product_number < 'S'").groupBy("customer_id").agg(F.min_by("product_number", "offer_rank"))
+    assert [product[0] for _, product in bag(best)] == ["A", "B"] * 140
+
+
 @pytest.mark.parametrize(
     "model, last_day, columns",
     [
@@ -166,7 +208,7 @@ def test_later_sales_do_not_influence_a_prediction(spark, tmp_path, model, last_
     tables = {table: pq.read_table(f"{whole}/{table}.parquet").to_pylist() for table in FEEDS}
     tables[SALES] = [line for line in tables[SALES] if (line["sls_order_dt"] or 0) <= last_day]
     cut = write_extract(tmp_path, **tables)
-    results = concurrently(spark, partial(model, spark, whole), partial(model, spark, cut))
+    results = concurrently(spark, partial(model, spark, whole, TODAY), partial(model, spark, cut, TODAY))
     seen, unseen = (bag(result, *columns) for result in results)
     assert [row[:-1] for row in seen] == [row[:-1] for row in unseen]
     assert [row[-1] for row in seen] == pytest.approx([row[-1] for row in unseen], rel=1e-6)
