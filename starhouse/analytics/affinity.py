@@ -11,7 +11,6 @@ from starhouse.operators.graphs import pagerank
 from starhouse.operators.joins import lookup
 from starhouse.plans.warehouse import Warehouse
 from starhouse.sources.schemas import SALES
-from starhouse.sources.scratch import materialize
 
 
 def product_pairs(spark: SparkSession, location: str, min_orders: int = 5) -> DataFrame:
@@ -43,17 +42,9 @@ def frequent_product_sets(
 def product_copurchase_rank(spark: SparkSession, location: str, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each product's PageRank and number of neighbours in the network of products ordered together."""
     orders = _orders(spark, location, block_size)
-    links = materialize(orders.links())
-    # Neighbours met in a bulk order are counted from the masks, and the others from the links.
-    ends = links.where("NOT in_bulk").select(F.explode(F.array("first", "second")).alias("node"))
-    products = orders.items.withColumnRenamed("item_id", "node").join(ends.groupBy("node").count(), "node", "left")
-    if orders.has_bulk:
-        cliques = materialize(orders.members.where("bit != 0").selectExpr("bit AS clique", "item_id AS node"))
-        products = lookup(products, orders.bulk_reach(), "mask", keys_like=orders.items)
-    else:
-        cliques, products = None, products.withColumn("bulk_reach", F.lit(0))
-    return products.join(pagerank(links, cliques), "node").selectExpr(
-        "item AS product_number", "coalesce(count, 0) + coalesce(bulk_reach, 0) AS neighbours", "score"
+    cliques = orders.members.where("size > 1").selectExpr("basket AS clique", "item AS node")
+    return orders.neighbours().join(pagerank(cliques), F.expr("item = node")).selectExpr(
+        "item AS product_number", "neighbours", "score"
     )
 
 

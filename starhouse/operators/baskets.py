@@ -1,110 +1,119 @@
 """Exact co-occurrence counts over baskets of any size.
 
-Two things keep a huge basket from becoming a huge number of pairs in one task:
+Three things keep large baskets from becoming a huge number of pairs in one task:
 
-* The largest baskets, called bulk here, are not paired up. Each gets one bit, each item carries
-  the mask of its bulk baskets, and the bulk baskets that hold a set are the AND of its masks.
-* Any other basket over ``block_size`` items is cut into blocks, and each pair of blocks is a join
-  key of its own.
+* A set held by n baskets is found in the smallest of them. So each item is *spared* from pairing in
+  its n - 1 largest baskets, and those are only asked about the sets that others propose.
+* What remains of a basket over ``block_size`` items is cut into blocks, and each pair of blocks is a
+  join key of its own.
+* Neighbours are counted on bitmaps, 64 items to a row, and only where they add to an item's largest basket.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions import present
-from starhouse.operators.joins import lookup, spread
+from starhouse.operators.joins import Lookup, lookup, lookup_all, spread
+from starhouse.operators.ranking import surrogate_keys
 from starhouse.sources.scratch import materialize
 
 BLOCK_SIZE = 256
-_MASK_BITS = 62
 
 
 class Baskets:
     """The distinct, non-null (``basket``, ``item``) rows of a table, indexed for counting.
 
-    ``count`` is the number of baskets. ``items`` has each ``item`` with a unique ``item_id``, its
-    number of ``baskets`` and its ``mask``. ``members`` has each basket's items with those columns
-    and ``bit``, the basket's own bit or 0 if it is not bulk.
+    ``count`` is the number of baskets, ``members`` has those rows with their basket's ``size``, and
+    ``items`` has each ``item`` with its number of ``baskets``.
     """
 
     def __init__(self, rows: DataFrame, block_size: int = BLOCK_SIZE):
         self._block_size = block_size
         members = materialize(rows.select("basket", "item").where(present("basket", "item")).distinct())
         self._sizes = materialize(members.groupBy("basket").count())
-        self.count = self._sizes.count()
-        bulk = self._sizes.where(F.col("count") > block_size).orderBy(F.desc("count"), "basket").take(_MASK_BITS)
-        self.has_bulk = bool(bulk)
-        bits = (F.when(F.col("basket") == row.basket, 1 << index) for index, row in enumerate(bulk))
-        members = members.withColumn("bit", F.coalesce(*bits, F.lit(0).cast("bigint")))
-        self.items = materialize(
-            members.groupBy("item")
-            .agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("mask"))
-            .withColumn("item_id", F.monotonically_increasing_id())
-        )
-        self.members = lookup(members, self.items, "item")
+        self.count, largest = self._sizes.agg(F.count("*"), F.max("count")).first()
+        self._has_large = (largest or 0) > block_size
+        self.items = materialize(members.groupBy("item").agg(F.count("*").alias("baskets")))
+        self.members = materialize(lookup(members, self._sizes.withColumnRenamed("count", "size"), "basket"))
 
     def frequent_sets(self, min_baskets: int, max_size: int) -> DataFrame:
         """Every set of 2 to ``max_size`` sorted ``items`` held by at least ``min_baskets`` ``baskets``.
 
         Sets grow one item at a time: within a basket, two frequent sets that differ only in their
-        last item make a candidate. Bulk baskets are counted from the masks. They propose a candidate
-        only from items that lie in enough larger bulk baskets to be frequent in those alone.
+        last item make a candidate.
         """
-        is_bulk = F.col("bit") != 0
-        larger_bulk = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
-        held = self.members.where((F.col("baskets") >= min_baskets) & (~is_bulk | (larger_bulk >= min_baskets - 1)))
-        held = held.select("basket", is_bulk.alias("is_bulk"), F.col("item").alias("item_1"), "mask")
+        members = lookup(self.members, self.items, "item").where(F.col("baskets") >= min_baskets)
+        in_large = members.where(F.col("size") > self._block_size)
+        place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+        spared = in_large.withColumn("place", place).where(F.col("place") < min_baskets)
+        held = (
+            lookup(members, spared.groupBy("item").agg(F.collect_list("basket").alias("spared")), "item", self.members)
+            .selectExpr("basket", "item AS item_1", "coalesce(spared, array()) AS spared")
+            .where("NOT array_contains(spared, basket)")
+        )
         sizes, levels = self._sizes, []
         for size in range(2, max_size + 1):
             *prefix, last, added = names = [f"item_{place}" for place in range(1, size + 1)]
             candidates = self._pairs(held, ["basket", *prefix], last, sizes).selectExpr(
-                *(f"first.{name}" for name in ("basket", "is_bulk", *prefix, last)),
+                *(f"first.{name}" for name in ("basket", *prefix, last)),
                 f"second.{last} AS {added}",
-                "first.mask & second.mask AS mask",
+                "array_union(first.spared, second.spared) AS spared",
             )
-            support = (F.count_if(~F.col("is_bulk")) + F.bit_count(F.max("mask"))).alias("baskets")
-            frequent = materialize(candidates.groupBy(names).agg(support).where(F.col("baskets") >= min_baskets))
+            proposed = candidates.groupBy(*names, F.sort_array("spared").alias("spared")).count()
+            frequent = materialize(self._with_support(proposed, names).where(F.col("baskets") >= min_baskets))
             levels.append(frequent.select(F.array(*names).alias("items"), "baskets"))
             if size < max_size:
                 held = materialize(lookup(candidates, frequent, names).where(present("baskets")).drop("baskets"))
                 sizes = held.groupBy("basket", *prefix, last).count()
         return reduce(DataFrame.union, levels)
 
-    def links(self) -> DataFrame:
-        """Item ids ``first`` < ``second`` with the ``weight`` of ordinary baskets that hold both.
-
-        ``in_bulk`` says whether a bulk basket holds both as well.
-        """
-        ordinary = self.members.where("bit = 0").select("basket", "item_id", "mask")
-        pairs = self._pairs(ordinary, ["basket"], "item_id", self._sizes).selectExpr(
-            "first.item_id AS first", "second.item_id AS second", "(first.mask & second.mask) != 0 AS in_bulk"
+    def neighbours(self) -> DataFrame:
+        """Each ``item`` that shares a basket, with the number of other items that are its ``neighbours``."""
+        members = self.members.where("size > 1")
+        homes = members.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("largest"))
+        # Numbering items by their largest basket, their home, packs that basket into few words.
+        homes = homes.selectExpr("item", "largest.basket AS home", "largest.size - 1 AS neighbours")
+        items = surrogate_keys(homes, ["home", "item"], "number")
+        members = materialize(lookup(members, items, "item").select("basket", "number", "home"))
+        words = materialize(
+            members.groupBy("basket", F.expr("number div 64").alias("word")).agg(
+                F.expr("bit_or(shiftleft(1L, int(number % 64)))").alias("bits")
+            )
         )
-        return pairs.groupBy(pairs.columns).agg(F.count("*").alias("weight"))
-
-    def bulk_reach(self) -> DataFrame:
-        """For each ``mask``, the number of other items that share a bulk basket with an item that has it.
 
-        Items with equal masks are interchangeable, so the masks are paired and not the items.
-        """
-        classes = materialize(self.items.where("mask != 0").groupBy("mask").agg(F.count("*").alias("items")))
-        bits = F.expr(f"explode(filter(sequence(0, {_MASK_BITS - 1}), place -> bit_get(mask, place) = 1))")
-        members = classes.withColumn("bit", bits)
-        pairs = self._pairs(members, ["bit"], "mask", members.groupBy("bit").count())
-        both_ways = "stack(2, first.mask, second.mask, second.items, second.mask, first.mask, first.items)"
-        overlapping = pairs.selectExpr(f"{both_ways} AS (mask, other, items)").distinct()
-        reach = classes.selectExpr("mask", "items - 1 AS items").union(overlapping.drop("other"))
-        return reach.groupBy("mask").agg(F.sum("items").alias("bulk_reach"))
+        away = members.where("basket != home")
+        visited = materialize(lookup(materialize(away.select("home", "basket").distinct()), words, "basket"))
+        beyond_home = (
+            lookup(visited, words.toDF("home", "word", "at_home"), ["home", "word"])
+            .selectExpr("home", "basket", "word", "bits & ~coalesce(at_home, 0) AS bits")
+            .where("bits != 0")
+        )
+        visits = lookup(away, beyond_home, ["home", "basket"])
+        met = visits.groupBy("number", "word").agg(F.bit_or("bits").alias("bits"))
+        more = met.groupBy("number").agg(F.sum(F.bit_count("bits")).alias("more"))
+        return items.join(more, "number", "left").selectExpr("item", "neighbours + coalesce(more, 0) AS neighbours")
+
+    def _with_support(self, proposed: DataFrame, names: list[str]) -> DataFrame:
+        """Each set with all its ``baskets``: the ``count`` that proposed it, and those spared that hold it too."""
+        if not self._has_large:
+            return proposed.select(*names, F.col("count").alias("baskets"))
+        proposed = materialize(proposed)
+        in_large = self.members.where(F.col("size") > self._block_size)
+        holds = [Lookup(in_large.toDF("basket", name, f"has_{name}"), ["basket", name]) for name in names]
+        confirmed = lookup_all(proposed.select(*names, F.explode("spared").alias("basket")), holds).dropna()
+        counts = proposed.select(*names, "count").union(confirmed.select(*names, F.lit(1)))
+        return counts.groupBy(names).agg(F.sum("count").alias("baskets"))
 
     def _pairs(self, members: DataFrame, group: Sequence[str], key: str, sizes: DataFrame) -> DataFrame:
         """Two members of a group as ``first`` and ``second``, by ascending ``key``.
 
         ``sizes`` has a ``count`` that no group's members exceed.
         """
-        # Without bulk baskets no basket is over the block size, and then no group within one is.
-        if self.has_bulk:
+        # If no basket is over the block size, no group within one is.
+        if self._has_large:
             members = lookup(members, sizes.where(F.col("count") > self._block_size), group)
             blocks = F.ceil(F.coalesce("count", F.lit(1)) / self._block_size)
         else:

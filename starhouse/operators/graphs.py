@@ -37,43 +37,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
 
 
-def pagerank(
-    edges: DataFrame, cliques: DataFrame | None = None, damping: float = 0.85, tolerance: float = 2e-4
-) -> DataFrame:
-    """The ``score`` of each linked ``node`` of an undirected weighted graph. Scores add up to 1.
+def pagerank(cliques: DataFrame, damping: float = 0.85, tolerance: float = 2e-4) -> DataFrame:
+    """The ``score`` of each ``node`` of an undirected weighted graph. Scores add up to 1.
 
-    ``edges`` has ``first``, ``second`` and ``weight``, once per pair. ``cliques`` has ``clique`` and
-    ``node``, and stands for one more unit of weight between every two of a clique's two or more
-    nodes without listing those pairs. Both are read in every pass, so store them first.
+    ``cliques`` has ``clique`` and ``node``, and stands for one unit of weight between every two of a
+    clique's two or more nodes. No pair is ever listed, so a pass is linear in those rows. They are
+    read in every pass, so store them first.
 
     In terms of score per unit of weight the equations are symmetric and positive definite, so
     conjugate gradients solve them in a fraction of the passes that power iteration takes. It stops
     once no residual exceeds ``tolerance`` times the teleport term, which bounds the relative error
     of every score by twice the tolerance.
     """
-    arcs = edges.selectExpr("stack(2, first, second, second, first) AS (source, node)", "weight")
+    sizes = cliques.groupBy("clique").agg(F.count("*").alias("size"))
+    memberships = lookup(cliques, sizes, "clique").groupBy("node")
+    nodes = memberships.agg(F.count("*").alias("cliques"), F.sum(F.col("size") - 1).alias("strength"))
 
-    def inflow(values: DataFrame | None) -> DataFrame:
-        """Each node's weighted sum of its neighbours' ``value``; by default every value is 1."""
-
-        def valued(rows: DataFrame, key: str) -> DataFrame:
-            return rows.withColumn("value", F.lit(1.0)) if values is None else lookup(rows, values, {"node": key})
-
-        flows = valued(arcs, "source").selectExpr("node", "weight * value AS flow")
-        if cliques is not None:
-            members = materialize(valued(cliques, "node"))
-            totals = members.groupBy("clique").agg(F.sum("value").alias("total"))
-            flows = flows.union(lookup(members, totals, "clique").selectExpr("node", "total - value"))
-        return flows.groupBy("node").agg(F.sum("flow").alias("inflow"))
+    def clique_totals(values: DataFrame) -> DataFrame:
+        """For each node, the sum over its cliques of all their nodes' ``value``, its own included."""
+        totals = lookup(cliques, values, "node").groupBy("clique").agg(F.sum("value").alias("total"))
+        return lookup(cliques, totals, "clique").groupBy("node").agg(F.sum("total").alias("total"))
 
     # The teleport term is scaled to 1. ``image`` is the system's matrix times ``heading``.
-    state = materialize(inflow(None)).selectExpr(
-        "node", "inflow AS strength", "0D AS share", "1D AS residual", "1 / inflow AS heading"
+    state = materialize(nodes).selectExpr(
+        "node", "cliques", "strength", "0D AS share", "1D AS residual", "1 / strength AS heading"
     )
     strength, share, residual, heading, image = map(F.col, ("strength", "share", "residual", "heading", "image"))
     for _ in range(_MAX_PASSES):
-        flowing = state.join(inflow(state.select("node", heading.alias("value"))), "node")
-        state = materialize(flowing.withColumn("image", strength * heading - damping * F.col("inflow")).drop("inflow"))
+        flowing = state.join(clique_totals(state.select("node", heading.alias("value"))), "node")
+        inflow = F.col("total") - F.col("cliques") * heading
+        state = materialize(flowing.withColumn("image", strength * heading - damping * inflow).drop("total"))
         sums = state.selectExpr(
             "max(abs(residual)) AS worst",
             "sum(share * strength) AS score",

@@ -25,7 +25,7 @@ def lines_of(baskets: list[set[str]]) -> list[dict]:
     return [order_line(f"SO{number}", item) for number, basket in enumerate(baskets) for item in sorted(basket)]
 
 
-# No bulk baskets; a few; and more large baskets than there are bits, so that the rest are cut into blocks.
+# No large baskets; a few; and so many that most are cut into blocks.
 BASKET_SHAPES = [(60, 256), (60, 8), (200, 3)]
 
 
@@ -73,6 +73,27 @@ def test_an_order_of_the_whole_catalogue_is_never_paired_up(spark, tmp_path):
     assert bag(product_copurchase_rank(spark, location).select("neighbours").distinct()) == [(59_999,)]
 
 
+def test_many_overlapping_large_orders(spark, tmp_path):
+    random, items = Random(5), [f"P{number:05}" for number in range(40_000)]
+    baskets = [{*random.sample(items[8:], 300), *random.sample(items[:8], 2)} for _ in range(200)]
+    location, holders = write_extract(tmp_path, crm_sales_details=lines_of(baskets)), {}
+    for number, basket in enumerate(baskets):
+        for item in basket:
+            holders.setdefault(item, set()).add(number)
+    common = sorted(item for item in holders if len(holders[item]) >= 5)
+    levels = [{(item,): holders[item] for item in common}]
+    for _ in range(3):
+        grown = {(*s, item): held & holders[item] for s, held in levels[-1].items() for item in common if item > s[-1]}
+        levels.append({s: held for s, held in grown.items() if len(held) >= 5})
+
+    pairs = bag(product_pairs(spark, location), "product_a", "product_b", "orders_both")
+    assert pairs == sorted((*pair, len(held)) for pair, held in levels[1].items())
+    sets = [(*s, *[None] * (4 - len(s)), len(s), len(held)) for level in levels[1:] for s, held in level.items()]
+    assert bag(frequent_product_sets(spark, location)) == bag(sets)
+    neighbours = [(item, len(set().union(*(baskets[n] for n in held))) - 1) for item, held in sorted(holders.items())]
+    assert bag(product_copurchase_rank(spark, location), "product_number", "neighbours") == neighbours
+
+
 def test_components_of_long_chains_stars_and_cycles(spark):
     nodes = Random(3).sample(range(-500, 500), 460)
     chain, star, cycle = nodes[:300], nodes[300:400], nodes[400:]
