@@ -16,6 +16,8 @@ DAILY_REACH = "daily_customer_reach"
 ORDER_VALUE_PERCENTILES = (25, 50, 75, 90, 99)
 # An estimated quantile is at most 1/2000 of the rows away from its true rank.
 _QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size is about as accurate.
+_KLL_SIZE = 8192
 
 
 def approx_customer_reach(spark: SparkSession, location: str) -> DataFrame:
@@ -48,6 +50,8 @@ def reach_by_period(daily: DataFrame) -> DataFrame:
 def approx_order_value_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """Percentiles of the order value in each year. An order belongs to the year of its first line."""
     fractions = [percent / 100 for percent in ORDER_VALUE_PERCENTILES]
+    # Unlike percentile_approx, this sketch keeps integers as they are, so each result is a real order value.
+    sketch = F.kll_sketch_agg_bigint("value", _KLL_SIZE)
     by_percentile = F.map_from_arrays(F.lit(list(ORDER_VALUE_PERCENTILES)), "values")
     return (
         Warehouse.open(spark, location)
@@ -58,7 +62,7 @@ def approx_order_value_quantiles(spark: SparkSession, location: str) -> DataFram
         .groupBy("order_year")
         .agg(
             F.count("*").alias("order_count"),
-            F.percentile_approx("value", fractions, _QUANTILE_ACCURACY).alias("values"),
+            F.kll_sketch_get_quantile_bigint(sketch, F.lit(fractions)).alias("values"),
         )
         .select("order_year", "order_count", F.explode(by_percentile).alias("percentile", "order_value"))
         .select("order_year", "percentile", "order_count", "order_value")

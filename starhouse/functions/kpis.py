@@ -6,9 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starhouse.functions import ColumnOrName, as_column
-from starhouse.functions.arithmetic import quotient, rounded_ratio
+from starhouse.functions.arithmetic import quotient, rounded_ratio, sum_or_zero
 
 LOYALTY_SEGMENTS = VIP, REGULAR, NEW = "VIP", "Regular", "New"
+_SCALE = 10**18
 
 
 def value_bands(
@@ -57,12 +58,13 @@ def average_per_month(total: ColumnOrName, lifespan: ColumnOrName) -> Column:
 def average_unit_price(amount: ColumnOrName, quantity: ColumnOrName) -> Column:
     """Aggregate: the unweighted mean of non-negative amount per unit, to two decimals, halves up.
 
-    Whole parts are summed as integers and only the remainders as floats. Their sum is snapped to
-    nine decimals, so thirds add up to a whole and the order of rows cannot tip a half.
+    Everything is summed in fixed point, so neither the number nor the order of rows can tip a half.
+    Fractions are rounded up at the 18th decimal, which lets thirds add up to a whole.
     """
-    whole = quotient(amount, quantity)
-    fraction = F.try_divide(F.try_mod(amount, quantity), quantity)
+    whole, remainder = quotient(amount, quantity), F.try_mod(amount, quantity)
+    fraction = F.when(remainder > 0, quotient(remainder.cast("decimal(19,0)") * _SCALE - 1, quantity) + 1)
+    fractions = sum_or_zero(fraction.cast("decimal(23,0)"))
     lines, wholes = F.count(whole), F.sum(whole)
-    half_cents = F.try_mod(wholes, lines) * 200 + F.floor(F.round(F.sum(fraction) * 200, 9))
+    half_cents = F.try_mod(wholes, lines) * 200 + quotient(fractions, _SCALE // 200)
     cents = quotient(half_cents + lines, lines * 2)
     return (quotient(wholes, lines) + cents.cast("decimal(5,0)") / 100).cast("double")

@@ -10,7 +10,7 @@ from starhouse.operators.sketches import heavy_hitters, profile_columns
 from starhouse.quality.profiles import approx_feed_profile
 from starhouse.sources.schemas import FEEDS
 from starhouse.statements import statement
-from tests.support import bag, data_folder, duckdb_on
+from tests.support import bag, data_folder, duckdb_on, order_line, write_extract
 
 
 @pytest.fixture(params=["usual", "odd", "empty"])
@@ -77,3 +77,8 @@ def test_product_tiers(spark, extract):
     for value, tier in rows:
         assert bisect_left(sales, value) <= ((tier + 1) / 3 + 0.01) * size + 1
         assert bisect_right(sales, value) >= (tier / 3 - 0.01) * size - 1
+
+
+def test_an_order_value_beyond_floating_point_comes_back_exactly(spark, tmp_path):
+    location = write_extract(tmp_path, crm_sales_details=[order_line(quantity=2**31 - 1, price=2**31 - 1, sls_sales=1)])
+    assert bag(estimates.approx_order_value_quantiles(spark, location), "order_value") == [(4611686014132420609,)] * 5

@@ -2,11 +2,13 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from starhouse.analytics import products
 from starhouse.plans import tables
 from starhouse.plans.reports import customer_report, product_report
 from starhouse.plans.warehouse import Warehouse
-from tests.support import bag, order_line, tuples, write_extract
+from tests.support import TODAY, bag, order_line, tuples, write_extract
 
 
 def product(number: str, category: str = "AA-AA", **others) -> dict:
@@ -39,7 +41,7 @@ def test_customer_report(spark, tmp_path):
             order_line("SO4", customer=9),
         ],
     )
-    unknown, ann = bag(tables.report_customers(spark, location))
+    unknown, ann = bag(tables.report_customers(spark, location, TODAY))
     assert unknown[:8] == (None, None, " ", None, "50 and Above", 2, 20, 2)
     assert ann[:12] == (1, "AW1", "Ann Lee", 20, "20-29", 1, 5001, 2, 0, 5001.0, 416.75, "VIP")
     assert ann[12:] == (date(2000, 2, 29), date(2001, 2, 1), 12, 16)
@@ -83,3 +85,11 @@ def test_cost_band_edges(spark, tmp_path):
     costed = [product(f"P{cost}", prd_cost=cost) for cost in (None, 99, 100, 500, 501, 1000, 1001)]
     bands = products.product_cost_bands(spark, write_extract(tmp_path, crm_prd_info=costed))
     assert tuples(bands) == [("100-500", 2), ("500-1000", 2), ("Above 1000", 1), ("Below 100", 2)]
+
+
+@pytest.mark.parametrize("partitions", [1, 32])
+def test_a_mean_price_of_exactly_half_a_cent_rounds_up_over_thousands_of_lines(spark, tmp_path, partitions):
+    lines = [order_line(quantity=5, price=None, sls_sales=51)] * 1700 + [order_line(quantity=1, price=10)] * 1020
+    warehouse = Warehouse.open(spark, write_extract(tmp_path, crm_sales_details=lines))
+    report = product_report(warehouse.fact().repartition(partitions), warehouse.dimension("dim_products"), TODAY)
+    assert bag(report, "price", "avg_selling_price") == [(10, 10.13)]
