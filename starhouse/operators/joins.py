@@ -9,6 +9,8 @@ Two session settings tune this: ``spark.starhouse.maxBroadcastBytes`` and
 """
 
 from collections.abc import Mapping, Sequence
+from contextvars import copy_context
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,40 +30,79 @@ _MIN_SAMPLED_ROWS = 20
 _MAX_HOT_KEYS = 100_000
 
 
+class Lookup:
+    """A table that is prepared once for any number of lookups.
+
+    ``on`` names the key columns that both sides share, or maps each key column of ``table`` to an
+    expression over the rows that look it up.
+    """
+
+    def __init__(self, table: DataFrame, on: JoinKeys):
+        if not isinstance(on, Mapping):
+            on = {name: name for name in ([on] if isinstance(on, str) else on)}
+        renamed = {name: f"_key_{index}" for index, name in enumerate(on)}
+        self.row_keys = {renamed[name]: as_column(key) for name, key in on.items()}
+        self.keys, self.rows = list(self.row_keys), table.withColumnsRenamed(renamed)
+        if not _spark_broadcasts(self.rows) and not _is_stored(self.rows):
+            # Estimates of joined or aggregated rows are far too high; stored rows have a real size.
+            self.rows = materialize(self.rows.where(present(*self.keys)))
+        self._scratch_context = copy_context()
+
+    def is_broadcast_to(self, rows: DataFrame) -> bool:
+        """One machine builds a broadcast, so a large one pays only if it saves shuffling a larger side."""
+        return _spark_broadcasts(self.rows) or _estimated_bytes(rows) >= _estimated_bytes(self.rows) and self._is_small
+
+    @cached_property
+    def most_repeated(self) -> DataFrame:
+        """The keys that multiply rows the most, each with its number of ``_matches``."""
+        counts = self.rows.groupBy(self.keys).agg(F.count("*").alias("_matches")).where("_matches > 1")
+        return self._scratch_context.run(materialize, counts.orderBy(F.desc("_matches")).limit(_MAX_HOT_KEYS))
+
+    @cached_property
+    def _is_small(self) -> bool:
+        return _measures_small(self.rows)
+
+
 def lookup(rows: DataFrame, other: DataFrame, on: JoinKeys, keys_like: DataFrame | None = None) -> DataFrame:
-    """Add the non-key columns of ``other`` to ``rows``.
+    """Add the non-key columns of ``other`` to ``rows``. See ``Lookup`` for ``on``.
 
     A row without a match gets nulls, several matches multiply it, and a null key matches nothing.
-    ``on`` names the key columns that both sides share, or maps each key column of ``other`` to an
-    expression over ``rows``. Hot keys are found in a sample of ``rows``; if those are costly to
-    compute, pass as ``keys_like`` a cheaper frame with about the same keys.
+    Hot keys are found in a sample of ``rows``; if those are costly to compute, pass as ``keys_like``
+    a cheaper frame with about the same keys.
+    """
+    return lookup_all(rows, [Lookup(other, on)], keys_like)
+
+
+def lookup_all(rows: DataFrame, tables: Sequence[Lookup], keys_like: DataFrame | None = None) -> DataFrame:
+    """Several lookups in a row, all by columns of ``rows``.
+
+    One sample finds the hot keys of them all, including keys that only an earlier lookup makes hot.
     """
-    if not isinstance(on, Mapping):
-        on = {name: name for name in ([on] if isinstance(on, str) else on)}
-    renamed = {name: f"_key_{index}" for index, name in enumerate(on)}
-    row_keys = {renamed[name]: as_column(key) for name, key in on.items()}
-    keys, right = list(row_keys), other.withColumnsRenamed(renamed)
-
-    if not _spark_broadcasts(right):
-        # Estimates of joined or aggregated rows are far too high; stored rows have a real size.
-        right = materialize(right.where(present(*keys)))
-    if not _spark_broadcasts(right):
-        probe = rows if keys_like is None else keys_like
-        # One machine builds a broadcast, which pays only if it saves shuffling a larger side.
-        if _estimated_bytes(probe) < _estimated_bytes(right) or not _measures_small(right):
-            hot = _hot_keys(probe.withColumns(row_keys), right, keys)
-            joined = _salted_left_join(rows.withColumns(row_keys), right, keys, hot)
-            return joined.select(*rows.columns, *right.drop(*keys).columns)
-        right = F.broadcast(right)
-    return rows.join(right, [key == F.col(name) for name, key in row_keys.items()], "left").drop(*keys)
+    probe = rows if keys_like is None else keys_like
+    salted = [step for step, table in enumerate(tables) if not table.is_broadcast_to(probe)]
+    samples = _key_samples(probe, tables[: salted[-1] + 1]) if salted else []
+    for step, table in enumerate(tables):
+        if step in salted:
+            right = table.rows.where(present(*table.keys))
+            hot = _hot_keys(samples[step], right, table.keys)
+            joined = _salted_left_join(rows.withColumns(table.row_keys), right, table.keys, hot)
+            rows = joined.select(*rows.columns, *right.drop(*table.keys).columns)
+        else:
+            matches = [key == F.col(name) for name, key in table.row_keys.items()]
+            rows = rows.join(F.broadcast(table.rows), matches, "left").drop(*table.keys)
+    return rows
 
 
 def flag_matches(
     rows: DataFrame, key: ColumnOrName, known: DataFrame, flag: str, keys_like: DataFrame | None = None
 ) -> DataFrame:
     """Add ``flag``: whether ``key`` occurs in the single column of ``known``. Never multiplies rows."""
-    marked = known.toDF("_known").distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, marked, {"_known": key}, keys_like).withColumn(flag, F.col(flag).isNotNull())
+    return lookup_all(rows, [known_values(known, key, flag)], keys_like).withColumn(flag, F.col(flag).isNotNull())
+
+
+def known_values(known: DataFrame, key: ColumnOrName, flag: str) -> Lookup:
+    """A lookup whose ``flag`` is true if ``key`` occurs in the single column of ``known``, and else null."""
+    return Lookup(known.toDF("_known").distinct().withColumn(flag, F.lit(True)), {"_known": key})
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -77,6 +118,14 @@ def _spark_broadcasts(side: DataFrame) -> bool:
     return _estimated_bytes(side) <= _session_threshold(side)
 
 
+def _is_stored(side: DataFrame) -> bool:
+    """Whether the side only picks rows and columns from files."""
+    plan = side._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def _estimated_bytes(side: DataFrame) -> int:
     """Spark's own estimate, from file sizes, which takes no job."""
     return side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -96,24 +145,48 @@ def _measures_small(side: DataFrame) -> bool:
     return size <= int(side.sparkSession.conf.get("spark.starhouse.maxBroadcastBytes", str(_MAX_BROADCAST_BYTES)))
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys too heavy for one task, with the number of pieces to cut each side's rows into."""
-    conf = left.sparkSession.conf
-    min_piece = int(conf.get("spark.starhouse.minRowsPerSalt", str(_MIN_ROWS_PER_SALT)))
-    fraction = min(1.0, _MIN_SAMPLED_ROWS / min_piece)
+def _min_piece(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.starhouse.minRowsPerSalt", str(_MIN_ROWS_PER_SALT)))
 
-    def sample(side: DataFrame, is_left: bool) -> DataFrame:
-        return side.select(*keys, F.lit(is_left).alias("is_left")).sample(fraction, seed=0).where(present(*keys))
 
+def _sampled_fraction(rows: DataFrame) -> float:
+    return min(1.0, _MIN_SAMPLED_ROWS / _min_piece(rows))
+
+
+def _key_samples(rows: DataFrame, tables: Sequence[Lookup]) -> list[DataFrame]:
+    """For each lookup, sampled keys with the number of ``_rows`` that each stands for by then.
+
+    Rows that an earlier lookup multiplies are all taken, since a single one can make a key hot.
+    """
+    fraction, copies, columns = _sampled_fraction(rows), F.lit(1.0), []
+    for step, table in enumerate(tables):
+        keys = (key.alias(name) for name, key in table.row_keys.items())
+        columns.append(F.struct(*keys, (F.col("_weight") * copies).alias("_rows")).alias(f"step_{step}"))
+        if table is not tables[-1]:
+            repeated = table.most_repeated.withColumnRenamed("_matches", f"_matches_{step}")
+            rows = rows.withColumns(table.row_keys).join(F.broadcast(repeated), table.keys, "left")
+            copies *= F.coalesce(f"_matches_{step}", F.lit(1))
+    weight = F.when(copies > 1, 1.0).when(F.rand(0) < fraction, 1 / fraction)
+    sample = rows.withColumn("_weight", weight).where(present("_weight")).select(columns)
+    sample = materialize(sample) if len(tables) > 1 else sample
+    return [sample.select(f"{name}.*") for name in sample.columns]
+
+
+def _hot_keys(left_sample: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys too heavy for one task, with the number of pieces to cut each side's rows into."""
+    fraction = _sampled_fraction(right)
+    right_sample = right.select(*keys, F.lit(1 / fraction), F.lit(0.0)).sample(fraction, seed=0)
     counts = materialize(
-        sample(left, True)
-        .union(sample(right, False))
+        left_sample.where(present(*keys))
+        .withColumn("_left_rows", F.col("_rows"))
+        .union(right_sample)
         .groupingSets([keys, []], *keys)
-        .agg(F.count("*").alias("rows"), F.count_if("is_left").alias("left_rows"))
-        .where(F.col("rows") > min_piece * fraction)
+        .agg(F.sum("_rows").alias("rows"), F.sum("_left_rows").alias("left_rows"))
+        .where(F.col("rows") > _min_piece(right))
     )
     total = counts.agg(F.max("rows")).first()[0] or 0
-    piece = max(min_piece * fraction, total / (_PIECES_PER_TASK * int(conf.get("spark.sql.shuffle.partitions"))))
+    tasks = int(right.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece = max(_min_piece(right), total / (_PIECES_PER_TASK * tasks))
 
     def salts(rows: Column) -> Column:
         return F.greatest(F.lit(1), F.ceil(rows / piece)).cast("int")

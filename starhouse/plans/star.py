@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.text import fold, prefer_source
-from starhouse.operators.joins import lookup
+from starhouse.operators.joins import Lookup, lookup, lookup_all
 from starhouse.operators.ranking import surrogate_keys
 from starhouse.operators.versions import current_versions
 
@@ -39,7 +39,7 @@ _PRODUCT_COLUMNS = {
     "product_line": "prd_line",
     "start_date": "prd_start_dt",
 }
-_FACT_COLUMNS = {
+FACT_COLUMNS = {
     "order_number": "sls_ord_num",
     "product_key": "product_key",
     "customer_key": "customer_key",
@@ -88,19 +88,32 @@ def sales_fact(
     A line without a match keeps a null key. Dimension attributes named in ``customer_columns`` and
     ``product_columns`` come along in the same two joins.
     """
-    products = dim_products.select(fold("product_number").alias("_number"), "product_key", *product_columns)
-    customers = dim_customers.select(F.col("customer_id").alias("_id"), "customer_key", *customer_columns)
-    lines = lookup(sales, products, {"_number": fold("sls_prd_key")})
-    lines = lookup(lines, customers, {"_id": "sls_cust_id"}, keys_like=sales)
-    return _rename(lines, _FACT_COLUMNS | {name: name for name in (*customer_columns, *product_columns)})
+    products = by_product(dim_products, "product_key", *product_columns)
+    lines = keyed_sales(sales, products, by_customer(dim_customers, "customer_key", *customer_columns))
+    return lines.select(*FACT_COLUMNS, *customer_columns, *product_columns)
+
+
+def by_customer(customers: DataFrame, *columns: str) -> Lookup:
+    """Columns of rows that have a ``customer_id``, for order lines to look up."""
+    return Lookup(customers.select(F.col("customer_id").alias("_id"), *columns), {"_id": "sls_cust_id"})
+
+
+def by_product(products: DataFrame, *columns: str) -> Lookup:
+    """Columns of rows that have a ``product_number``, for order lines to look up."""
+    return Lookup(products.select(fold("product_number").alias("_number"), *columns), {"_number": fold("sls_prd_key")})
+
+
+def keyed_sales(sales: DataFrame, *dimensions: Lookup) -> DataFrame:
+    """Silver order lines under the fact's column names, with what they find in the given lookups."""
+    lines = lookup_all(sales, dimensions).withColumnsRenamed({old: new for new, old in FACT_COLUMNS.items()})
+    found = lines.columns
+    return lines.select(*(n for n in FACT_COLUMNS if n in found), *(n for n in found if n not in FACT_COLUMNS))
 
 
 def with_erp_columns(customers: DataFrame, *erp_tables: DataFrame) -> DataFrame:
     """Silver CRM customers with the columns of the ERP rows that carry their key."""
-    enriched = customers
-    for erp in erp_tables:
-        enriched = lookup(enriched, erp.withColumn("cid", fold("cid")), {"cid": fold("cst_key")}, keys_like=customers)
-    return enriched
+    by_key = {"cid": fold("cst_key")}
+    return lookup_all(customers, [Lookup(erp.withColumn("cid", fold("cid")), by_key) for erp in erp_tables])
 
 
 def with_categories(products: DataFrame, categories: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starhouse.plans.silver import cleanse_customers, cleanse_sales
-from starhouse.plans.star import sales_fact
+from starhouse.plans.star import FACT_COLUMNS, by_customer, by_product, keyed_sales
 from starhouse.plans.warehouse import FACT_SALES
 from starhouse.sources.feeds import split_rejects
 from starhouse.sources.schemas import CUSTOMERS, FEEDS, SALES
@@ -36,9 +36,10 @@ def extend_sales_fact(
 
     The lookups run on each batch rather than as a stream-static join, so that hot keys are salted.
     """
+    dimensions = by_product(dim_products, "product_key"), by_customer(dim_customers, "customer_key")
 
     def stage(batch: DataFrame) -> dict[str, TableVersion]:
-        return store.stage_appends({FACT_SALES: sales_fact(cleanse_sales(batch), dim_customers, dim_products)})
+        return store.stage_appends({FACT_SALES: keyed_sales(cleanse_sales(batch), *dimensions).select(*FACT_COLUMNS)})
 
     return write_batches(raw_lines, store, stage, interval)
 

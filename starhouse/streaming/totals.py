@@ -13,7 +13,8 @@ from starhouse.functions import present
 from starhouse.functions.dates import months_crossed
 from starhouse.functions.defects import is_out_of_order, measures_disagree
 from starhouse.functions.kpis import loyalty_segment
-from starhouse.operators.checks import flag_orphans
+from starhouse.functions.text import fold
+from starhouse.operators.joins import known_values, lookup_all
 from starhouse.plans.silver import SALES_MEASURES, cleanse_sales
 from starhouse.quality.expectations import DATE_ORDERS
 from starhouse.sources.schemas import SALES
@@ -92,20 +93,20 @@ def monitor_quality(
     raw_lines: DataFrame, customers: DataFrame, products: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``daily_quality``: per order day, the lines that fail each check against fixed silver tables."""
-    ids, numbers = materialize(customers.select("cst_id")), materialize(products.select("prd_sls_key"))
+    known = [
+        known_values(materialize(customers.select("cst_id")), "sls_cust_id", "has_customer"),
+        known_values(materialize(products.select(fold("prd_sls_key"))), fold("sls_prd_key"), "has_product"),
+    ]
     failures = {
         "bad_measures": measures_disagree(*SALES_MEASURES),
         "bad_dates": is_out_of_order(pair for pairs in DATE_ORDERS[SALES].values() for pair in pairs),
-        "unknown_customers": F.col("no_customer"),
-        "unknown_products": F.col("no_product"),
+        "unknown_customers": F.isnull("has_customer"),
+        "unknown_products": F.isnull("has_product"),
     }
 
     def stage(batch: DataFrame) -> dict[str, TableVersion]:
-        flag_unknown = partial(flag_orphans, null_aware=False, keys_like=batch)
-        lines = flag_unknown(batch, "sls_cust_id", ids, "cst_id", "no_customer")
-        lines = flag_unknown(lines, "sls_prd_key", numbers, "prd_sls_key", "no_product")
         counts = (
-            cleanse_sales(lines)
+            cleanse_sales(lookup_all(batch, known))
             .groupBy(F.col("sls_order_dt").alias("order_date"))
             .agg(F.count("*").alias("line_count"), *(F.count_if(fails).alias(name) for name, fails in failures.items()))
         )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starhouse.operators.checks import orphans
 from starhouse.operators.frames import union_all
-from starhouse.operators.joins import flag_matches, lookup
+from starhouse.operators.joins import Lookup, flag_matches, lookup, lookup_all
 from tests.support import AS_IF_LARGE, bag, frame, plan_of, settings
 
 STRATEGIES = {
@@ -44,6 +44,19 @@ def test_a_key_with_most_rows_is_spread_over_tasks(spark, as_if_large, hot_side,
     assert max(sizes) - min(sizes) < hot_rows / 2
 
 
+@pytest.mark.parametrize("second_key", ["key", "other_key"])
+def test_a_key_made_hot_by_one_lookup_is_spread_in_the_next(spark, second_key):
+    rows = spark.range(60_000).selectExpr("id AS key", "id + 1 AS other_key")
+    repeating = spark.range(90_000, numPartitions=48).selectExpr("if(id % 3 = 0, 7, id) AS key", "id AS first")
+    plain = spark.range(60_001).selectExpr(f"id AS {second_key}", "id AS second")
+    options = {**AS_IF_LARGE, "spark.starhouse.minRowsPerSalt": "500", "spark.sql.shuffle.partitions": "24"}
+    with settings(spark, options):
+        joined = lookup_all(rows, [Lookup(repeating, "key"), Lookup(plain, second_key)])
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 90_000
+    assert max(sizes) < 3 * sum(sizes) / 24
+
+
 def test_lookup_by_expressions_and_several_keys(spark, as_if_large):
     rows = frame(spark, "a string, b int", [("x", 1), ("x", None), ("y", 1)] * 30)
     other = frame(spark, "upper_a string, b int, value int", [("X", 1, 5), ("X", None, 6)])
