@@ -1,7 +1,7 @@
 """All checks of a layer, each reduced to a count and a verdict.
 
 Checks on the same rows share one scan, and the scans run side by side. A scan that raises is
-logged and its checks fail with a null count; the others are not affected.
+logged, and its error is raised once the others have finished: a broken job must not pass for bad data.
 """
 
 import logging
@@ -108,7 +108,7 @@ def _run_scan(read: Callable[[], DataFrame], checks: list[Check]) -> list[dict]:
         outcomes = read().agg(*map(outcome, checks)).first()
     except Exception:
         _log.exception("could not run %s", ", ".join(check.name for check in checks))
-        outcomes = [(None, False)] * len(checks)
+        raise
     return [
         {"check_name": check.name, "column_name": check.column, "rows_found": found, "passed": passed}
         for check, (found, passed) in zip(checks, outcomes, strict=True)

@@ -1,5 +1,6 @@
 """Writing micro-batches to stored tables exactly once."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starhouse.operators.versions import latest_per_key
+from starhouse.sources.files import Folder
 from starhouse.sources.scratch import scratch_scope
 from starhouse.sources.store import Store, TableVersion
 
@@ -22,13 +24,16 @@ def write_batches(
 
     The batch's number is saved in the same commit, so a batch that Spark replays after a stop is not
     applied twice. The query looks for input every ``interval``, such as ``"1 minute"``; with None
-    it works off what has arrived and ends.
+    it works off what has arrived and ends. It refuses to start if Spark's saved progress is not that of
+    the stored batches, since it would then skip or repeat input.
     """
+    progress = Folder(store.spark, f"{store.path}/_progress")
+    _require_matching_progress(store, progress)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.notes.get("batch_id", -1):
             with scratch_scope(store.spark):
-                store.commit(stage(batch), batch_id=batch_id)
+                store.commit(stage(batch), batch_id=batch_id, query_id=_query_id(progress))
         else:
             # Stateful operators save their state only when a batch is read to its end.
             batch.write.format("noop").mode("append").save()
@@ -37,7 +42,7 @@ def write_batches(
     return (
         stream.writeStream.outputMode("update")
         .foreachBatch(apply)
-        .option("checkpointLocation", f"{store.path}/_progress")
+        .option("checkpointLocation", progress.path)
         .trigger(**trigger)
         .start()
     )
@@ -60,3 +65,15 @@ def stage_upsert(store: Store, table: str, key: str, changes: DataFrame) -> dict
 def read_upserted(store: Store, table: str, key: str) -> DataFrame:
     """The current row of each key."""
     return latest_per_key(store.read(table), [key], [_CHANGE_SET]).drop(_CHANGE_SET)
+
+
+def _query_id(progress: Folder) -> str | None:
+    return json.loads(progress.read_text("metadata"))["id"] if progress.exists("metadata") else None
+
+
+def _require_matching_progress(store: Store, progress: Folder) -> None:
+    """The store must hold every batch that the same query finished, and none that it has not begun."""
+    finished, begun = (max(map(int, progress.names(log)), default=-1) for log in ("commits", "offsets"))
+    is_same_query = store.notes.get("query_id") in (None, _query_id(progress))
+    if not is_same_query or not finished <= store.notes.get("batch_id", -1) <= begun:
+        raise ValueError(f"{progress.path} is missing or does not belong to the batches in {store.path}")

@@ -3,8 +3,12 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from starhouse.jobs.audit import read_load_log
 from starhouse.jobs.gold import rebuild_gold
+from starhouse.jobs.loading import LoadError
+from starhouse.jobs.refresh import record_quality
 from starhouse.plans.warehouse import Warehouse
 from starhouse.quality.suites import Check, check_gold, check_silver, run_checks
 from starhouse.sources.schemas import SILVER_TABLES, ddl
@@ -55,6 +59,19 @@ def test_every_gold_check_examines_the_published_rows(clean):
     assert bag(check_gold(clean), "rows_found", "passed") == [(1, False)] * 3
 
 
-def test_a_check_that_raises_fails_alone(spark):
-    scans = [(lambda: spark.table("no_such_table"), [Check("broken")]), (lambda: spark.range(0), [Check("fine")])]
-    assert bag(run_checks(spark, scans)) == [("broken", None, None, False), ("fine", None, 0, True)]
+def test_a_check_that_cannot_run_is_logged_and_raised_after_the_others(spark, caplog):
+    ran = []
+    scans = [(lambda: spark.table("no_such_table"), [Check("broken")])]
+    scans.append((lambda: ran.append("fine") or spark.range(0), [Check("fine")]))
+    with pytest.raises(AnalysisException, match="no_such_table"):
+        run_checks(spark, scans)
+    assert ran == ["fine"] and "could not run broken" in caplog.text
+
+
+def test_a_suite_on_unreadable_input_fails_in_the_load_log(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), str(tmp_path / "missing"))
+    with pytest.raises(LoadError, match="audit.silver_quality"):
+        record_quality(warehouse)
+    assert bag(read_load_log(warehouse).where("table_name = 'silver_quality'"), "status", "error_code") == [
+        ("failed", "PATH_NOT_FOUND")
+    ]

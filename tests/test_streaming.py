@@ -10,11 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from starhouse.cli import main
 from starhouse.plans.warehouse import Warehouse
+from starhouse.sources.schemas import FEEDS
 from starhouse.sources.store import Store
 from starhouse.statements import statement
 from starhouse.streaming import sinks, tables, totals
 from starhouse.streaming.sources import watch_feed, watch_table
-from tests.support import assert_matches_sql, bag, frame
+from tests.support import TODAY, arrow_table, assert_matches_sql, bag, frame, order_line
 
 SALES = "crm_sales_details"
 
@@ -64,7 +65,7 @@ def stream(spark, odd_extract, run_with_stops) -> Callable:
 
 
 def test_fact(spark, odd_extract, stream):
-    store = stream(SALES, tables.extend_sales_fact, *Warehouse.open(spark, odd_extract).dimensions())
+    store = stream(SALES, tables.extend_sales_fact, *Warehouse.open(spark, odd_extract, TODAY).dimensions())
     assert_matches_sql(store.read("fact_sales"), statement("fact_sales"), odd_extract)
 
 
@@ -120,3 +121,28 @@ def test_upserts_are_folded_in_without_changing_the_table(spark, tmp_path, monke
         store.commit(sinks.stage_upsert(store, "t", "k", frame(spark, "k int, v int", changes.items())))
         assert bag(sinks.read_upserted(store, "t", "k")) == sorted(wanted.items())
         assert len(store.tables["t"].folders) <= 2
+
+
+@pytest.mark.parametrize("progress_of", [None, "other", "earlier"])
+def test_a_stream_refuses_missing_foreign_or_outdated_progress(spark, tmp_path, progress_of):
+    def run(name: str) -> None:
+        lines = watch_table(spark, str(tmp_path / "landing"), SALES)
+        totals.track_monthly_sales(lines, Store(spark, str(tmp_path / name))).awaitTermination()
+
+    def land(name: str) -> None:
+        pq.write_table(arrow_table(FEEDS[SALES], [order_line()]), tmp_path / "landing" / name)
+
+    (tmp_path / "landing").mkdir()
+    land("first.parquet")
+    run("store")
+    if progress_of == "other":
+        run("other")
+    elif progress_of == "earlier":
+        shutil.copytree(tmp_path / "store", tmp_path / "earlier")
+        land("second.parquet")
+        run("store")
+    shutil.copytree(tmp_path / "store", tmp_path / "copy", ignore=shutil.ignore_patterns("_progress"))
+    if progress_of:
+        shutil.copytree(tmp_path / progress_of / "_progress", tmp_path / "copy" / "_progress")
+    with pytest.raises(ValueError, match="does not belong"):
+        run("copy")
