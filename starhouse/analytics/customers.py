@@ -4,6 +4,8 @@ Lines are summed per customer, or per customer and period, before any window. A
 customer therefore holds a row per month or year, however many lines that customer has.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,17 +22,32 @@ from starhouse.sources.schemas import SALES
 NOT_YET_A_CUSTOMER = "None"
 
 
-def customer_loyalty(spark: SparkSession, location: str) -> DataFrame:
+def customer_loyalty(spark: SparkSession, location: str, as_of: datetime | None = None) -> DataFrame:
     """Each buying customer's loyalty segment. Unlike in the report, undated sales count towards spend."""
-    return _loyalty(Warehouse.open(spark, location).fact(true_keys=[DIM_CUSTOMERS]))
+    fact = Warehouse.open(spark, location, as_of).fact(true_keys=[DIM_CUSTOMERS])
+    totals = fact.groupBy("customer_key").agg(
+        F.sum("sales_amount").alias("total_sales"),
+        months_crossed(F.min("order_date"), F.max("order_date")).alias("lifespan_months"),
+    )
+    return totals.withColumn("customer_segment", loyalty_segment("lifespan_months", "total_sales"))
 
 
 def customer_segment_counts(spark: SparkSession, location: str) -> DataFrame:
     """How many customers are VIP, Regular and New. Sales without a customer get a segment but no count."""
+    segment = loyalty_segment(months_crossed("first_day", "last_day"), "sales_amount")
     return (
-        _loyalty(Warehouse.open(spark, location).fact(true_keys=[]))
-        .groupBy(F.col("customer_segment").alias("client_segments"))
-        .agg(F.count("customer_key").alias("total_customers"))
+        Warehouse.open(spark, location)
+        .fact_totals_by(DIM_CUSTOMERS, {}, dated=False)
+        # Sales without a customer are pooled under a null segment, and get theirs afterwards.
+        .groupBy(F.when(F.col("is_matched"), segment).alias("segment"))
+        .agg(
+            F.count_if("is_matched").alias("customers"),
+            F.sum("sales_amount").alias("sales_amount"),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+        )
+        .groupBy(F.coalesce("segment", segment).alias("client_segments"))
+        .agg(F.sum("customers").alias("total_customers"))
         .select("total_customers", "client_segments")
         .orderBy("client_segments")
     )
@@ -112,11 +129,3 @@ def segment_migration(spark: SparkSession, location: str) -> DataFrame:
         .select("segment_year", "from_segment", seen.alias("to_segment"), customers.alias("customers"))
         .where("customers > 0")
     )
-
-
-def _loyalty(fact: DataFrame) -> DataFrame:
-    totals = fact.groupBy("customer_key").agg(
-        F.sum("sales_amount").alias("total_sales"),
-        months_crossed(F.min("order_date"), F.max("order_date")).alias("lifespan_months"),
-    )
-    return totals.withColumn("customer_segment", loyalty_segment("lifespan_months", "total_sales"))

@@ -24,7 +24,8 @@ def customers_by_age_group(spark: SparkSession, location: str, as_of: datetime |
     """All customers, buying or not, per age group. Those of unknown age are counted apart."""
     warehouse = Warehouse.open(spark, location, as_of)
     group = value_bands(years_crossed("birthdate", day_of(warehouse.as_of)), AGE_GROUPS, OLDEST_AGE_GROUP, UNKNOWN)
-    return warehouse.dimension(DIM_CUSTOMERS).groupBy(group.alias("age_group")).agg(F.count("*").alias("customers"))
+    customers = warehouse.dimension_rows(DIM_CUSTOMERS)
+    return customers.groupBy(group.alias("age_group")).agg(F.count("*").alias("customers"))
 
 
 def order_value_by_month(spark: SparkSession, location: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions import present
-from starhouse.functions.arithmetic import percentage_text
+from starhouse.functions.arithmetic import percentage_text, quotient, sum_or_zero
 from starhouse.functions.kpis import direction, value_bands
 from starhouse.functions.text import UNKNOWN, fold
 from starhouse.operators.periods import compare_periods
@@ -19,15 +19,11 @@ TOP_COST_RANGE = "Above 1000"
 
 def product_yearly_performance(spark: SparkSession, location: str) -> DataFrame:
     """Each product name's yearly sales against its own average and its previous year with sales."""
-    warehouse = Warehouse.open(spark, location)
     yearly = (
-        warehouse.fact(true_keys=[DIM_PRODUCTS])
-        .where(present("order_date"))
-        .groupBy("product_key", F.year("order_date").alias("order_year"))
-        .agg(F.sum("sales_amount").alias("sales"))
-        .join(warehouse.dimension(DIM_PRODUCTS), "product_key", "left")
+        Warehouse.open(spark, location)
+        .fact_totals_by(DIM_PRODUCTS, {"order_year": F.year("order_date")}, ["product_name"])
         .groupBy(fold("product_name").alias("name"), "order_year")
-        .agg(F.min("product_name").alias("product_name"), F.sum("sales").alias("sales"))
+        .agg(F.min("product_name").alias("product_name"), F.sum("sales_amount").alias("sales"))
     )
     above_average, above_previous = F.col("sales") - F.col("average"), F.col("sales") - F.col("previous")
     trend = F.when(F.col("previous").isNull(), UNKNOWN).otherwise(direction(above_previous, flat="No change"))
@@ -54,7 +50,7 @@ def category_share(spark: SparkSession, location: str, numeric_order: bool = Fal
     """
     spellings = (
         Warehouse.open(spark, location)
-        .fact(product_columns=["category"], true_keys=[])
+        .fact_totals_by(DIM_PRODUCTS, {}, ["category"], dated=False)
         .groupBy("category")
         .agg(F.sum("sales_amount").alias("sales"))
     )
@@ -72,7 +68,7 @@ def product_cost_bands(spark: SparkSession, location: str) -> DataFrame:
     """The number of current products in each cost range."""
     return (
         Warehouse.open(spark, location)
-        .dimension(DIM_PRODUCTS)
+        .dimension_rows(DIM_PRODUCTS)
         .groupBy(value_bands("cost", COST_RANGES, TOP_COST_RANGE).alias("cost_range"))
         .agg(F.count("*").alias("total_products"))
         .orderBy("cost_range")
@@ -117,6 +113,40 @@ def product_pareto(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def sales_bridge(spark: SparkSession, location: str) -> DataFrame:
+    """Each category's change in sales from the year before: from new and lost products, volumes and prices.
+
+    For a product sold in both years, this year's units at last year's average price, rounded to a
+    whole amount, separate the two effects. The four parts always add up to the change.
+    """
+    yearly = (
+        Warehouse.open(spark, location)
+        .fact(product_columns=["category"], true_keys=[])
+        .where(present("product_key", "order_date", "sales_amount") & (F.col("quantity") > 0))
+        .groupBy("product_key", fold("category").alias("category"), F.year("order_date").alias("year"))
+        .agg(F.struct(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("units")).alias("sold"))
+    )
+    both_roles = "stack(2, year, sold, NULL, year + 1, NULL, sold) AS (order_year, now, before)"
+    compared = (
+        yearly.selectExpr("product_key", "category", both_roles)
+        .groupBy("order_year", "category", "product_key")
+        .agg(*(F.sum(f"{year}.{m}").alias(f"{m}_{year}") for year in ("now", "before") for m in ("sales", "units")))
+    )
+    sales, previous, previous_units = F.col("sales_now"), F.col("sales_before"), F.col("units_before")
+    doubled = 2 * F.col("units_now").cast("decimal(19,0)") * previous
+    at_old_price = quotient(doubled + previous_units, 2 * previous_units)
+    bridge = compared.groupBy("order_year", "category").agg(
+        sum_or_zero(previous).alias("previous_sales"),
+        sum_or_zero(F.when(previous.isNull(), sales)).alias("new_sales"),
+        sum_or_zero(F.when(sales.isNull(), previous)).alias("lost_sales"),
+        sum_or_zero(at_old_price - previous).alias("volume_effect"),
+        sum_or_zero(sales - at_old_price).alias("price_effect"),
+        F.sum(sales).alias("total_sales"),
+    )
+    has_sales = F.count("total_sales").over(Window.partitionBy("order_year")) > 0
+    return bridge.withColumn("has_sales", has_sales).where("has_sales").drop("has_sales").fillna({"total_sales": 0})
+
+
 def margin_at_order_date(spark: SparkSession, location: str) -> DataFrame:
     """Monthly gross margin per category id, at the cost each product had on the day it was ordered.
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from starhouse.functions import present
 from starhouse.functions.arithmetic import sum_or_zero
-from starhouse.operators.periods import period_totals, running_total
-from starhouse.plans.warehouse import Warehouse
+from starhouse.operators.periods import running_total
+from starhouse.plans.warehouse import DIM_CUSTOMERS, Warehouse
 from starhouse.sources.schemas import SALES
 
 
@@ -77,16 +77,19 @@ def rolling_sales(spark: SparkSession, location: str, days: int = 30) -> DataFra
 
 
 def _sales(spark: SparkSession, location: str, **periods: Column) -> DataFrame:
-    fact = Warehouse.open(spark, location).fact(true_keys=[])
-    return period_totals(fact, "order_date", periods, total_sales_amount=F.sum("sales_amount"))
+    totals = Warehouse.open(spark, location).fact_totals(periods)
+    return totals.select(*periods, F.col("sales_amount").alias("total_sales_amount")).orderBy(*periods)
 
 
 def _trend(spark: SparkSession, location: str, **periods: Column) -> DataFrame:
-    return period_totals(
-        Warehouse.open(spark, location).fact(true_keys=[]),
-        "order_date",
-        periods,
-        total_sales_amount=F.sum("sales_amount"),
-        total_customers=F.count_distinct("customer_key"),
-        total_quantity=F.sum("quantity"),
+    return (
+        Warehouse.open(spark, location)
+        .fact_totals_by(DIM_CUSTOMERS, periods)
+        .groupBy(*periods)
+        .agg(
+            F.sum("sales_amount").alias("total_sales_amount"),
+            F.count_if("is_matched").alias("total_customers"),
+            F.sum("quantity").alias("total_quantity"),
+        )
+        .orderBy(*periods)
     )

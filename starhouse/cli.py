@@ -5,35 +5,34 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.analytics import affinity, cube, customers, estimates, figures, fulfilment, products, trends
-from starhouse.jobs import bronze, gold, history, merges, refresh, silver
+from starhouse.jobs import bronze, gold, history, masters, merges, refresh, silver
 from starhouse.jobs.audit import read_load_log, register_load_log
 from starhouse.jobs.loading import LoadError
 from starhouse.models import categories, clusters, customer_value, demand, offers
 from starhouse.operators.frames import union_all
 from starhouse.plans import tables
-from starhouse.plans.warehouse import AUDIT, LAYERS, Warehouse
+from starhouse.plans.warehouse import AUDIT, GOLD, LAYERS, Warehouse
 from starhouse.quality import checks, identity, profiles, suites, traces
+from starhouse.quality.changes import compare_publications
 from starhouse.session import build_session
+from starhouse.sources.exports import SET_ASIDE
 from starhouse.sources.files import Folder
-from starhouse.sources.schemas import CUSTOMER_DELIVERY, FEEDS, PRODUCT_DELIVERY, SALES_DELIVERY, read_extract
+from starhouse.sources.schemas import FEEDS, read_extract
+from starhouse.sources.store import Store
 from starhouse.streaming.live import LIVE_TABLES, live_tables, start_live_table
 
 _QUERY_MODULES = (
-    *(tables, gold, history),
+    *(tables, gold, history, masters),
     *(trends, products, customers, figures, fulfilment, cube, affinity, estimates),
     *(suites, checks, profiles, identity, traces),
     *(clusters, customer_value, demand, offers, categories),
 )
-_MERGES = {
-    CUSTOMER_DELIVERY: merges.merge_customers,
-    PRODUCT_DELIVERY: merges.merge_products,
-    SALES_DELIVERY: merges.merge_orders,
-}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -61,10 +60,15 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def dated(query: Callable[..., DataFrame], as_of: datetime | None) -> Callable[..., DataFrame]:
+    """The query with ``as_of`` in place of the clock, if its answer depends on the date."""
+    return partial(query, as_of=as_of) if "as_of" in inspect.signature(query).parameters else query
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """load all three layers from the feeds and record the checks"""
     warehouse = Warehouse(spark, options.warehouse, as_of=options.run_time)
-    refresh.refresh_warehouse(warehouse, _feeds(options), _last_lines(options), _layouts(options))
+    refresh.refresh_warehouse(warehouse, _feeds(options), _last_lines(options))
     _show(gold.describe_gold(warehouse))
 
 
@@ -81,8 +85,8 @@ def _import_extract(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load_silver(spark: SparkSession, options: argparse.Namespace) -> None:
     """rebuild the cleansed tables from the raw ones"""
-    warehouse = Warehouse(spark, options.warehouse, as_of=None if options.resume else options.run_time)
-    (silver.resume_silver if options.resume else silver.rebuild_silver)(warehouse, _layouts(options))
+    warehouse = Warehouse(spark, options.warehouse, as_of=options.run_time)
+    (silver.resume_silver if options.resume else silver.rebuild_silver)(warehouse)
     _show(silver.silver_status(warehouse))
 
 
@@ -92,14 +96,24 @@ def _publish_gold(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    """merge a later CRM delivery into the cleansed tables"""
+    """merge a later CRM delivery into the cleansed tables; published gold follows"""
     warehouse, folder = Warehouse(spark, options.warehouse, as_of=options.run_time), Folder(spark, options.delivery)
-    delivered = [table for table in _MERGES if folder.exists(f"{table}.parquet")]
+    delivered = [table for table in merges.DELIVERIES if folder.exists(f"{table}.parquet")]
     if not delivered:
-        raise SystemExit(f"{options.delivery} holds none of: {', '.join(f'{t}.parquet' for t in _MERGES)}")
-    for table in delivered:
-        _MERGES[table](warehouse, read_extract(spark, options.delivery, table))
-        print(f"merged {table}")
+        raise SystemExit(f"{options.delivery} holds none of: {', '.join(f'{t}.parquet' for t in merges.DELIVERIES)}")
+    merges.merge_deliveries(warehouse, {table: read_extract(spark, options.delivery, table) for table in delivered})
+    print(f"merged {', '.join(delivered)}")
+
+
+def _changes(spark: SparkSession, options: argparse.Namespace) -> None:
+    """list the customers, products and orders that differ between two publications of gold"""
+    after = Store(spark, f"{options.warehouse}/{GOLD}", options.after)
+    _deliver(compare_publications(Store(spark, after.path, options.before or after.number - 1), after), options)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """write the star as one flat table in yearly folders, replacing the last export there"""
+    print(f"exported {gold.export_flat_sales(spark, options.warehouse, options.output, options.run_time).count()} rows")
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -110,7 +124,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     """run and record both quality suites"""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = Warehouse(spark, options.warehouse, as_of=options.run_time)
     refresh.record_quality(warehouse)
     results = union_all(map(warehouse.stores[AUDIT].read, refresh.SUITES))
     _show(results)
@@ -119,12 +133,14 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """run an analysis, report or check by name"""
-    _deliver(named_queries()[options.name](spark, options.warehouse), options)
+    _deliver(dated(named_queries()[options.name], options.run_time)(spark, options.warehouse), options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """run Spark SQL on the stored tables, named like gold.fact_sales or live_monthly_sales"""
     warehouse = Warehouse(spark, options.warehouse)
+    if warehouse.stores[GOLD].tables and not warehouse.gold_is_current:
+        print("warning: gold is behind silver; finish the load or run publish-gold", file=sys.stderr)
     for layer in LAYERS:
         warehouse.register(layer)
     register_load_log(warehouse)
@@ -143,6 +159,9 @@ def _unused_folders(spark: SparkSession, options: argparse.Namespace) -> None:
     for store in Warehouse(spark, options.warehouse).stores.values():
         for folder in store.unused_folders():
             print(folder)
+    old_exports = Folder(spark, f"{options.warehouse}/{gold.EXPORTS}/{SET_ASIDE}")
+    for name in old_exports.names():
+        print(f"{old_exports.path}/{name}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -150,14 +169,12 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default the one that Spark is configured with")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    timed, fed, stored, shown = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    now = datetime.now().replace(microsecond=0)
-    timed.add_argument("--run-time", type=datetime.fromisoformat, default=now, help="ISO time to use as now")
+    timed, fed, shown = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    timed.add_argument("--run-time", "--as-of", type=datetime.fromisoformat, help="ISO time to use as now")
     fed.add_argument("--feeds", metavar="FOLDER", help="holds a folder of CSV files for each raw table")
     per_table = {"type": _table_setting, "action": "append", "default": []}
     fed.add_argument("--feed", metavar="TABLE=PATH", help="the CSV file or folder of one table", **per_table)
     fed.add_argument("--last-line", metavar="TABLE=N", help="read that table's files up to line N", **per_table)
-    stored.add_argument("--for-merges", action="store_true", help="store silver in the parts that merges rewrite")
     shown.add_argument("--output", metavar="FOLDER", help="write the whole result to this new Parquet folder")
     shown.add_argument("--rows", type=int, default=50, help="rows to print if there is no --output")
 
@@ -169,20 +186,24 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("refresh", _refresh, timed, fed, stored)
+    command("refresh", _refresh, timed, fed)
     command("load-bronze", _load_bronze, timed, fed)
     command("import-extract", _import_extract, timed).add_argument("--extract", required=True, metavar="FOLDER")
-    load_silver = command("load-silver", _load_silver, timed, stored)
+    load_silver = command("load-silver", _load_silver, timed)
     load_silver.add_argument("--resume", action="store_true", help="finish the last run, under its own run time")
     command("publish-gold", _publish_gold, timed)
     command("merge", _merge, timed).add_argument("--delivery", required=True, metavar="FOLDER")
+    changes = command("changes", _changes, shown)
+    changes.add_argument("--after", type=int, metavar="N", help="the Nth publication; by default the latest")
+    changes.add_argument("--before", type=int, metavar="N", help="by default the one before that")
+    command("export", _export, timed).add_argument("--output", metavar="FOLDER", help="by default in WAREHOUSE/exports")
     stream = command("stream", _stream)
     stream.add_argument("table", choices=LIVE_TABLES)
     stream.add_argument("--landing", required=True, metavar="FOLDER")
     stream.add_argument("--interval", help='keep running and look for files this often, such as "1 minute"')
-    command("check", _check).add_argument("--strict", action="store_true", help="exit with 1 if a check fails")
+    command("check", _check, timed).add_argument("--strict", action="store_true", help="exit with 1 if a check fails")
     queries = named_queries()
-    query = command("query", _query, shown)
+    query = command("query", _query, timed, shown)
     query.add_argument("name", choices=queries, metavar="NAME")
     query.epilog = "\n".join(f"{name}: {function.__doc__.splitlines()[0]}" for name, function in queries.items())
     command("sql", _sql, shown).add_argument("statement")
@@ -208,10 +229,6 @@ def _last_lines(options: argparse.Namespace) -> dict[str, int]:
     return {table: int(line) for table, line in options.last_line}
 
 
-def _layouts(options: argparse.Namespace) -> dict | None:
-    return merges.merge_layouts() if options.for_merges else None
-
-
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)

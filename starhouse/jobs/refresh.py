@@ -6,31 +6,29 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starhouse.jobs.bronze import load_bronze
-from starhouse.jobs.gold import rebuild_gold
 from starhouse.jobs.loading import loading
+from starhouse.jobs.publication import publish
 from starhouse.jobs.silver import rebuild_silver
 from starhouse.plans.silver import stamp_load_time
 from starhouse.plans.warehouse import AUDIT, GOLD, REPORT_CUSTOMERS, Warehouse
 from starhouse.quality.suites import check_gold, check_silver
-from starhouse.sources.store import Layout, TableVersion
+from starhouse.sources.store import TableVersion
 
 SUITES = {"silver_quality": check_silver, "gold_quality": check_gold}
 
 
 def refresh_warehouse(
-    warehouse: Warehouse,
-    feeds: Mapping[str, str],
-    last_lines: Mapping[str, int] | None = None,
-    layouts: Mapping[str, Layout] | None = None,
+    warehouse: Warehouse, feeds: Mapping[str, str], last_lines: Mapping[str, int] | None = None
 ) -> DataFrame:
     """Load bronze from the feeds, rebuild silver and gold, record the checks, and return the customer report.
 
     Every step replaces its tables in full, so running again after a stop at any point ends in the
-    same warehouse. A failed check is recorded and stops nothing.
+    same warehouse. A check that finds bad rows is recorded and stops nothing; one that cannot run raises.
     """
     load_bronze(warehouse, feeds, last_lines)
-    rebuild_silver(warehouse, layouts)
-    rebuild_gold(warehouse)
+    rebuild_silver(warehouse)
+    if not warehouse.gold_is_current:
+        publish(warehouse)
     record_quality(warehouse)
     return warehouse.stores[GOLD].read(REPORT_CUSTOMERS)
 

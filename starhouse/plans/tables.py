@@ -10,9 +10,17 @@ from starhouse.functions.text import fold
 from starhouse.operators.ranking import surrogate_keys
 from starhouse.operators.versions import current_versions
 from starhouse.plans.reports import customer_report, product_report
-from starhouse.plans.silver import newest_records, stamp_load_time
+from starhouse.plans.silver import cleanse, newest_records, stamp_load_time
 from starhouse.plans.star import with_categories
-from starhouse.plans.warehouse import DIM_CUSTOMERS, DIM_PRODUCTS, SILVER, Warehouse
+from starhouse.plans.warehouse import (
+    DIM_CUSTOMERS,
+    DIM_PRODUCTS,
+    GOLD,
+    REPORT_CUSTOMERS,
+    REPORT_PRODUCTS,
+    SILVER,
+    Warehouse,
+)
 from starhouse.sources.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 
 
@@ -33,7 +41,11 @@ def silver_sales(spark: SparkSession, location: str) -> DataFrame:
 
 def silver_demographics(spark: SparkSession, location: str, as_of: datetime | None = None) -> DataFrame:
     """ERP birthdates and genders under the CRM's form of the customer key."""
-    return Warehouse.open(spark, location, as_of).silver(DEMOGRAPHICS)
+    warehouse = Warehouse.open(spark, location, as_of)
+    if as_of and warehouse.loaded_at and as_of.date() > warehouse.loaded_at.date():
+        # Only the raw rows still have the dates that lay in the future at the time of the load.
+        return cleanse(DEMOGRAPHICS, warehouse.bronze(DEMOGRAPHICS), as_of)
+    return warehouse.silver(DEMOGRAPHICS)
 
 
 def silver_locations(spark: SparkSession, location: str) -> DataFrame:
@@ -51,9 +63,9 @@ def newest_customer_records(spark: SparkSession, location: str) -> DataFrame:
     return newest_records(Warehouse.open(spark, location).bronze(CUSTOMERS))
 
 
-def stamped_sales(spark: SparkSession, location: str) -> DataFrame:
+def stamped_sales(spark: SparkSession, location: str, as_of: datetime | None = None) -> DataFrame:
     """The cleansed order lines as they are stored: with the time of the load or merge that wrote each."""
-    warehouse = Warehouse.open(spark, location)
+    warehouse = Warehouse.open(spark, location, as_of)
     store = warehouse.stores[SILVER]
     return store.read(SALES) if SALES in store else stamp_load_time(warehouse.silver(SALES), warehouse.as_of)
 
@@ -99,6 +111,8 @@ def fact_sales(spark: SparkSession, location: str, as_of: datetime | None = None
 def report_customers(spark: SparkSession, location: str, as_of: datetime | None = None) -> DataFrame:
     """What each customer bought, for how much and how lately, with age group and loyalty segment."""
     warehouse = Warehouse.open(spark, location, as_of)
+    if warehouse.reports_are_current:
+        return warehouse.stores[GOLD].read(REPORT_CUSTOMERS)
     fact = warehouse.fact(true_keys=[DIM_CUSTOMERS])
     return customer_report(fact, warehouse.dimension(DIM_CUSTOMERS), warehouse.as_of)
 
@@ -106,5 +120,14 @@ def report_customers(spark: SparkSession, location: str, as_of: datetime | None
 def report_products(spark: SparkSession, location: str, as_of: datetime | None = None) -> DataFrame:
     """How each product sold at each of its prices, with a performance tier."""
     warehouse = Warehouse.open(spark, location, as_of)
+    if warehouse.reports_are_current:
+        return warehouse.stores[GOLD].read(REPORT_PRODUCTS)
     fact = warehouse.fact(true_keys=[DIM_PRODUCTS])
     return product_report(fact, warehouse.dimension(DIM_PRODUCTS), warehouse.as_of)
+
+
+def product_report_by_product(spark: SparkSession, location: str, as_of: datetime | None = None) -> DataFrame:
+    """How each product sold at all its prices together, with a performance tier."""
+    warehouse = Warehouse.open(spark, location, as_of)
+    fact = warehouse.fact(true_keys=[DIM_PRODUCTS])
+    return product_report(fact, warehouse.dimension(DIM_PRODUCTS), warehouse.as_of, by_price=False)

@@ -1,17 +1,20 @@
 """One handle on the three layers, whether they are stored or have to be derived."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
+from math import prod
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.operators.joins import lookup
+from starhouse.functions.dates import null_future_dates
+from starhouse.functions.text import fold
+from starhouse.operators.joins import Lookup, lookup_all
+from starhouse.plans import star
 from starhouse.plans.silver import cleanse
-from starhouse.plans.star import customer_dimension, customer_rows, product_dimension, product_rows, sales_fact
-from starhouse.session import concurrently
+from starhouse.session import concurrently, now
 from starhouse.sources.catalog import register_tables
 from starhouse.sources.files import Folder
 from starhouse.sources.schemas import (
@@ -32,17 +35,17 @@ LAYERS = BRONZE, SILVER, GOLD, MARTS, AUDIT = "bronze", "silver", "gold", "marts
 DIMENSIONS = DIM_CUSTOMERS, DIM_PRODUCTS = "dim_customers", "dim_products"
 FACT_SALES, REPORT_CUSTOMERS, REPORT_PRODUCTS = "fact_sales", "report_customers", "report_products"
 SURROGATE_KEYS = {DIM_CUSTOMERS: "customer_key", DIM_PRODUCTS: "product_key"}
-
-# "Now" for data that no load has stamped, unless the caller names another time.
-DEFAULT_AS_OF = datetime(2002, 6, 30)
+_LOOKUPS = {DIM_PRODUCTS: star.by_product, DIM_CUSTOMERS: star.by_customer}
 
 
 class Warehouse:
-    """The tables under ``root``. One that has not been stored is derived from the layer below.
+    """The tables under ``root``. One that is not stored, or is out of date, is derived from the layer below.
+
+    Raw tables that the bronze layer lacks are read from the ``extract`` folder, by default that of the
+    last silver load, or else from the root itself. ``as_of`` is "now" for load stamps, ages, recency
+    and future dates; by default the clock is read once, in the session's time zone.
 
-    Raw tables that the bronze layer lacks are read from the ``extract`` folder, or else from the root
-    itself. ``as_of`` is "now" for ages, recency and future dates. Both default to those of the last
-    silver load. The SQL namespaces are the layer names, after the session's
+    The SQL namespaces are the layer names, after the session's
     ``spark.starhouse.namespacePrefix`` if several warehouses share a catalog.
     """
 
@@ -51,7 +54,7 @@ class Warehouse:
         self.root = root
         self.stores = {layer: Store(spark, f"{root}/{layer}") for layer in LAYERS}
         self.extract = Folder(spark, extract).path if extract else self.stores[SILVER].notes.get("extract")
-        self._as_of = as_of
+        self.as_of = as_of or now(spark)
         self._derived: dict[str, DataFrame] = {}
         self._building = {DIM_CUSTOMERS: Lock(), DIM_PRODUCTS: Lock()}
 
@@ -67,9 +70,25 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"), location, as_of)
 
     @property
-    def as_of(self) -> datetime:
-        loaded = self.stores[SILVER].notes.get("run_time")
-        return self._as_of or (datetime.fromisoformat(loaded) if loaded else DEFAULT_AS_OF)
+    def loaded_at(self) -> datetime | None:
+        """The run time of the last silver load, if there has been one."""
+        run_time = self.stores[SILVER].notes.get("run_time")
+        return datetime.fromisoformat(run_time) if run_time else None
+
+    @property
+    def gold_is_current(self) -> bool:
+        """Whether the stored star was built from the silver layer as it is now."""
+        return self.stores[GOLD].notes.get("silver_commit") == self.stores[SILVER].number and not self.looks_back
+
+    @property
+    def reports_are_current(self) -> bool:
+        """Whether the stored reports are too. Their ages and recency hold for the month of their publication."""
+        return self.gold_is_current and self.stores[GOLD].notes["run_time"].startswith(f"{self.as_of:%Y-%m}")
+
+    @property
+    def looks_back(self) -> bool:
+        """Whether ``as_of`` is a day before the last load, so that stored birthdates may lie in its future."""
+        return self.loaded_at is not None and self.as_of.date() < self.loaded_at.date()
 
     def bronze(self, table: str) -> DataFrame:
         """A raw table."""
@@ -77,10 +96,12 @@ class Warehouse:
         return store.read(table) if table in store else read_extract(self.spark, self.extract or self.root, table)
 
     def silver(self, table: str) -> DataFrame:
-        """A cleansed table, without its load stamp."""
+        """A cleansed table, without its load stamp. A birthdate that its load cleared stays cleared."""
         store = self.stores[SILVER]
         if table in store:
-            return store.read(table).drop(LOAD_STAMP)
+            rows = store.read(table).drop(LOAD_STAMP)
+            has_future_dates = table == DEMOGRAPHICS and self.looks_back
+            return rows.withColumn("bdate", null_future_dates("bdate", self.as_of)) if has_future_dates else rows
         if table in self._derived:
             return self._derived[table]
         return cleanse(table, self.bronze(table), self.as_of)
@@ -93,7 +114,7 @@ class Warehouse:
 
     def dimension(self, name: str) -> DataFrame:
         """``dim_customers`` or ``dim_products``. A derived one is keyed once per handle."""
-        if name in self.stores[GOLD]:
+        if self.gold_is_current:
             return self.stores[GOLD].read(name)
         with self._building[name]:
             if name not in self._derived:
@@ -106,9 +127,18 @@ class Warehouse:
 
     def build_dimension(self, name: str) -> DataFrame:
         """A dimension made anew from the silver layer."""
-        number = customer_dimension if name == DIM_CUSTOMERS else product_dimension
+        number = star.customer_dimension if name == DIM_CUSTOMERS else star.product_dimension
         return number(self._unkeyed(name))
 
+    def dimension_rows(self, name: str) -> DataFrame:
+        """A dimension for questions that do not need its surrogate key, which saves sorting a derived one."""
+        return self.dimension(name) if self.gold_is_current else self._unkeyed(name)
+
+    def match_counts(self, name: str) -> DataFrame:
+        """Each ``customer_id`` or folded ``product_number`` with its number of dimension rows, as ``matches``."""
+        key = F.col("customer_id") if name == DIM_CUSTOMERS else fold("product_number").alias("product_number")
+        return self.dimension_rows(name).groupBy(key).agg(F.count("*").alias("matches"))
+
     def fact(
         self,
         customer_columns: Sequence[str] = (),
@@ -120,22 +150,43 @@ class Warehouse:
         Leave a dimension out of ``true_keys`` if its keys are only counted or grouped by. A derived
         fact then gets distinct but arbitrary ones, which saves sorting and storing all of that dimension.
         """
-        if FACT_SALES in self.stores[GOLD]:
-            return self._stored_fact(customer_columns, product_columns)
-
-        def keyed(name: str, *columns: str) -> DataFrame:
-            if name in true_keys:
-                return self.dimension(name)
-            any_key = F.monotonically_increasing_id().alias(SURROGATE_KEYS[name])
-            return materialize(self._unkeyed(name).select(*columns, any_key))
-
+        if self.gold_is_current:
+            return self._stored_fact({DIM_CUSTOMERS: customer_columns, DIM_PRODUCTS: product_columns})
         inputs = concurrently(
             self.spark,
             partial(self.silver, SALES),
-            partial(keyed, DIM_CUSTOMERS, "customer_id", *set(customer_columns) - {"customer_id"}),
-            partial(keyed, DIM_PRODUCTS, "product_number", *set(product_columns) - {"product_number"}),
+            partial(self._keyed, DIM_CUSTOMERS, customer_columns, DIM_CUSTOMERS in true_keys),
+            partial(self._keyed, DIM_PRODUCTS, product_columns, DIM_PRODUCTS in true_keys),
         )
-        return sales_fact(*inputs, customer_columns, product_columns)
+        return star.sales_fact(*inputs, customer_columns, product_columns)
+
+    def fact_totals(self, periods: Mapping[str, Column], dated: bool = True) -> DataFrame:
+        """The fact's ``sales_amount`` and ``quantity`` summed by expressions of its ``order_date``.
+
+        A derived fact is never built for this: a line counts as often as the dimensions would repeat
+        it, and only the few keys with several dimension rows are looked up.
+        """
+        lines = self.fact() if self.gold_is_current else self._weighted_sales(DIMENSIONS)
+        return _sum_lines(lines, periods, dated)
+
+    def fact_totals_by(
+        self, dimension: str, periods: Mapping[str, Column], columns: Sequence[str] = (), dated: bool = True
+    ) -> DataFrame:
+        """As ``fact_totals``, for each row of a dimension, with its ``columns`` and a true ``is_matched``.
+
+        Lines are summed before they meet the dimension, so no key is hot in that join. Those that
+        match nothing may take several rows per period. ``first_day`` and ``last_day`` span the lines.
+        """
+        if self.gold_is_current:
+            lines, key = self.fact(), F.col(SURROGATE_KEYS[dimension])
+        else:
+            lines = self._weighted_sales([name for name in DIMENSIONS if name != dimension])
+            key = F.col("customer_id") if dimension == DIM_CUSTOMERS else fold("product_number")
+        totals = _sum_lines(lines, {**periods, "_key": key}, dated)
+        if self.gold_is_current and not columns:
+            return totals.withColumn("is_matched", F.isnotnull("_key")).drop("_key")
+        rows = self.dimension_rows(dimension).select(key.alias("_key"), F.lit(True).alias("is_matched"), *columns)
+        return totals.join(rows, "_key", "left").fillna({"is_matched": False}).drop("_key")
 
     def save(self, layer: str, table: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Create a table or replace it in full, register its name, and read it back."""
@@ -152,12 +203,41 @@ class Warehouse:
 
     def _unkeyed(self, dimension: str) -> DataFrame:
         if dimension == DIM_CUSTOMERS:
-            return customer_rows(self.silver(CUSTOMERS), self.silver(DEMOGRAPHICS), self.silver(LOCATIONS))
-        return product_rows(self.silver(PRODUCTS), self.silver(CATEGORIES))
-
-    def _stored_fact(self, *attributes: Sequence[str]) -> DataFrame:
-        stored = lines = self.stores[GOLD].read(FACT_SALES)
-        for (name, key), columns in zip(SURROGATE_KEYS.items(), attributes, strict=True):
-            if columns:
-                lines = lookup(lines, self.dimension(name).select(key, *columns), key, keys_like=stored)
-        return lines
+            return star.customer_rows(self.silver(CUSTOMERS), self.silver(DEMOGRAPHICS), self.silver(LOCATIONS))
+        return star.product_rows(self.silver(PRODUCTS), self.silver(CATEGORIES))
+
+    def _keyed(self, dimension: str, columns: Sequence[str], true_key: bool) -> DataFrame:
+        if true_key:
+            return self.dimension(dimension)
+        natural_key = "customer_id" if dimension == DIM_CUSTOMERS else "product_number"
+        any_key = F.monotonically_increasing_id().alias(SURROGATE_KEYS[dimension])
+        return materialize(self._unkeyed(dimension).select(*{natural_key, *columns}, any_key))
+
+    def _stored_fact(self, attributes: Mapping[str, Sequence[str]]) -> DataFrame:
+        wanted = ((name, SURROGATE_KEYS[name], columns) for name, columns in attributes.items() if columns)
+        tables = [Lookup(self.dimension(name).select(key, *columns), key) for name, key, columns in wanted]
+        return lookup_all(self.stores[GOLD].read(FACT_SALES), tables)
+
+    def _weighted_sales(self, dimensions: Sequence[str]) -> DataFrame:
+        """Order lines under their natural keys, with measures as large as those dimensions would make them."""
+
+        def repeats(name: str) -> Lookup:
+            return _LOOKUPS[name](self.match_counts(name).where("matches > 1").withColumnRenamed("matches", name), name)
+
+        inputs = concurrently(self.spark, partial(self.silver, SALES), *(partial(repeats, n) for n in dimensions))
+        copies = prod(F.coalesce(name, F.lit(1)) for name in dimensions)
+        return (
+            star.keyed_sales(*inputs)
+            .withColumns({measure: F.col(measure) * copies for measure in ("sales_amount", "quantity")})
+            .withColumnsRenamed({"sls_cust_id": "customer_id", "sls_prd_key": "product_number"})
+        )
+
+
+def _sum_lines(lines: DataFrame, groups: Mapping[str, Column], dated: bool) -> DataFrame:
+    lines = lines.where(F.col("order_date").isNotNull()) if dated else lines
+    return lines.groupBy(*(group.alias(name) for name, group in groups.items())).agg(
+        F.sum("sales_amount").alias("sales_amount"),
+        F.sum("quantity").alias("quantity"),
+        F.min("order_date").alias("first_day"),
+        F.max("order_date").alias("last_day"),
+    )

@@ -126,9 +126,9 @@ def check_birthdates(spark: SparkSession, location: str, as_of: datetime | None
     return warehouse.silver(DEMOGRAPHICS).where(implausible).select("cid", "bdate")
 
 
-def check_star_integrity(spark: SparkSession, location: str) -> DataFrame:
+def check_star_integrity(spark: SparkSession, location: str, as_of: datetime | None = None) -> DataFrame:
     """Fact rows that lead to no customer or to no product, and which of the two is missing."""
-    return unlinked_facts(Warehouse.open(spark, location))
+    return unlinked_facts(Warehouse.open(spark, location, as_of))
 
 
 def domain_values(warehouse: Warehouse) -> DataFrame:

@@ -1,5 +1,7 @@
 """Finding out who is who: customers that the sources disagree on, or that have several ids."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +15,15 @@ from starhouse.plans.star import with_erp_columns
 from starhouse.plans.warehouse import Warehouse
 from starhouse.sources.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS
 
+MAX_NAME_EDITS = 2
+
 
-def source_agreement(spark: SparkSession, location: str) -> DataFrame:
+def source_agreement(spark: SparkSession, location: str, as_of: datetime | None = None) -> DataFrame:
     """Customer keys that are not in each customer table exactly once, or whose records contradict each other.
 
     The three tables are stacked and aggregated once; a join would multiply the repeated keys.
     """
-    warehouse = Warehouse.open(spark, location)
+    warehouse = Warehouse.open(spark, location, as_of)
     sources = {
         "crm_rows": warehouse.silver(CUSTOMERS).selectExpr("cst_key AS cid", "cst_gndr AS gen"),
         "demographic_rows": warehouse.silver(DEMOGRAPHICS),
@@ -53,9 +57,15 @@ def gender_sources(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def duplicate_customer_candidates(spark: SparkSession, location: str, max_edits: int = 2) -> DataFrame:
+def duplicate_customer_candidates(
+    spark: SparkSession, location: str, max_edits: int = MAX_NAME_EDITS, as_of: datetime | None = None
+) -> DataFrame:
     """Pairs of ids that are probably one person: a shared birthdate, and names ``max_edits`` apart at most."""
-    warehouse = Warehouse.open(spark, location)
+    return likely_duplicates(Warehouse.open(spark, location, as_of), max_edits)
+
+
+def likely_duplicates(warehouse: Warehouse, max_edits: int = MAX_NAME_EDITS) -> DataFrame:
+    """``duplicate_customer_candidates`` on an open warehouse."""
     name = F.upper(full_name("cst_firstname", "cst_lastname")).alias("name")
     customers = warehouse.silver(CUSTOMERS).where("cst_firstname != '' AND cst_lastname != ''")
     named = customers.select("cst_id", fold("cst_key").alias("cid"), name)
@@ -69,20 +79,9 @@ def duplicate_customer_candidates(spark: SparkSession, location: str, max_edits:
 
 
 def customer_identity_groups(spark: SparkSession, location: str) -> DataFrame:
-    """Each CRM id with the group of ids it is chained to by customer keys handed from account to account.
-
-    Each id is linked to the smallest id of each of its keys, which connects the same ids as linking
-    them all with each other would.
-    """
+    """Each CRM id with the group of ids it is chained to by customer keys handed from account to account."""
     records = Warehouse.open(spark, location).bronze(CUSTOMERS).where(present("cst_id"))
-    uses = records.select("cst_id", fold("cst_key").alias("key")).where("key != ''")
-    shared = (
-        uses.groupBy("key")
-        .agg(F.min("cst_id").alias("first_id"), F.max("cst_id").alias("last_id"))
-        .where("first_id < last_id")
-        .drop("last_id")
-    )
-    linked = connected_components(lookup(uses, shared, "key").select("cst_id", "first_id"))
+    linked = connected_components(shared_key_links(records))
     sizes = linked.groupBy(F.col("component").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
     grouped = (
         records.select(F.col("cst_id").alias("node"))
@@ -91,3 +90,15 @@ def customer_identity_groups(spark: SparkSession, location: str) -> DataFrame:
         .selectExpr("node AS customer_id", "coalesce(component, node) AS group_id")
     )
     return lookup(grouped, sizes, "group_id", linked.toDF("node", "group_id")).fillna({"group_size": 1})
+
+
+def shared_key_links(records: DataFrame) -> DataFrame:
+    """Link each raw record's id to the smallest id with the same key, which connects all who share it."""
+    uses = records.select("cst_id", fold("cst_key").alias("key")).where("key != ''")
+    shared = (
+        uses.groupBy("key")
+        .agg(F.min("cst_id").alias("first_id"), F.max("cst_id").alias("last_id"))
+        .where("first_id < last_id")
+        .drop("last_id")
+    )
+    return lookup(uses, shared, "key").select("cst_id", "first_id")

@@ -1,5 +1,7 @@
 """Profiles that show what the sources look like and what the load does to them."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,10 @@ from starhouse.operators.distributions import cumulative_histogram, median_over
 from starhouse.operators.frames import labelled, union_all
 from starhouse.operators.joins import flag_matches, lookup
 from starhouse.operators.sketches import profile_columns
+from starhouse.plans.deliveries import raw_with_deliveries
 from starhouse.plans.silver import SALES_DATES, SALES_MEASURES, cleanse_sales, with_cleansed
-from starhouse.plans.warehouse import Warehouse
+from starhouse.plans.star import by_customer, by_product, keyed_sales
+from starhouse.plans.warehouse import DIM_CUSTOMERS, DIM_PRODUCTS, Warehouse
 from starhouse.sources.schemas import CATEGORIES, DEMOGRAPHICS, FEEDS, LOCATIONS, PRODUCTS, SALES
 
 REPAIRED_COLUMNS = {
@@ -20,6 +24,9 @@ REPAIRED_COLUMNS = {
     DEMOGRAPHICS: ["bdate", "gen"],
     LOCATIONS: ["cntry"],
 }
+_RECONCILED = (
+    "source_lines fact_rows bronze_sales silver_sales gold_sales repaired_lines multiplied_lines unmatched_lines"
+).split()
 
 
 def approx_feed_profile(spark: SparkSession, location: str) -> DataFrame:
@@ -40,9 +47,9 @@ def profile_composite_key(spark: SparkSession, location: str) -> DataFrame:
     return flag_matches(linked, fold("product_number"), sold, "has_sales", keys_like=keys)
 
 
-def cleansing_impact(spark: SparkSession, location: str) -> DataFrame:
+def cleansing_impact(spark: SparkSession, location: str, as_of: datetime | None = None) -> DataFrame:
     """How many values of each repaired column the cleansing fills, clears, changes or keeps."""
-    warehouse = Warehouse.open(spark, location)
+    warehouse = Warehouse.open(spark, location, as_of)
     return union_all(
         _impact(with_cleansed(table, warehouse.bronze(table), warehouse.as_of), columns)
         for table, columns in REPAIRED_COLUMNS.items()
@@ -52,27 +59,37 @@ def cleansing_impact(spark: SparkSession, location: str) -> DataFrame:
 def reconcile_layers(spark: SparkSession, location: str) -> DataFrame:
     """Why each year's sales total differs between the layers: repaired amounts and multiplied lines.
 
-    A line's fact rows are its product matches times its customer matches, so they are counted
-    rather than built.
+    Each total is taken from its own layer; the raw one includes the orders merged since the last load.
+    If gold is not stored, a line's fact rows are counted as its product matches times its customer matches.
     """
     warehouse = Warehouse.open(spark, location)
-    customers, products = warehouse.dimensions()
-    lines = cleanse_sales(warehouse.bronze(SALES).withColumn("raw_sales", F.col("sls_sales")))
-    per_number = products.groupBy(fold("product_number")).count().toDF("number", "products")
-    per_id = customers.groupBy("customer_id").count().toDF("sls_cust_id", "customers")
-    matched = lookup(lookup(lines, per_number, {"number": fold("sls_prd_key")}), per_id, "sls_cust_id", lines)
-    copies = F.coalesce("products", F.lit(1)) * F.coalesce("customers", F.lit(1))
-    return matched.groupBy(F.year("sls_order_dt").alias("order_year")).agg(
+    year, amount = F.year("order_date").alias("order_year"), F.col("sales_amount")
+    raw = keyed_sales(cleanse_sales(raw_with_deliveries(warehouse, SALES).withColumn("stated", F.col("sls_sales"))))
+    bronze = raw.groupBy(year).agg(
         F.count("*").alias("source_lines"),
-        F.sum(copies).alias("fact_rows"),
-        sum_or_zero("raw_sales").alias("bronze_sales"),
-        sum_or_zero("sls_sales").alias("silver_sales"),
-        sum_or_zero(F.col("sls_sales") * copies).alias("gold_sales"),
-        F.count_if(~F.equal_null("raw_sales", "sls_sales")).alias("repaired_lines"),
-        F.count_if(copies > 1).alias("multiplied_lines"),
-        F.count_if(F.isnull("products") | F.isnull("customers")).alias("unmatched_lines"),
+        F.sum("stated").alias("bronze_sales"),
+        F.count_if(~amount.eqNullSafe(F.col("stated"))).alias("repaired_lines"),
     )
 
+    products, customers = (warehouse.match_counts(name) for name in (DIM_PRODUCTS, DIM_CUSTOMERS))
+    lines = keyed_sales(
+        warehouse.silver(SALES),
+        by_product(products.withColumnRenamed("matches", "products"), "products"),
+        by_customer(customers.withColumnRenamed("matches", "customers"), "customers"),
+    ).withColumn("copies", F.coalesce("products", F.lit(1)) * F.coalesce("customers", F.lit(1)))
+    of_silver = [
+        F.sum(amount).alias("silver_sales"),
+        F.count_if(F.col("copies") > 1).alias("multiplied_lines"),
+        F.count_if(F.isnull("products") | F.isnull("customers")).alias("unmatched_lines"),
+    ]
+    of_gold = [F.sum("copies").alias("fact_rows"), F.sum(amount * F.col("copies")).alias("gold_sales")]
+    if warehouse.gold_is_current:
+        fact = warehouse.fact().withColumn("copies", F.lit(1))
+        layers = [bronze, lines.groupBy(year).agg(*of_silver), fact.groupBy(year).agg(*of_gold)]
+    else:
+        layers = [bronze, lines.groupBy(year).agg(*of_silver, *of_gold)]
+    return union_all(layers).groupBy("order_year").agg(*(sum_or_zero(name).alias(name) for name in _RECONCILED))
+
 
 def price_outliers(spark: SparkSession, location: str, factor: int = 3) -> DataFrame:
     """Lines priced over ``factor`` times above or below their product's median of that year.

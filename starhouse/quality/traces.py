@@ -1,10 +1,12 @@
 """What a single cleansing rule does to the data, for checking a rule or explaining a value.
 
 Every trace has the same columns: the silver ``column_name``, a ``raw_value``, the ``cleansed_value``
-it becomes, both as text, and the ``row_count`` of that pair.
+it becomes, both as text, and the ``row_count`` of that pair. Where a rule also reads other raw
+columns, those follow.
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,8 +57,8 @@ def trace_integer_dates(spark: SparkSession, location: str) -> DataFrame:
 
 
 def trace_amount_repairs(spark: SparkSession, location: str) -> DataFrame:
-    """Stated sales amounts against the repaired ones."""
-    return _trace(spark, location, {SALES: ["sls_sales"]})
+    """Stated sales amounts against the repaired ones, with the quantity and price that explain the repair."""
+    return _trace(spark, location, {SALES: ["sls_sales"]}, inputs=["sls_quantity", "sls_price"])
 
 
 def trace_quantity_repairs(spark: SparkSession, location: str) -> DataFrame:
@@ -65,8 +67,8 @@ def trace_quantity_repairs(spark: SparkSession, location: str) -> DataFrame:
 
 
 def trace_price_repairs(spark: SparkSession, location: str) -> DataFrame:
-    """Stated prices against the repaired ones."""
-    return _trace(spark, location, {SALES: ["sls_price"]})
+    """Stated prices against the repaired ones, with the amount and quantity that explain the repair."""
+    return _trace(spark, location, {SALES: ["sls_price"]}, inputs=["sls_sales", "sls_quantity"])
 
 
 def trace_key_prefixes(spark: SparkSession, location: str) -> DataFrame:
@@ -74,9 +76,9 @@ def trace_key_prefixes(spark: SparkSession, location: str) -> DataFrame:
     return _trace(spark, location, {DEMOGRAPHICS: ["cid"]})
 
 
-def trace_future_birthdates(spark: SparkSession, location: str) -> DataFrame:
+def trace_future_birthdates(spark: SparkSession, location: str, as_of: datetime | None = None) -> DataFrame:
     """Birthdates before and after those in the future are cleared."""
-    return _trace(spark, location, {DEMOGRAPHICS: ["bdate"]})
+    return _trace(spark, location, {DEMOGRAPHICS: ["bdate"]}, as_of=as_of)
 
 
 def trace_key_separators(spark: SparkSession, location: str) -> DataFrame:
@@ -84,14 +86,20 @@ def trace_key_separators(spark: SparkSession, location: str) -> DataFrame:
     return _trace(spark, location, {LOCATIONS: ["cid"]})
 
 
-def _trace(spark: SparkSession, location: str, columns: Mapping[str, Sequence[str]]) -> DataFrame:
-    warehouse = Warehouse.open(spark, location)
+def _trace(
+    spark: SparkSession,
+    location: str,
+    columns: Mapping[str, Sequence[str]],
+    inputs: Sequence[str] = (),
+    as_of: datetime | None = None,
+) -> DataFrame:
+    warehouse, pair = Warehouse.open(spark, location, as_of), ["raw_value", "cleansed_value"]
 
     def pairs(table: str, name: str) -> DataFrame:
         rows = with_cleansed(table, warehouse.bronze(table), warehouse.as_of)
-        values = rows.select(_RAW_COLUMNS.get(name, name), f"cleansed.{name}").toDF("raw_value", "cleansed_value")
+        values = rows.select(_RAW_COLUMNS.get(name, name), f"cleansed.{name}", *inputs).toDF(*pair, *inputs)
         counted = values.groupBy(values.columns).agg(F.count("*").alias("row_count"))
-        as_text = counted.withColumns({value: F.col(value).cast("string") for value in values.columns})
+        as_text = counted.select(*(F.col(value).cast("string") for value in pair), "row_count", *inputs)
         return labelled(as_text, column_name=name)
 
     return union_all(pairs(table, name) for table, names in columns.items() for name in names)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
+from datetime import datetime
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load runs more than the default hundred generated classes, and an evicted one is compiled again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Sales are stored by month, and listing a few years of folders is not worth a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # The streams keep state per customer, which outgrows an executor's heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,6 +35,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def now(spark: SparkSession) -> datetime:
+    """The wall clock in the session's time zone."""
+    return spark.sql("VALUES (localtimestamp())").collect()[0][0]
+
+
 def concurrently(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
     """Run tasks that each start Spark jobs at the same time, and return their results in order."""
     with ThreadPoolExecutor(len(tasks) or 1) as pool:

@@ -36,12 +36,16 @@ def register_json_folder(spark: SparkSession, namespace: str, table: str, schema
 
 
 def _select(store: Store, table: str) -> str:
-    folders = store.tables[table].folders
-    if not folders:
+    version = store.tables[table]
+    if not version.folders:
         nulls = (f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in store.read(table).dtypes)
         return f"SELECT {', '.join(nulls)} LIMIT 0"
-    pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-    return f"SELECT * FROM parquet.{_quoted(f'{store.path}/{pattern}')}"
+    pattern = version.folders[0] if len(version.folders) == 1 else "{" + ",".join(version.folders) + "}"
+    rows, overrides = (f"parquet.{_quoted(f'{store.path}/{folder}')}" for folder in (pattern, version.overrides))
+    if not version.overrides:
+        return f"SELECT * FROM {rows}"
+    kept = f"SELECT kept.* FROM {rows} AS kept ANTI JOIN {overrides} USING ({_quoted(version.key)})"
+    return f"{kept} UNION ALL SELECT * FROM {overrides}"
 
 
 def _quoted(name: str) -> str:

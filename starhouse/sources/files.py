@@ -29,10 +29,9 @@ class Folder:
         entries = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
         return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The name of the last entry that matches a glob, found without fetching the others one by one."""
-        matches = self._fs.globStatus(self._at(pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def size(self, name: str) -> int:
+        """The bytes of all files under an entry."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))

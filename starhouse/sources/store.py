@@ -6,8 +6,9 @@ each table. Readers keep the folders they started with, and nothing is ever dele
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any
 from uuid import uuid4
@@ -18,7 +19,10 @@ from pyspark.sql import functions as F
 from starhouse.session import concurrently
 from starhouse.sources.files import Folder
 
-_COMMITS = "_commits"
+# A table that is appended to has its latest folders combined once there are more than this.
+MAX_FOLDERS = 16
+# Overriding rows are folded into their table once they amount to this share of it.
+_MAX_OVERRIDDEN_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -34,10 +38,15 @@ class Layout:
 
 @dataclass(frozen=True)
 class TableVersion:
-    """The columns of a table and the folders, relative to its store, that hold its rows."""
+    """The columns of a table and the folders, relative to its store, that hold its rows.
+
+    The rows in the folder ``overrides``, if there is one, take the place of those with the same ``key``.
+    """
 
     schema: str
     folders: list[str]
+    overrides: str | None = None
+    key: str | None = None
 
     def __add__(self, later: "TableVersion") -> "TableVersion":
         return TableVersion(later.schema, self.folders + later.folders)
@@ -52,19 +61,20 @@ class TableVersion:
 
 
 class Store:
-    """The tables under one folder, as last committed when the store was opened.
+    """The tables under one folder, as of commit ``number`` or else as last committed when opened.
 
     A store has one writer at a time: a commit fails if someone else has committed in between.
     ``notes`` is saved along with the tables, so a job's progress never runs ahead of its data.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, number: int | None = None):
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        latest = self._folder.last_match(f"{_COMMITS}/[0-9]*.json")
-        state = json.loads(self._folder.read_text(f"{_COMMITS}/{latest}")) if latest else {}
-        self._number: int = state.get("number", 0)
+        if number is not None and not self._folder.exists(_commit_file(number)):
+            raise ValueError(f"{self.path} has no commit {number}")
+        self.number = number or self._last_commit()
+        state = json.loads(self._folder.read_text(_commit_file(self.number))) if self.number else {}
         self.notes: dict[str, Any] = state.get("notes", {})
         self.tables = {name: TableVersion(**version) for name, version in state.get("tables", {}).items()}
 
@@ -79,6 +89,9 @@ class Store:
 
     def rows(self, version: TableVersion) -> DataFrame:
         """The rows of a version, committed or not."""
+        if version.overrides:
+            rows, overrides = self._layers(version)
+            return rows.join(overrides, version.key, "anti").select(rows.columns).union(overrides)
         if not version.folders:
             return self.spark.createDataFrame([], version.schema).limit(0)
         paths = [f"{self.path}/{folder}" for folder in version.folders]
@@ -86,7 +99,7 @@ class Store:
 
     def stage(self, table: str, rows: DataFrame, layout: Layout | None = None) -> TableVersion:
         """Write rows where no reader sees them until they are committed."""
-        folder = f"{table}/{self._number + 1:08d}-{uuid4().hex[:12]}"
+        folder = f"{table}/{self.number + 1:08d}-{uuid4().hex[:12]}"
         schema = rows.schema.toNullable().toDDL()
         if layout is None:
             rows.write.parquet(f"{self.path}/{folder}")
@@ -105,14 +118,28 @@ class Store:
     def stage_appends(self, tables: Mapping[str, DataFrame]) -> dict[str, TableVersion]:
         """Stage versions that hold each table's committed rows, if any, followed by the given ones."""
         added = self.stage_all(tables)
-        return {name: self.tables[name] + version if name in self else version for name, version in added.items()}
+        return {
+            name: self._compacted(name, self.tables[name] + version) if name in self else version
+            for name, version in added.items()
+        }
+
+    def stage_overrides(self, table: str, key: str, changes: DataFrame) -> TableVersion:
+        """Stage a version in which ``changes`` replace or add to the rows by their unique, non-null ``key``.
+
+        Only the changes are written, along with earlier ones, until they amount to a good part of the table.
+        """
+        rows, earlier = self._layers(self.tables[table])
+        staged = self.stage(table, changes.select(rows.columns).unionByName(earlier.join(changes, key, "anti")))
+        version = replace(self.tables[table], overrides=staged.folders[0], key=key)
+        is_small = self.rows(staged).count() <= _MAX_OVERRIDDEN_SHARE * rows.count()
+        return version if is_small else self.stage(table, self.rows(version))
 
     def commit(self, versions: Mapping[str, TableVersion], **notes: Any) -> None:
         """Switch the given tables to new versions and update the notes, in one step."""
-        number, tables, notes = self._number + 1, {**self.tables, **versions}, {**self.notes, **notes}
+        number, tables, notes = self.number + 1, {**self.tables, **versions}, {**self.notes, **notes}
         state = {"number": number, "notes": notes, "tables": {n: asdict(v) for n, v in tables.items()}}
-        self._folder.write_text(f"{_COMMITS}/{number:012d}.json", json.dumps(state, indent=1))
-        self._number, self.tables, self.notes = number, tables, notes
+        self._folder.write_text(_commit_file(number), json.dumps(state, indent=1))
+        self.number, self.tables, self.notes = number, tables, notes
 
     def full_refresh(self, table: str, rows: DataFrame, layout: Layout | None = None) -> None:
         """Create a table or replace all its rows. If the write fails, the old rows stay."""
@@ -120,6 +147,35 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, for a retention job to remove once nothing runs on them."""
-        used = {tuple(folder.split("/")[:2]) for version in self.tables.values() for folder in version.folders}
+        folders = (folder for version in self.tables.values() for folder in (*version.folders, version.overrides))
+        used = {tuple(folder.split("/")[:2]) for folder in folders if folder}
         written = ((table, name) for table in self._folder.names() for name in self._folder.names(table))
         return [f"{self.path}/{table}/{name}" for table, name in written if (table, name) not in used]
+
+    def _last_commit(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last one among any number."""
+        beyond = 1
+        while self._folder.exists(_commit_file(beyond)):
+            beyond *= 2
+        numbers = range(1, beyond)
+        return bisect_left(numbers, True, beyond // 2, key=lambda number: not self._folder.exists(_commit_file(number)))
+
+    def _layers(self, version: TableVersion) -> tuple[DataFrame, DataFrame]:
+        """The rows in a version's folders, and the rows that override them."""
+        overriding = TableVersion(version.schema, [version.overrides] if version.overrides else [])
+        return self.rows(TableVersion(version.schema, version.folders)), self.rows(overriding)
+
+    def _compacted(self, table: str, version: TableVersion) -> TableVersion:
+        """Combine the latest folders, up to one that outweighs them. Old rows are thus rarely rewritten."""
+        if len(version.folders) <= MAX_FOLDERS:
+            return version
+        sizes = [self._folder.size(folder) for folder in version.folders]
+        first = len(sizes) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        latest = self.rows(replace(version, folders=version.folders[first:]))
+        return replace(version, folders=version.folders[:first]) + self.stage(table, latest.hint("rebalance"))
+
+
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:012d}.json"

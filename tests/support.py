@@ -4,6 +4,7 @@ import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
+from datetime import datetime
 from io import StringIO
 from pathlib import Path
 
@@ -26,6 +27,9 @@ _ARROW_TYPES = {
 
 Record = Sequence | Mapping
 
+# The last day of the sample extracts, which the SQL statements take as today.
+TODAY = datetime(2002, 6, 30)
+
 # Makes small data take the paths that large data takes: no broadcasts, salted keys, many partitions.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -36,6 +40,8 @@ AS_IF_LARGE = {
 
 def data_folder(scale: str) -> str:
     """One of the shared extracts: ``sf0.001``, ``sf0.01`` or ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

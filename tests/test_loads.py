@@ -1,6 +1,6 @@
 """Loading the layers from CSV files, failing, resuming and running again. The feeds are made up."""
 
-from datetime import datetime
+from datetime import UTC, date, datetime
 from functools import partial
 from pathlib import Path
 from threading import Barrier
@@ -8,20 +8,21 @@ from threading import Barrier
 import pytest
 
 from starhouse.cli import main
-from starhouse.jobs import gold
+from starhouse.jobs import gold, publication
 from starhouse.jobs.audit import read_load_log
 from starhouse.jobs.bronze import feed_folders, load_bronze
 from starhouse.jobs.loading import LoadError, loading
 from starhouse.jobs.refresh import refresh_warehouse
 from starhouse.jobs.silver import rebuild_silver, resume_silver, silver_status
+from starhouse.plans import tables as layers
 from starhouse.plans.warehouse import Warehouse
 from starhouse.sources.schemas import FEEDS
 from starhouse.sources.scratch import scratch_path, scratch_scope
 from starhouse.statements import statement
 from tests.odd_data import odd_tables
-from tests.support import assert_matches_sql, bag, order_line, settings, write_extract
+from tests.support import TODAY, assert_matches_sql, bag, order_line, settings, write_extract
 
-YESTERDAY, TODAY = datetime(2002, 6, 29), datetime(2002, 6, 30)
+YESTERDAY = datetime(2002, 6, 29)
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +61,7 @@ def test_the_command_line_takes_csv_files_to_the_same_report_as_the_tables_give(
     assert "stray" in printed and "PATH_NOT_FOUND" in printed and f"{root}/bronze/crm_cust_info/" in printed
     assert run("check", "--strict") == 1
 
-    again = refresh_warehouse(Warehouse(spark, root), feed_folders(feeds))
+    again = refresh_warehouse(Warehouse(spark, root, as_of=TODAY), feed_folders(feeds))
     assert_matches_sql(again, statement("report_customers"), extract)
 
 
@@ -126,36 +127,69 @@ def test_a_wrong_location_ends_in_a_message(spark, tmp_path, capsys):
     assert "mistyped" in capsys.readouterr().err
 
 
-def test_gold_changes_as_a_whole_and_publishing_again_replaces_it(spark, tmp_path, monkeypatch):
-    def load_customers(*ids: int) -> Warehouse:
+def test_gold_follows_silver_as_a_whole_and_is_never_served_stale(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "warehouse")
+    sql = "SELECT customer_key FROM a_gold.fact_sales JOIN a_gold.dim_customers USING (customer_key)"
+
+    def load_customers(*ids: int) -> None:
         extract = write_extract(
             tmp_path / f"extract{len(ids)}",
             crm_cust_info=[{"cst_id": number} for number in ids],
             crm_sales_details=[order_line(customer=5)],
         )
-        warehouse = Warehouse(spark, str(tmp_path / "warehouse"), extract)
-        rebuild_silver(warehouse)
-        return warehouse
-
-    def buyers() -> list[tuple]:
-        sql = "SELECT customer_key FROM a_gold.fact_sales JOIN a_gold.dim_customers USING (customer_key)"
-        return bag(gold.adhoc_gold_sql(spark, str(tmp_path / "warehouse"), f"{sql} WHERE customer_id = :id", {"id": 5}))
+        rebuild_silver(Warehouse(spark, root, extract))
 
     with settings(spark, {"spark.starhouse.namespacePrefix": "a_"}):
-        gold.rebuild_gold(load_customers(5))
-        grown = load_customers(3, 5)
+        load_customers(5)
+        gold.publish_gold(spark, root)
+        load_customers(3, 5)
+        assert bag(spark.sql(sql)) == [(2,)]
+
         with monkeypatch.context() as patch, pytest.raises(LoadError, match="gold.report_products"):
-            patch.setattr(gold, "product_report", lambda *inputs: 1 / 0)
-            gold.rebuild_gold(grown)
-        assert buyers() == [(1,)]
-        gold.rebuild_gold(grown)
-        assert buyers() == [(2,)]
+            patch.setattr(publication, "product_report", lambda *inputs: 1 / 0)
+            load_customers(2, 3, 5)
+        assert bag(spark.sql(sql)) == [(2,)]
+        assert bag(layers.fact_sales(spark, root), "customer_key") == [(3,)]
+        assert bag(gold.adhoc_gold_sql(spark, root, f"{sql} WHERE customer_id = :id", {"id": 5})) == [(3,)]
 
 
-def test_the_export_has_a_folder_per_year_and_replaces_the_one_before(spark, tmp_path):
+def test_the_clock_decides_unless_a_time_is_given(spark, tmp_path, capsys):
     (tmp_path / "silver").mkdir()
-    for days, years in [([19990101, 0], ["1999", "undated"]), ([20010101, 20010202], ["2001"])]:
-        location = write_extract(tmp_path, crm_sales_details=[order_line(day=day) for day in days])
-        assert gold.export_flat_sales(spark, location).count() == 2
-        folders = Warehouse(spark, location).stores["marts"].tables["flat_sales"].folders
-        assert [folder.partition("/year=")[2] for folder in folders] == years
+    births = [date(1960, 1, 1), date(2010, 1, 1), date(9000, 1, 1)]
+    root = write_extract(
+        tmp_path,
+        crm_cust_info=[{"cst_id": n, "cst_key": f"AW{n}"} for n in range(3)],
+        erp_cust_az12=[{"cid": f"AW{n}", "bdate": day} for n, day in enumerate(births)],
+        crm_sales_details=[order_line(customer=n, day=20010101) for n in range(3)],
+    )
+    began = datetime.now(UTC).date()
+    found = bag(gold.load_customer_ages(spark, root), "birthdate", "customer_age", "recency_months", "run_date")
+    today = found[0][-1]
+    assert began <= today <= datetime.now(UTC).date()
+    months = 12 * (today.year - 2001) + today.month - 1
+    assert found == [(day, day and today.year - day.year, months, today) for day in (None, *births[:2])]
+
+    for year, known in [(1970, 1), (9001, 3)]:
+        dated = layers.silver_demographics(spark, root, datetime(year, 1, 1)).dropna(subset="bdate")
+        assert bag(dated, "bdate") == list(zip(births[:known]))
+    output = str(tmp_path / "report")
+    assert main(["query", "report_customers", "--as-of", "2002-06-30", "--warehouse", root, "--output", output]) == 0
+    assert bag(spark.read.parquet(output), "customer_age", "recency_months") == [(None, 17), (None, 17), (42, 17)]
+    assert main(["publish-gold", "--run-time", "2002-06-30", "--warehouse", root]) == 1
+    assert "after this run's time" in capsys.readouterr().err
+
+
+def test_an_export_replaces_the_one_before_at_the_same_path(spark, tmp_path):
+    output = tmp_path / "exports" / "flat"
+    for days, years in [([19990101, 0], [None, 1999]), ([20010101, 20010202], [2001, 2001])]:
+        location = write_extract(tmp_path / "extract", crm_sales_details=[order_line(day=day) for day in days])
+        assert main(["export", "--warehouse", location, "--output", str(output)]) == 0
+        assert bag(spark.read.parquet(str(output)), "order_year") == list(zip(years))
+        assert spark.read.option("recursiveFileLookup", True).parquet(str(output)).count() == 2
+        assert len(list(output.glob("order_year=*"))) == len(set(years))
+
+
+def test_an_export_refuses_a_folder_with_other_files(spark, tmp_path):
+    location = write_extract(tmp_path)
+    with pytest.raises(ValueError, match="other than an earlier export"):
+        gold.export_flat_sales(spark, location, location)

@@ -1,16 +1,18 @@
 """Merges touch only what they change, survive a stop, and can be repeated."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from starhouse.cli import main
 from starhouse.jobs import merges
+from starhouse.jobs.gold import rebuild_gold
 from starhouse.jobs.history import assign_customer_keys
 from starhouse.jobs.silver import rebuild_silver
 from starhouse.plans.warehouse import Warehouse
+from starhouse.quality.profiles import reconcile_layers
 from starhouse.sources.store import Store
-from tests.support import bag, frame, order_line, write_extract
+from tests.support import TODAY, bag, data_folder, frame, order_line, write_extract
 
 MERGES = {
     "crm_cust_info": (merges.merge_customers, "crm_cust_delta"),
@@ -19,16 +21,16 @@ MERGES = {
 }
 
 
-@pytest.mark.parametrize("table, commits", [("crm_cust_info", 1), ("crm_prd_info", 2), ("crm_sales_details", 1)])
+@pytest.mark.parametrize("table", MERGES)
 def test_a_merge_that_stops_at_its_last_commit_or_is_repeated_ends_the_same(
-    spark, odd_extract, tmp_path, monkeypatch, table, commits
+    spark, odd_extract, tmp_path, monkeypatch, table
 ):
     def merged(name: str) -> list[tuple]:
         warehouse, (merge, delivery) = Warehouse(spark, str(tmp_path / name), odd_extract), MERGES[table]
         merge(warehouse, warehouse.bronze(delivery))
         return bag(warehouse.silver(table))
 
-    allowed, commit = iter(range(commits)), Store.commit
+    allowed, commit = iter(["the first load"]), Store.commit
 
     def commit_until_stopped(*arguments, **notes) -> None:
         if next(allowed, None) is None:
@@ -48,7 +50,7 @@ def test_orders_are_replaced_whole_and_other_months_stay_as_stored(spark, tmp_pa
         crm_sales_delta=[order_line("so2 ", day=20010305)] * 2 + [order_line(None, day=20010405)],
     )
     warehouse = Warehouse.open(spark, extract)
-    rebuild_silver(warehouse, merges.merge_layouts())
+    rebuild_silver(warehouse)
     store = warehouse.stores["silver"]
     january, _, undated = store.tables["crm_sales_details"].folders
     assert bag(merges.merge_orders(warehouse, warehouse.bronze("crm_sales_delta"))) == [
@@ -80,6 +82,69 @@ def test_a_delivery_reaches_gold_from_the_command_line(spark, tmp_path):
     assert bag(spark.table("silver.crm_prd_info_quarantine"), "prd_key") == [("AB-CD-P2",)]
 
 
+def test_small_customer_deliveries_reuse_the_stored_files_until_they_add_up(spark, tmp_path):
+    warehouse = Warehouse.open(spark, write_extract(tmp_path, crm_cust_info=[{"cst_id": n} for n in range(100)]))
+    rebuild_silver(warehouse)
+    store, wanted = warehouse.stores["silver"], dict.fromkeys(range(100))
+    loaded = store.tables["crm_cust_info"].folders
+    for key, ids, is_reused in [("A", range(95, 105), True), ("B", range(99, 102), True), ("C", range(40), False)]:
+        delivery = write_extract(tmp_path / key, crm_cust_delta=[{"cst_id": n, "cst_key": key} for n in ids])
+        merges.merge_customers(warehouse, spark.read.parquet(f"{delivery}/crm_cust_delta.parquet"))
+        wanted |= dict.fromkeys(ids, key)
+        assert (store.tables["crm_cust_info"].folders == loaded) == is_reused
+        for rows in (warehouse.silver("crm_cust_info"), spark.table("silver.crm_cust_info")):
+            assert bag(rows, "cst_id", "cst_key") == list(wanted.items())
+
+
+def test_merged_layers_reconcile_and_a_reload_drops_all_three_deliveries(spark, tmp_path):
+    def silver() -> list[list[tuple]]:
+        return [bag(Warehouse(spark, str(tmp_path)).silver(table)) for table in MERGES]
+
+    rebuild_gold(Warehouse(spark, str(tmp_path), data_folder("sf0.001"), TODAY))
+    loaded = silver()
+    report = bag(merges.merge_and_publish(spark, str(tmp_path), datetime(2002, 7, 31)))
+    assert all(after != before for after, before in zip(silver(), loaded, strict=True))
+    assert bag(merges.merge_and_publish(spark, str(tmp_path), datetime(2002, 7, 31))) == report
+
+    totals = reconcile_layers(spark, str(tmp_path)).groupBy()
+    stored = "SELECT count(*), sum({}) FROM {}".format
+    assert bag(totals.sum("fact_rows", "gold_sales")) == bag(spark.sql(stored("sales_amount", "gold.fact_sales")))
+    lines = spark.sql(stored("sls_sales", "silver.crm_sales_details"))
+    assert bag(totals.sum("source_lines", "silver_sales")) == bag(lines)
+
+    rebuild_silver(Warehouse(spark, str(tmp_path), as_of=TODAY))
+    assert silver() == loaded
+    output = str(tmp_path / "changes")
+    assert main(["changes", "--before", "1", "--warehouse", str(tmp_path), "--output", output]) == 0
+    assert spark.read.parquet(output).isEmpty()
+
+
+def test_deliveries_match_old_sales_anew_and_shifted_keys_are_no_change(spark, tmp_path):
+    kept, short = order_line("SO1", customer=5), order_line("SO3", customer=5)
+    location = write_extract(
+        tmp_path,
+        crm_cust_info=[{"cst_id": 5, "cst_key": "AW5"}, {"cst_id": 6}],
+        erp_cust_az12=[{"cid": "AW5", "bdate": date(2002, 7, 15)}],
+        crm_prd_info=[{"prd_id": 1, "prd_key": "AB-CD-P1"}, {"prd_id": 2, "prd_key": "AB-CD-p2 "}],
+        crm_sales_details=[kept, order_line("SO2", customer=1, price=7), short, short, short],
+        crm_cust_delta=[{"cst_id": 1}, {"cst_id": 6, "cst_firstname": "Al"}],
+        crm_prd_delta=[{"prd_id": 2, "prd_key": "AB-CD-P0"}],
+        crm_sales_delta=[kept, short],
+    )
+    dates = {"as_of": datetime(2002, 7, 31), "loaded_at": TODAY}
+    report = merges.merge_and_publish(spark, location, **dates)
+    figures = ["customer_key", "customer_age", "total_sales", "recency_months"]
+    assert bag(report, *figures) == [(1, None, 7, 18), (2, None, 20, 18)]
+    assert bag(merges.star_changes(spark, location, **dates)) == [
+        ("dim_customers", "1", "added", 0, 1, 0, 1),
+        ("dim_customers", "6", "changed", 1, 1, 1, 1),
+        ("dim_products", "P0", "added", 0, 1, 0, 1),
+        ("dim_products", "P2", "removed", 1, 0, 1, 0),
+        ("fact_sales", "SO2", "changed", 1, 1, 1, 1),
+        ("fact_sales", "SO3", "changed", 3, 1, 2, 0),
+    ]
+
+
 def test_stable_keys_never_change_and_a_repeated_load_assigns_nothing(spark, tmp_path):
     def load(*ids: int | None) -> list[tuple]:
         return bag(assign_customer_keys(Warehouse(spark, str(tmp_path)), frame(spark, "cst_id bigint", zip(ids))))

@@ -1,6 +1,8 @@
 """Properties of the physical plans that decide whether they hold up on large data."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -8,22 +10,31 @@ from pyspark.sql import DataFrameWriter
 from starhouse.analytics import products, trends
 from starhouse.jobs.gold import rebuild_gold
 from starhouse.plans import tables
+from starhouse.plans.star import sales_fact
 from starhouse.plans.warehouse import Warehouse
-from tests.support import AS_IF_LARGE, data_folder, plan_of, settings
+from tests.support import AS_IF_LARGE, TODAY, data_folder, plan_of, settings
 
 
-@pytest.fixture(scope="module")
-def built(spark, tmp_path_factory) -> tuple[str, list[str]]:
-    """A warehouse built as if it were large, and the plan of everything written on the way."""
-    root, plans, write = str(tmp_path_factory.mktemp("warehouse")), [], DataFrameWriter.parquet
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The plan of everything that the block writes."""
+    plans, write = [], DataFrameWriter.parquet
 
     def record(writer: DataFrameWriter, path: str) -> None:
         plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
         write(writer, path)
 
-    with pytest.MonkeyPatch.context() as patch, settings(spark, AS_IF_LARGE):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", record)
-        rebuild_gold(Warehouse(spark, root, data_folder("sf0.001")))
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def built(spark, tmp_path_factory) -> tuple[str, list[str]]:
+    """A warehouse built as if it were large, and the plan of everything written on the way."""
+    root = str(tmp_path_factory.mktemp("warehouse"))
+    with written_plans() as plans, settings(spark, AS_IF_LARGE):
+        rebuild_gold(Warehouse(spark, root, data_folder("sf0.001"), TODAY))
     return root, plans
 
 
@@ -52,3 +63,29 @@ def test_the_customer_report_aggregates_before_it_joins(spark, built):
 
 def test_top_products_are_cut_before_the_window_shuffle(spark, built):
     assert re.search(r"WindowGroupLimit .*, 10, Partial", plan_of(products.top_products_by_country(spark, built[0])))
+
+
+def test_current_reports_are_read_as_stored(spark, built):
+    for report in (tables.report_customers, tables.report_products):
+        assert "Aggregate" not in plan_of(report(spark, built[0], TODAY))
+
+
+def test_a_large_fact_scans_the_sales_twice_and_rewrites_no_dimension(spark, built, as_if_large):
+    warehouse = Warehouse(spark, built[0])
+    with written_plans() as plans:
+        fact = sales_fact(warehouse.silver("crm_sales_details"), *warehouse.dimensions())
+    assert len(re.findall(r"FileScan parquet \[sls_", "".join([*plans, plan_of(fact)]))) == 2
+    assert not any("customer_key" in plan or "product_key" in plan for plan in plans)
+
+
+def test_daily_sales_of_an_extract_look_up_only_repeated_keys(spark):
+    with written_plans() as plans:
+        plan = plan_of(trends.sales_by_day(spark, data_folder("sf0.001")))
+    assert len(re.findall(r"matches#\d+L > 1", "".join([*plans, plan]))) == 2
+    assert "customer_key" not in plan and "product_key" not in plan
+
+
+def test_cost_bands_sort_no_dimension(spark):
+    with written_plans() as plans:
+        plan = plan_of(products.product_cost_bands(spark, data_folder("sf0.001")))
+    assert not plans and re.findall(r"rangepartitioning\((\w+)", plan) == ["cost_range"]

@@ -85,3 +85,15 @@ def test_a_cluster_must_name_a_shared_folder():
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster({}))
+
+
+def test_appends_are_compacted_and_every_commit_can_be_opened(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starhouse.sources.store.MAX_FOLDERS", 3)
+    Store(spark, str(tmp_path)).full_refresh("t", spark.range(-50_000, 0))
+    for step in range(8):
+        store = Store(spark, str(tmp_path))
+        assert store.number == step + 1
+        store.commit(store.stage_appends({"t": spark.range(step, step + 1, numPartitions=1)}))
+    (large,) = Store(spark, str(tmp_path), 1).tables["t"].folders
+    assert large in store.tables["t"].folders and len(store.tables["t"].folders) <= 3
+    assert bag(store.read("t").where("id >= -1")) == list(zip(range(-1, 8)))
