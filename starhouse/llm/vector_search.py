@@ -11,6 +11,7 @@ is broadcast.
 """
 
 from collections.abc import Iterator
+from math import prod
 from typing import Literal
 
 import numpy as np
@@ -83,7 +84,7 @@ def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
 def _usable(rows: DataFrame, id_column: str, vector_column: str, kind: str) -> DataFrame:
     vector = F.col(vector_column).cast(f"array<{kind}>")
     picked = rows.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector"))
-    return picked.where(F.col("id").isNotNull() & F.forall("vector", lambda x: F.abs(x) < float("inf")))
+    return picked.where(F.col("id").isNotNull() & F.forall("vector", lambda x: (x > -np.inf) & (x < np.inf)))
 
 
 def _blocks(side: DataFrame, block_values: int) -> int:
@@ -100,8 +101,6 @@ class _Block:
         self.vectors = np.zeros((len(lists), dimensions), values.dtype)
         self.vectors[expand(lists.value_lengths().to_numpy())] = values
         self.norms = np.linalg.norm(self.vectors, axis=1)
-        if values.dtype.kind == "i" and self.norms.max() >= 2**30:
-            raise OverflowError("the scores of integer vectors this long may not fit in 64 bits")
         lengths = [2 * 4**level for level in reversed(range(max(dimensions.bit_length() // 2, 1)))]
         self.levels = [segment_statistics(self.vectors, length) for length in lengths]
 
@@ -112,6 +111,9 @@ def _search_tile(left: pa.Table, right: pa.Table, k: int, metric: Metric, skip_o
         return schema.empty_table()
     dimensions = max(1, *(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (left, right)))
     queries, candidates = _Block(left, dimensions), _Block(right, dimensions)
+    longest = (queries.norms.max(), candidates.norms.max())
+    if queries.vectors.dtype.kind == "i" and (sum(longest) ** 2 if metric == "euclidean" else prod(longest)) >= 2**63:
+        raise OverflowError("the scores of integer vectors this long may not fit in 64 bits")
     groups = np.array_split(np.arange(len(queries.ids)), len(queries.ids) // _QUERIES_AT_ONCE + 1)
     found = [_search(queries, candidates, group, k, metric, skip_own_id) for group in groups]
     query, candidate, score = map(np.concatenate, zip(*found, strict=True))
