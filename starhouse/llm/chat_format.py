@@ -24,7 +24,7 @@ class ChatTemplate:
     """Markers, none of which may contain another or begin with a digit, ``&``, ``#`` or ``;``.
 
     ``frames`` gives the opening and closing marker of each known role. Any other role is written out
-    between the first two markers of ``named``. A character is escaped as its decimal reference,
+    between the first two markers of ``named``. A character is escaped as its decimal entity,
     such as ``&#60;`` for ``<``.
     """
 
@@ -65,7 +65,7 @@ class ChatTemplate:
         return F.when(formatted.startswith(self.begin), turns)
 
     def unescape(self, body: Column) -> Column:
-        return _replace_all(body, [(_reference(character), character) for character in reversed(self._escapable)])
+        return _replace_all(body, [(_entity(character), character) for character in reversed(self._escapable)])
 
     @property
     def _escapable(self) -> list[str]:
@@ -73,8 +73,8 @@ class ChatTemplate:
 
     def _escape(self, text: Column, level: int) -> Column:
         """Escape nothing; control strings and what looks like an escape; or all characters that may begin either."""
-        conflicts = ([], [*map(_reference, self._escapable), *self.control_strings], self._escapable)[level]
-        return _replace_all(text, [(conflict, _reference(conflict[0]) + conflict[1:]) for conflict in conflicts])
+        conflicts = ([], [*map(_entity, self._escapable), *self.control_strings], self._escapable)[level]
+        return _replace_all(text, [(conflict, _entity(conflict[0]) + conflict[1:]) for conflict in conflicts])
 
     def _frame(self, role: Column, written_role: Column, body: Column) -> Column:
         def marker(side: int, otherwise: Column) -> Column:
@@ -178,7 +178,7 @@ def masked_texts(formatted: Column, loss_spans: Column, template: ChatTemplate)
     return let(formatted.cast("binary"), cut)
 
 
-def _reference(character: str) -> str:
+def _entity(character: str) -> str:
     return f"&#{ord(character)};"
 
 

@@ -82,6 +82,7 @@ class _BlockReader(HTMLParser):
         self._texts: list[str] = []
         self._inline_tags: list[str] = []
         self._link_chars = 0
+        self._text_zone = _Zone.BODY
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
