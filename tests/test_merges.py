@@ -1,7 +1,9 @@
 """Merges touch only what they change, survive a stop, and can be repeated."""
 
+from collections import Counter, defaultdict
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from starhouse.cli import main
@@ -12,7 +14,9 @@ from starhouse.jobs.silver import rebuild_silver
 from starhouse.plans.warehouse import Warehouse
 from starhouse.quality.profiles import reconcile_layers
 from starhouse.sources.store import Store
-from tests.support import TODAY, bag, data_folder, frame, order_line, write_extract
+from starhouse.statements import standalone, statement
+from tests.odd_data import odd_tables
+from tests.support import TODAY, assert_matches_sql, bag, data_folder, duckdb_on, frame, order_line, write_extract
 
 MERGES = {
     "crm_cust_info": (merges.merge_customers, "crm_cust_delta"),
@@ -145,6 +149,21 @@ def test_deliveries_match_old_sales_anew_and_shifted_keys_are_no_change(spark, t
     ]
 
 
+def test_merging_and_publishing_equals_a_load_of_the_merged_raw_tables(spark, odd_extract, tmp_path):
+    merged, dates = write_extract(tmp_path, **odd_tables()), {"as_of": datetime(2002, 7, 31), "loaded_at": TODAY}
+    for table, name in zip(MERGES, ["merged_raw_customers", "merged_raw_products", "merged_raw_sales"], strict=True):
+        pq.write_table(duckdb_on(odd_extract).sql(statement(name)).to_arrow_table(), f"{merged}/{table}.parquet")
+    a_month_later = standalone("SELECT * REPLACE (recency_months + 1 AS recency_months) FROM report_customers")
+    assert_matches_sql(merges.merge_and_publish(spark, odd_extract, **dates), a_month_later, merged)
+
+    rows = defaultdict(lambda: (Counter(), Counter()))
+    for side, extract in enumerate([odd_extract, merged]):
+        for name, key, content in duckdb_on(extract).sql(statement("star_without_keys")).fetchall():
+            rows[name, key][side][content] += 1
+    wanted = [(*key, *map(Counter.total, (a, b, a - b, b - a))) for key, (a, b) in rows.items() if a != b]
+    assert bag(merges.star_changes(spark, odd_extract, **dates).drop("change_type")) == bag(wanted)
+
+
 def test_stable_keys_never_change_and_a_repeated_load_assigns_nothing(spark, tmp_path):
     def load(*ids: int | None) -> list[tuple]:
         return bag(assign_customer_keys(Warehouse(spark, str(tmp_path)), frame(spark, "cst_id bigint", zip(ids))))
