@@ -25,7 +25,7 @@ from starhouse.llm.tasks import Batches, id_and_text, map_batches, split_by_ids,
 from starhouse.operators.graphs import connected_components
 from starhouse.operators.joins import lookup
 
-_BATCH_BYTES = 2**21
+_BATCH_BYTES = 2**20
 _BLOCK_SHINGLES = 500_000
 _MATRIX_CELLS = 2**22
 _ENVOYS = 16
@@ -204,12 +204,15 @@ def _similar_pairs(sets: pa.Array, threshold: Fraction) -> tuple[np.ndarray, np.
     row, column = (np.cumsum(may_link) - 1)[row[counted]], (np.cumsum(uses > 1) - 1)[column[counted]]
 
     sizes, columns = sizes[may_link], int(column.max(initial=-1)) + 1
-    shared = np.zeros((len(sizes), len(sizes)), np.int64)
+    shared = np.zeros((len(sizes), len(sizes)), np.int32)
     step = _MATRIX_CELLS // max(len(sizes), 1)
     for first in range(0, columns, step):
         here = (first <= column) & (column < first + step)
         holds = np.zeros((len(sizes), min(step, columns - first)), np.float32)
         holds[row[here], column[here] - first] = 1
         shared += (holds @ holds.T).astype(np.int32)
-    union = sizes[:, None] + sizes - shared
-    return np.flatnonzero(may_link), shared * threshold.denominator >= union * threshold.numerator
+    linked = np.empty(shared.shape, bool)
+    for first, size in enumerate(sizes):
+        overlap = shared[first].astype(np.int64)
+        linked[first] = overlap * threshold.denominator >= (size + sizes - overlap) * threshold.numerator
+    return np.flatnonzero(may_link), linked

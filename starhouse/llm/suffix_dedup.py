@@ -119,9 +119,12 @@ def _fragments(batches: Batches, window: int) -> Iterator[_Fragments]:
     """All windows of all texts, a chunk at a time. A long text is spread over overlapping chunks."""
     for batch in batches:
         data, bounds = flat_bytes(batch["text"])
-        ids = batch["id"].to_numpy()
-        for first in range(0, len(data) - window + 1, _CHUNK_BYTES):
-            chunk, edges = data[first : first + _CHUNK_BYTES + window - 1], bounds - first
+        ids, windows = batch["id"].to_numpy(), len(data) - window + 1
+        if windows < 1:
+            continue
+        step = windows // max(round(windows / _CHUNK_BYTES), 1) + 1
+        for first in range(0, windows, step):
+            chunk, edges = data[first : first + step + window - 1], bounds - first
             anchors = _anchors(chunk, window)
             cuts = np.sort(np.concatenate([run_starts(anchors), edges, edges - window + 1]).clip(0, len(anchors)))
             cuts = cuts[run_starts(cuts)]

@@ -13,7 +13,11 @@ from starhouse.sources.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes at a time. A larger batch would only be buffered, in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 # What a row costs besides its text, so that masses of empty texts also count towards a task's load.
 ROW_BYTES = 32
 
@@ -54,9 +58,11 @@ def let_workers_import(spark: SparkSession) -> None:
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared scratch folder, and free the shuffle files that led to them at once."""
     conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
+    before = {name: conf.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            conf.set(name, value)
         return materialize(rows)
     finally:
-        conf.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            conf.set(name, value)

@@ -65,6 +65,15 @@ def test_text_longer_than_a_chunk(spark):
     assert bag(found, "doc_id", "removed") == [(1, []), (2, [(start, start + 50)]), (3, [(0, 60)])]
 
 
+def test_chunks_hold_every_window_once(monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "_CHUNK_BYTES", 100)
+    texts = [prose(0, 200), "", "short", prose(1, 30)]
+    chunks = suffix_dedup._fragments([pa.record_batch({"id": range(4), "text": texts})], 50)
+    windows = [chunk.divided(50, 1) for chunk in chunks]
+    found = [place for single in windows for place in zip(single.owner, single.offset, strict=True)]
+    assert found == [(n, offset) for n, text in enumerate(texts) for offset in range(len(text) - 49)]
+
+
 def test_windows_of_a_common_anchor_are_spread_over_the_buckets(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "_SAMPLED_SHARE", 0.2)
     rows = [(n, f"{prose(n, 4)} a line that stands in every document {prose(-n - 9000, 4)}") for n in range(3000)]
