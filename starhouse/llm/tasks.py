@@ -43,8 +43,14 @@ def split_by_ids(rows: DataFrame, id_column: str, ids: DataFrame) -> tuple[DataF
 
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow``, after which a worker hands back the memory that Arrow would keep while it idles."""
+
+    def run(batches: Batches) -> Batches:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+
     let_workers_import(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def let_workers_import(spark: SparkSession) -> None:
