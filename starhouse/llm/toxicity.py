@@ -5,14 +5,16 @@ is compressed with both, and its *gain* is the number of bytes that the toxic di
 the other. The largest gain is turned into a probability, calibrated on examples that the
 dictionaries have not seen.
 
-Two things make a few words in a long text measurable. Words and their stems are spelled as
-fixed-width codes before compression, so that a match is always a whole word or stem. And the
-dictionaries are trained against each other: both hold the words that are frequent everywhere, and
-each adds a greedy cover of its own examples by the words that set them apart.
+Three things make a few words in a long text measurable. Words and their stems are spelled as
+fixed-width codes before compression, so that a match is always a whole word or stem. A word's first
+repeats in a window get codes of their own, since they would otherwise match the window itself and
+count for nothing. And the dictionaries are trained against each other: both hold the words that are
+frequent everywhere, and each adds a greedy cover of its own examples by the words that set them apart.
 """
 
 from collections import Counter
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from math import fsum
 from string import punctuation
@@ -30,16 +32,20 @@ from starhouse.llm.arrays import (
     expand,
     flat_bytes,
     lists_of,
+    run_starts,
     slices,
     small_batches,
     split_words,
 )
 from starhouse.llm.hashing import HashedText, mix
 from starhouse.llm.tasks import Batches, id_and_text, let_workers_import, map_batches, store
+from starhouse.operators.frames import union_all
+from starhouse.session import concurrently
 
-_BATCH_BYTES = 2**21
+_BATCH_BYTES = 2**20
 _WINDOW_CODES = 512
 _STEM_BYTES = (5, 7)
+_COUNTED_REPEATS = 3
 # zstandard looks for no match in the last bytes of its input, and drops all matches if they save too little.
 _PADDING = bytes(128)
 _PUNCTUATION_TO_SPACE = np.frombuffer(bytes.maketrans(punctuation.encode(), b" " * len(punctuation)), np.uint8)
@@ -74,8 +80,7 @@ class Dictionaries:
             gains, lengths = np.zeros(len(texts)), np.zeros(len(texts))
             for rows in slices(texts, _BATCH_BYTES):
                 codes, bounds = _spell(texts[rows])
-                text, window = expand(-(-np.diff(bounds) // _WINDOW_CODES))
-                cuts = np.append(bounds[text] + window * _WINDOW_CODES, len(codes))
+                codes, cuts, text = _in_windows(codes, bounds)
                 windows = (codes[start:stop].tobytes() + _PADDING for start, stop in pairwise(cuts))
                 saved = [len(ordinary.compress(window)) - len(toxic.compress(window)) for window in windows]
                 np.maximum.at(gains[rows], text, saved)
@@ -123,15 +128,21 @@ def train_toxicity(
     toxic, ordinary = (
         verdicts.where(F.col("toxic") == kind).orderBy(F.xxhash64("id")).limit(max_examples) for kind in (True, False)
     )
-    examples = store(_distinct_examples(texts.join(F.broadcast(toxic.union(ordinary)), "id")))
-
-    is_held_out = F.pmod(F.xxhash64("family"), F.lit(_CALIBRATION_FOLDS)) == 0
-    trial = _train_dictionaries(examples.where(~is_held_out))
-    outcomes = examples.where(is_held_out).select(trial.evidence("text"), "toxic").collect()
+    examples = _distinct_examples(texts.join(F.broadcast(toxic.union(ordinary)), "id"))
+    examples = store(examples.withColumn("fold", F.pmod(F.xxhash64("family"), F.lit(_CALIBRATION_FOLDS))))
+
+    folds = range(_CALIBRATION_FOLDS)
+    train = partial(_train_dictionaries, examples, _word_counts(examples))
+    choices = [list(folds), *([fold for fold in folds if fold != left_out] for left_out in folds)]
+    dictionaries, *trials = concurrently(docs.sparkSession, *(partial(train, chosen) for chosen in choices))
+    outcomes = union_all(
+        examples.where(F.col("fold") == left_out).select(trial.evidence("text").alias("evidence"), "toxic")
+        for left_out, trial in enumerate(trials)
+    ).collect()
     # The weights undo the effect of sampling on the balance of the classes.
     weights = {kind: max(count / max_examples, 1) for kind, count in verdicts.groupBy("toxic").count().collect()}
     curve = _calibrate([(1, *evidence, kind, weights[kind]) for evidence, kind in outcomes])
-    return ToxicityModel(_train_dictionaries(examples), *curve)
+    return ToxicityModel(dictionaries, *curve)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text_column: str = "text") -> DataFrame:
@@ -154,6 +165,17 @@ def _spell(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return spelled.flatten().to_numpy(), bounds_of(counts[words.index])[words.bounds]
 
 
+def _in_windows(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The codes respelled by how often their window has had them, the windows' bounds, and the text of each."""
+    text, place = expand(-(-np.diff(bounds) // _WINDOW_CODES))
+    cuts = np.append(bounds[text] + place * _WINDOW_CODES, len(codes))
+    keys = codes + expand(np.diff(cuts))[0].astype(np.uint64)
+    order = np.argsort(keys, kind="stable")
+    repeats = np.empty_like(codes)
+    repeats[order] = expand(np.diff(run_starts(keys[order]), append=len(keys)))[1]
+    return mix(codes + np.minimum(repeats, _COUNTED_REPEATS)), cuts, text
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     parameters = zstandard.ZstdCompressionParameters(
@@ -171,7 +193,8 @@ def _distinct_examples(labelled: DataFrame) -> DataFrame:
             codes, bounds = _spell(batch["text"])
             texts = [codes[start:stop].view(np.int64) for start, stop in pairwise(bounds)]
             families = [mix(np.convolve(text, np.arange(1, 16, 2))).min() if len(text) else 0 for text in texts]
-            words = pa.array([np.unique(text) for text in texts], pa.list_(pa.int64()))
+            counted = _in_windows(codes, bounds)[0].view(np.int64)
+            words = pa.array([np.unique(counted[start:stop]) for start, stop in pairwise(bounds)], pa.list_(pa.int64()))
             family = pa.array(np.array(families, np.uint64).view(np.int64))
             yield batch.append_column("family", family).append_column("words", words)
 
@@ -180,11 +203,27 @@ def _distinct_examples(labelled: DataFrame) -> DataFrame:
     return described.withColumn("place", place).where("place = 1").drop("place")
 
 
-def _train_dictionaries(examples: DataFrame) -> Dictionaries:
+def _word_counts(examples: DataFrame) -> DataFrame:
+    """For each word that recurs: how many ``toxic`` and how many ``ordinary`` examples hold it, fold by fold."""
+
+    def per_fold(kind: bool) -> Column:
+        is_kind = F.col("toxic") == kind
+        return F.array(*(F.count_if(is_kind & (F.col("fold") == fold)) for fold in range(_CALIBRATION_FOLDS)))
+
+    uses = examples.select("toxic", "fold", F.explode("words").alias("word"))
+    recurs = (F.count("*") >= _MIN_EXAMPLES).alias("recurs")
+    counts = uses.groupBy("word").agg(per_fold(True).alias("toxic"), per_fold(False).alias("ordinary"), recurs)
+    return store(counts.where("recurs").drop("recurs"))
+
+
+def _train_dictionaries(examples: DataFrame, word_counts: DataFrame, folds: list[int]) -> Dictionaries:
+    """Dictionaries that know only the examples of the given folds."""
+    examples = examples.where(F.col("fold").isin(folds))
     sizes = dict(examples.groupBy("toxic").count().collect())
     uses = examples.select("id", "toxic", F.explode("words").alias("word"))
-    counts = uses.groupBy("word").agg(F.count_if("toxic").alias("in_toxic"), F.count("*").alias("in_all"))
-    counts = store(counts.where(F.col("in_all") >= _MIN_EXAMPLES))
+    in_toxic, in_ordinary = (sum(F.col(kind)[fold] for fold in folds) for kind in ("toxic", "ordinary"))
+    counts = word_counts.select("word", in_toxic.alias("in_toxic"), (in_toxic + in_ordinary).alias("in_all"))
+    counts = counts.where(F.col("in_all") >= _MIN_EXAMPLES)
     found_in = {True: F.col("in_toxic"), False: F.col("in_all") - F.col("in_toxic")}
 
     def marks(kind: bool) -> Column:

@@ -41,6 +41,13 @@ def test_one_insult_is_found_anywhere_in_a_long_text(spark, model):
     assert bag(kept, "doc_id") == [(None,), (None,), *((n,) for n in range(len(clean)))]
 
 
+def test_a_word_can_be_harmless_once_and_toxic_when_repeated(spark):
+    docs = documents(spark, [(n, remark(n, 40, "plonk " * (3 if n < 100 else 1))) for n in range(400)])
+    learned = train_toxicity(docs, labels(spark, [(n, int(n < 100)) for n in range(400)]))
+    unseen = documents(spark, [(1, remark(1001, 40, "plonk")), (2, f"Plonk! {remark(1002, 40, 'plonk')} plonk")])
+    assert bag(drop_toxic(unseen, learned, 0.7), "doc_id") == [(1,)]
+
+
 def test_empty_table(spark, model):
     assert drop_toxic(documents(spark, []), model, 0.7).count() == 0
 
@@ -73,6 +80,5 @@ def test_held_out_documents_are_ranked_well_and_clean_ones_pass(held_out):
     assert held_out.predicted[~toxic].mean() < 0.01
 
 
-@pytest.mark.xfail(strict=True, reason="recall is 0.87 with only 300 toxic examples to learn from")
 def test_held_out_recall(held_out):
     assert held_out.predicted[held_out.toxic == 1].mean() > 0.9
