@@ -8,6 +8,9 @@ and a window equal to one of a smaller id is removed.
 
 Buckets stay small under skew. Copies of a fragment are settled before the shuffle, and windows
 whose anchor is very common are dealt out by their own hash.
+
+Fragments overlap, and compress the worse the more buckets there are. So the anchors are taken in a
+few passes, each of which frees its shuffle files before the next begins.
 """
 
 from collections.abc import Iterator
@@ -26,6 +29,7 @@ from starhouse.llm.arrays import bounds_of, byte_strings, expand, flat_bytes, li
 from starhouse.llm.hashing import HashedText, mix
 from starhouse.llm.suffix_sort import MAX_DEPTH, smallest_owners
 from starhouse.llm.tasks import Batches, id_and_text, map_batches, shards_for, store
+from starhouse.operators.frames import union_all
 
 _CHUNK_BYTES = 2**21
 # Anchors are found in stretches small enough to stay in the processor's cache.
@@ -43,12 +47,15 @@ def remove_repeats(
     bucket_bytes: int = 2**20,
     id_column: str = "doc_id",
     text_column: str = "text",
+    passes: int = 3,
 ) -> DataFrame:
     """Remove every byte covered by ``min_length`` bytes that also occur in a document with a smaller id.
 
     Returns per row its id, ``n_bytes``, the maximal ``removed`` spans (``start`` and ``stop`` in the
     UTF-8 bytes) and the ``kept`` bytes, in which a character may be cut. Matches never cross
     documents and are judged on the input. A task sorts the suffixes of about ``bucket_bytes`` of text.
+    Each of the ``passes`` reads all texts and shuffles its share of the suffixes: more passes need less
+    disk, and give the same result.
 
     A null text is empty, and a text shorter than ``min_length`` stays whole. An id stands for one
     text: a repeated row gets the same result each time and takes nothing from itself. A row with a
@@ -56,15 +63,22 @@ def remove_repeats(
     """
     if not 1 <= min_length <= MAX_DEPTH // 2:
         raise ValueError(f"min_length must be between 1 and {MAX_DEPTH // 2}")
+    if passes < 1:
+        raise ValueError("passes must be at least 1")
     texts = id_and_text(docs, id_column, text_column)
     named = texts.where(F.col("id").isNotNull())
     common = _common_anchors(named, min_length, bucket_bytes)
-    deal = partial(_deal_fragments, window=min_length, buckets=shards_for(named, bucket_bytes), common=common)
-    spans = store(
-        map_batches(named, deal, "bucket long, headers binary, text binary, id long, start int, stop int")
-        .groupBy("bucket")
-        .applyInArrow(lambda rows: _repeats_in_bucket(rows, min_length), "id long, start int, stop int")
-    )
+    buckets = shards_for(named, bucket_bytes * passes)
+
+    def repeats_in_pass(turn: int) -> DataFrame:
+        deal = partial(_deal_fragments, window=min_length, buckets=buckets, common=common, passes=passes, turn=turn)
+        return store(
+            map_batches(named, deal, "bucket long, headers binary, text binary, id long, start int, stop int")
+            .groupBy("bucket")
+            .applyInArrow(lambda rows: _repeats_in_bucket(rows, min_length), "id long, start int, stop int")
+        )
+
+    spans = union_all(repeats_in_pass(turn) for turn in range(passes))
     per_document = spans.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     schema = "id long, n_bytes long, removed array<struct<start: int, stop: int>>, kept binary"
     return map_batches(texts.join(per_document, "id", "left"), _cut_out, schema).withColumnRenamed("id", id_column)
@@ -148,10 +162,10 @@ def _anchors(data: np.ndarray, window: int) -> np.ndarray:
     return anchors
 
 
-def _deal_fragments(batches: Batches, window: int, buckets: int, common: np.ndarray) -> Batches:
-    """Rows for the buckets: parcels of fragments, and spans that are already known to be repeats."""
+def _deal_fragments(batches: Batches, window: int, buckets: int, common: np.ndarray, passes: int, turn: int) -> Batches:
+    """Rows for the buckets of one pass: parcels of fragments, and spans that are already known to be repeats."""
     for fragments in _fragments(batches, window):
-        fragments, spans = fragments.settled()
+        fragments, spans = fragments[mix(fragments.anchor) % passes == turn].settled()
         if (is_common := np.isin(fragments.anchor, common)).any():
             singles = fragments.divided(window, np.where(is_common, 1, window))
             own_hash = mix(singles.text.hashes(singles.start, window))

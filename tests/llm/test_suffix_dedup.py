@@ -48,14 +48,15 @@ def test_common_extensions_stop_at_the_first_difference_or_the_depth():
     assert list(common_extensions(text, np.array([0, 0, 0]), np.array([3, 3, 1]), np.array([6, 4, 3]))) == [5, 4, 0]
 
 
-@pytest.mark.parametrize("length", [1, 7, 50])
-def test_matches_brute_force(spark, length):
+@pytest.mark.parametrize(("length", "passes"), [(1, 3), (7, 2), (50, 1), (50, 3)])
+def test_matches_brute_force(spark, length, passes):
     base, passage = prose(0, 400), prose(1, 60)
     texts = [*ODD_TEXTS, base, base, "ab" * 500, "ba" * 30, "é" * 40, "xé" + "é" * 30, "a" * 70, passage * 3]
     texts += [edited(base, seed, 8) for seed in range(20)] + [f"{prose(n, 9)}{passage[n:]}" for n in range(2, 40)]
     texts += [f"<{base[100 : 100 + size]}>" for size in (49, 50, 51)] + [base[200:230], base[230:260]]
     rows = [(37 * n % 101 - 50, text) for n, text in enumerate(texts)]
-    assert bag(remove_repeats(documents(spark, rows), length, bucket_bytes=5000)) == brute_force(rows, length)
+    found = remove_repeats(documents(spark, rows), length, bucket_bytes=5000, passes=passes)
+    assert bag(found) == brute_force(rows, length)
 
 
 def test_text_longer_than_a_chunk(spark):
@@ -82,7 +83,7 @@ def test_windows_of_a_common_anchor_are_spread_over_the_buckets(spark, monkeypat
 
     common = suffix_dedup._common_anchors(id_and_text(docs, "doc_id", "text"), 50, bucket_bytes)
     batch = pa.record_batch(list(zip(*rows, strict=True)), ["id", "text"])
-    (dealt,) = suffix_dedup._deal_fragments([batch], 50, 32, common)
+    (dealt,) = suffix_dedup._deal_fragments([batch], 50, 32, common, passes=1, turn=0)
     sizes = [len(parcel) for parcel in dealt["text"].drop_null().to_pylist()]
     assert max(sizes) < 2 * np.mean(sizes)
 
