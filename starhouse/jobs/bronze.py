@@ -13,6 +13,7 @@ from starhouse.jobs.loading import loading
 from starhouse.operators.frames import labelled, null_cells, union_all
 from starhouse.operators.joins import lookup
 from starhouse.plans.warehouse import AUDIT, BRONZE, Warehouse
+from starhouse.session import concurrently
 from starhouse.sources.feeds import FIRST_DATA_LINE, MAX_BAD_LINES, judge_lines, read_feed
 from starhouse.sources.schemas import FEED_LINES, FEEDS, read_extract
 from starhouse.sources.scratch import materialize, scratch_path, scratch_scope
@@ -44,7 +45,12 @@ def load_bronze(
         last_line = (last_lines or {}).get(table)
         with scratch_scope(warehouse.spark):
             feed = read_feed(warehouse.spark, feeds[table], FEEDS[table], FIRST_DATA_LINE, last_line, max_bad_lines)
-            return store.stage_all({table: feed.rows, f"{table}_rejects": feed.rejects, f"{table}_files": feed.files})
+            loaded, side_tables = concurrently(
+                warehouse.spark,
+                partial(store.stage, table, feed.rows, rows_out=F.count("*"), null_cells=null_cells(feed.rows)),
+                partial(store.stage_all, {f"{table}_rejects": feed.rejects, f"{table}_files": feed.files}),
+            )
+            return {table: loaded, **side_tables}
 
     with loading(warehouse, BRONZE, feeds) as load:
         load.load_in_order({table: partial(write, table) for table in feeds})
@@ -84,15 +90,16 @@ def feed_rejects(spark: SparkSession, location: str, max_bad_lines: int = MAX_BA
 
 def _describe(warehouse: Warehouse, tables: list[str]) -> DataFrame:
     store = warehouse.stores[BRONZE]
-    parts = []
-    for table in tables:
-        rows = store.read(table)
-        files = store.read(f"{table}_files").agg(
+
+    def summary(table: str) -> DataFrame:
+        figures = store.tables[table].figures
+        return store.read(f"{table}_files").select(
+            F.lit(table).alias("feed"),
             F.count("*").alias("files"),
             F.count_if("file_refused").alias("refused_files"),
             sum_or_zero("bad_lines").alias("rows_rejected"),
+            F.lit(figures["rows_out"]).cast("long").alias("rows_loaded"),
+            F.lit(figures["null_cells"]).cast("long").alias("null_cells"),
         )
-        loaded = rows.agg(F.count("*").alias("rows_loaded"), null_cells(rows).alias("null_cells"))
-        parts += [labelled(files, feed=table), labelled(loaded, feed=table)]
-    counts = union_all(parts)
-    return counts.groupBy("feed").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
+
+    return union_all(map(summary, tables))

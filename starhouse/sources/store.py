@@ -8,12 +8,12 @@ each table. Readers keep the folders they started with, and nothing is ever dele
 import json
 from bisect import bisect_left
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.session import concurrently
@@ -41,12 +41,14 @@ class TableVersion:
     """The columns of a table and the folders, relative to its store, that hold its rows.
 
     The rows in the folder ``overrides``, if there is one, take the place of those with the same ``key``.
+    ``figures`` holds what was measured while the rows were written, if one write made all of them.
     """
 
     schema: str
     folders: list[str]
     overrides: str | None = None
     key: str | None = None
+    figures: dict[str, Any] = field(default_factory=dict)
 
     def __add__(self, later: "TableVersion") -> "TableVersion":
         return TableVersion(later.schema, self.folders + later.folders)
@@ -97,18 +99,22 @@ class Store:
         paths = [f"{self.path}/{folder}" for folder in version.folders]
         return self.spark.read.schema(version.schema).parquet(*paths)
 
-    def stage(self, table: str, rows: DataFrame, layout: Layout | None = None) -> TableVersion:
-        """Write rows where no reader sees them until they are committed."""
+    def stage(self, table: str, rows: DataFrame, layout: Layout | None = None, **figures: Column) -> TableVersion:
+        """Write rows where no reader sees them until they are committed.
+
+        ``figures`` are aggregates to numbers or text. They are taken in the writing tasks, past any
+        shuffle, where Spark counts a task once however often it has to run.
+        """
         folder = f"{table}/{self.number + 1:08d}-{uuid4().hex[:12]}"
-        schema = rows.schema.toNullable().toDDL()
-        if layout is None:
-            rows.write.parquet(f"{self.path}/{folder}")
-            return TableVersion(schema, [folder])
-        labelled = rows.withColumn(layout.name, layout.label)
-        if layout.rebalance:
-            labelled = labelled.hint("rebalance", F.col(layout.name))
-        labelled.write.partitionBy(layout.name).parquet(f"{self.path}/{folder}")
-        return TableVersion(schema, [f"{folder}/{name}" for name in self._folder.names(folder)])
+        schema, observation = rows.schema.toNullable().toDDL(), Observation()
+        if layout:
+            rows = rows.withColumn(layout.name, layout.label)
+            rows = rows.hint("rebalance", F.col(layout.name)) if layout.rebalance else rows
+        if figures:
+            rows = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=layout.name if layout else None)
+        folders = [f"{folder}/{name}" for name in self._folder.names(folder)] if layout else [folder]
+        return TableVersion(schema, folders, figures=observation.get if figures else {})
 
     def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, TableVersion]:
         """Stage several tables side by side."""
@@ -130,7 +136,7 @@ class Store:
         """
         rows, earlier = self._layers(self.tables[table])
         staged = self.stage(table, changes.select(rows.columns).unionByName(earlier.join(changes, key, "anti")))
-        version = replace(self.tables[table], overrides=staged.folders[0], key=key)
+        version = replace(self.tables[table], overrides=staged.folders[0], key=key, figures={})
         is_small = self.rows(staged).count() <= _MAX_OVERRIDDEN_SHARE * rows.count()
         return version if is_small else self.stage(table, self.rows(version))
 

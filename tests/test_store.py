@@ -28,6 +28,16 @@ def test_a_refresh_replaces_the_rows_and_earlier_readers_keep_theirs(spark, stor
     assert len(store.unused_folders()) == 1
 
 
+@pytest.mark.parametrize("in_parts", [False, True])
+@pytest.mark.parametrize(("count", "total"), [(0, None), (10, 45)])
+def test_figures_are_taken_while_writing_and_committed_with_the_rows(spark, store, in_parts, count, total):
+    layout = Layout("part", (F.col("id") % 3).cast("string")) if in_parts else None
+    rows = spark.range(100).where(F.col("id") < count)
+    store.commit({"t": store.stage("t", rows, layout, count=F.count("*"), total=F.sum("id"))})
+    assert Store(spark, store.path).tables["t"].figures == {"count": count, "total": total}
+    assert store.stage_overrides("t", "id", spark.range(1)).figures == {}
+
+
 def test_a_failed_write_keeps_the_old_rows(spark, store):
     store.full_refresh("t", spark.range(2))
     with pytest.raises(PySparkException):
