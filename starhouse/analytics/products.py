@@ -9,6 +9,7 @@ from starhouse.functions.kpis import direction, value_bands
 from starhouse.functions.text import UNKNOWN, fold
 from starhouse.operators.periods import compare_periods
 from starhouse.operators.ranking import ranked_running_sum
+from starhouse.operators.versions import with_version_as_of
 from starhouse.plans.warehouse import DIM_PRODUCTS, Warehouse
 from starhouse.sources.schemas import PRODUCTS, SALES
 
@@ -150,8 +151,8 @@ def sales_bridge(spark: SparkSession, location: str) -> DataFrame:
 def margin_at_order_date(spark: SparkSession, location: str) -> DataFrame:
     """Monthly gross margin per category id, at the cost each product had on the day it was ordered.
 
-    Lines are first summed per product and day, and versions reduced to one per product and date
-    range. The calendar thus bounds both sides of the range join, whatever a product's share of rows.
+    A cleansed version lasts until the next one starts, so the latest to have started is the valid one.
+    Lines are first summed per product and day, so the calendar bounds the work on any one product.
     """
     warehouse = Warehouse.open(spark, location)
     daily = (
@@ -163,17 +164,15 @@ def margin_at_order_date(spark: SparkSession, location: str) -> DataFrame:
     versions = (
         warehouse.silver(PRODUCTS)
         .where("prd_start_dt <= coalesce(prd_end_dt, prd_start_dt)")
-        .groupBy(fold("prd_sls_key").alias("number"), "prd_start_dt", "prd_end_dt")
-        .agg(F.max(F.struct("prd_start_dt", "prd_cost", "prd_cat_id")).alias("version"))
+        .select(fold("prd_sls_key").alias("product"), F.col("prd_start_dt").alias("day"), "prd_cost", "prd_cat_id")
     )
-    fits = F.expr("product = number AND day BETWEEN prd_start_dt AND coalesce(prd_end_dt, day)")
-    costed = daily.join(versions, fits, "left").groupBy(daily.columns).agg(F.max("version").alias("version"))
+    costed = with_version_as_of(daily, versions, "product", "day")
     return (
-        costed.groupBy(F.trunc("day", "month").alias("order_month"), fold("version.prd_cat_id").alias("category_id"))
+        costed.groupBy(F.trunc("day", "month").alias("order_month"), fold("prd_cat_id").alias("category_id"))
         .agg(
             F.sum("lines").alias("line_count"),
             F.sum("sales").alias("total_sales"),
-            F.sum(F.col("units") * F.col("version.prd_cost")).alias("total_cost"),
+            F.sum(F.col("units") * F.col("prd_cost")).alias("total_cost"),
         )
         .withColumn("gross_margin", F.col("total_sales") - F.col("total_cost"))
     )

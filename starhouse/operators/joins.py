@@ -113,6 +113,22 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def in_tiles(rows: DataFrame, key: str, member: str, piece_rows: int) -> DataFrame:
+    """Add ``tile``, a hash on which to join rows with each other in place of a ``key`` that may be hot.
+
+    A key's rows are cut by ``member`` into pieces of about ``piece_rows``, and copied so that every
+    two pieces share a tile. A key that fits in one piece has one tile and is not copied.
+    """
+    counts = rows.groupBy(key).agg(F.ceil(F.count("*") / piece_rows).alias("_pieces"))
+    pieces = F.coalesce("_pieces", F.lit(1))
+    own = F.pmod(F.xxhash64(member), pieces)
+    return (
+        lookup(rows, materialize(counts.where("_pieces > 1")), key)
+        .withColumn("_partner", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        .select(*rows.columns, F.xxhash64(key, F.least(own, "_partner"), F.greatest(own, "_partner")).alias("tile"))
+    )
+
+
 def _spark_broadcasts(side: DataFrame) -> bool:
     """Whether the side is under the session's own threshold, so that a plain join needs no help."""
     return _estimated_bytes(side) <= _session_threshold(side)

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from starhouse.functions import present
 from starhouse.functions.arithmetic import quotient
-from starhouse.operators.joins import flag_matches, lookup, spread
+from starhouse.operators.joins import flag_matches, in_tiles, lookup, spread
 from starhouse.sources.scratch import materialize
 
-# A segment that more texts share than this is crowded.
+# A segment or deletion variant that more texts share than this is crowded.
 CROWD = 256
 
 
@@ -72,7 +72,7 @@ def _candidates(texts: DataFrame, max_edits: int, crowd: int) -> DataFrame:
     probes, segments = (flag_matches(side, "segment", crowded, "crowded") for side in (probes, segments))
     in_crowds = spread(probes.where("crowded").select("block", "text"), "block", "text").distinct()
     others = sharing_a_segment(probes.where("NOT crowded"), segments.where("NOT crowded"))
-    return others.union(_sharing_a_deletion(in_crowds, max_edits))
+    return others.union(_sharing_a_deletion(in_crowds, max_edits, crowd))
 
 
 def _substrings(texts: DataFrame, max_edits: int, moves: list[tuple[int, int, int]]) -> DataFrame:
@@ -84,7 +84,7 @@ def _substrings(texts: DataFrame, max_edits: int, moves: list[tuple[int, int, in
     return moved.select("block", "text", F.xxhash64("block", length, "part", substring).alias("segment"))
 
 
-def _sharing_a_deletion(texts: DataFrame, max_edits: int) -> DataFrame:
+def _sharing_a_deletion(texts: DataFrame, max_edits: int, crowd: int) -> DataFrame:
     """The pairs of texts that deleting up to ``max_edits`` characters from each can make equal."""
     variants = texts.selectExpr("block", "text", "text AS variant", "1 AS start")
     for _ in range(max_edits):
@@ -94,6 +94,7 @@ def _sharing_a_deletion(texts: DataFrame, max_edits: int) -> DataFrame:
             .where("place = start OR substr(variant, place, 1) != substr(variant, place - 1, 1)")
             .selectExpr("block", "text", "overlay(variant, '', place, 1) AS variant", "place AS start")
         )
-    hashed = spread(variants.selectExpr("block", "text", "xxhash64(variant, block) AS variant"), "variant", "block")
-    met = hashed.alias("a").join(hashed.alias("b").hint("merge"), ["variant", "block"])
+    hashed = variants.selectExpr("block", "text", "xxhash64(variant, block) AS variant")
+    tiled = spread(in_tiles(hashed, "variant", "text", crowd).drop("variant"), "tile", "block")
+    met = tiled.alias("a").join(tiled.alias("b").hint("merge"), ["tile", "block"])
     return met.where("a.text < b.text").selectExpr("a.block", "a.text", "b.text AS other")

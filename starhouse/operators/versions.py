@@ -51,6 +51,20 @@ def current_versions(rows: DataFrame, end: str) -> DataFrame:
     return rows.where(F.col(end).isNull())
 
 
+def with_version_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
+    """Add the other columns of the key's latest version from the row's ``day`` or before, or else nulls.
+
+    Of one day's versions the greatest counts, and a null key or day matches nothing. Both sides are
+    merged into one timeline per key, so no row is compared with several versions. Sum ``rows`` per
+    key and day first: a timeline then holds at most two rows per calendar day.
+    """
+    values = [name for name in versions.columns if name not in (key, day)]
+    starts = latest_per_key(versions, [key, day]).select(key, day, F.struct(day, *values).alias("_version"))
+    merged = rows.withColumn("_is_row", F.lit(True)).unionByName(starts, allowMissingColumns=True)
+    dated = merged.withColumn("_version", F.max("_version").over(Window.partitionBy(key).orderBy(day)))
+    return dated.where("_is_row").select(*rows.columns, *(f"_version.{name}" for name in values))
+
+
 def change_history(states: DataFrame, key: str, day: str, attributes: Sequence[str]) -> DataFrame:
     """Turn one state per key and day into versions with ``valid_from`` and ``valid_to``.
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starhouse.operators.checks import orphans
 from starhouse.operators.frames import union_all
-from starhouse.operators.joins import Lookup, flag_matches, lookup, lookup_all
+from starhouse.operators.joins import Lookup, flag_matches, in_tiles, lookup, lookup_all
+from starhouse.operators.versions import with_version_as_of
 from tests.support import AS_IF_LARGE, bag, frame, plan_of, settings
 
 STRATEGIES = {
@@ -77,3 +78,22 @@ def test_orphans_follow_the_null_rules_of_not_in(spark, parent, null_aware, miss
     child = frame(spark, "k int", [(1,), (2,), (2,), (None,)])
     found = orphans(child, "k", frame(spark, "id int", zip(parent)), "id", null_aware)
     assert bag(found) == list(zip(missing))
+
+
+def test_tiles_bound_a_hot_key_and_still_bring_all_its_rows_together(spark):
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, -1, id DIV 3) AS key", "id")
+    tiled = in_tiles(rows, "key", "id", 20)
+    assert tiled.groupBy("tile").count().agg(F.max("count")).first()[0] < 4 * 20
+    assert tiled.where("key >= 0").count() == 600
+    met = tiled.alias("a").join(tiled.alias("b"), "tile").select("a.id", "b.id").distinct()
+    assert bag(met) == bag(rows.alias("a").join(rows.alias("b"), "key"), "a.id", "b.id")
+
+
+def test_a_row_gets_the_latest_version_that_has_started(spark):
+    starts = [(1, 2, 7), (1, 5, 3), (1, 5, 4), (1, 5, 4), (1, 8, None), (1, None, 9), (None, 1, 9)]
+    wanted = [(1, 1, None), (1, 2, 7), (1, 4, 7), (1, 4, 7), (1, 5, 4), (1, 9, None)]
+    wanted += [(1, None, None), (None, 5, None), (2, 5, None)]
+    rows = frame(spark, "key int, day int", [row[:2] for row in wanted])
+    found = with_version_as_of(rows, frame(spark, "key int, day int, cost int", starts), "key", "day")
+    assert "Join" not in plan_of(found)
+    assert bag(found) == bag(wanted)
