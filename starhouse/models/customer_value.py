@@ -9,7 +9,7 @@ lengths of time, so that a history too short to show a whole year can still be c
 from datetime import datetime
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -117,5 +117,16 @@ def _with_churn_probability(past: DataFrame, present: DataFrame) -> DataFrame:
         # With one outcome only there is nothing to tell apart, just a rate to smooth.
         return present.withColumn("churn_probability", F.lit((churned + 1) / (customers + 2)))
     examples = past.selectExpr("features", "double(churned) AS label")
-    scored = LogisticRegression(regParam=_REGULARIZATION, tol=1e-5).fit(examples).transform(present)
-    return scored.select(*present.columns, vector_to_array("probability")[1].alias("churn_probability"))
+    log_odds = _linear_score(LogisticRegression(regParam=_REGULARIZATION, tol=1e-5).fit(examples))
+    return present.withColumn("churn_probability", 1 / (1 + F.exp(-log_odds)))
+
+
+def _linear_score(model: LogisticRegressionModel) -> Column:
+    """The model's intercept plus its weighted ``features``.
+
+    ``model.transform`` would send the training summary to the tasks, and with it the session, which
+    cannot be serialized once anything in it has observed metrics, as every silver load does.
+    """
+    weights = F.lit(model.coefficients.toArray().tolist())
+    terms = F.zip_with(vector_to_array("features"), weights, lambda feature, weight: feature * weight)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) + model.intercept

@@ -18,6 +18,7 @@ from starhouse.models.demand import forecast_category_demand
 from starhouse.models.offers import recommend_products
 from starhouse.session import concurrently
 from starhouse.sources.schemas import FEEDS, SALES
+from starhouse.sources.store import Store
 from starhouse.statements import standalone, statement
 from tests.support import TODAY, assert_matches_sql, bag, data_folder, duckdb_on, order_line, write_extract
 
@@ -111,6 +112,13 @@ def test_spend_beats_repeating_the_last_year(spark, request, history):
     assert errors.predicted_sales <= 0.9 * errors.previous_sales
 
 
+@pytest.mark.parametrize("model", [predict_customer_churn])
+def test_customers_are_scored_in_a_session_that_has_observed_a_write(spark, tmp_path, model):
+    Store(spark, str(tmp_path)).stage("t", spark.range(1), count=F.count("*"))
+    learned = checked(spark, model, data_folder("sf0.001")).iloc[:, -1]
+    assert np.isfinite(learned).all() and learned.nunique() > 1
+
+
 def test_demand_forecast_beats_the_monthly_mean(spark, usual):
     result = checked(spark, forecast_category_demand, usual)
     errors = result[["forecast_quantity", "baseline_quantity"]].sub(result.actual_quantity, axis=0).abs().sum()
