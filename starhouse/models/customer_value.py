@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,8 +50,8 @@ def predict_customer_spend(spark: SparkSession, location: str, as_of: datetime |
     if returners.isEmpty():
         scored = scored.withColumn("log_sales", F.log1p("previous_sales"))
     else:
-        regression = LinearRegression(regParam=_REGULARIZATION, solver="normal", predictionCol="log_sales")
-        scored = regression.fit(returners).transform(scored)
+        regression = LinearRegression(regParam=_REGULARIZATION, solver="normal")
+        scored = scored.withColumn("log_sales", _linear_score(regression.fit(returners)))
     log_sales = F.least(F.greatest("log_sales", F.lit(0.0)), F.lit(_MAX_LOG_SALES))
     predicted = F.expm1((1 - F.col("churn_probability")) * log_sales)
     return scored.select("customer_id", "previous_sales", "actual_sales", predicted.alias("predicted_sales"))
@@ -121,7 +121,7 @@ def _with_churn_probability(past: DataFrame, present: DataFrame) -> DataFrame:
     return present.withColumn("churn_probability", 1 / (1 + F.exp(-log_odds)))
 
 
-def _linear_score(model: LogisticRegressionModel) -> Column:
+def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
     """The model's intercept plus its weighted ``features``.
 
     ``model.transform`` would send the training summary to the tasks, and with it the session, which

@@ -112,7 +112,7 @@ def test_spend_beats_repeating_the_last_year(spark, request, history):
     assert errors.predicted_sales <= 0.9 * errors.previous_sales
 
 
-@pytest.mark.parametrize("model", [predict_customer_churn])
+@pytest.mark.parametrize("model", [predict_customer_churn, predict_customer_spend])
 def test_customers_are_scored_in_a_session_that_has_observed_a_write(spark, tmp_path, model):
     Store(spark, str(tmp_path)).stage("t", spark.range(1), count=F.count("*"))
     learned = checked(spark, model, data_folder("sf0.001")).iloc[:, -1]
