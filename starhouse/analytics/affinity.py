@@ -42,10 +42,8 @@ def frequent_product_sets(
 def product_copurchase_rank(spark: SparkSession, location: str, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each product's PageRank and number of neighbours in the network of products ordered together."""
     orders = _orders(spark, location, block_size)
-    cliques = orders.members.where("size > 1").selectExpr("basket AS clique", "item AS node")
-    return orders.neighbours().join(pagerank(cliques), F.expr("item = node")).selectExpr(
-        "item AS product_number", "neighbours", "score"
-    )
+    ranked = orders.neighbours().join(pagerank(orders.cliques, links=orders.links), "node")
+    return ranked.selectExpr("item AS product_number", "neighbours", "score")
 
 
 def _orders(spark: SparkSession, location: str, block_size: int = BLOCK_SIZE) -> Baskets:

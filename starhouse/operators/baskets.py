@@ -6,38 +6,71 @@ Three things keep large baskets from becoming a huge number of pairs in one task
   its n - 1 largest baskets, and those are only asked about the sets that others propose.
 * What remains of a basket over ``block_size`` items is cut into blocks, and each pair of blocks is a
   join key of its own.
-* Neighbours are counted on bitmaps, 64 items to a row, and only where they add to an item's largest basket.
+* The network of items lists pairs only for the smallest baskets, a few per row on average. Neighbours in
+  the others are counted on bitmaps, 64 items to a row, and only where they add to an item's largest basket.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions import present
-from starhouse.operators.joins import Lookup, lookup, lookup_all, spread
+from starhouse.operators.joins import Lookup, lookup, lookup_all, spread, tasks_for
 from starhouse.operators.ranking import surrogate_keys
 from starhouse.sources.scratch import materialize
 
 BLOCK_SIZE = 256
+# The network lists at most this many times as many pairs as there are rows.
+_PAIRS_PER_ROW = 8
 
 
 class Baskets:
     """The distinct, non-null (``basket``, ``item``) rows of a table, indexed for counting.
 
     ``count`` is the number of baskets, ``members`` has those rows with their basket's ``size``, and
-    ``items`` has each ``item`` with its number of ``baskets``.
+    ``items`` has each ``item`` with its number of ``baskets``. Together, ``links`` and ``cliques`` are the
+    network of items that share baskets, in which each item is a numbered ``node``.
     """
 
     def __init__(self, rows: DataFrame, block_size: int = BLOCK_SIZE):
         self._block_size = block_size
-        members = materialize(rows.select("basket", "item").where(present("basket", "item")).distinct())
-        self._sizes = materialize(members.groupBy("basket").count())
+        self._rows = materialize(rows.select("basket", "item").where(present("basket", "item")).distinct())
+        self._sizes = materialize(self._rows.groupBy("basket").count())
         self.count, largest = self._sizes.agg(F.count("*"), F.max("count")).first()
         self._has_large = (largest or 0) > block_size
-        self.items = materialize(members.groupBy("item").agg(F.count("*").alias("baskets")))
-        self.members = materialize(lookup(members, self._sizes.withColumnRenamed("count", "size"), "basket"))
+        self.items = materialize(self._rows.groupBy("item").agg(F.count("*").alias("baskets")))
+
+    @cached_property
+    def members(self) -> DataFrame:
+        return materialize(lookup(self._rows, self._sizes.withColumnRenamed("count", "size"), "basket"))
+
+    @cached_property
+    def links(self) -> DataFrame:
+        """Each ``node`` and ``mate`` that share small baskets, in both directions, with their number as ``weight``.
+
+        They are stored in node order, so that a sum per node is all but complete before its shuffle.
+        """
+        rows, (_, pair_count) = self._rows, self._pairing
+        small = lookup(self._marked.where("size IS NULL"), self._nodes.select("item", "node"), "item", rows)
+        return materialize(
+            small.repartition(tasks_for(rows, rows.count()), "basket")
+            .groupBy("basket")
+            .agg(F.collect_list("node").alias("nodes"))
+            .select(F.explode("nodes").alias("node"), "nodes")
+            .select("node", F.explode("nodes").alias("mate"))
+            .where("node != mate")
+            .repartitionByRange(tasks_for(rows, pair_count), "node", "mate")
+            .groupBy("node", "mate")
+            .agg(F.count("*").alias("weight"))
+            .sortWithinPartitions("node", "mate")
+        )
+
+    @property
+    def cliques(self) -> DataFrame:
+        """The baskets that ``links`` leaves out, as ``clique`` and ``node``."""
+        return self._unpaired.selectExpr("basket AS clique", "node")
 
     def frequent_sets(self, min_baskets: int, max_size: int) -> DataFrame:
         """Every set of 2 to ``max_size`` sorted ``items`` held by at least ``min_baskets`` ``baskets``.
@@ -71,30 +104,68 @@ class Baskets:
         return reduce(DataFrame.union, levels)
 
     def neighbours(self) -> DataFrame:
-        """Each ``item`` that shares a basket, with the number of other items that are its ``neighbours``."""
-        members = self.members.where("size > 1")
-        homes = members.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("largest"))
-        # Numbering items by their largest basket, their home, packs that basket into few words.
-        homes = homes.selectExpr("item", "largest.basket AS home", "largest.size - 1 AS neighbours")
-        items = surrogate_keys(homes, ["home", "item"], "number")
-        members = materialize(lookup(members, items, "item").select("basket", "number", "home"))
-        words = materialize(
-            members.groupBy("basket", F.expr("number div 64").alias("word")).agg(
-                F.expr("bit_or(shiftleft(1L, int(number % 64)))").alias("bits")
-            )
+        """Each ``item`` that shares a basket, with how many other items are its ``neighbours``, and its ``node``."""
+        nodes = self._nodes
+        # The items without a home are numbered first, and only two of the others can share a clique.
+        may_share_clique = F.least("node", "mate") > nodes.where("home IS NULL").count()
+        found = nodes.select("node", "neighbours").union(self.links.where(~may_share_clique).select("node", F.lit(1)))
+        if not self._unpaired.isEmpty():
+            found = found.union(self._met_away(self.links.where(may_share_clique)))
+        counts = found.groupBy("node").agg(F.sum("neighbours").alias("neighbours")).where("neighbours > 0")
+        return nodes.select("item", "node").join(counts, "node").select("item", "neighbours", "node")
+
+    @cached_property
+    def _pairing(self) -> tuple[int, int]:
+        """The size up to which baskets are listed as pairs, and the number of those pairs."""
+        sizes = self._sizes.where(F.col("count") <= self._block_size).groupBy("count").agg(F.count("*"))
+        budget, largest, pairs = _PAIRS_PER_ROW * self._rows.count(), 1, 0
+        for size, baskets in sorted(sizes.collect()):
+            more = pairs + baskets * size * (size - 1)
+            if more > budget:
+                break
+            largest, pairs = size, more
+        return largest, pairs
+
+    @cached_property
+    def _marked(self) -> DataFrame:
+        """All rows, with a ``size`` only if their basket is too large to be listed as pairs."""
+        large = materialize(self._sizes.where(F.col("count") > self._pairing[0]))
+        return lookup(self._rows, large.withColumnRenamed("count", "size"), "basket")
+
+    @cached_property
+    def _nodes(self) -> DataFrame:
+        """Each ``item`` as a ``node``, with its largest clique as its ``home`` and its ``neighbours`` there."""
+        in_cliques = self._marked.where(present("size"))
+        largest = in_cliques.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("largest"))
+        homes = self.items.join(largest, "item", "left").selectExpr(
+            "item", "largest.basket AS home", "coalesce(largest.size - 1, 0) AS neighbours"
         )
+        # Numbering items by their home packs that basket into few words.
+        return surrogate_keys(homes, ["home", "item"], "node")
+
+    @cached_property
+    def _unpaired(self) -> DataFrame:
+        members = lookup(self._marked.where(present("size")), self._nodes, "item")
+        return materialize(members.select("basket", "node", "home"))
+
+    def _met_away(self, links: DataFrame) -> DataFrame:
+        """Counts that add up to the nodes outside its home that each ``node`` meets in cliques or in ``links``."""
 
+        def bit(node: str) -> list[str]:
+            return [f"{node} div 64 AS word", f"shiftleft(1L, int({node} % 64)) AS bits"]
+
+        def beyond_home(bitmaps: DataFrame) -> DataFrame:
+            masked = lookup(materialize(bitmaps), words.toDF("home", "word", "at_home"), ["home", "word"])
+            return masked.withColumn("bits", F.expr("bits & ~coalesce(at_home, 0)")).where("bits != 0").drop("at_home")
+
+        members, merged = self._unpaired, F.bit_or("bits").alias("bits")
+        words = materialize(members.selectExpr("basket", *bit("node")).groupBy("basket", "word").agg(merged))
         away = members.where("basket != home")
-        visited = materialize(lookup(materialize(away.select("home", "basket").distinct()), words, "basket"))
-        beyond_home = (
-            lookup(visited, words.toDF("home", "word", "at_home"), ["home", "word"])
-            .selectExpr("home", "basket", "word", "bits & ~coalesce(at_home, 0) AS bits")
-            .where("bits != 0")
-        )
-        visits = lookup(away, beyond_home, ["home", "basket"])
-        met = visits.groupBy("number", "word").agg(F.bit_or("bits").alias("bits"))
-        more = met.groupBy("number").agg(F.sum(F.bit_count("bits")).alias("more"))
-        return items.join(more, "number", "left").selectExpr("item", "neighbours + coalesce(more, 0) AS neighbours")
+        visited = lookup(materialize(away.select("home", "basket").distinct()), words, "basket")
+        visits = lookup(away, beyond_home(visited), ["home", "basket"]).drop("basket")
+        linked = lookup(links, self._nodes.select("node", "home"), "node").selectExpr("node", "home", *bit("mate"))
+        met = visits.unionByName(beyond_home(linked)).groupBy("node", "word").agg(merged)
+        return met.select("node", F.bit_count("bits"))
 
     def _with_support(self, proposed: DataFrame, names: list[str]) -> DataFrame:
         """Each set with all its ``baskets``: the ``count`` that proposed it, and those spared that hold it too."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.operators.frames import union_all
 from starhouse.operators.joins import lookup
 from starhouse.sources.scratch import materialize
 
@@ -37,12 +38,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
 
 
-def pagerank(cliques: DataFrame, damping: float = 0.85, tolerance: float = 2e-4) -> DataFrame:
+def pagerank(
+    cliques: DataFrame, damping: float = 0.85, tolerance: float = 2e-4, links: DataFrame | None = None
+) -> DataFrame:
     """The ``score`` of each ``node`` of an undirected weighted graph. Scores add up to 1.
 
     ``cliques`` has ``clique`` and ``node``, and stands for one unit of weight between every two of a
-    clique's two or more nodes. No pair is ever listed, so a pass is linear in those rows. They are
-    read in every pass, so store them first.
+    clique's two or more nodes. Their pairs are never listed, so a pass is linear in those rows, but it
+    shuffles them. ``links`` adds a ``weight`` between a ``node`` and a ``mate``, listed in both directions.
+    If they lie in node order, a pass shuffles only about one row per node for them, as long as one value
+    per node can be broadcast. Both tables are read in every pass, so store them first.
 
     In terms of score per unit of weight the equations are symmetric and positive definite, so
     conjugate gradients solve them in a fraction of the passes that power iteration takes. It stops
@@ -50,13 +55,21 @@ def pagerank(cliques: DataFrame, damping: float = 0.85, tolerance: float = 2e-4)
     of every score by twice the tolerance.
     """
     sizes = cliques.groupBy("clique").agg(F.count("*").alias("size"))
-    memberships = lookup(cliques, sizes, "clique").groupBy("node")
-    nodes = memberships.agg(F.count("*").alias("cliques"), F.sum(F.col("size") - 1).alias("strength"))
+    ties = lookup(cliques, sizes, "clique").selectExpr("node", "1 AS cliques", "size - 1 AS weight")
+    if links is not None:
+        ties = ties.union(links.selectExpr("node", "0 AS cliques", "weight"))
+    nodes = ties.groupBy("node").agg(F.sum("cliques").alias("cliques"), F.sum("weight").alias("strength"))
+    only_links = links is not None and cliques.isEmpty()
 
-    def clique_totals(values: DataFrame) -> DataFrame:
-        """For each node, the sum over its cliques of all their nodes' ``value``, its own included."""
-        totals = lookup(cliques, values, "node").groupBy("clique").agg(F.sum("value").alias("total"))
-        return lookup(cliques, totals, "clique").groupBy("node").agg(F.sum("total").alias("total"))
+    def totals_around(values: DataFrame) -> DataFrame:
+        """For each node, the weighted ``value`` of its mates plus that of all its cliques' nodes, itself included."""
+        parts = []
+        if not only_links:
+            totals = lookup(cliques, values, "node").groupBy("clique").agg(F.sum("value").alias("total"))
+            parts.append(lookup(cliques, totals, "clique").select("node", "total"))
+        if links is not None:
+            parts.append(lookup(links, values, {"node": "mate"}).selectExpr("node", "weight * value AS total"))
+        return union_all(parts).groupBy("node").agg(F.sum("total").alias("total"))
 
     # The teleport term is scaled to 1. ``image`` is the system's matrix times ``heading``.
     state = materialize(nodes).selectExpr(
@@ -64,7 +77,7 @@ def pagerank(cliques: DataFrame, damping: float = 0.85, tolerance: float = 2e-4)
     )
     strength, share, residual, heading, image = map(F.col, ("strength", "share", "residual", "heading", "image"))
     for _ in range(_MAX_PASSES):
-        flowing = state.join(clique_totals(state.select("node", heading.alias("value"))), "node")
+        flowing = state.join(totals_around(state.select("node", heading.alias("value"))), "node")
         inflow = F.col("total") - F.col("cliques") * heading
         state = materialize(flowing.withColumn("image", strength * heading - damping * inflow).drop("total"))
         sums = state.selectExpr(

@@ -4,13 +4,14 @@ A side of checked size is broadcast. Beyond that size both sides are shuffled an
 salted. Adaptive execution alone is not enough: it cannot split the right side of a left join, and
 it leaves a skewed join alone when the next step reuses its partitioning.
 
-Two session settings tune this: ``spark.starhouse.maxBroadcastBytes`` and
-``spark.starhouse.minRowsPerSalt``. Turning off ``spark.sql.autoBroadcastJoinThreshold`` is honoured.
+Three session settings tune this: ``spark.starhouse.maxBroadcastBytes``, ``spark.starhouse.maxRowsPerTask``
+and ``spark.starhouse.minRowsPerSalt``. Turning off ``spark.sql.autoBroadcastJoinThreshold`` is honoured.
 """
 
 from collections.abc import Mapping, Sequence
 from contextvars import copy_context
 from functools import cached_property
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from starhouse.sources.scratch import materialize
 JoinKeys = str | Sequence[str] | Mapping[str, ColumnOrName]
 
 _MAX_BROADCAST_BYTES = 128 * 2**20
+_MAX_ROWS_PER_TASK = 1_000_000
 # A hot key is cut into pieces of this part of an average task's rows, but no smaller than the minimum.
 _PIECES_PER_TASK = 8
 _MIN_ROWS_PER_SALT = 2000
@@ -113,6 +115,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def tasks_for(rows: DataFrame, count: float) -> int:
+    """The partitions that ``count`` rows need to use every core and to keep each task within the row limit."""
+    spark = rows.sparkSession
+    limit = int(spark.conf.get("spark.starhouse.maxRowsPerTask", str(_MAX_ROWS_PER_TASK)))
+    return max(spark.sparkContext.defaultParallelism, ceil(count / limit))
+
+
 def in_tiles(rows: DataFrame, key: str, member: str, piece_rows: int) -> DataFrame:
     """Add ``tile``, a hash on which to join rows with each other in place of a ``key`` that may be hot.
 

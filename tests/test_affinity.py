@@ -1,11 +1,12 @@
 """Basket counts, PageRank, components and the similarity join against brute force."""
 
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starhouse.analytics.affinity import frequent_product_sets, product_copurchase_rank, product_pairs
 from starhouse.operators.baskets import Baskets
@@ -60,6 +61,18 @@ def test_copurchase_rank_solves_the_pagerank_equations(spark, tmp_path, count, b
     assert sum(found) == pytest.approx(1)
 
 
+def test_small_baskets_become_links_in_node_order_and_costly_ones_stay_cliques(spark):
+    baskets = [*random_baskets(60), {f"P{number:02}" for number in range(100)}]
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    indexed = Baskets(frame(spark, "basket int, item string", rows))
+    items = dict(bag(indexed.neighbours(), "node", "item"))
+    weights = Counter(pair for basket in baskets[:-1] for pair in permutations(basket, 2))
+    assert {(items[node], items[mate]): weight for node, mate, weight in bag(indexed.links)} == weights
+    assert sorted(items[node] for _, node in bag(indexed.cliques)) == sorted(baskets[-1])
+    places = indexed.links.select("node", F.input_file_name()).distinct().count()
+    assert places < len({item for item, _ in weights}) + len(indexed.links.inputFiles())
+
+
 def test_copurchase_rank_without_any_pair(spark, tmp_path):
     assert bag(product_copurchase_rank(spark, write_extract(tmp_path, crm_sales_details=[order_line()]))) == []
 
