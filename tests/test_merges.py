@@ -12,6 +12,7 @@ from starhouse.jobs.gold import rebuild_gold
 from starhouse.jobs.history import assign_customer_keys
 from starhouse.jobs.silver import rebuild_silver
 from starhouse.plans.warehouse import Warehouse
+from starhouse.quality import changes
 from starhouse.quality.profiles import reconcile_layers
 from starhouse.sources.store import Store
 from starhouse.statements import standalone, statement
@@ -164,6 +165,36 @@ def test_merging_and_publishing_equals_a_load_of_the_merged_raw_tables(spark, od
     assert bag(merges.star_changes(spark, odd_extract, **dates).drop("change_type")) == bag(wanted)
 
 
+def test_only_the_lines_of_changed_orders_are_compared_in_full(spark, tmp_path, monkeypatch):
+    def publication(key: int, lines: list[tuple]) -> Store:
+        fact = "order_number string, quantity int, price int, customer_key int, product_key int"
+        tables = {
+            "dim_customers": frame(spark, "customer_key int, customer_id int", [(key, 7)]),
+            "dim_products": frame(spark, "product_key int, product_number string", [(key, "P1")]),
+            "fact_sales": frame(spark, fact, [(*line, key, key) for line in lines]),
+        }
+        store = Store(spark, str(tmp_path / str(key)))
+        store.commit(store.stage_all(tables))
+        return store
+
+    def counting(before, after, key):
+        compared[key] = before.count(), after.count()
+        return differences(before, after, key)
+
+    compared, differences = {}, changes._differences
+    monkeypatch.setattr(changes, "_differences", counting)
+    same = [(f"SO{number}", 1, 5) for number in range(50)]
+    before = publication(1, [*same, ("A", None, 5), ("B", 1, 5), ("C", 1, 5), (None, 1, 5)])
+    after = publication(2, [*same, ("A", 5, None), ("b ", 1, 5), *[("C", 1, 5)] * 3, (None, 1, 6)])
+    assert bag(changes.compare_publications(before, after).drop("object_name", "change_type")) == [
+        (None, 1, 1, 1, 1),
+        ("A", 1, 1, 1, 1),
+        ("B", 1, 1, 1, 1),
+        ("C", 1, 3, 0, 2),
+    ]
+    assert compared["order_number"] == (4, 6)
+
+
 def test_stable_keys_never_change_and_a_repeated_load_assigns_nothing(spark, tmp_path):
     def load(*ids: int | None) -> list[tuple]:
         return bag(assign_customer_keys(Warehouse(spark, str(tmp_path)), frame(spark, "cst_id bigint", zip(ids))))
