@@ -45,6 +45,7 @@ class Lookup:
         renamed = {name: f"_key_{index}" for index, name in enumerate(on)}
         self.row_keys = {renamed[name]: as_column(key) for name, key in on.items()}
         self.keys, self.rows = list(self.row_keys), table.withColumnsRenamed(renamed)
+        self.columns = [name for name in self.rows.columns if name not in self.keys]
         if not _spark_broadcasts(self.rows) and not _is_stored(self.rows):
             # Estimates of joined or aggregated rows are far too high; stored rows have a real size.
             self.rows = materialize(self.rows.where(present(*self.keys)))
@@ -78,21 +79,22 @@ def lookup(rows: DataFrame, other: DataFrame, on: JoinKeys, keys_like: DataFrame
 def lookup_all(rows: DataFrame, tables: Sequence[Lookup], keys_like: DataFrame | None = None) -> DataFrame:
     """Several lookups in a row, all by columns of ``rows``.
 
+    Those that need a shuffle go first, the narrowest leading, so that few added columns are shuffled.
     One sample finds the hot keys of them all, including keys that only an earlier lookup makes hot.
     """
     probe = rows if keys_like is None else keys_like
-    salted = [step for step, table in enumerate(tables) if not table.is_broadcast_to(probe)]
-    samples = _key_samples(probe, tables[: salted[-1] + 1]) if salted else []
-    for step, table in enumerate(tables):
-        if step in salted:
-            right = table.rows.where(present(*table.keys))
-            hot = _hot_keys(samples[step], right, table.keys)
-            joined = _salted_left_join(rows.withColumns(table.row_keys), right, table.keys, hot)
-            rows = joined.select(*rows.columns, *right.drop(*table.keys).columns)
-        else:
-            matches = [key == F.col(name) for name, key in table.row_keys.items()]
-            rows = rows.join(F.broadcast(table.rows), matches, "left").drop(*table.keys)
-    return rows
+    salted = sorted((t for t in tables if not t.is_broadcast_to(probe)), key=lambda table: len(table.columns))
+    broadcast = [table for table in tables if table not in salted]
+    joined = rows
+    for table, sample in zip(salted, _key_samples(probe, salted) if salted else [], strict=True):
+        right = table.rows.where(present(*table.keys))
+        hot, count = _hot_keys(sample, right, table.keys)
+        found = _salted_left_join(joined.withColumns(table.row_keys), right, table.keys, hot, count)
+        joined = found.select(*joined.columns, *table.columns)
+    for table in broadcast:
+        matches = [key == F.col(name) for name, key in table.row_keys.items()]
+        joined = joined.join(F.broadcast(table.rows), matches, "left").drop(*table.keys)
+    return joined.select(*rows.columns, *(name for table in tables for name in table.columns)) if salted else joined
 
 
 def flag_matches(
@@ -197,8 +199,8 @@ def _key_samples(rows: DataFrame, tables: Sequence[Lookup]) -> list[DataFrame]:
     return [sample.select(f"{name}.*") for name in sample.columns]
 
 
-def _hot_keys(left_sample: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys too heavy for one task, with the number of pieces to cut each side's rows into."""
+def _hot_keys(left_sample: DataFrame, right: DataFrame, keys: list[str]) -> tuple[DataFrame, float]:
+    """The keys too heavy for one task, with the pieces to cut each side's rows into; and both sides' row count."""
     fraction = _sampled_fraction(right)
     right_sample = right.select(*keys, F.lit(1 / fraction), F.lit(0.0)).sample(fraction, seed=0)
     counts = materialize(
@@ -216,14 +218,15 @@ def _hot_keys(left_sample: DataFrame, right: DataFrame, keys: list[str]) -> Data
     def salts(rows: Column) -> Column:
         return F.greatest(F.lit(1), F.ceil(rows / piece)).cast("int")
 
-    return counts.where(present(*keys) & (F.col("rows") > max(piece, total / _MAX_HOT_KEYS))).select(
+    hot = counts.where(present(*keys) & (F.col("rows") > max(piece, total / _MAX_HOT_KEYS))).select(
         *keys,
         salts(F.col("left_rows")).alias("_left_salts"),
         salts(F.col("rows") - F.col("left_rows")).alias("_right_salts"),
     )
+    return hot, total
 
 
-def _salted_left_join(left: DataFrame, right: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
+def _salted_left_join(left: DataFrame, right: DataFrame, keys: list[str], hot: DataFrame, count: float) -> DataFrame:
     """Cut a hot key's rows into pieces, and copy the other side's rows of that key to every piece.
 
     The piece is chosen by input partition, not at random: identical rows still spread out, and a
@@ -241,6 +244,11 @@ def _salted_left_join(left: DataFrame, right: DataFrame, keys: list[str], hot: D
         )
 
     right = salted(right, "right", "left").drop("_left_salts", "_right_salts").withColumn("_met", F.lit(True))
-    joined = salted(left, "left", "right").join(right, [*keys, "_left_salt", "_right_salt"], "left")
+    left, on = salted(left, "left", "right"), [*keys, "_left_salt", "_right_salt"]
+    spark, tasks = left.sparkSession, tasks_for(left, count)
+    if tasks > spark.sparkContext.defaultParallelism:
+        # Spark sizes partitions by compressed bytes, which leaves a task more rows than it can sort in memory.
+        left = left.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), *on)
+    joined = left.join(right, on, "left")
     # A key that is hot on the right has a match somewhere, so a copy that met an empty piece is no miss.
     return joined.where(F.col("_met").isNotNull() | (F.coalesce("_right_salts", F.lit(1)) == 1))

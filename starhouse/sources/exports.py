@@ -22,7 +22,7 @@ def replace_export(rows: DataFrame, path: str, partition_by: str) -> DataFrame:
     parent, draft = Folder(spark, f"{location}/"), f"{SET_ASIDE}/{name}-{uuid4().hex}"
     if parent.names(name) and not parent.exists(f"{name}/{_MARKER}"):
         raise ValueError(f"{path} holds something other than an earlier export")
-    rows.write.partitionBy(partition_by).parquet(f"{location}/{draft}")
+    rows.write.option("compression", "zstd").partitionBy(partition_by).parquet(f"{location}/{draft}")
     parent.write_text(f"{draft}/{_MARKER}", "")
     if parent.exists(name):
         parent.move(name, f"{draft}-replaced")

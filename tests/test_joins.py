@@ -1,5 +1,7 @@
 """Lookups give the same rows whichever way they run, and salting really spreads a hot key."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +60,27 @@ def test_a_key_made_hot_by_one_lookup_is_spread_in_the_next(spark, second_key):
     assert max(sizes) < 3 * sum(sizes) / 24
 
 
+def test_columns_of_a_broadcast_lookup_stay_out_of_the_shuffle_of_another(spark):
+    rows = spark.range(3000).selectExpr("id % 4 AS few", "id AS many")
+    small = spark.range(3).selectExpr("id AS few", "string(id) AS label")
+    large = spark.range(2000).selectExpr("id AS many", "-id AS value")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1", "spark.starhouse.maxBroadcastBytes": "1000"}):
+        joined = lookup_all(rows, [Lookup(small, "few"), Lookup(large, "many")])
+        shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(joined, "formatted"))
+        assert shuffled and not any("label" in columns for columns in shuffled)
+        wanted = [(n % 4, n, str(n % 4) if n % 4 < 3 else None, -n if n < 2000 else None) for n in range(3000)]
+        assert bag(joined) == bag(wanted)
+
+
+def test_a_shuffled_lookup_takes_more_tasks_for_more_rows(spark, as_if_large):
+    count = 4000 * spark.sparkContext.defaultParallelism
+    rows = spark.range(count).toDF("key")
+    with settings(spark, {"spark.starhouse.maxRowsPerTask": "2000", "spark.sql.shuffle.partitions": "2"}):
+        joined = lookup(rows, rows.selectExpr("key", "-key AS value"), "key")
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == count and max(sizes) < 2000
+
+
 def test_lookup_by_expressions_and_several_keys(spark, as_if_large):
     rows = frame(spark, "a string, b int", [("x", 1), ("x", None), ("y", 1)] * 30)
     other = frame(spark, "upper_a string, b int, value int", [("X", 1, 5), ("X", None, 6)])
