@@ -124,6 +124,22 @@ def tasks_for(rows: DataFrame, count: float) -> int:
     return max(spark.sparkContext.defaultParallelism, ceil(count / limit))
 
 
+def hot_values(rows: DataFrame, count: int, key: Column) -> list:
+    """The values of ``key`` that, by a sample of the ``count`` rows, would fill half a shuffle partition alone."""
+    tasks = max(tasks_for(rows, count), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    piece = max(_min_piece(rows), count / (2 * tasks))
+    if count <= piece:
+        return []
+    fraction = min(1.0, _MIN_SAMPLED_ROWS / piece)
+    sampled = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
+    return [row.key for row in sampled.where(F.col("count") > piece * fraction).collect()]
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows in a form that is cheap to read again: as they are if they come straight from files."""
+    return rows if _is_stored(rows) else materialize(rows)
+
+
 def in_tiles(rows: DataFrame, key: str, member: str, piece_rows: int) -> DataFrame:
     """Add ``tile``, a hash on which to join rows with each other in place of a ``key`` that may be hot.
 

@@ -10,8 +10,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starhouse.functions import ColumnOrName
 from starhouse.functions.arithmetic import quotient
 from starhouse.functions.dates import day_of, months_crossed
+from starhouse.operators.totals import totals_with_distincts
 
 
 def period_totals(rows: DataFrame, day: str, periods: Mapping[str, Column], **measures: Column) -> DataFrame:
@@ -35,18 +37,20 @@ def compare_periods(totals: DataFrame, key: str, period: str, measure: str) -> D
 
 
 def activity_span(
-    rows: DataFrame, keys: Sequence[str], day: str, as_of: datetime, **measures: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    day: str,
+    as_of: datetime,
+    distinct: Mapping[str, ColumnOrName] | None = None,
+    **measures: Column,
 ) -> DataFrame:
     """Aggregate each key's dated rows and say when the key was active.
 
     Adds ``first_day``, ``last_day``, ``lifespan_months`` between them and ``recency_months`` from
-    the last day to ``as_of``.
+    the last day to ``as_of``. ``distinct`` names further measures that count an expression's distinct values.
     """
-    totals = (
-        rows.where(F.col(day).isNotNull())
-        .groupBy(*keys)
-        .agg(*_named(measures), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
-    )
+    span = F.min(day).alias("first_day"), F.max(day).alias("last_day")
+    totals = totals_with_distincts(rows.where(F.col(day).isNotNull()), keys, distinct or {}, *_named(measures), *span)
     return totals.withColumns(
         {
             "lifespan_months": months_crossed("first_day", "last_day"),

@@ -22,11 +22,13 @@ from starhouse.functions.text import fold, full_name
 from starhouse.operators.joins import lookup
 from starhouse.operators.periods import activity_span
 from starhouse.operators.ranking import equal_tiers
+from starhouse.sources.scratch import materialize
 
 # Age groups by their highest age, and the performance tiers from best to worst.
 AGE_GROUPS = {"Under 20": 19, "20-29": 29, "30-39": 39, "40-49": 49}
 OLDEST_AGE_GROUP = "50 and Above"
 PERFORMANCE_TIERS = ("High-Performer", "Mid-Performer", "Low-Performer")
+_LINE_COLUMNS = ("order_number", "product_key", "customer_key", "order_date", "sales_amount", "quantity")
 
 
 def customer_activity(fact: DataFrame, as_of: datetime) -> DataFrame:
@@ -76,17 +78,17 @@ def product_report(fact: DataFrame, dim_products: DataFrame, as_of: datetime, by
     """One row per product and selling price with a dated sale, or per product if not ``by_price``."""
     price = ["price"] if by_price else []
     totals = activity_span(
-        fact,
+        fact.select(*_LINE_COLUMNS, *price),
         ["product_key", *price],
         "order_date",
         as_of,
-        total_orders=F.count_distinct(fold("order_number")),
+        distinct={"total_orders": fold("order_number"), "total_customers": "customer_key"},
         total_quantity_sold=F.sum("quantity"),
         total_sales=F.sum("sales_amount"),
         avg_selling_price=average_unit_price("sales_amount", "quantity"),
-        total_customers=F.count_distinct("customer_key"),
     )
-    tiered = performance_tiers(totals, "total_sales", ["product_key", *price])
+    # Stored, because a sort reads its input twice.
+    tiered = performance_tiers(materialize(totals), "total_sales", ["product_key", *price])
     names = dim_products.select("product_key", "product_name", "category", "subcategory")
     return lookup(tiered, names, "product_key").select(
         *names.columns,

@@ -89,3 +89,10 @@ def test_cost_bands_sort_no_dimension(spark):
     with written_plans() as plans:
         plan = plan_of(products.product_cost_bands(spark, data_folder("sf0.001")))
     assert not plans and re.findall(r"rangepartitioning\((\w+)", plan) == ["cost_range"]
+
+
+@pytest.mark.parametrize("report", [tables.report_products])
+def test_a_product_report_does_not_copy_the_lines_for_each_distinct_count(spark, built, report):
+    with written_plans() as plans:
+        plans.append(plan_of(report(spark, built[0])))
+    assert "Aggregate" in "".join(plans) and "Expand" not in "".join(plans)
