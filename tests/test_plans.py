@@ -91,7 +91,7 @@ def test_cost_bands_sort_no_dimension(spark):
     assert not plans and re.findall(r"rangepartitioning\((\w+)", plan) == ["cost_range"]
 
 
-@pytest.mark.parametrize("report", [tables.report_products])
+@pytest.mark.parametrize("report", [tables.report_products, tables.product_report_by_product])
 def test_a_product_report_does_not_copy_the_lines_for_each_distinct_count(spark, built, report):
     with written_plans() as plans:
         plans.append(plan_of(report(spark, built[0])))
