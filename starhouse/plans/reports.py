@@ -34,14 +34,13 @@ _LINE_COLUMNS = ("order_number", "product_key", "customer_key", "order_date", "s
 def customer_activity(fact: DataFrame, as_of: datetime) -> DataFrame:
     """The totals and the activity span of each customer key's dated sales."""
     return activity_span(
-        fact,
+        fact.select(*_LINE_COLUMNS),
         ["customer_key"],
         "order_date",
         as_of,
-        total_orders=F.count_distinct(fold("order_number")),
+        distinct={"total_orders": fold("order_number"), "total_products": "product_key"},
         total_sales=F.sum("sales_amount"),
         total_quantity=F.sum("quantity"),
-        total_products=F.count_distinct("product_key"),
     )
 
 

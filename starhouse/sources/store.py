@@ -112,7 +112,7 @@ class Store:
             rows = rows.hint("rebalance", F.col(layout.name)) if layout.rebalance else rows
         if figures:
             rows = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
-        writer = rows.write
+        writer = rows.write.option("compression", "zstd")
         (writer.partitionBy(layout.name) if layout else writer).parquet(f"{self.path}/{folder}")
         folders = [f"{folder}/{name}" for name in self._folder.names(folder)] if layout else [folder]
         return TableVersion(schema, folders, figures=observation.get if figures else {})

@@ -96,3 +96,13 @@ def test_a_product_report_does_not_copy_the_lines_for_each_distinct_count(spark,
     with written_plans() as plans:
         plans.append(plan_of(report(spark, built[0])))
     assert "Aggregate" in "".join(plans) and "Expand" not in "".join(plans)
+
+
+def test_the_customer_report_does_not_copy_the_lines_for_each_distinct_count(spark, built):
+    assert "Expand" not in plan_of(tables.report_customers(spark, built[0]))
+
+
+def test_silver_and_gold_are_stored_compactly(spark, built):
+    stores = Warehouse(spark, built[0]).stores
+    files = [name for store in stores.values() for table in store.tables for name in store.read(table).inputFiles()]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
