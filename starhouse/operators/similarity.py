@@ -95,6 +95,6 @@ def _sharing_a_deletion(texts: DataFrame, max_edits: int, crowd: int) -> DataFra
             .selectExpr("block", "text", "overlay(variant, '', place, 1) AS variant", "place AS start")
         )
     hashed = variants.selectExpr("block", "text", "xxhash64(variant, block) AS variant")
-    tiled = spread(in_tiles(hashed, "variant", "text", crowd).drop("variant"), "tile", "block")
+    tiled = spread(in_tiles(hashed, "variant", "text", max(crowd, 1)).drop("variant"), "tile", "block")
     met = tiled.alias("a").join(tiled.alias("b").hint("merge"), ["tile", "block"])
     return met.where("a.text < b.text").selectExpr("a.block", "a.text", "b.text AS other")
