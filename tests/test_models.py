@@ -8,6 +8,8 @@ import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from starhouse.cli import dated
@@ -15,12 +17,12 @@ from starhouse.models.categories import predict_product_category
 from starhouse.models.clusters import cluster_customers
 from starhouse.models.customer_value import predict_customer_churn, predict_customer_spend
 from starhouse.models.demand import forecast_category_demand
-from starhouse.models.offers import recommend_products
+from starhouse.models.offers import _fit_audiences, _summed_factors, recommend_products
 from starhouse.session import concurrently
 from starhouse.sources.schemas import FEEDS, SALES
 from starhouse.sources.store import Store
 from starhouse.statements import standalone, statement
-from tests.support import TODAY, assert_matches_sql, bag, data_folder, duckdb_on, order_line, write_extract
+from tests.support import TODAY, assert_matches_sql, bag, data_folder, duckdb_on, order_line, plan_of, write_extract
 
 # Each model with the statement that has all its columns but the last, which is the learned one.
 FACTS = {
@@ -202,6 +204,26 @@ def test_offers_follow_all_purchases_and_not_just_the_most_repeated(spark, tmp_p
     assert [product[0] for _, product in bag(best)] == ["A", "B"] * 140
 
 
+def test_tastes_are_summed_without_shuffling_a_partial_sum_per_purchase(spark, as_if_large):
+    ratings = spark.range(60).selectExpr("id % 6 AS user", "id DIV 3 AS product", "id / 64 AS rating")
+    factors = spark.range(20).selectExpr("id AS product", "CAST(sequence(id, id + 31) AS array<float>) AS factors")
+    summed = _summed_factors(ratings, factors)
+    aggregation, _, _ = plan_of(summed).partition("Exchange")
+    assert "partial_sum" in aggregation and "ObjectHashAggregate" not in aggregation
+    wanted = {user: list(sum((np.arange(32) + n // 3) * n / 64 for n in range(user, 60, 6))) for user in range(6)}
+    assert {user: list(taste) for user, taste in summed.collect()} == wanted
+
+
+@pytest.mark.parametrize("distinct_tastes, solver", [(300, "block"), (2, "row")])
+def test_audiences_are_found_in_blocks_unless_tastes_are_too_few(spark, distinct_tastes, solver):
+    angle = F.col("id") % distinct_tastes
+    tastes = spark.range(300, numPartitions=2).select(array_to_vector(F.array(F.sin(angle), F.cos(angle))))
+    found = _fit_audiences(tastes.toDF("features"), 4)
+    wanted = KMeans(k=4, seed=0, solver="row").fit(tastes.toDF("features"))
+    assert found.getSolver() == solver
+    assert np.array(found.clusterCenters()) == pytest.approx(np.array(wanted.clusterCenters()))
+
+
 @pytest.mark.parametrize(
     "model, last_day, columns",
     [
