@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from starhouse.operators.checks import orphans
 from starhouse.operators.frames import union_all
-from starhouse.operators.joins import Lookup, flag_matches, in_tiles, lookup, lookup_all
+from starhouse.operators.joins import Lookup, flag_matches, in_tiles, lookup, lookup_all, lookup_in_passes
 from starhouse.operators.versions import with_version_as_of
+from starhouse.sources.scratch import materialize
 from tests.support import AS_IF_LARGE, bag, frame, plan_of, settings
 
 STRATEGIES = {
@@ -120,3 +121,22 @@ def test_a_row_gets_the_latest_version_that_has_started(spark):
     found = with_version_as_of(rows, frame(spark, "key int, day int, cost int", starts), "key", "day")
     assert "Join" not in plan_of(found)
     assert bag(found) == bag(wanted)
+
+
+@pytest.mark.parametrize(
+    "key_type, limit, passes, shuffled",
+    [("bigint", 10**6, 1, False), ("bigint", 20_000, 4, False), ("bigint", 2000, 1, True), ("int", 20_000, 1, True)],
+)
+def test_tables_of_a_few_broadcasts_are_looked_up_in_passes(spark, key_type, limit, passes, shuffled):
+    keys = f"CAST(nullif(id % 1100, 5) AS {key_type}) AS a", "nullif(id % 1200, 7) AS b"
+    rows = materialize(spark.range(6000, numPartitions=2).selectExpr("id", *keys))
+    tables = {
+        key: materialize(spark.range(1000, numPartitions=1).selectExpr(f"nullif(id % 900, 3) {key}", f"id {key}_found"))
+        for key in "ab"
+    }
+    options = {"spark.sql.autoBroadcastJoinThreshold": "1", "spark.starhouse.maxBroadcastBytes": str(limit)}
+    with settings(spark, options):
+        parts = list(lookup_in_passes(rows, [Lookup(table, key) for key, table in tables.items()]))
+        assert ["SortMergeJoin" in plan_of(part) for part in parts] == [shuffled] * passes
+        found = bag(union_all(parts))
+    assert found == bag(rows.join(tables["a"], "a", "left").join(tables["b"], "b", "left"), *parts[0].columns)

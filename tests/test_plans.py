@@ -9,10 +9,11 @@ from pyspark.sql import DataFrameWriter
 
 from starhouse.analytics import products, trends
 from starhouse.jobs.gold import rebuild_gold
+from starhouse.jobs.merges import merge_and_publish
 from starhouse.plans import tables
 from starhouse.plans.star import sales_fact
 from starhouse.plans.warehouse import Warehouse
-from tests.support import AS_IF_LARGE, TODAY, data_folder, plan_of, settings
+from tests.support import AS_IF_LARGE, TODAY, bag, data_folder, plan_of, settings
 
 
 @contextmanager
@@ -29,6 +30,16 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def whole_lines_never_shuffled(spark) -> Iterator[None]:
+    """Check the writes of a block on the smallest extract, whose customer keys then take two broadcasts."""
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "1", "spark.starhouse.maxBroadcastBytes": "5000"}
+    with written_plans() as plans, settings(spark, limits):
+        yield
+    of_lines = [plan for plan in plans if "sls_ship_dt" in plan]
+    assert of_lines and not any("Exchange hashpartitioning" in plan for plan in of_lines)
+
+
 @pytest.fixture(scope="module")
 def built(spark, tmp_path_factory) -> tuple[str, list[str]]:
     """A warehouse built as if it were large, and the plan of everything written on the way."""
@@ -106,3 +117,10 @@ def test_silver_and_gold_are_stored_compactly(spark, built):
     stores = Warehouse(spark, built[0]).stores
     files = [name for store in stores.values() for table in store.tables for name in store.read(table).inputFiles()]
     assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
+def test_merging_and_publishing_twice_shuffles_no_whole_order_line(spark):
+    extract = data_folder("sf0.001")
+    with whole_lines_never_shuffled(spark):
+        report = merge_and_publish(spark, extract, TODAY)
+    assert bag(report) == bag(merge_and_publish(spark, extract, TODAY))

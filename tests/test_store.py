@@ -11,7 +11,7 @@ from starhouse.session import concurrently
 from starhouse.sources.catalog import register_tables
 from starhouse.sources.scratch import materialize, scratch_scope, shared_folder
 from starhouse.sources.store import Layout, Store
-from tests.support import bag
+from tests.support import bag, settings
 
 
 @pytest.fixture
@@ -72,6 +72,17 @@ def test_registered_names_follow_the_table_through_parts_and_emptiness(spark, st
         assert bag(spark.table("store_test.t")) == list(zip(range(size)))
 
 
+@pytest.mark.parametrize("own_limit", [{}, {"spark.sql.maxConcurrentOutputFileWriters": "2"}])
+def test_unshuffled_parts_hold_every_row_and_leave_the_session_as_it_was(spark, store, own_limit):
+    layout = Layout("part", (F.col("id") % 5).cast("string"), rebalance=False)
+    with settings(spark, own_limit):
+        before = spark.conf.getAll
+        store.full_refresh("t", spark.range(100, numPartitions=2), layout)
+        assert spark.conf.getAll == before
+    assert bag(store.read("t")) == list(zip(range(100)))
+    assert bag(store.rows(store.tables["t"].split(layout, {"3"})[0])) == list(zip(range(3, 100, 5)))
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     shared = Path(shared_folder(spark.sparkContext).removeprefix("file:"))
     assert all(str(shared) in name for name in materialize(spark.range(3)).inputFiles())
