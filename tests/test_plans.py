@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starhouse.analytics import products, trends
-from starhouse.jobs.gold import rebuild_gold
+from starhouse.jobs.gold import describe_gold, rebuild_gold
 from starhouse.jobs.merges import merge_and_publish
+from starhouse.jobs.silver import rebuild_silver
 from starhouse.plans import tables
 from starhouse.plans.star import sales_fact
 from starhouse.plans.warehouse import Warehouse
-from tests.support import AS_IF_LARGE, TODAY, bag, data_folder, plan_of, settings
+from starhouse.statements import statement
+from tests.support import AS_IF_LARGE, TODAY, assert_matches_sql, bag, data_folder, plan_of, settings
 
 
 @contextmanager
@@ -124,3 +126,12 @@ def test_merging_and_publishing_twice_shuffles_no_whole_order_line(spark):
     with whole_lines_never_shuffled(spark):
         report = merge_and_publish(spark, extract, TODAY)
     assert bag(report) == bag(merge_and_publish(spark, extract, TODAY))
+
+
+def test_gold_follows_a_reload_without_shuffling_whole_order_lines(spark):
+    extract = data_folder("sf0.001")
+    warehouse = Warehouse.open(spark, extract, TODAY)
+    rebuild_gold(warehouse)
+    with whole_lines_never_shuffled(spark):
+        rebuild_silver(warehouse)
+    assert_matches_sql(describe_gold(warehouse), statement("gold_summary"), extract)
