@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starhouse.analytics import products, trends
-from starhouse.jobs.gold import describe_gold, rebuild_gold
+from starhouse.jobs.gold import adhoc_gold_sql, describe_gold, rebuild_gold
 from starhouse.jobs.merges import merge_and_publish
 from starhouse.jobs.silver import rebuild_silver
 from starhouse.plans import tables
@@ -135,3 +135,10 @@ def test_gold_follows_a_reload_without_shuffling_whole_order_lines(spark):
     with whole_lines_never_shuffled(spark):
         rebuild_silver(warehouse)
     assert_matches_sql(describe_gold(warehouse), statement("gold_summary"), extract)
+
+
+def test_an_analyst_sees_all_of_a_fact_that_was_written_in_passes(spark):
+    extract = data_folder("sf0.001")
+    with whole_lines_never_shuffled(spark):
+        fact = adhoc_gold_sql(spark, extract, "SELECT * FROM gold.fact_sales", as_of=TODAY)
+    assert_matches_sql(fact, statement("fact_sales"), extract)
