@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starhouse.analytics import products, trends
-from starhouse.jobs.gold import adhoc_gold_sql, describe_gold, rebuild_gold
+from starhouse.jobs.gold import adhoc_gold_sql, describe_gold, load_customer_ages, rebuild_gold
 from starhouse.jobs.merges import merge_and_publish
 from starhouse.jobs.silver import rebuild_silver
 from starhouse.plans import tables
@@ -142,3 +142,11 @@ def test_an_analyst_sees_all_of_a_fact_that_was_written_in_passes(spark):
     with whole_lines_never_shuffled(spark):
         fact = adhoc_gold_sql(spark, extract, "SELECT * FROM gold.fact_sales", as_of=TODAY)
     assert_matches_sql(fact, statement("fact_sales"), extract)
+
+
+def test_a_load_on_the_clock_shuffles_no_whole_order_line(spark):
+    extract, timeless = data_folder("sf0.001"), ["customer_key", "customer_number", "last_order"]
+    with whole_lines_never_shuffled(spark):
+        ages = load_customer_ages(spark, extract)
+    wanted = f"SELECT {', '.join(timeless)} FROM ({statement('report_customers')})"
+    assert_matches_sql(ages.select(timeless), wanted, extract)
