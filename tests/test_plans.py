@@ -150,3 +150,12 @@ def test_a_load_on_the_clock_shuffles_no_whole_order_line(spark):
         ages = load_customer_ages(spark, extract)
     wanted = f"SELECT {', '.join(timeless)} FROM ({statement('report_customers')})"
     assert_matches_sql(ages.select(timeless), wanted, extract)
+
+
+def test_describing_gold_shuffles_words_of_keys_and_no_single_keys(spark, built):
+    warehouse = Warehouse(spark, built[0])
+    warehouse.register("gold")
+    summary = describe_gold(warehouse)
+    assert not re.search(r"Exchange hashpartitioning\([^)]*(customer|product)_key", plan_of(summary))
+    assert "Expand" not in plan_of(summary)
+    assert_matches_sql(summary, statement("gold_summary"), data_folder("sf0.001"))

@@ -2,9 +2,10 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from starhouse.operators.totals import totals_with_distincts
+from starhouse.operators.totals import count_distinct_integers, totals_with_distincts
 from tests.support import bag, frame, plan_of, settings
 
 
@@ -26,3 +27,14 @@ def test_usual_keys_are_shuffled_once_into_as_many_tasks_as_their_rows_need(spar
     assert "Expand" not in plan_of(found)
     assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_of(found)) == [str(tasks)]
     assert bag(found) == [(key, 2, 5) for key in range(100 * tasks)]
+
+
+@pytest.mark.parametrize(
+    "values",
+    [[], [None, None], [*range(-130, 130), *range(60, 70), None], [-(2**63), 2**63 - 1, -1, 63, 63, 0, 2**32, 2**38]],
+    ids=["empty", "null", "dense", "far_apart"],
+)
+def test_integers_are_counted_exactly_across_word_bounds(spark, values):
+    found = count_distinct_integers(frame(spark, "key bigint", [(value,) for value in values]), "key", "keys")
+    assert found.dtypes == [("keys", "bigint")]
+    assert bag(found) == [(len(set(values) - {None}),)]
